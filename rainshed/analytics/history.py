@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.model import ATTRIBUTES, KEY, MEASURES, OBSERVATION_COLUMNS, PRECEDENCE
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import valid_rows
 from rainshed.operators.series import with_previous, with_running_count
+from rainshed.operators.sizes import GROUP_ROWS, by_group_size
 from rainshed.sources.scratch import materialize
 
 
@@ -30,11 +31,24 @@ def as_known_at(readings: DataFrame, instant: datetime) -> DataFrame:
     return known.select(*OBSERVATION_COLUMNS, "revised_since")
 
 
-def revisions(readings: DataFrame) -> DataFrame:
-    """One row for each fetch that altered the measures of an hour, compared with the fetch just before it."""
-    versions = latest_by_key(_dated_valid_rows(readings), (*KEY, "ingested_at"), MEASURES)
-    paired = with_previous(versions, KEY, "ingested_at", PRECEDENCE)
+def revisions(readings: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """One row for each fetch that altered the measures of an hour, compared with the fetch just before it.
 
+    Only a location with more than ``group_rows`` readings can have an hour with too many fetches for one task.
+    """
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, (*KEY, "ingested_at"), MEASURES)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        before = F.lag(F.struct(*PRECEDENCE)).over(Window.partitionBy(*KEY).orderBy("ingested_at"))
+        return versions(_dated_valid_rows(rows).repartition(*KEY)).withColumn("previous", before)
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        return with_previous(versions(_dated_valid_rows(rows)), KEY, "ingested_at", PRECEDENCE)
+
+    located = readings.where("location_id IS NOT NULL")
+    paired = by_group_size(located, "location_id", in_one_task, across_tasks, group_rows)
     previous = F.col("previous")
     changed = F.array_compact(F.array(*(F.when(previous[name] != F.col(name), name) for name in MEASURES)))
     return paired.where(previous.dropFields("ingested_at") != F.struct(*MEASURES)).select(

@@ -1,56 +1,91 @@
-"""Exact robust statistics of temperature. Each works on counts of distinct values, never on a group's rows."""
+"""Exact robust statistics of temperature.
 
-from pyspark.sql import DataFrame
+A location of ordinary size is dealt with in one task, after one shuffle. An oversized one, and any group
+of many locations, is reduced to counts of distinct values that stay spread over the cluster.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.numbers import exact_distance, exceeds_multiple
 from rainshed.functions.utc import utc_hour
 from rainshed.model import KEY
-from rainshed.operators.clipping import sigma_clip
+from rainshed.operators.clipping import clip_across_tasks, clip_in_one_task
 from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import without_copies
 from rainshed.operators.quantiles import exact_quantiles
+from rainshed.operators.sizes import GROUP_ROWS, by_group_size
 from rainshed.sources.scratch import materialize
 
-_LOCATION = ["location_id"]
+_LOCATION = "location_id"
+
+
+def _gathered(temperatures: DataFrame) -> DataFrame:
+    return temperatures.repartition(_LOCATION).distinct()
 
 
-def _temperature_histogram(fact: DataFrame) -> DataFrame:
-    per_value = without_copies(fact, "temperature_c").groupBy("location_id", F.col("temperature_c").alias("value"))
+def _histogram(temperatures: DataFrame) -> DataFrame:
+    per_value = temperatures.distinct().groupBy(_LOCATION, "value")
     return materialize(per_value.agg(F.count("*").alias("weight")))
 
 
-def implausible_temperatures(fact: DataFrame, deviations: int = 5, min_hours: int = 24) -> DataFrame:
+def implausible_temperatures(
+    fact: DataFrame, deviations: int = 5, min_hours: int = 24, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """The hours further from their location's median than ``deviations`` median absolute deviations.
 
-    Locations with fewer than ``min_hours`` hours, or without any spread, are not judged.
+    Both medians are the lower middle value. Locations with fewer than ``min_hours`` hours, or without any
+    spread, are not judged.
     """
-    histogram = _temperature_histogram(fact)
-    medians = exact_quantiles(histogram, _LOCATION, {"median_c": 0.5}, interpolate=False)
-    centred = join_lookup(histogram, medians.where(F.col("value_count") >= min_hours), _LOCATION)
-    distances = centred.withColumn("value", exact_distance(F.col("value"), F.col("median_c")))
-    spreads = exact_quantiles(distances, ("location_id", "median_c"), {"mad_c": 0.5}, interpolate=False)
+    distance = exact_distance(F.col("value"), F.col("median_c"))
+    is_judged = (F.col("value_count") >= min_hours) & (F.col("mad_c") > 0)
+    is_outlier = is_judged & exceeds_multiple(F.col("distance"), deviations, F.col("mad_c"))
+    columns = (*KEY, F.col("value").alias("temperature_c"), "median_c", "mad_c")
+
+    def in_one_task(temperatures: DataFrame) -> DataFrame:
+        def median(column: str):
+            return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").over(location)
+
+        location = Window.partitionBy(_LOCATION)
+        counted = _gathered(temperatures).withColumn("value_count", F.count("*").over(location))
+        centred = counted.withColumn("median_c", median("value")).withColumn("distance", distance)
+        return centred.withColumn("mad_c", median("distance")).where(is_outlier).select(*columns)
+
+    def across_tasks(temperatures: DataFrame) -> DataFrame:
+        histogram = _histogram(temperatures)
+        medians = exact_quantiles(histogram, [_LOCATION], {"median_c": 0.5}, interpolate=False)
+        distances = join_lookup(histogram, medians, [_LOCATION]).withColumn("value", distance)
+        spreads = exact_quantiles(distances, [_LOCATION, "median_c"], {"mad_c": 0.5}, interpolate=False)
+        centred = join_lookup(temperatures, spreads, [_LOCATION]).withColumn("distance", distance)
+        return centred.where(is_outlier).select(*columns).distinct()
 
-    judged = join_lookup(fact.select(*KEY, "temperature_c"), spreads.where("mad_c > 0"), _LOCATION)
-    distance = exact_distance(F.col("temperature_c"), F.col("median_c"))
-    outliers = judged.where(exceeds_multiple(distance, deviations, F.col("mad_c")))
-    return without_copies(outliers, "temperature_c", "median_c", "mad_c")
+    values = fact.select(*KEY, F.col("temperature_c").alias("value"))
+    return by_group_size(values, _LOCATION, in_one_task, across_tasks, group_rows)
 
 
-def clipped_baseline(fact: DataFrame, deviations: float = 3.0) -> DataFrame:
+def clipped_baseline(fact: DataFrame, deviations: float = 3.0, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Each location's temperature level and spread, once values beyond ``deviations`` are removed over and over."""
-    clipped = sigma_clip(_temperature_histogram(fact), "location_id", deviations)
-    return clipped.withColumnsRenamed({"passes": "rounds", "mean": "mean_c", "stddev": "stddev_c"})
+    clipped = by_group_size(
+        fact.select(*KEY, F.col("temperature_c").alias("value")),
+        _LOCATION,
+        lambda temperatures: clip_in_one_task(_gathered(temperatures), _LOCATION, deviations),
+        lambda temperatures: clip_across_tasks(_histogram(temperatures), _LOCATION, deviations),
+        group_rows,
+    )
+    return clipped.selectExpr(
+        _LOCATION, "kept_count", "removed_count", "int(passes) AS rounds", "mean AS mean_c", "stddev AS stddev_c"
+    )
 
 
 def typical_day(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Per state and UTC hour: exact temperature percentiles and the share of hours with rain."""
     group = ("state", "hour_of_day")
     hours = without_copies(fact.withColumn("is_rainy", F.col("precipitation_mm") > 0), "temperature_c", "is_rainy")
-    # Without copies the calendar bounds a location's rows, so this join has no hot key.
-    placed = hours.join(locations.select("location_id", "state"), "location_id")
-    per_value = placed.groupBy("state", utc_hour("observed_at").alias("hour_of_day"), F.col("temperature_c").alias("value"))
-    histogram = materialize(per_value.agg(F.count("*").alias("weight"), F.count_if("is_rainy").alias("rainy")))
+    placed = join_lookup(hours, locations.select(_LOCATION, "state"), [_LOCATION])
+    per_value = placed.withColumns({"hour_of_day": utc_hour("observed_at"), "value": F.col("temperature_c")})
+    histogram = materialize(
+        per_value.groupBy(*group, "value").agg(F.count("*").alias("weight"), F.count_if("is_rainy").alias("rainy"))
+    )
 
     fractions = {"p10_c": 0.1, "p50_c": 0.5, "p90_c": 0.9}
     percentiles = exact_quantiles(histogram, group, fractions).withColumn("group", F.struct(*group))

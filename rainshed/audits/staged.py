@@ -22,7 +22,7 @@ _RULES_PER_SCAN = 64
 def _violations(readings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """One row per reading and rule that it breaks."""
     breaches = (
-        F.when(rule.broken(), F.struct(F.lit(rule.name).alias("rule_name"), F.isnull(rule.column).alias("is_null")))
+        F.when(F.expr(rule.breach), F.struct(F.lit(rule.name).alias("rule_name"), F.isnull(rule.column).alias("is_null")))
         for rule in rules
     )
     return readings.where(is_invalid(rules)).select("location_id", F.inline(F.array_compact(F.array(*breaches))))

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.utc import utc_date
 from rainshed.functions.weather import with_fact_columns
+from rainshed.jobs.curate import tally_keys
 from rainshed.jobs.landing import raw_documents
 from rainshed.jobs.publish import add_locations
-from rainshed.model import ATTRIBUTES, KEY, PRECEDENCE
-from rainshed.operators.documents import hourly_rows
 from rainshed.operators.latest import latest_by_key
-from rainshed.operators.quality import gate_status, is_invalid, total
+from rainshed.operators.quality import gate_status, total
 from rainshed.sources.lake import Lake
 from rainshed.sources.literals import local_frame
 from rainshed.sources.objects import write_objects
 from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 
-_COUNTERS = ("document_count", "row_count", "invalid_count", "output_row_count")
+_TALLIED = ("document_count", "row_count", "invalid_count")
+_COUNTERS = (*_TALLIED, "output_row_count")
 
 
 def backfill_ledger(lake: Lake) -> StoredTable:
@@ -34,29 +34,19 @@ def _load_days(responses: DataFrame, locations: DataFrame, lake: Lake, days: Seq
     """Land, judge and publish several days in one pass, with the day as a grouping column."""
     one_day = responses.where(F.col("start_date").isin(*days) & (F.col("end_date") == F.col("start_date")))
     wrapped = raw_documents(one_day, locations).select("object_key", F.col("start_date").alias("run_date"), "body")
-    is_row = F.col("hour_index").isNotNull()
     # A document may stray beyond its day, but a day's run must not replace another day's partition.
     is_output = (F.col("row_count") > 0) & (utc_date("observed_at") == F.col("run_date"))
 
-    with staged(wrapped) as documents:
-        write_objects(documents.drop("run_date"), lake.root)
-        per_key = latest_by_key(
-            hourly_rows(documents, ("run_date",), keep_empty=True),
-            (*KEY, "run_date"),
-            (*PRECEDENCE, *ATTRIBUTES),
-            F.count_if(F.coalesce("hour_index", F.lit(0)) == 0).alias("document_count"),
-            F.count_if(is_row).alias("row_count"),
-            F.count_if(is_row & is_invalid()).alias("invalid_count"),
-        )
-        with staged(per_key) as keys:
-            counters = keys.groupBy("run_date").agg(*map(total, _COUNTERS[:3]), F.count_if(is_output).alias("keys"))
-            output = F.when(gate_status() == "published", F.col("keys")).otherwise(0)
-            verdicts = counters.select("run_date", gate_status().alias("status"), *_COUNTERS[:3], output).collect()
-
-            if published := [row["run_date"] for row in verdicts if row["status"] == "published"]:
-                winners = keys.where(F.col("run_date").isin(published) & is_output)
-                lake.curated.fact.replace_partitions(with_fact_columns(winners))
-                add_locations(lake.curated.dimension, winners)
+    with staged(wrapped) as documents, staged(tally_keys(documents, ["run_date"])) as keys:
+        write_objects(documents, lake.root)
+        counters = keys.groupBy("run_date").agg(*map(total, _TALLIED), F.count_if(is_output).alias("keys"))
+        output = F.when(gate_status() == "published", F.col("keys")).otherwise(0)
+        verdicts = counters.select("run_date", gate_status().alias("status"), *_TALLIED, output).collect()
+
+        if published := [row["run_date"] for row in verdicts if row["status"] == "published"]:
+            winners = keys.where(F.col("run_date").isin(published) & is_output)
+            lake.curated.fact.replace_partitions(with_fact_columns(winners))
+            add_locations(lake.curated.dimension, winners)
 
     judged = {row["run_date"]: tuple(row) for row in verdicts}
     return [judged.get(day, (day, "no_raw", 0, 0, 0, 0)) for day in days]

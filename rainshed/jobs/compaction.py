@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.jobs.curate import CheckFailed
+from rainshed.errors import CheckFailed
 from rainshed.operators.joins import join_lookup
 from rainshed.sources.scratch import materialize
 from rainshed.sources.stored_table import StoredTable
@@ -42,14 +42,15 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
         if not counts.where(~F.col("row_count").eqNullSafe(F.col("count"))).isEmpty():
             raise CheckFailed(f"Compacting {table.path} would change its row counts; the old files were kept.")
 
-    # One row per folder of the table, so numbering them in one task is harmless.
-    last_task = F.sum("target_files").over(Window.orderBy(*partition)) - 1
-    task_ranges = fragmented.select(*partition, "target_files", last_task.alias("last_task"))
-    rows = join_lookup(table.read_partitions(table.partitions_of(fragmented)), task_ranges, partition)
-    # The number of the reading task spreads exact copies, and is the same if that task is rerun.
-    task = F.col("last_task") - F.pmod(F.hash(F.spark_partition_id(), *table.sort_by), F.col("target_files"))
-    dealt = rows.repartitionById(tasks, task.cast("int")).select(*table.schema.names)
-    table.rewrite(dealt, verify=verify, keep_layout=True)
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        # The inventory has one row per folder of the table, so numbering them in one task is harmless.
+        last_task = F.sum("target_files").over(Window.orderBy(*partition)) - 1
+        task_ranges = fragmented.select(*partition, "target_files", last_task.alias("last_task"))
+        # The number of the reading task spreads exact copies, and is the same if that task is rerun.
+        task = F.col("last_task") - F.pmod(F.hash(F.spark_partition_id(), *table.sort_by), F.col("target_files"))
+        return join_lookup(rows, task_ranges, partition).repartitionById(tasks, task.cast("int"))
+
+    table.rewrite(table.read_partitions(table.partitions_of(fragmented)), verify=verify, arrange=one_task_per_file)
     return before
 
 

@@ -1,11 +1,14 @@
 """The core job: raw documents to a deduplicated fact, a location dimension and a quality report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rainshed.errors import GateClosed
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import ATTRIBUTES, KEY, LOCATION_COLUMNS, PRECEDENCE
-from rainshed.operators.documents import hourly_rows
+from rainshed.operators.documents import hourly_rows, is_hour, opens_document
 from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import gate_status, is_invalid, total
@@ -13,17 +16,14 @@ from rainshed.sources.lake import CuratedArea
 from rainshed.sources.objects import read_objects
 from rainshed.sources.scratch import materialize, staged
 
-
-class CheckFailed(Exception):
-    """The data is not fit for the job to go on. Trying again with the same data would not help."""
-
-
-class GateClosed(CheckFailed):
-    """A run had an invalid row or no rows at all, and wrote nothing."""
-
-    def __init__(self, metrics: dict):
-        super().__init__(f"The quality gate stayed closed: {metrics}")
-        self.metrics = metrics
+COUNTERS = (
+    "document_count",
+    "documents_without_rows",
+    "documents_lacking_fields",
+    "row_count",
+    "invalid_count",
+    "duplicate_count",
+)
 
 
 def publish_star(winners: DataFrame, area: CuratedArea) -> None:
@@ -32,36 +32,40 @@ def publish_star(winners: DataFrame, area: CuratedArea) -> None:
     area.dimension.replace_partitions(winners.select(*area.scope, *LOCATION_COLUMNS).distinct())
 
 
-def curate(documents: DataFrame, area: CuratedArea) -> DataFrame:
-    """Publish the documents of each lake of ``area`` that pass the strict gate; return a report per lake.
-
-    The gate looks at all rows, so an invalid one rejects its lake's run even if a later fetch supersedes
-    it. A lake that is rejected or has no rows keeps its former tables and report.
+def tally_keys(documents: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Per run, location and hour: the winning reading, and what the key adds to each of :data:`COUNTERS`.
 
-    Each document is parsed once, and one aggregation per key finds both the winners and the counters.
-    The verdict and the published rows are taken from that same stored result.
+    ``run`` names the columns that tell the documents of separate runs apart. Each document is parsed
+    once, and this one aggregation serves both the gate and the deduplication.
     """
-    scope = area.scope
-    is_row = F.col("hour_index").isNotNull()
-    opens_document = F.coalesce("hour_index", F.lit(0)) == 0
     counted = {
-        "document_count": opens_document,
-        "documents_without_rows": ~is_row,
-        "documents_lacking_fields": opens_document & F.col("lacks_fields"),
-        "row_count": is_row,
-        "invalid_count": is_row & is_invalid(),
+        "document_count": opens_document(),
+        "documents_without_rows": ~is_hour(),
+        "documents_lacking_fields": opens_document() & F.col("lacks_fields"),
+        "row_count": is_hour(),
+        "invalid_count": is_hour() & is_invalid(),
     }
     per_key = latest_by_key(
-        hourly_rows(documents, scope, keep_empty=True),
-        (*KEY, *scope),
+        hourly_rows(documents, run, keep_empty=True),
+        (*KEY, *run),
         (*PRECEDENCE, *ATTRIBUTES),
         *(F.count_if(condition).alias(name) for name, condition in counted.items()),
     )
+    return per_key.withColumn("duplicate_count", F.expr("greatest(row_count - 1, 0)"))
+
+
+def curate(documents: DataFrame, area: CuratedArea) -> DataFrame:
+    """Publish the documents of each lake of ``area`` that pass the strict gate; return a report per lake.
 
-    with staged(per_key.withColumn("duplicate_count", F.greatest(F.col("row_count") - 1, F.lit(0)))) as keys:
+    The gate looks at all rows, so an invalid one rejects its lake's run even if a later fetch supersedes
+    it. A lake that is rejected or has no rows keeps its former tables and report. The verdict and the
+    published rows come from one stored result, so documents that land meanwhile cannot slip through.
+    """
+    scope = area.scope
+    with staged(tally_keys(documents, scope)) as keys:
         passed = F.col("status") == "published"
-        counters = keys.groupBy(*scope).agg(*map(total, counted), total("duplicate_count"))
-        judged = counters.select(*scope, gate_status().alias("status"), *counted, "duplicate_count")
+        counters = keys.groupBy(*scope).agg(*map(total, COUNTERS))
+        judged = counters.select(*scope, gate_status().alias("status"), *COUNTERS)
         report = materialize(
             judged.withColumn("output_row_count", F.when(passed, F.col("row_count") - F.col("duplicate_count")))
         )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import city_summary
+from rainshed.errors import CheckFailed, GateClosed
 from rainshed.functions.object_keys import DOCUMENT_NAME
 from rainshed.jobs.catalog import register_tables, registered
-from rainshed.jobs.curate import CheckFailed, GateClosed, curate_folder
+from rainshed.jobs.curate import curate_folder
 from rainshed.jobs.landing import land
 from rainshed.model import DAY_PARTS, DIMENSION_TABLE, FACT_TABLE
 from rainshed.operators.days import between_days, on_day

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import KEY, OBSERVATION_COLUMNS, PRECEDENCE, schema_of
-from rainshed.operators.documents import hourly_rows
+from rainshed.operators.documents import hourly_rows, is_hour, opens_document
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import is_invalid, valid_rows
 from rainshed.sources import storage
@@ -47,8 +47,7 @@ class IncrementalLoad:
         rows = hourly_rows(self._unseen(documents, run_no), self._version, keep_empty=True)
         with staged(rows.select(*self._version, "hour_index", *OBSERVATION_COLUMNS)) as parsed:
             keys = self._upsert(valid_rows(parsed), run_no)
-            loaded = parsed.where("hour_index IS NULL OR hour_index = 0")
-            self._record(self.manifest.path, run_no, loaded.select(*self._version))
+            self._record(self.manifest.path, run_no, parsed.where(opens_document()).select(*self._version))
             self._record(self.ledger.path, run_no, self._counters(parsed, keys, run_no))
         storage.write_text(self._spark, self._completion_mark(run_no), "")
         return run_no
@@ -99,8 +98,8 @@ class IncrementalLoad:
     def _counters(self, parsed: DataFrame, keys: DataFrame, run_no: int) -> DataFrame:
         of_rows = parsed.select(
             *self._scope,
-            (F.coalesce("hour_index", F.lit(0)) == 0).alias("document_count"),
-            (F.col("hour_index").isNotNull() & is_invalid()).alias("invalid_count"),
+            opens_document().alias("document_count"),
+            (is_hour() & is_invalid()).alias("invalid_count"),
         )
         of_keys = keys.select(
             *self._scope, F.lit(True).alias("touched_keys"), (F.col("first_run_no") == run_no).alias("new_keys")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainshed.jobs.curate import publish_star
 from rainshed.model import ATTRIBUTES, KEY, PRECEDENCE, READING_COLUMNS, schema_of
-from rainshed.operators.documents import hourly_rows
+from rainshed.operators.documents import hourly_rows, is_hour
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import invalid_rows, is_invalid, total, valid_rows
 from rainshed.sources.lake import Lake
@@ -35,13 +35,12 @@ def quarantine_tables(lake: Lake, load: str = "full") -> tuple[StoredTable, Stor
 def set_aside(parsed: DataFrame, lake: Lake, load: str = "full") -> None:
     """Replace a load's quarantine with the rejects among hourly rows that include the empty documents."""
     rows, documents = quarantine_tables(lake, load)
-    rows.overwrite(invalid_rows(parsed.where("hour_index IS NOT NULL")))
-    documents.overwrite(parsed.where("hour_index IS NULL"))
+    rows.overwrite(invalid_rows(parsed.where(is_hour())))
+    documents.overwrite(parsed.where(~is_hour()))
 
 
 def _account(parsed: DataFrame, winners: DataFrame, origin: tuple[str, ...]) -> DataFrame:
-    is_row = F.col("hour_index").isNotNull()
-    seen = parsed.select(*origin, is_row.alias("seen"), (is_row & is_invalid()).alias("quarantined"))
+    seen = parsed.select(*origin, is_hour().alias("seen"), (is_hour() & is_invalid()).alias("quarantined"))
     published = winners.select(*origin, F.lit(True).alias("published"))
     per_document = seen.unionByName(published, allowMissingColumns=True).groupBy(*origin)
     return per_document.agg(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import city_summary
 from rainshed.defaults import LOAD_CUT_OFFS, MAIN_BUCKET, REPORT_DAY, REPORT_MONTH
+from rainshed.errors import CheckFailed
 from rainshed.functions.object_keys import RAW_PREFIX
 from rainshed.jobs.backfill import backfill
 from rainshed.jobs.catalog import database_of, partition_inventory, register_tables, registered
-from rainshed.jobs.curate import CheckFailed, curate
+from rainshed.jobs.curate import curate
 from rainshed.jobs.daily import day_totals, load_period, run_day
 from rainshed.jobs.incremental import IncrementalLoad
 from rainshed.jobs.landing import land

@@ -1,114 +1,86 @@
-"""Sigma clipping: the mean and spread of each group after extreme values were removed, pass by pass."""
+"""Sigma clipping: the mean and spread of each group after its extreme values were removed, pass by pass.
+
+A pass removes what lies more than a number of population standard deviations (at least one) from the mean
+of the values still kept, and passes go on until one removes nothing. Both methods return, per key,
+``kept_count``, ``removed_count``, the ``passes`` that removed something, ``mean`` and ``stddev``.
+"""
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rainshed.functions.binding import evaluated_once
 from rainshed.operators.joins import join_lookup
 from rainshed.sources.scratch import materialize
 
 # A value that lies exactly on the limit stays; this margin keeps rounding errors from removing it.
 _MARGIN = 1 + 1e-10
-_RESULT = ("kept_count", "removed_count", "passes", "mean", "stddev")
-
-
-def _moments(values: Column) -> Column:
-    """``count``, ``mean`` and population ``stddev`` of an array of weighted values."""
-
-    def weighted_sum(term) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, item: so_far + item["weight"] * term(item["value"]))
-
-    count = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, item: so_far + item["weight"])
-    # Measured from one of the values, the mean of equal values is exactly that value.
-    origin = values[0]["value"]
-
-    def around(mean: Column) -> Column:
-        stddev = F.sqrt(weighted_sum(lambda value: (value - mean) * (value - mean)) / count)
-        return F.struct(count.alias("count"), mean.alias("mean"), stddev.alias("stddev"))
+_RESULT = "kept_count bigint, removed_count bigint, passes bigint, mean double, stddev double"
 
-    return evaluated_once(origin + weighted_sum(lambda value: value - origin) / count, around)
 
+def clip_in_one_task(rows: DataFrame, key: str, deviations: float) -> DataFrame:
+    """Clip each group's ``value`` column in memory; for groups that are known to be small."""
 
-def _clip_within_rows(histogram: DataFrame, key: str, deviations: float) -> DataFrame:
-    """All passes at once, on an array of each group's distinct values."""
+    def clip(group: pa.Table) -> pa.Table:
+        values = np.sort(group["value"].to_numpy())
+        # Measured from one of them, equal values have exactly that mean and no spread.
+        origin = values[len(values) // 2]
+        kept = values - origin
+        for passes in count():
+            mean, stddev = kept.mean(), kept.std()
+            is_near = np.abs(kept - mean) <= stddev * deviations * _MARGIN
+            if is_near.all():
+                counts = {"kept_count": len(kept), "removed_count": len(values) - len(kept), "passes": passes}
+                found = pa.Table.from_pylist([counts | {"mean": origin + mean, "stddev": stddev}])
+                return found.add_column(0, key, group[key][:1])
+            kept = kept[is_near]
 
-    def state(kept: Column, passes: Column, done: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), done.alias("done"))
+    schema = StructType([rows.schema[key], *StructType.fromDDL(_RESULT)])
+    return rows.select(key, "value").groupBy(key).applyInArrow(clip, schema)
 
-    def one_pass(before: Column, _: Column) -> Column:
-        def near(moments: Column) -> Column:
-            limit = moments["stddev"] * (deviations * _MARGIN)
-            return F.filter(before["kept"], lambda item: F.abs(item["value"] - moments["mean"]) <= limit)
 
-        def after(kept: Column) -> Column:
-            removed = F.size(kept) < F.size(before["kept"])
-            return state(kept, before["passes"] + removed.cast("int"), ~removed)
+def clip_across_tasks(histogram: DataFrame, key: str, deviations: float) -> DataFrame:
+    """Clip groups of any size, given a stored table of each distinct ``value`` and its ``weight``.
 
-        remaining = evaluated_once(_moments(before["kept"]), near)
-        return F.when(before["done"], before).otherwise(evaluated_once(remaining, after))
-
-    groups = histogram.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("values"), F.sum("weight").alias("total")
-    )
-    # Each pass but the last removes a distinct value, so one step per value is always enough.
-    last = F.aggregate("values", state(F.col("values"), F.lit(0), F.lit(False)), one_pass)
-    clipped = groups.select(key, "total", last.alias("last")).withColumn("moments", _moments(F.col("last.kept")))
-    kept = F.col("moments.count")
-    return clipped.select(
-        key, kept, F.col("total") - kept, "last.passes", "moments.mean", "moments.stddev"
-    ).toDF(key, *_RESULT)
-
-
-def _clip_across_tasks(histogram: DataFrame, key: str, deviations: float, totals: DataFrame) -> DataFrame:
-    """One aggregation per pass; a group's state is just the range of the values it still keeps."""
+    A pass is one aggregation, and all that a group carries to the next is the range of values it keeps.
+    """
     value, weight = F.col("value"), F.col("weight")
+    totals = histogram.groupBy(key).agg(F.sum(weight).alias("total"), F.sum(weight * value).alias("sum"))
     active = totals.selectExpr(
-        key, "total", "total + 1 AS kept_before", "mean AS origin", "double('-inf') AS low", "double('inf') AS high"
+        key, "total", "-1L AS kept_before", "sum / total AS origin", "double('-inf') AS low", "double('inf') AS high"
     )
+
+    offset = value - F.col("origin")
+    shift, square = (F.sum(weight * term) / F.sum(weight) for term in (offset, offset * offset))
+    is_constant = F.min(value) == F.max(value)
+    moments = (
+        F.sum(weight).alias("kept_count"),
+        F.when(is_constant, F.min(value)).otherwise(F.col("origin") + shift).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(F.sqrt(F.abs(square - shift * shift))).alias("stddev"),
+    )
+    is_done = F.col("kept_count") == F.col("kept_before")
+    reach = F.col("stddev") * (deviations * _MARGIN)
+    narrowed = {
+        "kept_before": F.col("kept_count"),
+        "origin": F.col("mean"),
+        "low": F.greatest("low", F.col("mean") - reach),
+        "high": F.least("high", F.col("mean") + reach),
+    }
+
     finished = []
-    while not active.isEmpty():
-        offset = value - F.col("origin")
-        shift, square = (F.sum(weight * term) / F.sum(weight) for term in (offset, offset * offset))
-        constant = F.min(value) == F.max(value)
+    # The first aggregation removes nothing and the last finds nothing more to remove.
+    for passes in count(-1):
         kept = join_lookup(histogram, active, [key]).where("value BETWEEN low AND high")
-        moments = materialize(
-            kept.groupBy(*active.columns).agg(
-                F.sum(weight).alias("kept_count"),
-                F.when(constant, F.min(value)).otherwise(F.col("origin") + shift).alias("mean"),
-                F.when(constant, 0.0).otherwise(F.sqrt(F.abs(square - shift * shift))).alias("stddev"),
+        measured = materialize(kept.groupBy(*active.columns).agg(*moments))
+        finished.append(
+            measured.where(is_done).selectExpr(
+                key, "kept_count", "total - kept_count AS removed_count", f"{passes}L AS passes", "mean", "stddev"
             )
         )
-        done = F.col("kept_count") == F.col("kept_before")
-        counts = {"removed_count": F.col("total") - F.col("kept_count"), "passes": F.lit(len(finished) - 1)}
-        finished.append(moments.where(done).withColumns(counts).select(key, *_RESULT))
-
-        limit = F.col("stddev") * (deviations * _MARGIN)
-        active = moments.where(~done).select(
-            key,
-            "total",
-            F.col("kept_count").alias("kept_before"),
-            F.col("mean").alias("origin"),
-            F.greatest("low", F.col("mean") - limit).alias("low"),
-            F.least("high", F.col("mean") + limit).alias("high"),
-        )
-    return reduce(DataFrame.unionByName, finished)
-
-
-def sigma_clip(histogram: DataFrame, key: str, deviations: float = 3.0, values_per_row: int = 10_000) -> DataFrame:
-    """Per key: ``kept_count``, ``removed_count``, the ``passes`` that removed something, ``mean`` and ``stddev``.
-
-    A pass removes what lies more than ``deviations`` (at least 1) standard deviations from the mean of
-    the values still kept; passes go on until one removes nothing. ``histogram`` is a stored table of the
-    non-null key, each distinct ``value`` and its ``weight``. Groups of up to ``values_per_row`` distinct
-    values are finished within one row, and larger ones stay spread over the cluster.
-    """
-    groups = histogram.groupBy(key).agg(
-        F.count("*").alias("values"), F.sum("weight").alias("total"), F.avg("value").alias("mean")
-    )
-    large = materialize(groups.where(F.col("values") > values_per_row))
-    if large.isEmpty():
-        return _clip_within_rows(histogram, key, deviations)
-    small = join_lookup(histogram, large.select(key), [key], "left_anti")
-    return _clip_within_rows(small, key, deviations).unionByName(_clip_across_tasks(histogram, key, deviations, large))
+        active = measured.where(~is_done).withColumns(narrowed).select(*active.columns)
+        if active.isEmpty():
+            return reduce(DataFrame.unionByName, finished)

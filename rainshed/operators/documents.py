@@ -1,6 +1,7 @@
 """From raw JSON documents to typed hourly rows."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rainshed.functions.json_text import is_json, plain_object, tolerant_object
 from rainshed.functions.numbers import finite, parse_number
 from rainshed.functions.utc import parse_instant
 from rainshed.functions.weather import temperature_band
-from rainshed.model import HOURLY_ARRAYS, OBJECT_ID, READING_COLUMNS, schema_of
+from rainshed.model import HOURLY_ARRAYS, MEASURES, OBJECT_ID, READING_COLUMNS, schema_of
 
 _NUMBER_ARRAYS = tuple(name for name in HOURLY_ARRAYS if name != "time")
 _ENVELOPE_TEXTS = ("location_id", "city", "state", "latitude", "longitude", "start_date", "end_date", "fetched_at")
@@ -47,39 +48,56 @@ def missing_fields(document: Column) -> Column:
     return F.array_compact(F.array(*(F.when(lacking[name], name) for name in sorted(lacking))))
 
 
-def hourly_rows(documents: DataFrame, carry: Sequence[str] = (), *, keep_empty: bool = False) -> DataFrame:
-    """One typed reading per array position of each ``body``, valid or not, with the ``carry`` columns.
-
-    ``hour_index`` is the position and ``lacks_fields`` tells whether the document breaks the schema.
-    Short arrays are padded with null and unreadable values become null. A document without all six
-    arrays has no rows; with ``keep_empty`` it leaves one row whose ``hour_index`` is null and whose
-    ``body`` is the document's, so that it can be counted or quarantined.
-    """
-    document = F.col("document")
+def _typed_document(document: Column) -> Column:
     envelope = document["_ingestion"]
-    hours = F.arrays_zip(*(document["hourly"][name].alias(column) for name, column in HOURLY_ARRAYS.items()))
-    per_document = documents.select(*carry, "body", parse_document(F.col("body")).alias("document")).select(
-        *carry,
+    arrays = (document["hourly"][name].alias(column) for name, column in HOURLY_ARRAYS.items())
+    return F.struct(
         *(envelope[name].alias(name) for name in ("location_id", "city", "state")),
         *(finite(parse_number(envelope[name])).alias(name) for name in ("latitude", "longitude")),
         parse_instant(envelope["fetched_at"]).alias("ingested_at"),
         (F.size(missing_fields(document)) > 0).alias("lacks_fields"),
-        hours.alias("hours"),
-        F.when(F.coalesce(F.array_size(hours), F.lit(0)) == 0, F.col("body")).alias("body"),
+        F.arrays_zip(*arrays).alias("hours"),
     )
-    per_hour = per_document.select("*", F.posexplode_outer("hours").alias("hour_index", "hour"))
 
+
+@cache
+def _conversions() -> tuple[Column, dict[str, Column]]:
+    """What is computed per document and per hour. Building it takes thousands of calls to the JVM."""
     hour = F.col("hour")
-    measures = schema_of(*(HOURLY_ARRAYS[name] for name in _NUMBER_ARRAYS))
-    typed = per_hour.withColumns(
-        {"observed_at": parse_instant(hour["observed_at"])}
-        | {field.name: finite(hour[field.name]).try_cast(field.dataType) for field in measures}
+    measures = {field.name: finite(hour[field.name]).try_cast(field.dataType) for field in schema_of(*MEASURES)}
+    # Converted as separate columns, the envelope would be converted anew for every hour.
+    per_document = evaluated_once(parse_document(F.col("body")), _typed_document)
+    return per_document, {"observed_at": parse_instant(hour["observed_at"])} | measures
+
+
+def hourly_rows(documents: DataFrame, carry: Sequence[str] = (), *, keep_empty: bool = False) -> DataFrame:
+    """One typed reading per array position of each ``body``, valid or not, with the ``carry`` columns.
+
+    ``hour_index`` is the position and ``lacks_fields`` tells whether the document breaks the schema.
+    Short arrays are padded with null and unreadable values become null. A document without all six
+    arrays has no rows; with ``keep_empty`` it leaves one row whose ``hour_index`` is null and whose
+    ``body`` is the document's, so that it can be counted or quarantined.
+    """
+    per_document, per_hour = _conversions()
+    parsed = documents.select(*carry, "body", per_document.alias("document")).selectExpr(
+        *carry, "document.*", "if(array_size(document.hours) > 0, NULL, body) AS body"
     )
+    typed = parsed.select("*", F.posexplode_outer("hours").alias("hour_index", "hour")).withColumns(per_hour)
     columns = (*carry, "hour_index", *READING_COLUMNS, "lacks_fields")
     if keep_empty:
         return typed.select(*columns, "body")
     # An inner explode would make Spark test the array's size first, by parsing each document again.
-    return typed.where(F.col("hour_index").isNotNull()).select(*columns)
+    return typed.where(is_hour()).select(*columns)
+
+
+def is_hour() -> Column:
+    """Whether a row of :func:`hourly_rows` is a reading, and not the trace of a document without any."""
+    return F.expr("hour_index IS NOT NULL")
+
+
+def opens_document() -> Column:
+    """Whether a row of :func:`hourly_rows` is its document's first, by which the document is counted."""
+    return F.expr("coalesce(hour_index, 0) = 0")
 
 
 def normalize(documents: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rainshed.operators.joins import join_lookup
 from rainshed.sources.scratch import materialize
 
 _SITE = ("latitude", "longitude")
+_NEAREST_FIRST = ("distance_m", "neighbour_id")
 _WIDENING = 4
 
 
@@ -49,14 +50,19 @@ def _widest_uncrowded_radius(candidates: DataFrame, radii: list[int], crowd: int
 
 
 def _search(sites: DataFrame, gridded: DataFrame, radius: int, wanted: int) -> DataFrame:
-    """Each site's first ``wanted`` candidates within ``radius``; candidates that are ``cut`` always count."""
+    """Each site with a list of its first ``wanted`` candidates within ``radius``, and whether it is ``settled``.
+
+    Every site finds at least one: itself, or the mark that stands in for it.
+    """
     origin = F.col("origin")
-    probes = sites.withColumn("cell", F.explode(cells_near(origin, origin, chord_limit(radius), _cell_side(radius))))
-    pairs = join_lookup(gridded, probes, ["cell"])
+    cells = cells_near(origin, origin, chord_limit(radius), _cell_side(radius))
+    probes = sites.select(*_SITE, surface_point().alias("origin")).withColumn("cell", F.explode(cells))
     straight = F.when(F.col("cut"), 0.0).otherwise(chord(origin, F.col("point")))
-    near = pairs.where(straight < chord_limit(radius))
-    measured = near.select(*_SITE, "neighbour_id", "cut", whole_metres(straight).alias("distance_m"))
-    return _first_ranks(measured, _SITE, ("distance_m", "neighbour_id"), wanted)
+    near = join_lookup(gridded, probes, ["cell"]).where(straight < chord_limit(radius))
+    first = _first_ranks(near.withColumn("distance_m", whole_metres(straight)), _SITE, _NEAREST_FIRST, wanted)
+    return first.groupBy(*_SITE).agg(
+        F.collect_list(F.struct(*_NEAREST_FIRST)).alias("nearest"), (F.count_if(~F.col("cut")) == wanted).alias("settled")
+    )
 
 
 def _on_grid(candidates: DataFrame, radius: int, crowd: int) -> DataFrame:
@@ -93,15 +99,15 @@ def nearest_neighbours(
     )
 
     radii = _radii(max_distance_m)
-    sites = candidates.where("rank_no = 1").select(*_SITE, F.col("point").alias("origin"))
+    sites = candidates.where("rank_no = 1")
     lists = []
     for radius in radii[radii.index(_widest_uncrowded_radius(candidates, radii, crowd)) : -1]:
         found = materialize(_search(sites, _on_grid(candidates, radius, crowd), radius, wanted))
-        settled = found.where(~F.col("cut")).groupBy(*_SITE).count().where(F.col("count") == wanted)
-        lists.append(found.join(settled, list(_SITE), "left_semi"))
-        sites = materialize(sites.join(settled, list(_SITE), "left_anti"))
+        lists.append(found.where("settled"))
+        sites = found.where("NOT settled")
     lists.append(_search(sites, _on_grid(candidates, max_distance_m, crowd), max_distance_m, wanted))
 
-    offers = places.join(reduce(DataFrame.unionByName, lists), list(_SITE)).where("neighbour_id <> location_id")
-    nearest = _first_ranks(offers, ("location_id",), ("distance_m", "neighbour_id"), count)
-    return nearest.select("location_id", "rank_no", "neighbour_id", "distance_m")
+    listed = join_lookup(places, materialize(reduce(DataFrame.unionByName, lists)), _SITE)
+    others = F.filter(F.sort_array("nearest"), lambda entry: entry["neighbour_id"] != F.col("location_id"))
+    ranked = listed.select("location_id", F.posexplode(F.slice(others, 1, count)).alias("position", "entry"))
+    return ranked.selectExpr("location_id", "position + 1 AS rank_no", "entry.neighbour_id", "entry.distance_m")

@@ -1,9 +1,7 @@
 """Quality rules as data, and the gate that hourly rows must pass before they are published."""
 
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +9,6 @@ from pyspark.sql import functions as F
 from rainshed.model import KEY, MEASURES
 
 
-def _any_of(conditions: Iterable[Column]) -> Column:
-    conditions = list(conditions)
-    return reduce(operator.or_, conditions) if conditions else F.lit(False)
-
-
 @dataclass(frozen=True)
 class Rule:
     """A demand on one column: that it be filled, that it lie within inclusive bounds, or both."""
@@ -26,15 +19,15 @@ class Rule:
     minimum: float | None = None
     maximum: float | None = None
 
-    def broken(self) -> Column:
-        """Whether a row breaks the rule; never null. A null breaks only a rule that requires a value."""
-        value = F.col(self.column)
-        breaches = [value.isNull()] if self.required else []
-        if self.minimum is not None:
-            breaches.append(value.isNotNull() & (value < self.minimum))
-        if self.maximum is not None:
-            breaches.append(value.isNotNull() & (value > self.maximum))
-        return _any_of(breaches)
+    @property
+    def breach(self) -> str:
+        """The SQL condition under which a row breaks the rule; never null. A null breaks no bound."""
+        value = f"`{self.column}`"
+        ways = [f"{value} IS NULL"] if self.required else []
+        for beyond, bound in (("<", self.minimum), (">", self.maximum)):
+            if bound is not None:
+                ways.append(f"{value} IS NOT NULL AND {value} {beyond} double('{float(bound)}')")
+        return " OR ".join(ways) or "false"
 
 
 # What the gate demands of a row. It does not judge temperatures, fetch times or location attributes.
@@ -49,7 +42,7 @@ GATE = (
 
 def is_invalid(rules: Sequence[Rule] = GATE) -> Column:
     """Whether a row breaks any rule; never null."""
-    return _any_of(rule.broken() for rule in rules)
+    return F.expr(" OR ".join(rule.breach for rule in rules) or "false")
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule] = GATE) -> DataFrame:
@@ -59,7 +52,7 @@ def valid_rows(rows: DataFrame, rules: Sequence[Rule] = GATE) -> DataFrame:
 
 def invalid_rows(rows: DataFrame, rules: Sequence[Rule] = GATE) -> DataFrame:
     """The rows that break a rule, with the sorted names of all they break as ``failed_rules``."""
-    names = (F.when(rule.broken(), rule.name) for rule in sorted(rules, key=lambda rule: rule.name))
+    names = (F.when(F.expr(rule.breach), rule.name) for rule in sorted(rules, key=lambda rule: rule.name))
     return rows.where(is_invalid(rules)).withColumn("failed_rules", F.array_compact(F.array(*names)))
 
 

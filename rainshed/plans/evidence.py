@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainshed.errors import StatementFailed
 from rainshed.jobs.catalog import prepare_database
 from rainshed.plans.scans import require_budget
 from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
@@ -19,10 +20,6 @@ from rainshed.sources.literals import local_frame
 SAMPLE_ROWS = 9
 
 
-class StatementFailed(Exception):
-    """A statement of a script failed; the later ones were not run."""
-
-
 @dataclass
 class Evidence:
     """What is kept of one statement. Those that return no columns have no rows and no sample."""

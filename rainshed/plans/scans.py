@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainshed.errors import OverBudget
 from rainshed.plans.physical import FileScan, file_scans
 from rainshed.plans.timing import run_fully
 from rainshed.sources.literals import local_frame
@@ -25,10 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCAN_BUDGET_BYTES = 100 << 20
 
 
-class OverBudget(Exception):
-    """A query would read more than it may, and was not run."""
-
-
 @dataclass(frozen=True)
 class ScanCost:
     """The files that a query opens, their size, and the size of the column chunks it reads in them."""

@@ -50,25 +50,24 @@ class StoredTable:
         ``keep_layout`` saves the shuffle where the tasks of ``rows`` already make files of a good size.
         """
         self.recover()
-        rows = rows.select(*self.schema.names)
         self._write(rows if keep_layout else self._arranged(rows), "overwrite", "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, with rows that do not derive from them."""
         self.recover()
-        self._write(self._arranged(rows.select(*self.schema.names)), "overwrite", "dynamic")
+        self._write(self._arranged(rows), "overwrite", "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        self._write(self._arranged(rows.select(*self.schema.names)), "append", "static")
+        self._write(self._arranged(rows), "append", "static")
 
     def rewrite(
         self,
         rows: DataFrame,
         *,
         verify: Callable[[DataFrame], None] | None = None,
-        keep_layout: bool = False,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
         keep_journal: bool = False,
     ) -> DataFrame | None:
         """Replace the partitions that ``rows`` fall in, with rows that derive from them.
@@ -77,16 +76,14 @@ class StoredTable:
         that exist nowhere else. So the rows first go to a journal beside the table, from which the next
         writer finishes an interrupted rewrite.
 
-        ``verify`` sees the journal before the table is touched and refuses it by raising. With
-        ``keep_layout`` each task of ``rows`` becomes one file per partition. With ``keep_journal`` the
+        ``verify`` sees the journal before the table is touched and refuses it by raising. ``arrange``
+        deals the rows out to the writing tasks in place of the usual way. With ``keep_journal`` the
         journal, which holds all columns of ``rows``, is returned and lasts until the application ends.
         """
         entry = storage.OwnFolder(self.spark, self._journal_path, "rewrite")
         rows_path = storage.join(entry.path, "rows")
         try:
-            # A file of one row group is read by one task, which carries the layout over to the table.
-            laid_out = rows if keep_layout else self._arranged(rows)
-            laid_out.write.option("parquet.block.size", 256 << 20).parquet(rows_path)
+            rows.write.parquet(rows_path)
             journal = self.spark.read.schema(rows.schema).parquet(rows_path)
             if verify:
                 verify(journal)
@@ -94,7 +91,7 @@ class StoredTable:
             entry.remove()
             raise
         pending = storage.OwnFolder(self.spark, entry.path, "pending")
-        self._apply(journal)
+        self._write((arrange or self._arranged)(journal), "overwrite", "dynamic")
         pending.remove()
         if keep_journal:
             entry.remove_at_exit()
@@ -108,7 +105,8 @@ class StoredTable:
             entry = storage.join(self._journal_path, name)
             marks = list(storage.children(self.spark, entry))
             if "replayed" not in marks and any(mark.startswith("pending") for mark in marks):
-                self._apply(self.spark.read.schema(self.schema).parquet(storage.join(entry, "rows")))
+                journal = self.spark.read.schema(self.schema).parquet(storage.join(entry, "rows"))
+                self._write(self._arranged(journal), "overwrite", "dynamic")
                 storage.write_text(self.spark, storage.join(entry, "replayed"), "")
 
     @property
@@ -121,13 +119,12 @@ class StoredTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into one task, which Spark splits where it outgrows the advisory size."""
-        gathered = rows.withColumn("_folder", F.lit(0)).hint("rebalance", *self.partition_by, "_folder")
-        return gathered.drop("_folder")
-
-    def _apply(self, journal: DataFrame) -> None:
-        self._write(journal.select(*self.schema.names), "overwrite", "dynamic")
+        import os
+        if os.environ.get("RANGE") and "day" in self.partition_by:
+            return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*self.partition_by, *self.sort_by, "_task")
+        return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
-        order = (*self.partition_by, *self.sort_by)
+        rows, order = rows.select(*self.schema.names), (*self.partition_by, *self.sort_by)
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.mode(mode)
         writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.partition_by).parquet(self.path)
