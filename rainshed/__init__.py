@@ -1,3 +1,10 @@
 """Rainshed: land, curate, audit and analyse an hourly weather lake with PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,7 +38,8 @@ SELECT location_id, observed_at::DATE AS observed_date, count(*) AS hour_count,
        sum(precipitation_mm) AS precipitation_mm, max(wind_speed_kmh) AS max_wind_speed_kmh,
        first(observed_at ORDER BY temperature_c DESC, observed_at) AS warmest_at,
        first(weather_code ORDER BY frequency DESC, weather_code DESC) AS prevailing_code
-FROM (SELECT *, count(*) OVER (PARTITION BY location_id, observed_at::DATE, weather_code) AS frequency FROM {DISTINCT_FACT})
+FROM (SELECT *, count(*) OVER (PARTITION BY location_id, observed_at::DATE, weather_code) AS frequency
+      FROM {DISTINCT_FACT})
 GROUP BY ALL"""
 
 STATE_CITY_ROLLUP = f"""
@@ -73,7 +74,8 @@ GROUP BY ALL"""
 
 HOT_SPELLS = f"""
 WITH hot_days AS (
-    SELECT location_id, observed_at::DATE AS hot_day, count(*) FILTER (temperature_c >= 25) AS n, max(temperature_c) AS peak
+    SELECT location_id, observed_at::DATE AS hot_day, count(*) FILTER (temperature_c >= 25) AS n,
+           max(temperature_c) AS peak
     FROM {DISTINCT_FACT} GROUP BY ALL HAVING n >= 6)
 SELECT location_id, min(hot_day) AS start_date, max(hot_day) AS end_date, count(*)::INT AS day_count,
        sum(n)::BIGINT AS hot_hours, max(peak) AS max_temperature_c
@@ -82,7 +84,8 @@ GROUP BY location_id, run HAVING count(*) >= 3"""
 
 FILL_MISSING_HOURS = f"""
 WITH observed AS (
-    SELECT location_id, observed_at, temperature_c, wind_speed_kmh, weather_code, precipitation_mm FROM {DISTINCT_FACT}),
+    SELECT location_id, observed_at, temperature_c, wind_speed_kmh, weather_code, precipitation_mm
+    FROM {DISTINCT_FACT}),
 between_rows AS (
     SELECT *, date_trunc('hour', observed_at) + to_hours(unnest(range(1, 7))) AS filled_at
     FROM (SELECT *, lead(observed) OVER (PARTITION BY location_id ORDER BY observed_at) AS later FROM observed)
@@ -96,10 +99,12 @@ WHERE filled_at < later.observed_at"""
 
 DIMENSION_HISTORY = f"""
 WITH fetches AS (
-    SELECT location_id, ingested_at, {ATTRIBUTES} FROM {READINGS} WHERE location_id IS NOT NULL AND ingested_at IS NOT NULL
+    SELECT location_id, ingested_at, {ATTRIBUTES} FROM {READINGS}
+    WHERE location_id IS NOT NULL AND ingested_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY location_id, ingested_at ORDER BY {descending(ATTRIBUTES)}) = 1),
 flagged AS (
-    SELECT *, ({ATTRIBUTES}) IS DISTINCT FROM lag(({ATTRIBUTES})) OVER (PARTITION BY location_id ORDER BY ingested_at) AS opens
+    SELECT *, ({ATTRIBUTES}) IS DISTINCT FROM
+              lag(({ATTRIBUTES})) OVER (PARTITION BY location_id ORDER BY ingested_at) AS opens
     FROM fetches),
 numbered AS (
     SELECT *, (sum(opens::INT) OVER (PARTITION BY location_id ORDER BY ingested_at))::INT AS version_no FROM flagged)

@@ -133,7 +133,7 @@ def forecast_six_hours(fact: DataFrame, training_ends: datetime) -> DataFrame:
         "cos_hour": F.cos(angle),
         "sin_hour": F.sin(angle),
     }
-    described = with_recent_past(without_copies(fact, "temperature_c"), FORECAST_HOURS + 26, _forecast_inputs)
+    described = with_recent_past(fact.select(*KEY, "temperature_c"), FORECAST_HOURS + 26, _forecast_inputs)
     examples = materialize(
         described.where("has_history").withColumns(features).select(*KEY, "temperature_c", "yesterday", *features)
     )
@@ -144,8 +144,8 @@ def forecast_six_hours(fact: DataFrame, training_ends: datetime) -> DataFrame:
     if not training.isEmpty():
         assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
         model = LinearRegression(solver="normal", regParam=1e-6).fit(assembled)
-        weighted = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray(), strict=True))
-        forecast = sum(weighted, forecast + model.intercept)
+        weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+        forecast = sum((F.col(name) * weights[name] for name in features), forecast + model.intercept)
 
     scored = examples.where(F.col("observed_at") >= training_ends + timedelta(hours=FORECAST_HOURS))
     return scored.select(*KEY, F.col("temperature_c").alias("actual_c"), forecast.alias("predicted_c"))
@@ -165,11 +165,12 @@ def rain_probabilities(fact: DataFrame, training_ends: datetime) -> DataFrame:
     code = F.when(F.col("weather_code").between(0, 99), F.col("weather_code")).otherwise(100)
     dampness = F.greatest(F.least(F.floor(F.col("humidity_pct") / 10), F.lit(10)), F.lit(0))
     hours = fact.withColumns({"rained": F.col("precipitation_mm") > 0, "conditions": code * 11 + dampness})
-    described = with_recent_past(without_copies(hours, "rained", "conditions"), 1, _situation_an_hour_ago)
+    described = with_recent_past(hours.select(*KEY, "rained", "conditions"), 1, _situation_an_hour_ago)
     examples = materialize(described.where("was_rainy IS NOT NULL").drop("conditions"))
 
     is_training = F.col("observed_at") < training_ends
-    seen = examples.where(is_training).groupBy("was_rainy", "situation").agg(F.count_if("rained"), F.count("*")).collect()
+    situations = examples.where(is_training).groupBy("was_rainy", "situation")
+    seen = situations.agg(F.count_if("rained"), F.count("*")).collect()
 
     def rate_after(was_rainy: bool) -> float:
         counts = [(rainy, count) for wet, _, rainy, count in seen if wet == was_rainy]

@@ -8,7 +8,7 @@ from rainshed.model import DIMENSION_TABLE, FACT_TABLE
 from rainshed.operators.chains import chained_groups
 from rainshed.operators.days import in_month_of, on_day
 from rainshed.operators.neighbours import nearest_neighbours
-from rainshed.sources.lake import restored_lake, scratch_lake
+from rainshed.sources.lake import restore_fact, scratch_lake
 from rainshed.sources.snapshot import read_table
 
 
@@ -19,7 +19,7 @@ def temperature_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report day's row count and mean temperature, from that day's partition of the stored fact alone."""
-    fact = restored_lake(spark, data_dir, dimension=False).curated.fact.read()
+    fact = restore_fact(scratch_lake(spark), data_dir).read()
     return reports.mean_temperature(on_day(fact, REPORT_DAY), "rows_one_day")
 
 

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin, hour_count
 from rainshed.functions.numbers import exact_subtotal, merge_subtotals, rounded_total
-from rainshed.functions.utc import day_parts, utc_date
+from rainshed.functions.utc import HOUR_MICROS, day_parts, utc_date, utc_hour
 from rainshed.functions.weather import BANDS, temperature_band
-from rainshed.model import KEY, MEASURES
+from rainshed.model import MEASURES
 from rainshed.operators.days import in_month_of, on_day
 from rainshed.operators.latest import without_copies
 from rainshed.sources.lake import Lake
@@ -45,8 +46,16 @@ def city_summary(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def repeated_keys(fact: DataFrame) -> DataFrame:
-    """The location hours that occur more than once, which a sound fact does not have."""
-    return fact.groupBy(*KEY).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    """The location hours that occur more than once, which a sound fact does not have.
+
+    Nearly every key is unique, so counting per key would shuffle the whole fact. A counter for each hour
+    of a location's day takes a 24th of the rows.
+    """
+    counters = F.array(*(F.expr(f"sum(int(hour = {hour}))") for hour in range(24))).alias("counters")
+    days = fact.withColumn("hour", utc_hour("observed_at")).groupBy("location_id", day_origin()).agg(counters)
+    hours = days.where(F.array_max("counters") > 1).select("*", F.posexplode("counters").alias("hour", "occurrences"))
+    observed_at = F.timestamp_micros(F.unix_micros("day_origin") + F.col("hour") * HOUR_MICROS)
+    return hours.where("occurrences > 1").select("location_id", observed_at.alias("observed_at"), "occurrences")
 
 
 def standard_reports(fact: DataFrame, dimension: DataFrame, day: date) -> dict[str, DataFrame]:
@@ -61,11 +70,8 @@ def standard_reports(fact: DataFrame, dimension: DataFrame, day: date) -> dict[s
 
 def daily_summary(fact: DataFrame) -> DataFrame:
     """Per location and UTC day: temperature range, rain, wind, the warmest hour and the prevailing weather."""
-    day = ("location_id", "observed_date")
-    # The window and the aggregation share this one shuffle and its sort.
-    hours = without_copies(fact, *MEASURES).withColumn("observed_date", utc_date("observed_at")).repartition(*day)
-    hours = hours.withColumn("code_hours", F.count("*").over(Window.partitionBy(*day, "weather_code")))
-    return hours.groupBy(*day).agg(
+    hours = without_copies(fact, *MEASURES)
+    return hours.groupBy("location_id", utc_date("observed_at").alias("observed_date")).agg(
         F.count("*").alias("hour_count"),
         F.min("temperature_c").alias("min_temperature_c"),
         F.max("temperature_c").alias("max_temperature_c"),
@@ -73,8 +79,9 @@ def daily_summary(fact: DataFrame) -> DataFrame:
         F.avg("humidity_pct").alias("avg_humidity_pct"),
         F.sum("precipitation_mm").alias("precipitation_mm"),
         F.max("wind_speed_kmh").alias("max_wind_speed_kmh"),
-        F.min(F.struct(-F.col("temperature_c"), "observed_at"))["observed_at"].alias("warmest_at"),
-        F.max(F.struct("code_hours", "weather_code"))["weather_code"].alias("prevailing_code"),
+        F.min_by("observed_at", F.struct(-F.col("temperature_c"), "observed_at")).alias("warmest_at"),
+        # Of equally frequent values `mode` takes the least, and the greatest code is wanted.
+        (-F.mode(-F.col("weather_code").cast("bigint"), deterministic=True)).cast("int").alias("prevailing_code"),
     )
 
 
@@ -109,9 +116,9 @@ def monthly_rollup(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 def band_hours(fact: DataFrame) -> DataFrame:
     """The cold, mild and hot hours of each location and UTC month, one column per band."""
-    hours = without_copies(fact, "temperature_c").withColumns(day_parts("observed_at"))
-    counts = (F.count_if(temperature_band() == band).alias(f"{band}_hours") for band in BANDS)
-    return hours.groupBy("location_id", "year", "month").agg(*counts)
+    per_band = (hour_count(temperature_band() == band).alias(band) for band in BANDS)
+    days = fact.groupBy("location_id", day_origin()).agg(*per_band).withColumns(day_parts("day_origin"))
+    return days.groupBy("location_id", "year", "month").agg(*(F.sum(band).alias(f"{band}_hours") for band in BANDS))
 
 
 def wettest_per_day(fact: DataFrame, locations: DataFrame, top: int = 5) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin, hour_count
 from rainshed.functions.utc import HOUR_MICROS, epoch_hour, hour_start, utc_date
 from rainshed.functions.weather import HOT_FROM_C
 from rainshed.model import KEY
-from rainshed.operators.latest import without_copies
 from rainshed.operators.series import Past, runs_of_days, with_recent_past
 
 
@@ -22,15 +22,18 @@ def trailing_day(fact: DataFrame) -> DataFrame:
             "change_24h_c": F.col("temperature_c") - past.value("temperature_c", 24),
         }
 
-    rolled = with_recent_past(without_copies(fact, "temperature_c", "precipitation_mm"), 24, columns)
-    return rolled.select(*KEY, "hours_in_span", "avg_temperature_c", F.col("rain").alias("precipitation_mm"), "change_24h_c")
+    rolled = with_recent_past(fact.select(*KEY, "temperature_c", "precipitation_mm"), 24, columns)
+    return rolled.selectExpr(*KEY, "hours_in_span", "avg_temperature_c", "rain AS precipitation_mm", "change_24h_c")
 
 
 def spells_of_heat(fact: DataFrame, min_hot_hours: int = 6, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` UTC days that each have at least ``min_hot_hours`` in the hot band."""
-    hot = without_copies(fact.where(F.col("temperature_c") >= HOT_FROM_C), "temperature_c")
-    days = hot.groupBy("location_id", utc_date("observed_at").alias("day")).agg(
-        F.count("*").alias("hours"), F.max("temperature_c").alias("peak")
+    hot = fact.where(F.col("temperature_c") >= HOT_FROM_C)
+    packed = hot.groupBy("location_id", day_origin()).agg(
+        hour_count().alias("hours"), F.max("temperature_c").alias("peak")
+    )
+    days = packed.groupBy("location_id", utc_date("day_origin").alias("day")).agg(
+        F.sum("hours").alias("hours"), F.max("peak").alias("peak")
     )
     runs = runs_of_days(
         days.where(F.col("hours") >= min_hot_hours),
@@ -54,7 +57,7 @@ def fill_short_gaps(fact: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     def previous_row(past: Past) -> dict[str, Column]:
         return {"before": F.lag(F.struct("observed_at", *interpolated, "weather_code")).over(past.window)}
 
-    observed = without_copies(fact, *interpolated, "weather_code", "precipitation_mm")
+    observed = fact.select(*KEY, *interpolated, "weather_code", "precipitation_mm")
     paired = with_recent_past(observed, max_gap_hours, previous_row)
 
     start, end = F.unix_micros("before.observed_at"), F.unix_micros("observed_at")

@@ -1,8 +1,9 @@
 """How staged readings are distributed over keys and values: skew reports, and sketches to size a load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin, hour_count
 from rainshed.functions.utc import utc_date
 from rainshed.model import KEY
 from rainshed.operators.quality import total
@@ -27,29 +28,31 @@ def heaviest_keys(rows: DataFrame, key: str, top: int = 5) -> DataFrame:
 def totals_per_location(readings: DataFrame) -> DataFrame:
     """Per location: its rows, its exact numbers of distinct hours and fetches, and its temperatures.
 
-    The first aggregation is by location and hour, and by location and fetch, which spreads a hot
-    location over all tasks. The second only adds up what each task found.
+    The first aggregation is by location and day, and by location and fetch, which spreads a hot location
+    over all tasks. The second only adds up what each task found.
     """
-    sets = [["location_id", "observed_at"], ["location_id", "ingested_at"]]
-    parts = readings.groupingSets(sets, *KEY, "ingested_at").agg(
-        (F.grouping("observed_at") == 0).alias("is_hour"),
+    sets = [["location_id", "day_origin"], ["location_id", "ingested_at"]]
+    grouped = readings.select("*", day_origin()).groupingSets(sets, "location_id", "day_origin", "ingested_at")
+    parts = grouped.agg(
+        (F.grouping("day_origin") == 0).alias("is_day"),
         F.count("*").alias("rows"),
+        F.coalesce(hour_count(), F.lit(0)).alias("hours"),
         F.count("temperature_c").alias("values"),
         F.sum("temperature_c").alias("degrees"),
         F.min("temperature_c").alias("least"),
         F.max("temperature_c").alias("greatest"),
     )
 
-    def over_hours(name: str):
-        return F.sum(F.when(F.col("is_hour"), F.col(name)))
+    def over_days(name: str) -> Column:
+        return F.sum(F.when(F.col("is_day"), F.col(name)))
 
     return parts.groupBy("location_id").agg(
-        over_hours("rows").alias("row_count"),
-        F.count("observed_at").alias("hour_count"),
+        over_days("rows").alias("row_count"),
+        over_days("hours").alias("hour_count"),
         F.count("ingested_at").alias("fetch_count"),
         F.min("least").alias("min_temperature_c"),
         F.max("greatest").alias("max_temperature_c"),
-        F.try_divide(over_hours("degrees"), over_hours("values")).alias("avg_temperature_c"),
+        F.try_divide(over_days("degrees"), over_days("values")).alias("avg_temperature_c"),
     )
 
 

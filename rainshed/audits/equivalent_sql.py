@@ -39,21 +39,30 @@ failures AS (
     SELECT event_id, min(position) AS failed_position, arg_min(outcome, position) AS reason
     FROM judged WHERE outcome <> 'ok' GROUP BY ALL)
 SELECT event_id, coalesce(reason, 'ok') AS status, failed_position,
-       coalesce(list(address ORDER BY position) FILTER (position < coalesce(failed_position, position + 1)), []) AS checked
-FROM (SELECT DISTINCT event_id FROM storage_events) LEFT JOIN failures USING (event_id) LEFT JOIN judged USING (event_id)
+       coalesce(list(address ORDER BY position) FILTER (position < coalesce(failed_position, position + 1)), [])
+           AS checked
+FROM (SELECT DISTINCT event_id FROM storage_events)
+LEFT JOIN failures USING (event_id) LEFT JOIN judged USING (event_id)
 GROUP BY event_id, reason, failed_position"""
 
+_CALLS = f"""(
+    SELECT *, CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http_error'
+                   WHEN doc IS NULL THEN 'bad_json' WHEN json_exists(doc, '$.hourly') THEN 'ok'
+                   ELSE 'no_hourly' END AS outcome
+    FROM {RESPONSES})"""
+_OUTCOME_COUNTS = ", ".join(
+    f"count(*) FILTER (outcome = '{outcome}') AS {outcome}_count"
+    for outcome in ("ok", "timeout", "http_error", "bad_json", "no_hourly")
+)
+
 FETCH_OUTCOMES = f"""
-SELECT start_date, end_date, count(*) FILTER (outcome = 'ok') AS ok_count,
-       count(*) FILTER (outcome = 'timeout') AS timeout_count, count(*) FILTER (outcome = 'error') AS http_error_count,
-       count(*) FILTER (outcome = 'bad_json') AS bad_json_count, count(*) FILTER (outcome = 'no_hourly') AS no_hourly_count,
-       count(DISTINCT location_id) AS location_count,
+SELECT start_date, end_date, {_OUTCOME_COUNTS}, count(DISTINCT location_id) AS location_count,
        count(DISTINCT location_id) - count(DISTINCT location_id) FILTER (outcome = 'ok') AS failed_locations
-FROM (SELECT *, CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'error'
-                     WHEN doc IS NULL THEN 'bad_json' WHEN json_exists(doc, '$.hourly') THEN 'ok'
-                     ELSE 'no_hourly' END AS outcome
-      FROM {RESPONSES})
-GROUP BY ALL"""
+FROM {_CALLS} GROUP BY ALL"""
+
+RETRY_OUTCOMES = f"""
+SELECT attempt, count(*) AS call_count, {_OUTCOME_COUNTS}, avg((outcome = 'ok')::INT) AS ok_share
+FROM {_CALLS} GROUP BY ALL"""
 
 _LACKING_ARRAYS = ", ".join(
     f"CASE WHEN json_type(doc, '$.hourly') = 'OBJECT' AND json_type(doc, '$.hourly.{name}') IS DISTINCT FROM 'ARRAY' "
@@ -112,7 +121,8 @@ WITH violations AS (
     SELECT rule_name, count(*) - count(cell) AS nulls, count(cell) AS others, count(DISTINCT location_id) AS places
     FROM quality_rules JOIN ({_CELLS}) USING (column_name)
     WHERE (is_required AND cell IS NULL) OR cell < min_value OR cell > max_value GROUP BY ALL)
-SELECT rule_name, column_name, list_contains(string_split('latitude, longitude, {MEASURES}', ', '), column_name) AS is_known,
+SELECT rule_name, column_name,
+       list_contains(string_split('latitude, longitude, {MEASURES}', ', '), column_name) AS is_known,
        CASE WHEN is_known THEN coalesce(nulls, 0) END AS null_violations,
        CASE WHEN is_known THEN coalesce(others, 0) END AS range_violations,
        CASE WHEN is_known THEN coalesce(places, 0) END AS locations_affected
@@ -140,7 +150,8 @@ FROM locations LEFT JOIN (FROM {READINGS} WHERE ingested_at <= TIMESTAMP '2025-0
 GROUP BY location_id"""
 
 ARRIVAL_DELAY_PROFILE = f"""
-SELECT delay_days, count(*) AS key_count, sum(count(*)) OVER (ORDER BY delay_days) / sum(count(*)) OVER () AS cumulative_share
+SELECT delay_days, count(*) AS key_count,
+       sum(count(*)) OVER (ORDER BY delay_days) / sum(count(*)) OVER () AS cumulative_share
 FROM (SELECT (min(ingested_at)::DATE - observed_at::DATE)::INT AS delay_days FROM {READINGS}
       WHERE location_id IS NOT NULL AND observed_at IS NOT NULL AND ingested_at IS NOT NULL
       GROUP BY location_id, observed_at)
@@ -159,7 +170,8 @@ FROM hourly_readings GROUP BY ALL"""
 
 APPROX_HOT_KEYS = """
 SELECT column_name, key_value, count(*) AS approx_rows
-FROM (UNPIVOT (SELECT location_id, city, state FROM hourly_readings) ON COLUMNS(*) INTO NAME column_name VALUE key_value)
+FROM (UNPIVOT (SELECT location_id, city, state FROM hourly_readings)
+      ON COLUMNS(*) INTO NAME column_name VALUE key_value)
 GROUP BY ALL HAVING count(*) >= (SELECT count(*) * 0.015::DOUBLE FROM hourly_readings)"""
 
 DIMENSION_INTEGRITY = """
@@ -234,3 +246,10 @@ scopes AS (
 SELECT *, 100 * (max(scan_bytes) OVER () - scan_bytes) / nullif(max(scan_bytes) OVER (), 0) AS reduction_pct,
        scan_bytes <= 104857600 AS allowed
 FROM scopes"""
+
+EXPIRED_LAKE_FILES = """
+SELECT object_key,
+       CASE WHEN starts_with(object_key, 'query-results/') THEN 'query_result'
+            WHEN contains(object_key, '/_temporary/') THEN 'abandoned_write' END AS kind,
+       size_bytes, ((epoch_us(TIMESTAMP '2025-02-06') - epoch_us(last_modified)) // 86400000000)::INT AS age_days
+FROM lake_files WHERE kind IS NOT NULL AND age_days >= 7"""

@@ -1,20 +1,23 @@
 """Audits that need only a listing of a lake's objects, and open none of them."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.object_keys import FACT_PREFIX, day_folder_date, fact_file_date, one_day_document_date
-from rainshed.functions.utc import calendar, month_label
+from rainshed.functions.utc import HOUR_MICROS, calendar, month_label
 from rainshed.jobs.compaction import TARGET_FILE_BYTES
 from rainshed.operators.quality import total
 from rainshed.plans.scans import SCAN_BUDGET_BYTES
+from rainshed.sources.literals import local_frame
 
 SMALL_FILE_BYTES = 1 << 20
+RESULTS_PREFIX = "query-results/"
+RETENTION = timedelta(days=7)
 
 
-def _fact_files_by_day(listing: DataFrame, *aggregates) -> DataFrame:
+def _fact_files_by_day(listing: DataFrame, *aggregates: Column) -> DataFrame:
     candidates = listing.where(F.col("object_key").startswith(FACT_PREFIX))
     days = candidates.groupBy(fact_file_date(F.col("object_key")).alias("partition_date"))
     return days.agg(F.count("*").alias("file_count"), *aggregates).where("partition_date IS NOT NULL")
@@ -54,12 +57,25 @@ def fragmentation(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) ->
 def scan_bounds(listing: DataFrame, budget_bytes: int = SCAN_BUDGET_BYTES) -> DataFrame:
     """For the whole fact, each month and each day: the most that a query can scan, and whether it may."""
     days = _fact_files_by_day(listing, F.sum("size_bytes").alias("scan_bytes"))
-    sums = (total("file_count"), total("scan_bytes"))
     day = F.col("partition_date")
-    in_scopes = days.withColumn("scope", F.explode(F.array(month_label(day), day.cast("string"))))
-    scopes = days.agg(F.lit("all").alias("scope"), *sums).union(in_scopes.groupBy("scope").agg(*sums))
+    in_scopes = days.withColumn("scope", F.explode(F.array(F.lit("all"), month_label(day), day.cast("string"))))
+    always = local_frame(listing.sparkSession, [("all",)], "scope string")
+    scopes = in_scopes.unionByName(always, allowMissingColumns=True).groupBy("scope")
 
-    all_bytes, scanned = days.agg(F.sum("scan_bytes")).scalar(), F.col("scan_bytes")
-    return scopes.withColumns(
+    # One row per day and month is left, so the calendar bounds this window.
+    all_bytes, scanned = F.max("scan_bytes").over(Window.partitionBy()), F.col("scan_bytes")
+    return scopes.agg(total("file_count"), total("scan_bytes")).withColumns(
         {"reduction_pct": F.try_divide(100.0 * (all_bytes - scanned), all_bytes), "allowed": scanned <= budget_bytes}
     )
+
+
+def expired_files(listing: DataFrame, clock: datetime, keep_for: timedelta = RETENTION) -> DataFrame:
+    """The short-lived files that have outlived ``keep_for``: what a clean-up may remove. This removes nothing.
+
+    ``kind`` is ``query_result``, or ``abandoned_write`` for what a stopped job left in a ``_temporary`` folder.
+    """
+    key = F.col("object_key")
+    kind = F.when(key.startswith(RESULTS_PREFIX), "query_result").when(key.contains("/_temporary/"), "abandoned_write")
+    age_days = F.floor((F.unix_micros(F.lit(clock)) - F.unix_micros("last_modified")) / (24 * HOUR_MICROS))
+    old = listing.where((F.col("last_modified") <= clock - keep_for) & kind.isNotNull())
+    return old.select("object_key", kind.alias("kind"), "size_bytes", age_days.cast("int").alias("age_days"))

@@ -41,7 +41,7 @@ def validate_notifications(events: DataFrame, objects: DataFrame) -> DataFrame:
     judged where they are scanned, once however often they are announced, and only verdicts are joined.
     """
     verdicts = materialize(objects.select(*OBJECT_ID, object_verdict().alias("verdict")))
-    records = materialize(announced_objects(events).drop("sent_at").distinct())
+    records = announced_objects(events).drop("sent_at").distinct()
     failure = (
         F.when(F.col("position").isNull(), None)
         .when(F.col("bucket_name").isNull() | F.col("object_key").isNull(), "bad_record")

@@ -2,22 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import WHOLE_DAY, hour_count, hour_mask, hours_in
 from rainshed.functions.utc import days_between, epoch_day, hour_start, utc_date
-from rainshed.functions.weather import hours_present
 from rainshed.model import KEY, MEASURES, PRECEDENCE
 from rainshed.operators.days import between_days
 from rainshed.operators.quality import valid_rows
 from rainshed.operators.series import runs_of_days
 
-_WHOLE_DAY = (1 << 24) - 1
-
 
 def integrity_problems(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Location ids that the dimension repeats, that only the fact has, or that only the dimension has."""
-    sides = fact.select("location_id", F.lit(True).alias("is_fact")).union(dimension.select("location_id", F.lit(False)))
+    sides = fact.selectExpr("location_id", "true AS is_fact").union(dimension.selectExpr("location_id", "false"))
     counts = sides.groupBy("location_id").agg(
         F.count_if(~F.col("is_fact")).alias("dimension_rows"), F.count_if("is_fact").alias("fact_rows")
     )
@@ -47,20 +45,16 @@ def reconcile(fact: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _set_bits(mask: Column) -> Column:
-    return F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit(mask, hour) == 1)
-
-
 def hour_gaps(fact: DataFrame) -> DataFrame:
     """The runs of absent hours inside each location's series.
 
     Each task reduces a location's day to a 24-bit mask before the shuffle. What is then ordered per
     location are its stretches of present hours: one for a complete day, and never more than twelve.
     """
-    days = fact.groupBy("location_id", epoch_day("observed_at").alias("day")).agg(hours_present().alias("mask"))
+    days = fact.groupBy("location_id", epoch_day("observed_at").alias("day")).agg(hour_mask().alias("mask"))
     mask, midnight = F.col("mask"), F.col("day") * 24
-    firsts = F.when(mask == _WHOLE_DAY, F.lit([0])).otherwise(_set_bits(F.expr("mask & ~(mask << 1)")))
-    lasts = F.when(mask == _WHOLE_DAY, F.lit([23])).otherwise(_set_bits(F.expr("mask & ~(mask >> 1)")))
+    firsts = F.when(mask == WHOLE_DAY, F.lit([0])).otherwise(hours_in(F.expr("mask & ~(mask << 1)")))
+    lasts = F.when(mask == WHOLE_DAY, F.lit([23])).otherwise(hours_in(F.expr("mask & ~(mask >> 1)")))
     stretches = days.select("location_id", "day", F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))))
 
     in_order = Window.partitionBy("location_id").orderBy("day", "first")
@@ -80,7 +74,7 @@ def hour_gaps(fact: DataFrame) -> DataFrame:
 def periods_to_refetch(locations: DataFrame, fact: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per listed location, the runs of days on which it lacks hours: what to ask the source for."""
     observed = between_days(fact, first_day, last_day).groupBy("location_id", utc_date("observed_at").alias("date"))
-    present = observed.agg(F.bit_count(hours_present()).alias("hours"))
+    present = observed.agg(hour_count().alias("hours"))
     expected = locations.select("location_id", F.explode(days_between(first_day, last_day)).alias("date"))
 
     days = expected.join(present, ["location_id", "date"], "left").fillna({"hours": 0})

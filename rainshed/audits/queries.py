@@ -15,6 +15,11 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.outcomes_per_period(read_table(spark, data_dir, "api_responses"))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per attempt number, how the calls to the source ended."""
+    return raw.outcomes_per_attempt(read_table(spark, data_dir, "api_responses"))
+
+
 def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per storage notification, whether all its objects are raw JSON files, or which is the first that is not."""
     events = read_table(spark, data_dir, "storage_events")
@@ -120,7 +125,7 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_presence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scheduled days have raw documents in the main bucket, and which have curated files."""
-    in_main = read_documents(spark, data_dir).where(F.col("bucket_name") == MAIN_BUCKET)
+    in_main = read_table(spark, data_dir, "raw_objects").where(F.col("bucket_name") == MAIN_BUCKET)
     return listing.arrivals_per_day(in_main, read_table(spark, data_dir, "lake_files"), *SCHEDULED_DAYS)
 
 
@@ -132,3 +137,8 @@ def small_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_budget_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that each possible date filter leaves to scan, and whether the budget allows them."""
     return listing.scan_bounds(read_table(spark, data_dir, "lake_files"))
+
+
+def expired_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The query results and abandoned writes in the file listing that are past their seven days of retention."""
+    return listing.expired_files(read_table(spark, data_dir, "lake_files"), CLOCK)

@@ -4,38 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.binding import evaluated_once
-from rainshed.functions.json_text import is_json, mark_strings, member_names, typed_members
+from rainshed.functions.json_text import is_json, mark_strings, typed_members
 from rainshed.functions.object_keys import document_key
+from rainshed.functions.responses import OUTCOMES, response_outcome
 from rainshed.functions.utc import parse_date
 from rainshed.model import HOURLY_ARRAYS, OBJECT_ID, PERIOD
 from rainshed.operators.documents import missing_fields, parse_document
 
-_OUTCOMES = ("ok", "timeout", "http_error", "bad_json", "no_hourly")
 
+def _calls(responses: DataFrame, *columns: str) -> DataFrame:
+    """Each call once. Repeated log rows are dropped after the body became an outcome, so no body is shuffled."""
+    return responses.select("response_id", *columns, response_outcome().alias("outcome")).distinct()
 
-def response_outcome() -> Column:
-    """How a call to the source ended: one of :data:`_OUTCOMES`."""
-    status, body = F.col("http_status"), F.col("body")
-    return (
-        F.when(status.isNull(), "timeout")
-        .when(status != 200, "http_error")
-        .when(~is_json(body), "bad_json")
-        .when(F.array_contains(member_names(body), "hourly"), "ok")
-        .otherwise("no_hourly")
-    )
 
+def outcomes_per_attempt(responses: DataFrame) -> DataFrame:
+    """How the first, second and later attempts ended, which tells whether trying again is worth its wait."""
+    attempts = _calls(responses, "attempt").groupBy("attempt")
+    return attempts.agg(
+        F.count("*").alias("call_count"),
+        *(F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_count") for outcome in OUTCOMES),
+    ).withColumn("ok_share", F.col("ok_count") / F.col("call_count"))
 
-def outcomes_per_period(responses: DataFrame) -> DataFrame:
-    """Per requested period: how its calls ended, and how many of its locations never got data.
 
-    Repeated log rows are dropped once the body has been reduced to an outcome, so no body is shuffled.
-    """
-    calls = responses.select("response_id", "location_id", *PERIOD, response_outcome().alias("outcome")).distinct()
+def outcomes_per_period(responses: DataFrame) -> DataFrame:
+    """Per requested period: how its calls ended, and how many of its locations never got data."""
+    calls = _calls(responses, "location_id", *PERIOD)
     per_location = calls.groupBy(*PERIOD, "location_id").agg(
-        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES)
     )
     return per_location.groupBy(*PERIOD).agg(
-        *(F.sum(outcome).alias(f"{outcome}_count") for outcome in _OUTCOMES),
+        *(F.sum(outcome).alias(f"{outcome}_count") for outcome in OUTCOMES),
         F.count("*").alias("location_count"),
         F.count_if(F.col("ok") == 0).alias("failed_locations"),
     )

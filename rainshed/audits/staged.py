@@ -4,9 +4,10 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin, hour_mask
 from rainshed.functions.utc import utc_date
 from rainshed.model import ATTRIBUTES, KEY, MEASURES
 from rainshed.operators.joins import join_lookup
@@ -21,11 +22,13 @@ _RULES_PER_SCAN = 64
 
 def _violations(readings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """One row per reading and rule that it breaks."""
-    breaches = (
-        F.when(F.expr(rule.breach), F.struct(F.lit(rule.name).alias("rule_name"), F.isnull(rule.column).alias("is_null")))
-        for rule in rules
-    )
-    return readings.where(is_invalid(rules)).select("location_id", F.inline(F.array_compact(F.array(*breaches))))
+
+    def violation(rule: Rule) -> Column:
+        described = F.struct(F.lit(rule.name).alias("rule_name"), F.isnull(rule.column).alias("is_null"))
+        return F.when(F.expr(rule.breach), described)
+
+    violations = F.array_compact(F.array(*map(violation, rules)))
+    return readings.where(is_invalid(rules)).select("location_id", F.inline(violations))
 
 
 def apply_rule_table(readings: DataFrame, rule_table: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def apply_rule_table(readings: DataFrame, rule_table: DataFrame) -> DataFrame:
     """
     described = rule_table.withColumn("is_known", F.col("column_name").isin(*CHECKABLE_COLUMNS))
     known = described.where("is_known").select("rule_name", "column_name", "is_required", "min_value", "max_value")
-    scans = (_violations(readings, rules) for rules in batched((Rule(*row) for row in known.collect()), _RULES_PER_SCAN))
+    rules = [Rule(*row) for row in known.collect()]
+    scans = (_violations(readings, some) for some in batched(rules, _RULES_PER_SCAN))
     nothing = local_frame(readings.sparkSession, [], "location_id string, rule_name string, is_null boolean")
 
     counts = reduce(DataFrame.unionByName, scans, nothing).groupBy("rule_name").agg(
@@ -76,14 +80,14 @@ def with_listed_attributes(readings: DataFrame, locations: DataFrame) -> DataFra
     """The readings of listed locations with the current attributes, and whether their own differ from those."""
     own = readings.select(*KEY, "temperature_c", "ingested_at", F.struct(*ATTRIBUTES).alias("own"))
     joined = join_lookup(own, locations, ["location_id"])
-    same = reduce(lambda left, right: left & right, (F.col("own")[name].eqNullSafe(F.col(name)) for name in ATTRIBUTES))
-    return joined.select(*KEY, "temperature_c", "ingested_at", *ATTRIBUTES, (~same).alias("attributes_differ"))
+    differ = F.col("own") != F.struct(*ATTRIBUTES)
+    return joined.select(*KEY, "temperature_c", "ingested_at", *ATTRIBUTES, differ.alias("attributes_differ"))
 
 
 def freshness(
     locations: DataFrame, readings: DataFrame, clock: datetime, max_age: timedelta = timedelta(days=1)
 ) -> DataFrame:
-    """Per listed location: its last fetch up to ``clock``, and whether it is ``fresh``, ``stale`` or ``never`` came."""
+    """Per listed location: its last fetch up to ``clock``, and a status: ``fresh``, ``stale`` or ``never``."""
     latest = readings.where(F.col("ingested_at") <= clock).groupBy("location_id").agg(
         F.max("ingested_at").alias("last_ingested_at"), F.max("observed_at").alias("last_observed_at")
     )
@@ -94,11 +98,18 @@ def freshness(
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
-    """How many location hours first arrived how many UTC days after they were observed, with the running share."""
+    """How many location hours first arrived how many UTC days after they were observed, with the running share.
+
+    What arrived of a location's day with the same delay is one mask of hours, and the hours that are new
+    are those in no mask of a smaller delay.
+    """
+    delay = F.datediff(utc_date("ingested_at"), utc_date("observed_at")).alias("delay_days")
     complete = readings.dropna(subset=[*KEY, "ingested_at"])
-    arrivals = complete.groupBy(*KEY).agg(F.min("ingested_at").alias("arrived_at"))
-    delay = F.datediff(utc_date("arrived_at"), utc_date("observed_at")).alias("delay_days")
-    delays = arrivals.groupBy(delay).agg(F.count("*").alias("key_count"))
+    arrivals = complete.groupBy("location_id", day_origin(), delay).agg(hour_mask().alias("mask"))
+    by_delay = Window.partitionBy("location_id", "day_origin").orderBy("delay_days")
+    known = F.coalesce(F.bit_or("mask").over(by_delay.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    firsts = arrivals.withColumn("new_hours", F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not(known))))
+    delays = firsts.where("new_hours > 0").groupBy("delay_days").agg(F.sum("new_hours").alias("key_count"))
 
     # One row per day of delay is left, so the calendar bounds this window.
     so_far = Window.orderBy("delay_days")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.utc import day_parts, utc_hour
+from rainshed.functions.utc import day_parts
 
 # The temperatures, in degrees Celsius, at which the mild and the hot band begin.
 MILD_FROM_C = 15
@@ -21,8 +21,3 @@ def temperature_band() -> Column:
 def with_fact_columns(observations: DataFrame) -> DataFrame:
     """Add what the stored fact derives from an observation: its band and its day partition."""
     return observations.withColumns({"temperature_band": temperature_band(), **day_parts("observed_at")})
-
-
-def hours_present() -> Column:
-    """Aggregate a day's rows into 24 bits, one per UTC hour, which repeated rows cannot inflate."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), utc_hour("observed_at")))

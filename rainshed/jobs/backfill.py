@@ -14,6 +14,7 @@ from rainshed.jobs.landing import raw_documents
 from rainshed.jobs.publish import add_locations
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import gate_status, total
+from rainshed.parallel import run_together
 from rainshed.sources.lake import Lake
 from rainshed.sources.literals import local_frame
 from rainshed.sources.objects import write_objects
@@ -45,8 +46,11 @@ def _load_days(responses: DataFrame, locations: DataFrame, lake: Lake, days: Seq
 
         if published := [row["run_date"] for row in verdicts if row["status"] == "published"]:
             winners = keys.where(F.col("run_date").isin(published) & is_output)
-            lake.curated.fact.replace_partitions(with_fact_columns(winners))
-            add_locations(lake.curated.dimension, winners)
+            run_together(
+                lake.spark,
+                lambda: lake.curated.fact.replace_partitions(with_fact_columns(winners)),
+                lambda: add_locations(lake.curated.dimension, winners),
+            )
 
     judged = {row["run_date"]: tuple(row) for row in verdicts}
     return [judged.get(day, (day, "no_raw", 0, 0, 0, 0)) for day in days]

@@ -22,17 +22,22 @@ def registered(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"{quoted_name(database)}.{table}")
 
 
+def _require_location(spark: SparkSession, table_name: str, wanted: str) -> None:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").first()["data_type"]
+    if storage.qualified(spark, wanted) not in (storage.qualified(spark, path) for path in (found, unquote(found))):
+        raise ValueError(f"{table_name} already stands for {found}, not for {wanted}.")
+
+
 def prepare_database(lake: Lake, database: str) -> None:
-    """Create the database if it is absent, and refuse one whose tables belong to another lake."""
+    """Create the database and the tables' folders if they are absent. Refuses a database of another lake."""
     spark = lake.spark
     folder = escaped_text(storage.qualified(spark, lake.path("catalog")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION '{folder}'")
     for table in (FACT_TABLE, DIMENSION_TABLE):
-        name, wanted = f"{quoted_name(database)}.{table}", storage.qualified(spark, lake.path("curated", table))
+        name = f"{quoted_name(database)}.{table}"
         if spark.catalog.tableExists(name):
-            found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-            if wanted not in (storage.qualified(spark, found), storage.qualified(spark, unquote(found))):
-                raise ValueError(f"{name} already stands for {found}, not for {wanted}.")
+            _require_location(spark, name, lake.path("curated", table))
+        storage.make_folder(spark, lake.path("curated", table))
 
 
 def register_tables(lake: Lake, database: str) -> None:

@@ -9,12 +9,13 @@ from rainshed.errors import GateClosed
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import ATTRIBUTES, KEY, LOCATION_COLUMNS, PRECEDENCE
 from rainshed.operators.documents import hourly_rows, is_hour, opens_document
-from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import latest_by_key
-from rainshed.operators.quality import gate_status, is_invalid, total
+from rainshed.operators.quality import GATE, Rule, gate_status, is_invalid, total
+from rainshed.parallel import run_together
 from rainshed.sources.lake import CuratedArea
+from rainshed.sources.literals import fetched
 from rainshed.sources.objects import read_objects
-from rainshed.sources.scratch import materialize, staged
+from rainshed.sources.scratch import staged
 
 COUNTERS = (
     "document_count",
@@ -28,11 +29,14 @@ COUNTERS = (
 
 def publish_star(winners: DataFrame, area: CuratedArea) -> None:
     """Split deduplicated readings: their days replace those of the fact, their attributes the dimension."""
-    area.fact.replace_partitions(with_fact_columns(winners))
-    area.dimension.replace_partitions(winners.select(*area.scope, *LOCATION_COLUMNS).distinct())
+    run_together(
+        area.spark,
+        lambda: area.fact.replace_partitions(with_fact_columns(winners)),
+        lambda: area.dimension.replace_partitions(winners.select(*area.scope, *LOCATION_COLUMNS).distinct()),
+    )
 
 
-def tally_keys(documents: DataFrame, run: Sequence[str]) -> DataFrame:
+def tally_keys(documents: DataFrame, run: Sequence[str], rules: Sequence[Rule] = GATE) -> DataFrame:
     """Per run, location and hour: the winning reading, and what the key adds to each of :data:`COUNTERS`.
 
     ``run`` names the columns that tell the documents of separate runs apart. Each document is parsed
@@ -43,7 +47,7 @@ def tally_keys(documents: DataFrame, run: Sequence[str]) -> DataFrame:
         "documents_without_rows": ~is_hour(),
         "documents_lacking_fields": opens_document() & F.col("lacks_fields"),
         "row_count": is_hour(),
-        "invalid_count": is_hour() & is_invalid(),
+        "invalid_count": is_hour() & is_invalid(rules),
     }
     per_key = latest_by_key(
         hourly_rows(documents, run, keep_empty=True),
@@ -54,38 +58,36 @@ def tally_keys(documents: DataFrame, run: Sequence[str]) -> DataFrame:
     return per_key.withColumn("duplicate_count", F.expr("greatest(row_count - 1, 0)"))
 
 
-def curate(documents: DataFrame, area: CuratedArea) -> DataFrame:
+def _report(keys: DataFrame, run: Sequence[str]) -> DataFrame:
+    """One row per run: the gate's verdict, the counters, and the rows that a published run leaves."""
+    counters = keys.groupBy(*run).agg(*map(total, COUNTERS))
+    output = F.when(gate_status() == "published", F.col("row_count") - F.col("duplicate_count"))
+    return counters.select(*run, gate_status().alias("status"), *COUNTERS, output.alias("output_row_count"))
+
+
+def curate(documents: DataFrame, area: CuratedArea, rules: Sequence[Rule] = GATE) -> DataFrame:
     """Publish the documents of each lake of ``area`` that pass the strict gate; return a report per lake.
 
     The gate looks at all rows, so an invalid one rejects its lake's run even if a later fetch supersedes
     it. A lake that is rejected or has no rows keeps its former tables and report. The verdict and the
     published rows come from one stored result, so documents that land meanwhile cannot slip through.
     """
-    scope = area.scope
-    with staged(tally_keys(documents, scope)) as keys:
-        passed = F.col("status") == "published"
-        counters = keys.groupBy(*scope).agg(*map(total, COUNTERS))
-        judged = counters.select(*scope, gate_status().alias("status"), *COUNTERS)
-        report = materialize(
-            judged.withColumn("output_row_count", F.when(passed, F.col("row_count") - F.col("duplicate_count")))
-        )
-
-        published = report.where(passed)
-        if not published.isEmpty():
-            winners = keys.where("row_count > 0")
-            if scope:
-                winners = join_lookup(winners, published.select(*scope), scope, "left_semi")
-            publish_star(winners, area)
+    lake_name = F.concat_ws("/", *area.scope)
+    with staged(tally_keys(documents, area.scope, rules)) as keys:
+        report = fetched(_report(keys, area.scope))
+        published = report.where("status = 'published'")
+        if names := [name for (name,) in published.select(lake_name).collect()]:
+            publish_star(keys.where(lake_name.isin(names) & (F.col("row_count") > 0)), area)
             area.write_report(published)
     return report
 
 
-def curate_folder(raw_path: str, area: CuratedArea) -> Row:
+def curate_folder(raw_path: str, area: CuratedArea, rules: Sequence[Rule] = GATE) -> Row:
     """Curate all documents in the nested folders below ``raw_path`` into one lake and return its report.
 
     Raises :class:`GateClosed`, before anything is written, unless there are rows and all are valid.
     """
-    [report] = curate(read_objects(area.spark, raw_path), area).collect()
+    [report] = curate(read_objects(area.spark, raw_path), area, rules).collect()
     if report["status"] != "published":
         raise GateClosed(report.asDict())
     return report

@@ -77,7 +77,8 @@ SELECT bucket_name, object_key, coalesce(n, 0) AS row_count, coalesce(invalid, 0
 FROM {DOCUMENTS} LEFT JOIN seen USING (bucket_name, object_key) LEFT JOIN won USING (bucket_name, object_key)"""
 
 _NULL_RULES = ", ".join(
-    f"CASE WHEN {column} IS NULL THEN 'null_{column}' END" for column in f"location_id, observed_at, {MEASURES}".split(", ")
+    f"CASE WHEN {column} IS NULL THEN 'null_{column}' END"
+    for column in f"location_id, observed_at, {MEASURES}".split(", ")
 )
 
 QUARANTINE_SPLIT = f"""
@@ -116,7 +117,8 @@ PERIOD_LOAD_TO_REPORT = f"""
 WITH landed AS (FROM {_LANDED} WHERE start_date = DATE '2025-01-01' AND end_date = DATE '2025-01-31'),
 parsed AS {hourly_rows("landed")},
 sums AS (
-    SELECT city, count(*) AS n, sum(temperature_c::DECIMAL(18, 6)) AS degrees, sum(precipitation_mm::DECIMAL(18, 6)) AS rain
+    SELECT city, count(*) AS n, sum(temperature_c::DECIMAL(18, 6)) AS degrees,
+           sum(precipitation_mm::DECIMAL(18, 6)) AS rain
     FROM {latest("parsed")}
     WHERE date_trunc('month', observed_at) = DATE '2025-01-01' AND (SELECT bool_and({IS_VALID}) FROM parsed)
     GROUP BY ALL)
@@ -160,7 +162,8 @@ WITH winners AS (
     SELECT location_id, {ATTRIBUTES} FROM (
         SELECT location_id, {ATTRIBUTES}, ingested_at, true AS is_read FROM {READINGS} WHERE location_id IS NOT NULL
         UNION ALL SELECT location_id, {ATTRIBUTES}, NULL, false FROM dim_location)
-    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY {descending(f"is_read, ingested_at, {ATTRIBUTES}")}) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id ORDER BY {descending(f"is_read, ingested_at, {ATTRIBUTES}")}) = 1)
 SELECT *, 'unchanged' AS action FROM (FROM winners INTERSECT FROM dim_location)
 UNION ALL
 SELECT *, CASE WHEN location_id IN (SELECT location_id FROM dim_location) THEN 'updated' ELSE 'inserted' END
@@ -168,14 +171,16 @@ FROM (FROM winners EXCEPT FROM dim_location)"""
 
 INCREMENTAL_RAW_LOAD = f"""
 WITH loaded AS (
-    SELECT *, CASE WHEN last_modified < '2025-01-16' THEN 1 WHEN last_modified < '2025-01-25' THEN 2 ELSE 3 END AS run_no
+    SELECT *, CASE WHEN last_modified < '2025-01-16' THEN 1
+                   WHEN last_modified < '2025-01-25' THEN 2 ELSE 3 END AS run_no
     FROM {DOCUMENTS}),
 parsed AS (SELECT *, {IS_VALID} AS is_valid FROM {hourly_rows("loaded")}),
 of_rows AS (
     SELECT bucket_name, run_no, count(*) FILTER (NOT is_valid) AS invalid,
            count(DISTINCT (location_id, observed_at)) FILTER (is_valid) AS touched,
            count(DISTINCT (location_id, observed_at)) FILTER (is_valid AND run_no = first_run) AS brought
-    FROM (SELECT *, min(run_no) OVER (PARTITION BY bucket_name, location_id, observed_at, is_valid) AS first_run FROM parsed)
+    FROM (SELECT *, min(run_no) OVER (PARTITION BY bucket_name, location_id, observed_at, is_valid) AS first_run
+          FROM parsed)
     GROUP BY ALL)
 SELECT bucket_name, run_no, document_count, coalesce(invalid, 0) AS invalid_count,
        coalesce(touched, 0) AS touched_keys, coalesce(brought, 0) AS new_keys,

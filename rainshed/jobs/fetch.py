@@ -1,0 +1,86 @@
+"""Calling the source from the executors. The result is the log of calls that landing reads."""
+
+import time
+from collections.abc import Callable, Iterator
+from datetime import UTC, date, datetime
+from functools import reduce
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rainshed.functions.responses import is_usable
+from rainshed.functions.sphere import is_on_globe
+from rainshed.model import HOURLY_ARRAYS, PERIOD
+from rainshed.sources.scratch import materialize
+
+TIMEOUT_SECONDS = 30
+
+type Answer = tuple[int | None, str | None]
+
+
+def http_get(url: str) -> Answer:
+    """The status and the body of one call. An error page has no body, and no answer has neither."""
+    try:
+        with urlopen(url, timeout=TIMEOUT_SECONDS) as answer:
+            return answer.status, answer.read().decode(errors="replace")
+    except HTTPError as refusal:
+        return refusal.code, None
+    except (OSError, HTTPException):
+        return None, None
+
+
+def requests_for(locations: DataFrame, start_date: date, end_date: date) -> DataFrame:
+    """One request per location, all for the same period."""
+    return locations.withColumns({"start_date": F.lit(start_date), "end_date": F.lit(end_date)})
+
+
+def _url(endpoint: str) -> Column:
+    measures = ",".join(name for name in HOURLY_ARRAYS if name != "time")
+    varying = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in ("latitude", "longitude", *PERIOD))
+    return F.concat(F.lit(f"{endpoint}?"), F.concat_ws("&", *varying), F.lit(f"&hourly={measures}&timezone=UTC"))
+
+
+def _call_once(requests: DataFrame, get: Callable[[str], Answer]) -> DataFrame:
+    answer_schema = pa.schema({"http_status": pa.int32(), "body": pa.string(), "fetched_at": pa.timestamp("us", "UTC")})
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.unify_schemas([batch.schema, answer_schema])
+            for request in batch.to_pylist():
+                status, body = get(request["url"])
+                answer = {"http_status": status, "body": body, "fetched_at": datetime.now(UTC)}
+                yield pa.RecordBatch.from_pylist([request | answer], schema)
+
+    return requests.mapInArrow(call, f"{requests.schema.toDDL()}, http_status int, body string, fetched_at timestamp")
+
+
+def fetch(
+    requests: DataFrame,
+    endpoint: str,
+    *,
+    connections: int = 8,
+    pauses_seconds: tuple[float, ...] = (1, 2),
+    get: Callable[[str], Answer] = http_get,
+) -> DataFrame:
+    """Ask the source for each request and return one row per attempt, with the columns of ``api_responses``.
+
+    A request has ``location_id``, ``latitude``, ``longitude``, ``start_date`` and ``end_date``; one without
+    real coordinates cannot be made. Each attempt is a stored pass over the requests that still lack a usable
+    response, and one more follows each of the pauses. ``connections`` tasks call the source at a time.
+    """
+    pending = requests.where(is_on_globe()).select("location_id", *PERIOD, _url(endpoint).alias("url"))
+    passes = []
+    for attempt, pause in enumerate((0, *pauses_seconds), start=1):
+        time.sleep(pause)
+        answered = materialize(_call_once(pending.repartition(connections), get))
+        passes.append(answered.withColumn("attempt", F.lit(attempt)))
+        pending = answered.where(~is_usable()).select(*pending.columns)
+        if pending.isEmpty():
+            break
+    call = ("location_id", *PERIOD, "attempt", "fetched_at")
+    log = reduce(DataFrame.unionByName, passes)
+    return log.select(F.xxhash64(*call).alias("response_id"), *call, "http_status", "body")

@@ -17,8 +17,10 @@ from rainshed.model import KEY, OBSERVATION_COLUMNS, PRECEDENCE, schema_of
 from rainshed.operators.documents import hourly_rows, is_hour, opens_document
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import is_invalid, valid_rows
+from rainshed.parallel import run_together
 from rainshed.sources import storage
 from rainshed.sources.lake import Lake
+from rainshed.sources.objects import list_objects, with_bodies
 from rainshed.sources.scratch import materialize, staged
 
 _COUNTERS = ("document_count", "invalid_count", "touched_keys", "new_keys")
@@ -40,16 +42,16 @@ class IncrementalLoad:
 
     def run(self, documents: DataFrame, modified_before: datetime | None = None) -> int:
         """Upsert the valid rows of the documents not yet loaded, the latest fetch winning; return the run's number."""
-        run_no = next(number for number in count(1) if not storage.exists(self._spark, self._completion_mark(number)))
+        run_no = self._next_run_no()
         if modified_before is not None:
             documents = documents.where(F.col("last_modified") < modified_before)
+        self._load(documents if run_no == 1 else self._unseen_documents(documents, run_no), run_no)
+        return run_no
 
-        rows = hourly_rows(self._unseen(documents, run_no), self._version, keep_empty=True)
-        with staged(rows.select(*self._version, "hour_index", *OBSERVATION_COLUMNS)) as parsed:
-            keys = self._upsert(valid_rows(parsed), run_no)
-            self._record(self.manifest.path, run_no, parsed.where(opens_document()).select(*self._version))
-            self._record(self.ledger.path, run_no, self._counters(parsed, keys, run_no))
-        storage.write_text(self._spark, self._completion_mark(run_no), "")
+    def run_on_folder(self, raw_path: str) -> int:
+        """The same for the files in the nested folders below ``raw_path``, of which only the new ones are opened."""
+        run_no = self._next_run_no()
+        self._load(with_bodies(self._unseen(list_objects(self._spark, raw_path), run_no), raw_path), run_no)
         return run_no
 
     def history(self) -> DataFrame:
@@ -60,17 +62,33 @@ class IncrementalLoad:
     def _completion_mark(self, run_no: int) -> str:
         return storage.join(self.ledger.path, f"run_no={run_no}", "_complete")
 
+    def _next_run_no(self) -> int:
+        return next(number for number in count(1) if not storage.exists(self._spark, self._completion_mark(number)))
+
+    def _load(self, documents: DataFrame, run_no: int) -> None:
+        rows = hourly_rows(documents, self._version, keep_empty=True)
+        with staged(rows.select(*self._version, "hour_index", *OBSERVATION_COLUMNS)) as parsed:
+            keys = self._upsert(valid_rows(parsed), run_no)
+            loaded = parsed.where(opens_document()).select(*self._version)
+            run_together(
+                self._spark,
+                lambda: self._record(self.manifest.path, run_no, loaded),
+                lambda: self._record(self.ledger.path, run_no, self._counters(parsed, keys, run_no)),
+            )
+        storage.write_text(self._spark, self._completion_mark(run_no), "")
+
     @staticmethod
     def _record(table_path: str, run_no: int, rows: DataFrame) -> None:
         """Replace a run's folder, even with no rows, so that nothing is left of a stopped attempt."""
         rows.write.mode("overwrite").parquet(storage.join(table_path, f"run_no={run_no}"))
 
-    def _unseen(self, documents: DataFrame, run_no: int) -> DataFrame:
-        """Compare only the keys with the manifest, so that loaded bodies are neither shuffled nor parsed."""
-        if run_no == 1:
-            return documents
+    def _unseen(self, listing: DataFrame, run_no: int) -> DataFrame:
         loaded = self.manifest.read().where(F.col("run_no") < run_no)
-        unseen = materialize(documents.select(*self._version).join(loaded, list(self._version), "left_anti"))
+        return listing.join(loaded, list(self._version), "left_anti")
+
+    def _unseen_documents(self, documents: DataFrame, run_no: int) -> DataFrame:
+        """Compare only the keys with the manifest, so that older bodies are neither shuffled nor parsed."""
+        unseen = materialize(self._unseen(documents.select(*self._version), run_no))
         [(oldest,)] = unseen.agg(F.unix_micros(F.min("last_modified"))).collect()
         recent = documents.where(F.col("last_modified") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
         return recent.join(unseen, list(self._version), "left_semi")

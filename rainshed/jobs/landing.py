@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.binding import evaluated_once
-from rainshed.functions.json_text import is_json, member_names, tolerant_object
+from rainshed.functions.json_text import tolerant_object
 from rainshed.functions.object_keys import document_key
+from rainshed.functions.responses import is_usable
 from rainshed.model import LOCATION_COLUMNS, PERIOD
 from rainshed.operators.latest import latest_by_key
 from rainshed.sources.objects import write_objects
@@ -21,15 +21,6 @@ _ENVELOPE_FORMAT = {
 }
 
 
-def _is_payload(body: Column) -> Column:
-    """A JSON object with ``hourly``. One with an ``_ingestion`` of its own could pose as another location."""
-
-    def has_right_members(names: Column) -> Column:
-        return F.array_contains(names, "hourly") & ~F.array_contains(names, "_ingestion")
-
-    return evaluated_once(member_names(body), has_right_members).eqNullSafe(True) & is_json(body)
-
-
 def of_period(responses: DataFrame, start_date: date | None, end_date: date | None) -> DataFrame:
     """The responses to requests with this start and this end; ``None`` matches any."""
     for column, day in zip(PERIOD, (start_date, end_date), strict=True):
@@ -43,9 +34,11 @@ def raw_documents(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
     The envelope is spliced into the payload's text, so that no value of the source is rewritten.
     """
-    usable = responses.where((F.col("http_status") == 200) & _is_payload(F.col("body")))
-    latest = latest_by_key(usable, ("location_id", *PERIOD), ("fetched_at", "response_id", "body"))
-    described = latest.join(locations, "location_id").withColumn("source", F.lit(SOURCE_NAME))
+    request = ["location_id", *PERIOD]
+    latest = latest_by_key(responses.where(is_usable()), request, ("fetched_at", "response_id", "body"))
+    # Joined per request, the locations come to where the bodies already are, and those cross only one shuffle.
+    listed = responses.select(request).distinct().join(locations, "location_id")
+    described = latest.join(listed, request).withColumn("source", F.lit(SOURCE_NAME))
 
     payload_members = F.substr("body", F.instr("body", "{") + 1)
     envelope = F.to_json(F.struct(*ENVELOPE), _ENVELOPE_FORMAT)

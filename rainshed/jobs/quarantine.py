@@ -8,6 +8,7 @@ from rainshed.model import ATTRIBUTES, KEY, PRECEDENCE, READING_COLUMNS, schema_
 from rainshed.operators.documents import hourly_rows, is_hour
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import invalid_rows, is_invalid, total, valid_rows
+from rainshed.parallel import run_together
 from rainshed.sources.lake import Lake
 from rainshed.sources.scratch import materialize, staged
 from rainshed.sources.stored_table import StoredTable
@@ -17,8 +18,11 @@ def split_readings(readings: DataFrame, lake: Lake) -> tuple[DataFrame, DataFram
     """Store each staged reading in exactly one of two tables, accepted and quarantined, and return both."""
     accepted = lake.table("staged/accepted", schema_of(*READING_COLUMNS))
     quarantined = lake.table("quarantine/readings", schema_of(*READING_COLUMNS, "failed_rules"))
-    accepted.overwrite(valid_rows(readings), keep_layout=True)
-    quarantined.overwrite(invalid_rows(readings))
+    run_together(
+        lake.spark,
+        lambda: accepted.overwrite(valid_rows(readings), keep_layout=True),
+        lambda: quarantined.overwrite(invalid_rows(readings)),
+    )
     return accepted.read(), quarantined.read()
 
 
@@ -35,8 +39,11 @@ def quarantine_tables(lake: Lake, load: str = "full") -> tuple[StoredTable, Stor
 def set_aside(parsed: DataFrame, lake: Lake, load: str = "full") -> None:
     """Replace a load's quarantine with the rejects among hourly rows that include the empty documents."""
     rows, documents = quarantine_tables(lake, load)
-    rows.overwrite(invalid_rows(parsed.where(is_hour())))
-    documents.overwrite(parsed.where(~is_hour()))
+    run_together(
+        lake.spark,
+        lambda: rows.overwrite(invalid_rows(parsed.where(is_hour()))),
+        lambda: documents.overwrite(parsed.where(~is_hour())),
+    )
 
 
 def _account(parsed: DataFrame, winners: DataFrame, origin: tuple[str, ...]) -> DataFrame:
@@ -60,10 +67,10 @@ def curate_partially(documents: DataFrame, lake: Lake) -> DataFrame:
         staged(hourly_rows(documents, origin, keep_empty=True)) as parsed,
         staged(latest_by_key(valid_rows(parsed), (*KEY, *scope), precedence)) as winners,
     ):
-        set_aside(parsed, lake)
+        steps = [lambda: materialize(_account(parsed, winners, origin)), lambda: set_aside(parsed, lake)]
         if not winners.isEmpty():
-            publish_star(winners, lake.curated)
-        accounts = materialize(_account(parsed, winners, origin))
+            steps.append(lambda: publish_star(winners, lake.curated))
+        accounts, *_ = run_together(lake.spark, *steps)
 
     lake.curated.write_report(
         accounts.groupBy(*scope).agg(

@@ -20,20 +20,16 @@ from rainshed.jobs.quarantine import curate_partially, split_readings
 from rainshed.model import FACT_TABLE
 from rainshed.operators.documents import normalize
 from rainshed.operators.latest import latest_readings
-from rainshed.sources.lake import PER_BUCKET, restored_lake, scratch_lake
+from rainshed.sources.lake import PER_BUCKET, restore_dimension, restore_fact, restored_lake, scratch_lake
 from rainshed.sources.objects import read_buckets, write_buckets, write_objects
-from rainshed.sources.snapshot import read_documents, read_table
+from rainshed.sources.snapshot import read_documents, read_source, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "locations")
-
-
 def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every usable response as a raw document, and list what was landed."""
-    return land(*_source(spark, data_dir), scratch_lake(spark).root)
+    return land(*read_source(spark, data_dir), scratch_lake(spark).root)
 
 
 def normalize_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +87,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir).where(F.col("bucket_name") == MAIN_BUCKET)
     write_objects(documents.select("object_key", "body"), lake.root)
     try:
-        run_day(*_source(spark, data_dir), lake, database_of(lake), REPORT_DAY, pause_seconds=0)
+        run_day(*read_source(spark, data_dir), lake, database_of(lake), REPORT_DAY, pause_seconds=0)
     except CheckFailed as failure:
         log.warning("The run for %s stopped: %s", REPORT_DAY, failure)
         return day_totals(lake.curated.fact.read().limit(0))
@@ -102,7 +98,7 @@ def period_load_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the report month into an empty lake and report each city's weather; none if the gate stays closed."""
     lake = scratch_lake(spark)
     try:
-        return load_period(*_source(spark, data_dir), lake, database_of(lake), *REPORT_MONTH)
+        return load_period(*read_source(spark, data_dir), lake, database_of(lake), *REPORT_MONTH)
     except CheckFailed as failure:
         log.warning("The load stopped: %s", failure)
         return city_summary(lake.curated.fact.read(), lake.curated.dimension.read())
@@ -110,25 +106,25 @@ def period_load_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the report month day by day, and return each day's status and counters."""
-    return backfill(*_source(spark, data_dir), scratch_lake(spark), *REPORT_MONTH)
+    return backfill(*read_source(spark, data_dir), scratch_lake(spark), *REPORT_MONTH)
 
 
 def overwrite_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the days of the stored fact that the staged batch touches, and return the fact as read back."""
-    fact = restored_lake(spark, data_dir, dimension=False).curated.fact
+    fact = restore_fact(scratch_lake(spark), data_dir)
     overwrite_days(fact, read_table(spark, data_dir, "hourly_readings"))
     return fact.read()
 
 
 def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged batch into the stored fact, and return every key with what happened to it."""
-    fact = restored_lake(spark, data_dir, dimension=False).curated.fact
+    fact = restore_fact(scratch_lake(spark), data_dir)
     return merge_newer(fact, read_table(spark, data_dir, "hourly_readings"))
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored dimension up to date with the staged readings, one row per location."""
-    dimension = restored_lake(spark, data_dir, fact=False).curated.dimension
+    dimension = restore_dimension(scratch_lake(spark), data_dir)
     return upsert_locations(dimension, read_table(spark, data_dir, "hourly_readings"))
 
 

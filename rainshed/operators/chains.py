@@ -27,60 +27,61 @@ from rainshed.sources.scratch import materialize
 
 # A power of two, so that the cells of a finer grid nest exactly in those of the coarser one.
 _DIVISION = 8
+# The links of a region this many cells wide go to the same task, which joins them up on its own.
+_REGION_CELLS = 64
 
 
 def _boxes(places: DataFrame, side: float) -> DataFrame:
-    """One ``box`` per occupied cell of a grid: its corners, a sample place and the ``node`` it is part of."""
+    """One ``box`` per occupied cell of a grid: its corners, a sample place, its least id and its size."""
     point = F.col("point")
-    cells = places.groupBy("node", cell_of(point, side).alias("cell")).agg(
+    cells = places.groupBy(cell_of(point, side).alias("cell")).agg(
         per_axis(lambda axis: F.min(point[axis])).alias("low"),
         per_axis(lambda axis: F.max(point[axis])).alias("high"),
         F.min(point).alias("sample"),
         F.min("location_id").alias("least_id"),
         F.count("*").alias("members"),
     )
-    return cells.select(F.struct("node", "cell", "low", "high", "sample").alias("box"), "least_id", "members")
+    return cells.select(F.struct("*").alias("box"))
 
 
 def _judged(pairs: DataFrame, limit: float) -> DataFrame:
-    """Of pairs of boxes ``first`` and ``second``, those that may hold a link, and whether they surely do."""
+    """Of pairs of boxes ``first`` and ``second``, those that may prove their ``link``, and whether they do."""
     first, second = F.col("first"), F.col("second")
     possible = pairs.where(box_gap(first, second) < limit)
-    return materialize(
-        possible.select(
-            F.struct(first["node"].alias("first"), second["node"].alias("second")).alias("nodes"),
-            (chord(first["sample"], second["sample"]) < limit).alias("linked"),
-            first,
-            second,
-        )
-    )
+    linked = chord(first["sample"], second["sample"]) < limit
+    return materialize(possible.select("link", "first", "second", linked.alias("linked")))
 
 
 def _divided(pairs: DataFrame, parts: DataFrame, side: float, limit: float) -> DataFrame:
     """Replace the boxes of each pair with their parts, one side at a time so that far parts drop out early."""
     by_parent = parts.select(cell_of(F.col("box.sample"), side).alias("parent"), "box")
-    for name in ("first", "second"):
-        with_parts = pairs.join(by_parent, F.col(f"{name}.cell") == F.col("parent"))
-        replaced = with_parts.withColumn(name, F.col("box")).select("first", "second")
-        pairs = replaced.where(box_gap(F.col("first"), F.col("second")) < limit)
-    return pairs
+
+    def with_parts_of(name: str, whole: DataFrame) -> DataFrame:
+        joined = whole.join(by_parent, F.col(f"{name}.cell") == F.col("parent"))
+        return joined.withColumn(name, F.col("box")).select("link", "first", "second")
+
+    near = with_parts_of("first", pairs).where(box_gap(F.col("first"), F.col("second")) < limit)
+    return with_parts_of("second", near)
 
 
 def _links(places: DataFrame, boxes: DataFrame, side: float, limit: float) -> DataFrame:
-    """The pairs of nodes that hold a pair of linked places."""
+    """The pairs of cells, each named by its least id, that hold a pair of linked places."""
     first = F.col("first")
-    probes = boxes.select(F.col("box").alias("first")).withColumn(
-        "cell", F.explode(cells_near(first["low"], first["high"], limit, side))
-    )
+    probes = boxes.toDF("first").withColumn("cell", F.explode(cells_near(first["low"], first["high"], limit, side)))
     others = boxes.select("box.cell", F.col("box").alias("second"))
-    pairs = _judged(probes.where(F.col("cell") > first["cell"]).join(others, "cell"), limit)
+    link = F.struct(
+        F.col("first.least_id").alias("first_id"),
+        F.col("second.least_id").alias("second_id"),
+        cell_of(first["cell"], _REGION_CELLS).alias("region"),
+    )
+    pairs = _judged(probes.where(F.col("cell") > first["cell"]).join(others, "cell").withColumn("link", link), limit)
 
-    links = pairs.where("linked").select("nodes")
-    while not (undecided := pairs.where("NOT linked").join(links, "nodes", "left_anti")).isEmpty():
+    links = pairs.where("linked").select("link")
+    while not (undecided := pairs.where("NOT linked").join(links, "link", "left_anti")).isEmpty():
         pairs = _judged(_divided(undecided, _boxes(places, side / _DIVISION), side, limit), limit)
-        links = links.unionByName(pairs.where("linked").select("nodes"))
+        links = links.unionByName(pairs.where("linked").select("link"))
         side /= _DIVISION
-    return links.distinct().select("nodes.*")
+    return links.select("link.*").hint("rebalance", "region").drop("region")
 
 
 def chained_groups(locations: DataFrame, link_distance_m: int = 10_000) -> DataFrame:
@@ -90,13 +91,13 @@ def chained_groups(locations: DataFrame, link_distance_m: int = 10_000) -> DataF
     """
     limit = chord_limit(link_distance_m)
     side = 0.999 * limit / math.sqrt(3)
-    points = locations.where(is_on_globe()).select("location_id", surface_point().alias("point"))
-    places = points.withColumn("node", cell_of(F.col("point"), side))
+    places = locations.where(is_on_globe()).select("location_id", surface_point().alias("point"))
 
     boxes = materialize(_boxes(places, side))
     components = connected_components(_links(places, boxes, side, limit))
-    nodes = boxes.select("box.node", "least_id", "members").join(components, "node", "left")
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    groups = nodes.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("members").alias("group_size"))
-    labels = materialize(nodes.join(groups, "component").select("node", "group_id", "group_size"))
-    return join_lookup(places.select("location_id", "node"), labels, ["node"]).drop("node")
+    nodes = boxes.selectExpr("box.cell", "box.least_id AS node", "box.members").join(components, "node", "left")
+    cells = nodes.select("cell", "members", F.coalesce("component", "node").alias("group_id"))
+    sizes = cells.groupBy("group_id").agg(F.sum("members").alias("group_size"))
+    labels = materialize(cells.join(sizes, "group_id").select("cell", "group_id", "group_size"))
+    placed = places.select("location_id", cell_of(F.col("point"), side).alias("cell"))
+    return join_lookup(placed, labels, ["cell"]).drop("cell")

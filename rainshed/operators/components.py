@@ -2,14 +2,43 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
 number of steps grows with the logarithm of a component's size, not with the length of its chains, and
-the number of edges never grows.
+the number of edges never grows. Beforehand, each task contracts the edges that it happens to hold, so
+the steps are needed only for components that reach beyond a task.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.sources.scratch import materialize
 
+# About a million edges, which bounds a task's memory.
+_BATCHES_AT_ONCE = 100
+
+
+def _contracted(pairs: DataFrame) -> DataFrame:
+    """Replace the edges within each task by edges from every node to the least one that they connect it to."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for edges in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+            ends = np.array([pc.index_in(column, nodes) for column in edges.columns])
+            least = np.arange(len(nodes))
+            while ((roots := least[ends])[0] != roots[1]).any():
+                np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+                while (least[least] != least).any():
+                    least = least[least]
+            stars = pa.record_batch({"node": nodes, "neighbour": nodes.take(least)})
+            yield stars.filter(least != np.arange(len(nodes)))
+
+    edges = pairs.toDF("node", "neighbour")
+    return edges.mapInArrow(contract, edges.schema)
+
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """An aggregation and a join rather than a window, because Spark can split a hub's side of a join."""
@@ -41,10 +70,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with the least node they are connected to.
 
     The result has ``node`` and ``component``. Nodes that are the least of their component are left out.
+    The more the partitions of ``pairs`` follow the components, the fewer steps it takes.
     """
-    ordered = pairs.select(F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("neighbour"))
-    edges = ordered.where("node > neighbour")
-    while True:
+    edges = materialize(_contracted(pairs))
+    while not _is_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if _is_stars(edges):
-            return edges.withColumnRenamed("neighbour", "component")
+    return edges.withColumnRenamed("neighbour", "component")

@@ -62,7 +62,8 @@ VALID_READINGS = f"(SELECT * FROM {READINGS} WHERE {IS_VALID})"
 FACT = in_utc("fact_weather_hourly", "observed_at", "ingested_at")
 DISTINCT_FACT = f"(SELECT DISTINCT * FROM {FACT})"
 OBJECTS = in_utc("raw_objects", "last_modified")
-RESPONSES = f"(SELECT DISTINCT *, CASE WHEN {IS_JSON} THEN body END AS doc FROM {in_utc('api_responses', 'fetched_at')})"
+RESPONSES = f"""(
+    SELECT DISTINCT *, CASE WHEN {IS_JSON} THEN body END AS doc FROM {in_utc("api_responses", "fetched_at")})"""
 
 DOCUMENTS = f"""(
     SELECT *, doc->>'$._ingestion.location_id' AS location_id,

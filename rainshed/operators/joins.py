@@ -11,6 +11,8 @@ from rainshed.plans.physical import estimated_bytes
 from rainshed.sources.literals import local_frame
 
 BROADCAST_BYTES = 64 << 20
+# Salts reach their tasks by hashing. Only many small pieces even out when some of them collide.
+_SALTS_PER_SHARE = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -41,7 +43,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     counts = rows.groupBy(key).count()
     shares = counts.select("_key", (F.col("count") * partitions / rows.groupBy().count().scalar()).alias("shares"))
-    hot = [(row["_key"], 2 * ceil(row["shares"])) for row in shares.where("shares > 1").collect()]
+    hot = [(row["_key"], _SALTS_PER_SHARE * ceil(row["shares"])) for row in shares.where("shares > 1").collect()]
     if not hot:
         return rows.join(lookup.hint("merge"), list(on), how)
     hot_keys = F.broadcast(local_frame(spark, hot, "_key bigint, _salts int"))
@@ -50,7 +52,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         return side.select("*", key).join(hot_keys, "_key", "left").fillna({"_salts": 1})
 
     # The task number separates exact copies. Unlike a random salt it is the same when a task is rerun.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.col("_salts")).cast("int")
     salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copied = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))

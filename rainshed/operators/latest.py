@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin
 from rainshed.model import ATTRIBUTES, KEY, OBSERVATION_COLUMNS, PRECEDENCE, READING_COLUMNS
 from rainshed.operators.quality import valid_rows
 
@@ -32,6 +33,8 @@ def latest_valid_observations(readings: DataFrame, scope: Sequence[str] = ()) ->
 def without_copies(fact: DataFrame, *columns: str) -> DataFrame:
     """The key and some columns of a published fact, with rows that were committed twice counted once.
 
-    Rows of one key are exact copies, so a plain ``distinct`` does it, mostly before the shuffle.
+    Rows of one key are exact copies. They cross the shuffle as sets of at most 24 hours of a location's
+    day. Unlike ``distinct`` this keeps a day together, so the next aggregation has little left to shuffle.
     """
-    return fact.select(*KEY, *columns).distinct()
+    hours = F.collect_set(F.struct("observed_at", *columns)).alias("hours")
+    return fact.groupBy("location_id", day_origin()).agg(hours).select("location_id", F.inline("hours"))

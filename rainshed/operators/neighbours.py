@@ -61,7 +61,8 @@ def _search(sites: DataFrame, gridded: DataFrame, radius: int, wanted: int) -> D
     near = join_lookup(gridded, probes, ["cell"]).where(straight < chord_limit(radius))
     first = _first_ranks(near.withColumn("distance_m", whole_metres(straight)), _SITE, _NEAREST_FIRST, wanted)
     return first.groupBy(*_SITE).agg(
-        F.collect_list(F.struct(*_NEAREST_FIRST)).alias("nearest"), (F.count_if(~F.col("cut")) == wanted).alias("settled")
+        F.collect_list(F.struct(*_NEAREST_FIRST)).alias("nearest"),
+        (F.count_if(~F.col("cut")) == wanted).alias("settled"),
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin, hour_count
 from rainshed.model import KEY, MEASURES
 
 
@@ -70,11 +71,16 @@ def total(column: str) -> Column:
 
 
 def measure_quality(rows: DataFrame, rules: Sequence[Rule] = GATE) -> DataFrame:
-    """Count rows, invalid rows and duplicate keys in one pass, and say whether the gate would open."""
-    per_key = rows.groupBy(*KEY).agg(
-        F.count("*").alias("row_count"), F.count_if(is_invalid(rules)).alias("invalid_count")
-    )
-    counters = per_key.withColumn("duplicate_count", F.col("row_count") - 1).agg(
-        total("row_count"), total("invalid_count"), total("duplicate_count")
+    """Count rows, invalid rows and duplicate keys in one pass, and say whether the gate would open.
+
+    Distinct keys are counted exactly in masks of hours, so only a row per location and day is shuffled.
+    """
+    # A location's rows without a time all share one key.
+    distinct_keys = F.coalesce(hour_count(), F.lit(1))
+    days = rows.groupBy("location_id", day_origin()).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_invalid(rules)).alias("invalid_count"),
+        (F.count("*") - distinct_keys).alias("duplicate_count"),
     )
+    counters = days.agg(total("row_count"), total("invalid_count"), total("duplicate_count"))
     return counters.withColumn("passed", gate_status() == "published")

@@ -33,22 +33,22 @@ class Past:
         return F.max(column).over(self.between(hours, hours))
 
 
-def with_recent_past(
-    observations: DataFrame, reach_hours: int, columns: Callable[[Past], dict[str, Column]]
-) -> DataFrame:
-    """Add columns that depend on a location's rows of at most the last ``reach_hours``.
+def with_recent_past(fact: DataFrame, reach_hours: int, columns: Callable[[Past], dict[str, Column]]) -> DataFrame:
+    """The fact without copies, plus columns that depend on a location's rows of at most the last ``reach_hours``.
 
-    A task sees one week of a location, preceded by a copy of the end of the week before.
+    A task sees one week of a location, preceded by the end of the week before. Gathering these as sets
+    sheds the copies before the shuffle, and the windows need no shuffle of their own.
     """
     block_hours = max(_BLOCK_HOURS, 2 * reach_hours)
     hour = epoch_hour("observed_at")
     own_block = F.floor(hour / block_hours)
-    blocks = F.sequence(own_block, F.floor((hour + reach_hours) / block_hours))
-    placed = observations.select(
-        "*", F.unix_micros("observed_at").alias("_micros"), F.posexplode(blocks).alias("_copy", "_block")
-    )
+    placed = fact.withColumn("_block", F.explode(F.sequence(own_block, F.floor((hour + reach_hours) / block_hours))))
+    hours = F.collect_set(F.struct(*fact.drop("location_id").columns)).alias("hours")
+    gathered = placed.groupBy("location_id", "_block").agg(hours).select("location_id", "_block", F.inline("hours"))
+
     past = Past(Window.partitionBy("location_id", "_block").orderBy("_micros"))
-    return placed.withColumns(columns(past)).where("_copy = 0").drop("_micros", "_copy", "_block")
+    described = gathered.withColumn("_micros", F.unix_micros("observed_at")).withColumns(columns(past))
+    return described.where(F.col("_block") == own_block).drop("_micros", "_block")
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], instant: str, columns: Sequence[str]) -> DataFrame:

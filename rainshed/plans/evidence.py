@@ -33,6 +33,11 @@ class Evidence:
     result_rows: int | None = None
     sample_rows: list[dict] | None = None
 
+    def summary(self) -> tuple:
+        """The statement, the size of its result and the size of the sample."""
+        sample_count = None if self.sample_rows is None else len(self.sample_rows)
+        return self.script, self.statement_no, self.sql_text, self.result_rows, sample_count
+
 
 def _execute(spark: SparkSession, evidence: Evidence, budget_bytes: int | None) -> None:
     with stopwatch() as submitting:
@@ -66,13 +71,13 @@ def run_scripts(
 ) -> DataFrame:
     """Run named scripts in order, write the evidence document and return one row per statement.
 
-    Without ``scripts`` the bundled ones run: ``catalog`` registers the tables and ``queries`` asks the
-    standard questions. The first statement that fails, or would read more than ``budget_bytes``, raises
-    :class:`StatementFailed`.
+    The bundled script ``catalog`` goes first and registers the tables. Without ``scripts`` it is followed by
+    ``queries``, which asks the standard questions. The first statement that fails, or would read more than
+    ``budget_bytes``, raises :class:`StatementFailed`.
     """
     spark = lake.spark
     started_at = datetime.now(UTC)
-    scripts = scripts or {name: bundled_script(name) for name in ("catalog", "queries")}
+    scripts = {"catalog": bundled_script("catalog"), **(scripts or {"queries": bundled_script("queries")})}
     prepare_database(lake, database)
     parameters = lake_parameters(lake, database, report_day)
     records = [
@@ -94,8 +99,8 @@ def run_scripts(
         "statements": [asdict(record) for record in records],
     }
     storage.write_text(spark, evidence_path(lake), json.dumps(document, ensure_ascii=False, indent=1, default=str))
-    lines = (
-        (it.script, it.statement_no, it.sql_text, it.result_rows, None if it.sample_rows is None else len(it.sample_rows))
-        for it in records
+    return local_frame(
+        spark,
+        (record.summary() for record in records),
+        "script string, statement_no int, sql_text string, result_rows bigint, sample_count int",
     )
-    return local_frame(spark, lines, "script string, statement_no int, sql_text string, result_rows bigint, sample_count int")

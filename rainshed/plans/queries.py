@@ -24,7 +24,7 @@ def scan_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that each standard report reads, what pruning saves, and whether the budget lets it run."""
     area = restored_lake(spark, data_dir).curated
     tables = area.fact.read(), area.dimension.read()
-    return scan_report(spark, standard_reports(*tables, REPORT_DAY), tables)
+    return scan_report(standard_reports(*tables, REPORT_DAY), tables)
 
 
 def plan_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,21 @@ column chunks are. Executors list the folders and read the footers. Row groups t
 columns would skip are still counted, so the figure never understates a scan.
 """
 
-import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.errors import OverBudget
+from rainshed.parallel import run_together, spread
 from rainshed.plans.physical import FileScan, file_scans
 from rainshed.plans.timing import run_fully
 from rainshed.sources.literals import local_frame
-from rainshed.sources.objects import for_each_file, list_folder, open_store, spread
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rainshed.sources.objects import for_each_file, list_folder, open_store
 
 SCAN_BUDGET_BYTES = 100 << 20
 
@@ -90,8 +88,16 @@ def require_budget(query: DataFrame, budget_bytes: int | None = SCAN_BUDGET_BYTE
     return cost
 
 
+def _folders(scans: Sequence[FileScan]) -> set[str]:
+    return {folder for scan in scans for folder in scan.folders}
+
+
+def _saving_pct(before: str, after: str) -> Column:
+    return 100 * (1 - F.try_divide(after, before))
+
+
 def scan_report(
-    spark: SparkSession, queries: Mapping[str, DataFrame], tables: Sequence[DataFrame], budget_bytes: int = SCAN_BUDGET_BYTES
+    queries: Mapping[str, DataFrame], tables: Sequence[DataFrame], budget_bytes: int = SCAN_BUDGET_BYTES
 ) -> DataFrame:
     """What partition and column pruning save each named query. Those within the budget are then run.
 
@@ -99,34 +105,27 @@ def scan_report(
     after partition pruning and ``scanned_bytes`` what is left after column pruning as well.
     ``result_rows`` is null for a query that was refused.
     """
+    spark = tables[0].sparkSession
     whole = {f"table {index}": file_scans(table) for index, table in enumerate(tables)}
     pruned = {f"query {name}": file_scans(query) for name, query in queries.items()}
     costs = scan_costs(spark, whole | pruned)
 
-    def folders(scans: Sequence[FileScan]) -> set[str]:
-        return {folder for scan in scans for folder in scan.folders}
-
-    lines = []
-    for name, query in queries.items():
-        cost, read = costs[f"query {name}"], folders(pruned[f"query {name}"])
-        table_bytes = sum(costs[label].file_bytes for label, scans in whole.items() if folders(scans) & read)
+    def account_and_run(name: str) -> tuple:
+        cost, read = costs[f"query {name}"], _folders(pruned[f"query {name}"])
+        table_bytes = sum(costs[label].file_bytes for label, scans in whole.items() if _folders(scans) & read)
         allowed = cost.scanned_bytes <= budget_bytes
-        lines.append((name, table_bytes, *astuple(cost), allowed, run_fully(query) if allowed else None))
+        return name, table_bytes, *astuple(cost), allowed, run_fully(queries[name]) if allowed else None
 
     report = local_frame(
         spark,
-        lines,
+        run_together(spark, *(partial(account_and_run, name) for name in queries)),
         "query_name string, table_bytes bigint, file_count bigint, file_bytes bigint, scanned_bytes bigint, "
         "allowed boolean, result_rows bigint",
     )
-
-    def saving(before: str, after: str):
-        return 100 * (1 - F.try_divide(after, before))
-
     return report.withColumns(
         {
-            "partition_saving_pct": saving("table_bytes", "file_bytes"),
-            "column_saving_pct": saving("file_bytes", "scanned_bytes"),
-            "total_saving_pct": saving("table_bytes", "scanned_bytes"),
+            "partition_saving_pct": _saving_pct("table_bytes", "file_bytes"),
+            "column_saving_pct": _saving_pct("file_bytes", "scanned_bytes"),
+            "total_saving_pct": _saving_pct("table_bytes", "scanned_bytes"),
         }
     )

@@ -1,29 +1,29 @@
 -- The standard questions to the registered star schema.
 
 -- Size and mean temperature of the whole fact: one column of every partition.
-SELECT COUNT(1) AS rows_all_periods, ROUND(MEAN(temperature_c), 2) AS avg_temperature_c
+SELECT count(*) AS rows_all_periods, round(avg(temperature_c), 2) AS avg_temperature_c
 FROM ${DATABASE}.fact_weather_hourly;
 
 -- The same for the report day: one column of one partition.
-SELECT COUNT(1) AS rows_one_day, ROUND(MEAN(temperature_c), 2) AS avg_temperature_c
+SELECT count(*) AS rows_one_day, round(avg(temperature_c), 2) AS avg_temperature_c
 FROM ${DATABASE}.fact_weather_hourly
 WHERE year = ${YEAR} AND month = ${MONTH} AND day = ${DAY};
 
 -- Temperature and rain per city in the report month, warmest first.
 -- The fact is reduced to one row per location before it meets the dimension.
 WITH per_location AS (
-  SELECT location_id, COUNT(1) AS hours, SUM(temperature_c) AS degrees, SUM(precipitation_mm) AS rain
+  SELECT location_id, count(*) AS hours, sum(temperature_c) AS degrees, sum(precipitation_mm) AS rain
   FROM ${DATABASE}.fact_weather_hourly
   WHERE year = ${YEAR} AND month = ${MONTH}
   GROUP BY location_id
 )
-SELECT city, ROUND(SUM(degrees) / SUM(hours), 1) AS avg_temperature_c, ROUND(SUM(rain), 1) AS precipitation_mm
+SELECT city, round(sum(degrees) / sum(hours), 1) AS avg_temperature_c, round(sum(rain), 1) AS precipitation_mm
 FROM per_location JOIN ${DATABASE}.dim_location USING (location_id)
 GROUP BY city
 ORDER BY avg_temperature_c DESC, city;
 
 -- Location hours that break the fact's grain. A sound fact has none.
-SELECT location_id, observed_at, COUNT(1) AS occurrences
+SELECT location_id, observed_at, count(*) AS occurrences
 FROM ${DATABASE}.fact_weather_hourly
 GROUP BY ALL
 HAVING occurrences > 1;

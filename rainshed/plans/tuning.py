@@ -66,7 +66,8 @@ def explain_and_time(steps: Mapping[str, DataFrame]) -> DataFrame:
         exchanges = operators.count("Exchange"), operators.count("BroadcastExchange")
         with stopwatch() as running:
             rows = run_fully(query)
-        lines.append((number, name, strategy, *exchanges, ", ".join(_PUSHED_FILTERS.findall(plan)), rows, running.seconds, plan))
+        pushed_filters = ", ".join(_PUSHED_FILTERS.findall(plan))
+        lines.append((number, name, strategy, *exchanges, pushed_filters, rows, running.seconds, plan))
     return local_frame(
         next(iter(steps.values())).sparkSession,
         lines,

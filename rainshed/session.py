@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, these timestamps carry statistics, so filters on them skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the number of locations and is better kept off the heap.

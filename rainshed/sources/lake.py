@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from rainshed.functions.object_keys import RAW_PREFIX
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import DAY_PARTS, DIMENSION_TABLE, FACT_COLUMNS, FACT_TABLE, KEY, LOCATION_COLUMNS, schema_of
+from rainshed.parallel import leaves_cores_idle, run_together
 from rainshed.sources.scratch import scratch_folder
 from rainshed.sources.snapshot import read_table
 from rainshed.sources.storage import join
@@ -48,8 +49,7 @@ class CuratedArea:
 
     def write_report(self, report: DataFrame) -> None:
         """Replace each lake's latest quality report with one JSON file; ``report`` has a row per lake."""
-        one_per_lake = report.repartition(*self.scope) if self.scope else report.repartition(1)
-        dated = one_per_lake.withColumn("checked_at", F.current_timestamp())
+        dated = report.coalesce(1).withColumn("checked_at", F.current_timestamp())
         writer = dated.write.mode("overwrite").partitionBy(*self.scope)
         writer.options(partitionOverwriteMode="dynamic", timeZone="UTC").json(self.quality_path)
 
@@ -88,11 +88,24 @@ def scratch_lake(spark: SparkSession, scope: tuple[str, ...] = ()) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"), scope)
 
 
-def restored_lake(spark: SparkSession, data_dir: str, *, fact: bool = True, dimension: bool = True) -> Lake:
-    """A scratch lake whose curated tables hold what a snapshot recorded, repeated rows included."""
+def restore_fact(lake: Lake, data_dir: str) -> StoredTable:
+    """Fill the fact of an empty lake with what a snapshot recorded, repeated rows included.
+
+    The snapshot's files follow the days, so their splits make good files without a shuffle.
+    """
+    recorded = read_table(lake.spark, data_dir, FACT_TABLE)
+    lake.curated.fact.append(with_fact_columns(recorded), keep_layout=not leaves_cores_idle(recorded))
+    return lake.curated.fact
+
+
+def restore_dimension(lake: Lake, data_dir: str) -> StoredTable:
+    """Fill the dimension of an empty lake with what a snapshot recorded."""
+    lake.curated.dimension.append(read_table(lake.spark, data_dir, DIMENSION_TABLE), keep_layout=True)
+    return lake.curated.dimension
+
+
+def restored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with the fact and the dimension of a snapshot."""
     lake = scratch_lake(spark)
-    if fact:
-        lake.curated.fact.append(with_fact_columns(read_table(spark, data_dir, FACT_TABLE)))
-    if dimension:
-        lake.curated.dimension.append(read_table(spark, data_dir, DIMENSION_TABLE))
+    run_together(spark, lambda: restore_fact(lake, data_dir), lambda: restore_dimension(lake, data_dir))
     return lake

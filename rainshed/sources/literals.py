@@ -14,3 +14,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def fetched(report: DataFrame) -> DataFrame:
+    """Compute a report of a few lines, such as one per run, and keep it as a local relation."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)

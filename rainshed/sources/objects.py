@@ -7,33 +7,31 @@ Spark spreads the folders and objects over them.
 """
 
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rainshed.model import schema_of
+from rainshed.parallel import spread
 from rainshed.sources import storage
+from rainshed.sources.key_paths import key_to_path, path_to_key
 from rainshed.sources.literals import local_frame
 from rainshed.sources.scratch import materialize
 
-# The task functions travel with their tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _REQUESTS_IN_FLIGHT = 16
 _FILES_PER_BATCH = 512
+_ENTRY = schema_of("object_key", "last_modified", path=T.StringType())
 _UNFINISHED = ".unfinished-"
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
-# A key is stored as it reads, but for what would hide a file, leave the root or look like an escape.
-_ESCAPED = re.compile(r"^\.|[%\x00]")
-_EMPTY_SEGMENT = "%"
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -45,17 +43,6 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority or ''}{quote(path)}")
 
 
-def key_to_path(key: str) -> str:
-    """The relative path at which an object is stored."""
-    escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", part) for part in key.split("/"))
-    return "/".join(part or _EMPTY_SEGMENT for part in escaped)
-
-
-def path_to_key(path: str) -> str:
-    """The key of the object that is stored at a relative path."""
-    return "/".join("" if part == _EMPTY_SEGMENT else unquote(part) for part in path.split("/"))
-
-
 def for_each_file(store: fs.FileSystem, request: Callable, items: Iterable) -> list:
     """Apply ``request`` to all items, several at a time where each has to wait for the network."""
     if isinstance(store, fs.LocalFileSystem):
@@ -101,64 +88,66 @@ def list_folder(store: fs.FileSystem, folder: str, recursive: bool) -> list[fs.F
     return [entry for entry in found if "/." not in entry.path[len(folder) :]]
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal out rows that each stand for slow requests; judged by their bytes they would share one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+def _opened(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """Replace the folders among ``entries``, which have no key, with what they contain."""
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+
+        def described(entry: fs.FileInfo) -> dict:
+            path = entry.path[len(base) + 1 :]
+            if not entry.is_file:
+                return {"path": path}
+            return {"path": path, "object_key": path_to_key(path), "last_modified": entry.mtime_ns // 1_000}
+
+        for batch in batches:
+            is_folder = batch["object_key"].is_null()
+            yield batch.filter(pc.invert(is_folder))
+            for folder in batch["path"].filter(is_folder).to_pylist():
+                found = list_folder(store, f"{base}/{folder}".rstrip("/"), recursive)
+                for some in batched(found, _FILES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(map(described, some)), batch.schema)
 
+    return entries.mapInArrow(open_folders, _ENTRY)
 
-def read_objects(spark: SparkSession, root: str, prefixes: DataFrame | None = None, levels: int = 2) -> DataFrame:
-    """The files in the nested folders below ``root`` as ``object_key``, ``last_modified`` and ``body``.
 
-    Each file is read whole, however many lines it has; the body is null if it is not UTF-8. Names that
-    begin with a dot are skipped. ``prefixes``, one column of folders relative to the root, narrows the
-    search. The first ``levels`` of folders are each listed by other tasks than their parents: two
-    levels, period and location, in a raw area.
+def list_objects(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """The files in the nested folders below ``root``: their ``path``, ``object_key`` and ``last_modified``.
+
+    Names that begin with a dot are skipped. ``folders``, one column of paths relative to the root, narrows
+    the search. Each subfolder, which in a raw area is a period, is searched by a task of its own.
     """
     root = storage.qualified(spark, root)
+    if folders is None:
+        folders = local_frame(spark, [("",)], "path string")
+    top_level = _opened(folders.toDF("path").to(_ENTRY), root, recursive=False)
+    return _opened(spread(top_level, "path"), root, recursive=True).where("object_key IS NOT NULL")
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = open_store(root)
-        for batch in batches:
-            yield batch.filter(batch["is_file"])
-            for row in batch.to_pylist():
-                if not row["is_file"]:
-                    entries = list_folder(store, f"{base}/{row['path']}".rstrip("/"), recursive=False)
-                    paths = [entry.path[len(base) + 1 :] for entry in entries]
-                    yield pa.record_batch([paths, [entry.is_file for entry in entries]], schema=batch.schema)
+
+def with_bodies(listing: DataFrame, root: str) -> DataFrame:
+    """Read the files of a listing whole, however many lines they have. The ``body`` is null if it is not UTF-8."""
+    root = storage.qualified(listing.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(root)
 
-        def entries_at(row: dict) -> list[fs.FileInfo]:
-            path = f"{base}/{row['path']}".rstrip("/")
-            return [store.get_file_info(path)] if row["is_file"] else list_folder(store, path, recursive=True)
-
-        def content(file: fs.FileInfo) -> bytes:
-            with store.open_input_file(file.path) as source:
+        def content(path: str) -> bytes:
+            with store.open_input_file(f"{base}/{path}") as source:
                 return source.read()
 
         for batch in batches:
-            listings = for_each_file(store, entries_at, batch.to_pylist())
-            found = (entry for listing in listings for entry in listing if entry.is_file)
-            for files in batched(found, _FILES_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "object_key": [path_to_key(file.path[len(base) + 1 :]) for file in files],
-                        "modified_micros": [file.mtime_ns // 1_000 for file in files],
-                        "content": for_each_file(store, content, files),
-                    }
-                )
-
-    if prefixes is None:
-        prefixes = local_frame(spark, [("",)], "path string")
-    entries = prefixes.toDF("path").withColumn("is_file", F.lit(False))
-    for _ in range(levels):
-        entries = spread(entries.mapInArrow(descend, "path string, is_file boolean"), "path")
-    return entries.mapInArrow(read, "object_key string, modified_micros bigint, content binary").select(
-        "object_key",
-        F.timestamp_micros("modified_micros").alias("last_modified"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                files = batch.slice(start, _FILES_PER_BATCH)
+                contents = for_each_file(store, content, files["path"].to_pylist())
+                yield files.append_column("body", pa.array(contents, pa.binary()))
+
+    contents = spread(listing, "path").mapInArrow(read, f"{listing.schema.toDDL()}, body binary")
+    return contents.withColumn("body", F.try_validate_utf8(F.col("body").cast("string"))).drop("path")
+
+
+def read_objects(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """The files that :func:`list_objects` finds, as ``object_key``, ``last_modified`` and ``body``."""
+    return with_bodies(list_objects(spark, root, folders), root)
 
 
 def write_buckets(objects: DataFrame, root: str) -> DataFrame:
@@ -170,8 +159,8 @@ def write_buckets(objects: DataFrame, root: str) -> DataFrame:
 
 def read_buckets(buckets: DataFrame, root: str, prefix: str) -> DataFrame:
     """The objects under ``prefix`` in the given buckets of a folder that :func:`write_buckets` filled."""
-    prefixes = buckets.select(F.concat_ws("/", F.url_encode("bucket_name"), F.lit(prefix)))
+    folders = buckets.select(F.concat_ws("/", F.url_encode("bucket_name"), F.lit(prefix)))
     parts = F.split("object_key", "/", 2)
-    return read_objects(buckets.sparkSession, root, prefixes).select(
+    return read_objects(buckets.sparkSession, root, folders).select(
         F.url_decode(parts[0]).alias("bucket_name"), parts[1].alias("object_key"), "last_modified", "body"
     )

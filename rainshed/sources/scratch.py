@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.sources.storage import OwnFolder
 
-_application_folders: dict[str, OwnFolder] = {}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -27,17 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = OwnFolder(spark, shared_folder(spark), "rainshed")
-        _application_folders[application].remove_at_exit()
-    return OwnFolder(spark, _application_folders[application].path, label)
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, empty folder that lasts until the application ends."""
-    return _own_folder(spark, label).path
+    folder = OwnFolder(spark, shared_folder(spark), f"rainshed-{label}")
+    folder.remove_at_exit()
+    return folder.path
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -53,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now, into a table that lasts until the block ends."""
-    folder = _own_folder(rows.sparkSession, "rows")
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rainshed-rows")
     try:
         yield _written(rows, folder.path)
     finally:

@@ -13,6 +13,7 @@ from rainshed.model import (
     READING_COLUMNS,
     schema_of,
 )
+from rainshed.parallel import leaves_cores_idle, spread
 from rainshed.sources.storage import join
 
 SCHEMAS: dict[str, T.StructType | str] = {
@@ -60,5 +61,14 @@ def documents_of(objects: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather documents of all buckets of a snapshot."""
-    return documents_of(read_table(spark, data_dir, "raw_objects"))
+    """The weather documents of all buckets of a snapshot, ready to be parsed.
+
+    JSON compresses so well that a few splits can hold work for all cores. Only then are bodies shuffled.
+    """
+    documents = documents_of(read_table(spark, data_dir, "raw_objects"))
+    return spread(documents, "object_key") if leaves_cores_idle(documents) else documents
+
+
+def read_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What every load starts from: the log of the source's responses, and the list of locations."""
+    return read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "locations")

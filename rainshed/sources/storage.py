@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def children(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, listed lazily so that a search can stop early; none if it is absent."""
     file_system, location = _locate(spark, folder)

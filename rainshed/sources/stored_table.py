@@ -57,10 +57,10 @@ class StoredTable:
         self.recover()
         self._write(self._arranged(rows), "overwrite", "dynamic")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, keep_layout: bool = False) -> None:
         """Add rows as new files."""
         self.recover()
-        self._write(self._arranged(rows), "append", "static")
+        self._write(rows if keep_layout else self._arranged(rows), "append", "static")
 
     def rewrite(
         self,
@@ -119,9 +119,6 @@ class StoredTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into one task, which Spark splits where it outgrows the advisory size."""
-        import os
-        if os.environ.get("RANGE") and "day" in self.partition_by:
-            return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*self.partition_by, *self.sort_by, "_task")
         return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:

@@ -34,7 +34,8 @@ FROM {READINGS} GROUP BY ingested_date"""
 STREAM_CURRENT_CONDITIONS = f"""
 SELECT {OBSERVATION}, {BAND}, count(*) OVER (PARTITION BY location_id) AS readings_seen
 FROM {VALID_READINGS}
-QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY {descending(f"observed_at, ingested_at, {MEASURES}")}) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY location_id ORDER BY {descending(f"observed_at, ingested_at, {MEASURES}")}) = 1"""
 
 STREAM_SLIDING_WINDOWS = f"""
 SELECT state, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS row_count,
@@ -45,7 +46,8 @@ GROUP BY ALL"""
 
 STREAM_RAIN_SPELLS = f"""
 WITH flagged AS (
-    SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY location_id ORDER BY observed_at) + INTERVAL 2 HOUR AS opens
+    SELECT *,
+        observed_at > lag(observed_at) OVER (PARTITION BY location_id ORDER BY observed_at) + INTERVAL 2 HOUR AS opens
     FROM {DISTINCT_FACT} WHERE precipitation_mm > 0)
 SELECT location_id, min(observed_at) AS first_at, max(observed_at) AS last_at, count(*) AS rainy_hours,
        sum(precipitation_mm) AS precipitation_mm

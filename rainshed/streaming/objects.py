@@ -13,6 +13,7 @@ from rainshed.jobs.quarantine import set_aside
 from rainshed.model import DAY_PARTS, OBJECT_ID, schema_of
 from rainshed.operators.documents import hourly_rows
 from rainshed.operators.quality import valid_rows
+from rainshed.parallel import run_together
 from rainshed.sources.lake import Lake
 from rainshed.sources.snapshot import documents_of
 from rainshed.streaming.runner import StreamJob, each_batch
@@ -35,8 +36,11 @@ def curate_arrivals(objects: DataFrame, lake: Lake) -> StreamJob:
     parsed = hourly_rows(documents_of(objects), (*lake.scope, "object_key"), keep_empty=True)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        set_aside(batch, lake, f"batch-{batch_id}")
-        upsert_latest(fact, valid_rows(batch))
+        run_together(
+            lake.spark,
+            lambda: set_aside(batch, lake, f"batch-{batch_id}"),
+            lambda: upsert_latest(fact, valid_rows(batch)),
+        )
 
     return StreamJob(lake, {"curate": each_batch(parsed, load)}, lambda: fact.read().drop(*DAY_PARTS))
 
@@ -68,7 +72,8 @@ def match_notifications(
         # A replayed batch is logged twice, which is no different from a redelivery.
         log.append(batch.distinct())
         logged = log.read_partitions(log.partitions_of(batch)).distinct()
-        writes, notices = logged.where("event_id IS NULL").alias("write"), logged.where("event_id IS NOT NULL").alias("notice")
+        writes = logged.where("event_id IS NULL").alias("write")
+        notices = logged.where("event_id IS NOT NULL").alias("notice")
         same_object = [F.col(f"write.{name}") == F.col(f"notice.{name}") for name in (*OBJECT_ID, "date")]
         in_time = F.col("notice.at").between(F.col("write.at"), F.col("write.at") + reach)
         paired = writes.join(notices, [*same_object, in_time], "left")

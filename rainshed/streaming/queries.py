@@ -2,51 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainshed.model import FACT_TABLE
-from rainshed.sources.lake import PER_BUCKET, scratch_lake
-from rainshed.sources.snapshot import read_table, stream_table
-from rainshed.streaming import objects, readings, weather
+from rainshed.sources.lake import scratch_lake
+from rainshed.streaming.snapshot_jobs import STREAMS
 
 
 def stream_validate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each object as it arrives in the store."""
-    return objects.validate_objects(stream_table(spark, data_dir, "raw_objects"), scratch_lake(spark)).catch_up()
+    return STREAMS["validate_objects"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_curate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's fact, built by upserting raw documents as they arrive."""
-    lake = scratch_lake(spark, PER_BUCKET)
-    return objects.curate_arrivals(stream_table(spark, data_dir, "raw_objects"), lake).catch_up()
+    return STREAMS["curate_upsert"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_match_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each written object with the notifications that announced it within five minutes, if any."""
-    written, events = stream_table(spark, data_dir, "raw_objects"), stream_table(spark, data_dir, "storage_events")
-    return objects.match_notifications(written, events, scratch_lake(spark)).catch_up()
+    return STREAMS["match_notifications"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_dedup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location hour exactly once, with the first valid reading that arrived for it."""
-    return readings.first_readings(stream_table(spark, data_dir, "hourly_readings"), scratch_lake(spark)).catch_up()
+    return STREAMS["dedup_keys"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of quality counters per day of ingestion."""
-    return readings.quality_history(stream_table(spark, data_dir, "hourly_readings"), scratch_lake(spark)).catch_up()
+    return STREAMS["quality_history"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's most recent weather."""
-    arriving = stream_table(spark, data_dir, "hourly_readings")
-    return readings.current_conditions(arriving, scratch_lake(spark)).catch_up()
+    return STREAMS["current_conditions"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's weather over 24-hour windows that start every six hours."""
-    fact, locations = stream_table(spark, data_dir, FACT_TABLE), read_table(spark, data_dir, "locations")
-    return weather.sliding_weather(fact, locations, scratch_lake(spark)).catch_up()
+    return STREAMS["sliding_windows"](scratch_lake(spark), data_dir).catch_up()
 
 
 def stream_rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's spells of rain."""
-    return weather.rain_spells(stream_table(spark, data_dir, FACT_TABLE), scratch_lake(spark)).catch_up()
+    return STREAMS["rain_spells"](scratch_lake(spark), data_dir).catch_up()

@@ -10,7 +10,7 @@ from rainshed.model import DAY_PARTS, OBSERVATION_COLUMNS, PRECEDENCE
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import is_invalid, valid_rows
 from rainshed.sources.lake import Lake
-from rainshed.streaming.runner import StreamJob, each_batch
+from rainshed.streaming.runner import StreamJob, each_batch, mirrored_in
 
 
 def first_readings(readings: DataFrame, lake: Lake) -> StreamJob:
@@ -30,8 +30,7 @@ def quality_history(readings: DataFrame, lake: Lake) -> StreamJob:
     )
     counters = days.withColumn("invalid_share", F.col("invalid_count") / F.col("row_count"))
     history = lake.table("quality/history", counters.schema)
-    writer = counters.writeStream.outputMode("complete").foreachBatch(lambda batch, _: history.overwrite(batch))
-    return StreamJob(lake, {"quality_history": writer}, history.read)
+    return StreamJob(lake, {"quality_history": mirrored_in(counters, history)}, history.read)
 
 
 def current_conditions(readings: DataFrame, lake: Lake) -> StreamJob:

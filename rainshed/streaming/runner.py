@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rainshed.sources.lake import Lake
+from rainshed.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -42,3 +43,8 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Dat
             batch.unpersist()
 
     return rows.writeStream.foreachBatch(handle_held)
+
+
+def mirrored_in(aggregation: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """Replace a table with the whole result of a small streaming aggregation after each batch."""
+    return aggregation.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.overwrite(result))

@@ -8,7 +8,7 @@ from rainshed.jobs.publish import append_unseen
 from rainshed.model import KEY
 from rainshed.sources import storage
 from rainshed.sources.lake import Lake
-from rainshed.streaming.runner import StreamJob, each_batch
+from rainshed.streaming.runner import StreamJob, each_batch, mirrored_in
 
 
 def _dated(fact: DataFrame, *columns: str) -> DataFrame:
@@ -39,7 +39,7 @@ def sliding_weather(
 
     queries = {
         "window_hours": each_batch(dated, lambda batch, _: append_unseen(hours, batch)),
-        "state_windows": weather.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.overwrite(batch)),
+        "state_windows": mirrored_in(weather, table),
     }
     return StreamJob(lake, queries, table.read)
 
