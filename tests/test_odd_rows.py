@@ -1,0 +1,61 @@
+"""Reports and audits agree with their DuckDB statements on odd rows, and on no rows at all."""
+
+import pytest
+
+from rainshed.cli import QUERIES
+from rainshed.sources.snapshot import SCHEMAS
+from tests.builders import FACT, READINGS, add_file
+from tests.comparing import assert_matches_sql, snapshot_tables, statement_of
+from tests.odd_rows import odd_dimension, odd_fact, odd_locations, odd_readings
+
+ON_ODD_ROWS = (
+    "arrival_delay_profile",
+    "band_hours_by_month",
+    "city_month_summary",
+    "column_profile",
+    "daily_location_summary",
+    "dedup_latest",
+    "dimension_history",
+    "dimension_integrity",
+    "duplicate_key_check",
+    "fact_as_of",
+    "fill_missing_hours",
+    "hot_key_totals",
+    "hot_spells",
+    "hour_of_day_profile",
+    "location_freshness",
+    "missing_hour_gaps",
+    "reading_revisions",
+    "readings_with_location",
+    "reconcile_load",
+    "refetch_plan",
+    "rolling_day_weather",
+    "skew_top_keys",
+    "state_city_rollup",
+    "temperature_outliers",
+    "wettest_locations_per_day",
+)
+WITH_ROWS_FROM_NOTHING = ("column_profile", "day_presence_check", "scan_budget_check", "temperature_one_day")
+
+
+def snapshot_of(folder, tables: dict[str, list[dict]]) -> str:
+    for name in SCHEMAS:
+        add_file(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def odd_snapshot(spark, tmp_path_factory) -> str:
+    tables = {FACT: odd_fact(), READINGS: odd_readings(), "locations": odd_locations(), "dim_location": odd_dimension()}
+    return snapshot_of(tmp_path_factory.mktemp("odd"), tables)
+
+
+@pytest.mark.parametrize("name", ON_ODD_ROWS)
+def test_on_odd_rows(spark, odd_snapshot, name):
+    assert_matches_sql(QUERIES[name](spark, odd_snapshot), statement_of(name), snapshot_tables(odd_snapshot))
+
+
+@pytest.mark.parametrize("name", WITH_ROWS_FROM_NOTHING)
+def test_on_empty_tables(spark, tmp_path, name):
+    empty = snapshot_of(tmp_path, {})
+    assert_matches_sql(QUERIES[name](spark, empty), statement_of(name), snapshot_tables(empty))
