@@ -1,31 +1,20 @@
-"""Small models of the weather: climate zones, daily cycles and two short-range forecasts."""
+"""Small models that describe each location's weather: its climate zone and its daily cycle."""
 
 import math
-from datetime import datetime, timedelta
+from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.utc import utc_hour
-from rainshed.model import KEY
+from rainshed.functions.hours import hour_count
+from rainshed.functions.utc import day_angle
 from rainshed.operators.latest import without_copies
-from rainshed.operators.series import Past, with_recent_past
-from rainshed.sources.literals import local_frame
 from rainshed.sources.scratch import materialize
 
 _CLIMATE = ("temperature_c", "humidity_pct", "wind_speed_kmh")
-FORECAST_HOURS = 6
-# A temperature that jumps by more than this within a day or two is taken for a wrong reading.
-_LARGEST_CHANGE_C = 15
-# A situation seen this often counts as much as the broader rate that its own rate is drawn towards.
-_PRIOR_EXAMPLES = 50
-
-
-def _day_angle(hour: Column) -> Column:
-    return hour * (2 * math.pi / 24)
+_LOCATIONS_PER_TASK = 250_000
 
 
 def cluster_climates(fact: DataFrame, zones: int = 4, seed: int = 1) -> DataFrame:
@@ -50,7 +39,7 @@ def cluster_climates(fact: DataFrame, zones: int = 4, seed: int = 1) -> DataFram
     # The first centres are drawn by position. Fixing the layout, and rounding away what depends on the
     # order of a sum, makes a rerun draw the same ones.
     scored = climates.withColumns({f"score_{name}": score(name) for name in names})
-    laid_out = scored.repartition(math.ceil(overall["locations"] / 250_000), "location_id")
+    laid_out = scored.repartition(math.ceil(overall["locations"] / _LOCATIONS_PER_TASK), "location_id")
     assembler = VectorAssembler(inputCols=[f"score_{name}" for name in names], outputCol="features")
     points = assembler.transform(laid_out.sortWithinPartitions("location_id"))
     model = KMeans(k=zones, seed=seed, initSteps=5, maxIter=300, tol=1e-3).fit(points)
@@ -63,125 +52,26 @@ def cluster_climates(fact: DataFrame, zones: int = 4, seed: int = 1) -> DataFram
 def fit_daily_cycles(fact: DataFrame, min_hours_of_day: int = 12) -> DataFrame:
     """Per location, the least-squares fit of temperature to a level plus a cosine and a sine of the UTC hour.
 
-    The count, mean and variance of each hour of the day determine the fit, so a location is reduced to at
-    most 24 rows by plain aggregation, and the normal equations are solved in closed form.
+    The means and covariances of temperature (t), cosine (c) and sine (s) determine the fit. So one plain
+    aggregation does the work, and the normal equations are solved in closed form.
     """
-    per_hour = without_copies(fact, "temperature_c").groupBy("location_id", utc_hour("observed_at").alias("hour"))
-    angle = _day_angle(F.col("hour"))
-    hours = per_hour.agg(
-        F.count("*").alias("rows"), F.avg("temperature_c").alias("t"), F.var_pop("temperature_c").alias("variance")
-    ).withColumns({"c": F.cos(angle), "s": F.sin(angle)})
-
-    location = Window.partitionBy("location_id")
-
-    def mean(term: Column) -> Column:
-        return F.sum(F.col("rows") * term).over(location) / F.sum("rows").over(location)
-
-    def deviation(name: str) -> Column:
-        return F.col(name) - F.col(f"mean_{name}")
-
-    centred = hours.withColumns(
-        {"hours_of_day": F.count("*").over(location)} | {f"mean_{name}": mean(F.col(name)) for name in "tcs"}
-    ).where(F.col("hours_of_day") >= min_hours_of_day)
-    covariances = {a + b: mean(deviation(a) * deviation(b)) for a, b in ("cc", "ss", "cs", "ct", "st")}
-    solved = centred.withColumns(covariances).selectExpr(
-        "*", "(ct * ss - st * cs) / (cc * ss - cs * cs) AS cos_c", "(st * cc - ct * cs) / (cc * ss - cs * cs) AS sin_c"
+    angle = day_angle("observed_at")
+    terms = {"t": F.col("temperature_c"), "c": F.cos(angle), "s": F.sin(angle)}
+    hours = without_copies(fact, "temperature_c").withColumns(terms)
+    moments = hours.groupBy("location_id").agg(
+        F.count("*").alias("row_count"),
+        hour_count().alias("hours_of_day"),
+        *(F.avg(term).alias(f"mean_{term}") for term in terms),
+        *(F.covar_pop(a, b).alias(a + b) for a, b in combinations_with_replacement(terms, 2)),
     )
-    fitted = solved.selectExpr("*", "mean_t - cos_c * mean_c - sin_c * mean_s AS level_c")
-    squared_error = F.expr("rows * (variance + pow(t - level_c - cos_c * c - sin_c * s, 2))")
-    return fitted.groupBy("location_id").agg(
-        F.sum("rows").alias("row_count"),
-        *(F.max(name).alias(name) for name in ("level_c", "cos_c", "sin_c")),
-        F.sqrt(F.sum(squared_error) / F.sum("rows")).alias("rmse_c"),
+    solved = moments.where(F.col("hours_of_day") >= min_hours_of_day).selectExpr(
+        "*", "(tc * ss - ts * cs) / (cc * ss - cs * cs) AS cos_c", "(ts * cc - tc * cs) / (cc * ss - cs * cs) AS sin_c"
     )
-
-
-def _forecast_inputs(past: Past) -> dict[str, Column]:
-    def typical(earliest_hours: int) -> Column:
-        """The middle one of three hours' temperatures, which a single wrong reading cannot move."""
-        count, total, least, greatest = (
-            aggregate("temperature_c").over(past.between(earliest_hours, earliest_hours - 2))
-            for aggregate in (F.count, F.sum, F.min, F.max)
-        )
-        return F.when(count > 2, (total - least - greatest) / (count - 2)).when(count > 0, total / count)
-
-    return {
-        "has_history": past.value("temperature_c", FORECAST_HOURS).isNotNull()
-        & past.value("temperature_c", 24).isNotNull(),
-        "latest": typical(FORECAST_HOURS + 2),
-        "latest_yesterday": typical(FORECAST_HOURS + 26),
-        "yesterday": typical(25),
-    }
-
-
-def forecast_six_hours(fact: DataFrame, training_ends: datetime) -> DataFrame:
-    """Forecast temperatures six hours ahead with one linear model, learnt from the hours before ``training_ends``.
-
-    The model corrects yesterday's temperature at the same hour by how the latest known hours differ from
-    it and from their own counterparts yesterday, and by the time of day. It is applied to the hours that
-    lie six or more after the training and have readings exactly 6 and 24 hours before them.
-    """
-
-    def change(later: str, earlier: str) -> Column:
-        difference = F.coalesce(F.col(later) - F.col(earlier), F.lit(0.0))
-        return F.greatest(F.least(difference, F.lit(_LARGEST_CHANGE_C)), F.lit(-_LARGEST_CHANGE_C))
-
-    angle = _day_angle(utc_hour("observed_at"))
-    features = {
-        "lead": change("latest", "yesterday"),
-        "trend": change("latest", "latest_yesterday"),
-        "cos_hour": F.cos(angle),
-        "sin_hour": F.sin(angle),
-    }
-    described = with_recent_past(fact.select(*KEY, "temperature_c"), FORECAST_HOURS + 26, _forecast_inputs)
-    examples = materialize(
-        described.where("has_history").withColumns(features).select(*KEY, "temperature_c", "yesterday", *features)
-    )
-
-    labelled = examples.withColumn("label", F.col("temperature_c") - F.col("yesterday"))
-    training = labelled.where((F.col("observed_at") < training_ends) & (F.abs("label") <= _LARGEST_CHANGE_C))
-    forecast = F.col("yesterday")
-    if not training.isEmpty():
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(assembled)
-        weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
-        forecast = sum((F.col(name) * weights[name] for name in features), forecast + model.intercept)
-
-    scored = examples.where(F.col("observed_at") >= training_ends + timedelta(hours=FORECAST_HOURS))
-    return scored.select(*KEY, F.col("temperature_c").alias("actual_c"), forecast.alias("predicted_c"))
-
-
-def _situation_an_hour_ago(past: Past) -> dict[str, Column]:
-    return {"was_rainy": past.value("rained", 1), "situation": past.value("conditions", 1)}
-
-
-def rain_probabilities(fact: DataFrame, training_ends: datetime) -> DataFrame:
-    """The probability of rain in each hour from ``training_ends`` on, given the hour before it.
-
-    The model is the rate at which rain followed the same situation (rain or not, weather code, tenth of
-    humidity) before ``training_ends``, drawn towards the rate after any wet or dry hour where examples
-    are few. There are at most 2 * 101 * 11 situations, so the model is broadcast.
-    """
-    code = F.when(F.col("weather_code").between(0, 99), F.col("weather_code")).otherwise(100)
-    dampness = F.greatest(F.least(F.floor(F.col("humidity_pct") / 10), F.lit(10)), F.lit(0))
-    hours = fact.withColumns({"rained": F.col("precipitation_mm") > 0, "conditions": code * 11 + dampness})
-    described = with_recent_past(hours.select(*KEY, "rained", "conditions"), 1, _situation_an_hour_ago)
-    examples = materialize(described.where("was_rainy IS NOT NULL").drop("conditions"))
-
-    is_training = F.col("observed_at") < training_ends
-    situations = examples.where(is_training).groupBy("was_rainy", "situation")
-    seen = situations.agg(F.count_if("rained"), F.count("*")).collect()
-
-    def rate_after(was_rainy: bool) -> float:
-        counts = [(rainy, count) for wet, _, rainy, count in seen if wet == was_rainy]
-        return (sum(rainy for rainy, _ in counts) + 0.5) / (sum(count for _, count in counts) + 1)
-
-    broad = {was_rainy: rate_after(was_rainy) for was_rainy in (False, True)}
-    rates = (
-        (wet, situation, (rainy + _PRIOR_EXAMPLES * broad[wet]) / (count + _PRIOR_EXAMPLES))
-        for wet, situation, rainy, count in seen
+    return solved.selectExpr(
+        "location_id",
+        "row_count",
+        "mean_t - cos_c * mean_c - sin_c * mean_s AS level_c",
+        "cos_c",
+        "sin_c",
+        "sqrt(greatest(tt - cos_c * tc - sin_c * ts, 0)) AS rmse_c",
     )
-    model = local_frame(fact.sparkSession, rates, "was_rainy boolean, situation bigint, rate double")
-    scored = examples.where(~is_training).join(F.broadcast(model), ["was_rainy", "situation"], "left")
-    unseen = F.when(F.col("was_rainy"), broad[True]).otherwise(broad[False])
-    return scored.select(*KEY, "rained", F.coalesce("rate", unseen).alias("rain_probability"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainshed.analytics import history, models, reports, series, statistics
+from rainshed.analytics import forecasts, history, models, reports, series, statistics
 from rainshed.defaults import KNOWN_AT, REPORT_DAY, TRAINING_ENDS
 from rainshed.model import DIMENSION_TABLE, FACT_TABLE
 from rainshed.operators.chains import chained_groups
@@ -121,9 +121,9 @@ def daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour temperature forecasts for the last days, beside what was then observed."""
-    return models.forecast_six_hours(read_table(spark, data_dir, FACT_TABLE), TRAINING_ENDS)
+    return forecasts.forecast_six_hours(read_table(spark, data_dir, FACT_TABLE), TRAINING_ENDS)
 
 
 def predict_rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted probability of rain for each hour of the last days, beside whether it rained."""
-    return models.rain_probabilities(read_table(spark, data_dir, FACT_TABLE), TRAINING_ENDS)
+    return forecasts.rain_probabilities(read_table(spark, data_dir, FACT_TABLE), TRAINING_ENDS)

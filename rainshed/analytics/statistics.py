@@ -12,7 +12,7 @@ from rainshed.functions.utc import utc_hour
 from rainshed.model import KEY
 from rainshed.operators.clipping import clip_across_tasks, clip_in_one_task
 from rainshed.operators.joins import join_lookup
-from rainshed.operators.latest import without_copies
+from rainshed.operators.latest import packed_days
 from rainshed.operators.quantiles import exact_quantiles
 from rainshed.operators.sizes import GROUP_ROWS, by_group_size
 from rainshed.sources.scratch import materialize
@@ -80,8 +80,8 @@ def clipped_baseline(fact: DataFrame, deviations: float = 3.0, group_rows: int =
 def typical_day(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Per state and UTC hour: exact temperature percentiles and the share of hours with rain."""
     group = ("state", "hour_of_day")
-    hours = without_copies(fact.withColumn("is_rainy", F.col("precipitation_mm") > 0), "temperature_c", "is_rainy")
-    placed = join_lookup(hours, locations.select(_LOCATION, "state"), [_LOCATION])
+    days = packed_days(fact.withColumn("is_rainy", F.col("precipitation_mm") > 0), "temperature_c", "is_rainy")
+    placed = days.join(locations, _LOCATION).select("state", F.inline("hours"))
     per_value = placed.withColumns({"hour_of_day": utc_hour("observed_at"), "value": F.col("temperature_c")})
     histogram = materialize(
         per_value.groupBy(*group, "value").agg(F.count("*").alias("weight"), F.count_if("is_rainy").alias("rainy"))

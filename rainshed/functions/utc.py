@@ -4,6 +4,7 @@ Spark's date functions follow the session's time zone. These work from the epoch
 lands in the same day partition whichever session writes it.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(epoch_hour(instant), F.lit(24)).cast("int")
 
 
+def day_angle(instant: Column | str) -> Column:
+    """The hour of the UTC day as an angle in radians."""
+    return utc_hour(instant) * (math.tau / 24)
+
+
 def day_parts(instant: Column | str) -> dict[str, Column]:
     """The partition columns ``year``, ``month`` and ``day`` of an instant."""
     day = utc_date(instant)

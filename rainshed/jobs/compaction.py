@@ -1,11 +1,15 @@
 """Compaction: rewrite the fragmented partitions of a table into few files."""
 
-from pyspark.sql import DataFrame, Window
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rainshed.errors import CheckFailed
-from rainshed.operators.joins import join_lookup
-from rainshed.sources.scratch import materialize
+from rainshed.operators.joins import salt
+from rainshed.sources.literals import fetched, local_frame
 from rainshed.sources.stored_table import StoredTable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -22,35 +26,40 @@ def _inventory(table: StoredTable, target_bytes: int) -> DataFrame:
     )
 
 
-def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has more files than its size calls for; return the former inventory.
+def _rewrite(table: StoredTable, partitions: Sequence[Row]) -> None:
+    """Rewrite some partitions of the inventory, with one task per new file."""
+    *first_tasks, tasks = accumulate((partition["target_files"] for partition in partitions), initial=0)
+    shares = ((it["label"], first, it["target_files"]) for it, first in zip(partitions, first_tasks, strict=True))
+    task_ranges = local_frame(table.spark, shares, "_label string, _first_task int, _tasks int")
 
-    Repeated rows stay. The new files are counted against the old before any of those is dropped, and a
-    rerun finishes what a stop left open. Each new file has a task of its own, so a large partition is
-    rewritten by many.
-    """
-    partition = list(table.partition_by)
-    table.recover()
-    before = materialize(_inventory(table, target_bytes))
-    fragmented = before.where("file_count > target_files")
-    [(tasks,)] = fragmented.agg(F.sum("target_files")).collect()
-    if not tasks:
-        return before
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        placed = rows.join(F.broadcast(task_ranges), table.partition_label() == F.col("_label"))
+        return placed.repartitionById(tasks, F.col("_first_task") + salt(table.schema.names, F.col("_tasks")))
+
+    row_counts = {partition["label"]: partition["row_count"] for partition in partitions}
 
     def verify(rewritten: DataFrame) -> None:
-        counts = fragmented.join(rewritten.groupBy(*partition).count(), partition, "full")
-        if not counts.where(~F.col("row_count").eqNullSafe(F.col("count"))).isEmpty():
+        if dict(rewritten.groupBy(table.partition_label()).count().collect()) != row_counts:
             raise CheckFailed(f"Compacting {table.path} would change its row counts; the old files were kept.")
 
-    def one_task_per_file(rows: DataFrame) -> DataFrame:
-        # The inventory has one row per folder of the table, so numbering them in one task is harmless.
-        last_task = F.sum("target_files").over(Window.orderBy(*partition)) - 1
-        task_ranges = fragmented.select(*partition, "target_files", last_task.alias("last_task"))
-        # The number of the reading task spreads exact copies, and is the same if that task is rerun.
-        task = F.col("last_task") - F.pmod(F.hash(F.spark_partition_id(), *table.sort_by), F.col("target_files"))
-        return join_lookup(rows, task_ranges, partition).repartitionById(tasks, task.cast("int"))
-
-    table.rewrite(table.read_partitions(table.partitions_of(fragmented)), verify=verify, arrange=one_task_per_file)
+    table.rewrite(table.read_partitions(list(row_counts)), verify=verify, arrange=one_task_per_file)
+
+
+def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES, files_per_pass: int = 8_192) -> DataFrame:
+    """Rewrite each partition that has more files than its size calls for; return the former inventory.
+
+    Repeated rows stay. The new rows are counted against the old before any file is dropped, and a rerun
+    finishes what a stop left open. Partitions are taken in passes of about ``files_per_pass`` new files,
+    which limits the extra space needed and the work that a stop can cost.
+    """
+    table.recover()
+    before = fetched(_inventory(table, target_bytes))
+    fragmented = before.where("file_count > target_files").withColumn("label", table.partition_label()).collect()
+    passes = defaultdict(list)
+    for partition, files_so_far in zip(fragmented, accumulate(it["target_files"] for it in fragmented), strict=True):
+        passes[(files_so_far - 1) // files_per_pass].append(partition)
+    for partitions in passes.values():
+        _rewrite(table, partitions)
     return before
 
 

@@ -5,11 +5,13 @@ of the values still kept, and passes go on until one removes nothing. Both metho
 ``kept_count``, ``removed_count``, the ``passes`` that removed something, ``mean`` and ``stddev``.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,25 +24,34 @@ _MARGIN = 1 + 1e-10
 _RESULT = "kept_count bigint, removed_count bigint, passes bigint, mean double, stddev double"
 
 
+def _clip_lists(lists: pa.ListArray, deviations: float) -> list[np.ndarray]:
+    """Clip many non-empty lists at once, and return the result's columns."""
+    group, values = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    sizes = np.bincount(group)
+    passes = np.zeros_like(sizes)
+    while True:
+        counts = np.bincount(group)
+        # Measured from one of them, equal values have exactly that mean and no spread.
+        origin = values[np.cumsum(counts) - 1]
+        mean = origin + np.bincount(group, values - origin[group]) / counts
+        distance = np.abs(values - mean[group])
+        stddev = np.sqrt(np.bincount(group, distance**2) / counts)
+        is_far = distance > stddev[group] * (deviations * _MARGIN)
+        if not is_far.any():
+            return [counts, sizes - counts, passes, mean, stddev]
+        passes[np.unique(group[is_far])] += 1
+        group, values = group[~is_far], values[~is_far]
+
+
 def clip_in_one_task(rows: DataFrame, key: str, deviations: float) -> DataFrame:
     """Clip each group's ``value`` column in memory; for groups that are known to be small."""
 
-    def clip(group: pa.Table) -> pa.Table:
-        values = np.sort(group["value"].to_numpy())
-        # Measured from one of them, equal values have exactly that mean and no spread.
-        origin = values[len(values) // 2]
-        kept = values - origin
-        for passes in count():
-            mean, stddev = kept.mean(), kept.std()
-            is_near = np.abs(kept - mean) <= stddev * deviations * _MARGIN
-            if is_near.all():
-                counts = {"kept_count": len(kept), "removed_count": len(values) - len(kept), "passes": passes}
-                found = pa.Table.from_pylist([counts | {"mean": origin + mean, "stddev": stddev}])
-                return found.add_column(0, key, group[key][:1])
-            kept = kept[is_near]
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch[key], *_clip_lists(batch["values"], deviations)], names=schema.names)
 
     schema = StructType([rows.schema[key], *StructType.fromDDL(_RESULT)])
-    return rows.select(key, "value").groupBy(key).applyInArrow(clip, schema)
+    return rows.groupBy(key).agg(F.collect_list("value").alias("values")).mapInArrow(clip, schema)
 
 
 def clip_across_tasks(histogram: DataFrame, key: str, deviations: float) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,14 @@ def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (measured or 0) <= limit
 
 
+def salt(columns: Sequence[str], choices: Column) -> Column:
+    """A number below ``choices`` that spreads rows evenly, by their values and by the task that holds them.
+
+    The task separates exact copies. Unlike a random number, the salt is the same when a task is rerun.
+    """
+    return F.pmod(F.hash(*columns).cast("bigint") + F.spark_partition_id(), choices).cast("int")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals the rows of each hot key out to several tasks; ``how`` is inner or left-sided.
 
@@ -42,7 +50,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     key = F.xxhash64(*on).alias("_key")
 
     counts = rows.groupBy(key).count()
-    shares = counts.select("_key", (F.col("count") * partitions / rows.groupBy().count().scalar()).alias("shares"))
+    shares = counts.withColumn("shares", F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
     hot = [(row["_key"], _SALTS_PER_SHARE * ceil(row["shares"])) for row in shares.where("shares > 1").collect()]
     if not hot:
         return rows.join(lookup.hint("merge"), list(on), how)
@@ -51,9 +59,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", key).join(hot_keys, "_key", "left").fillna({"_salts": 1})
 
-    # The task number separates exact copies. Unlike a random salt it is the same when a task is rerun.
-    salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.col("_salts")).cast("int")
-    salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
+    salted = with_salts(rows).select(*rows.columns, salt(rows.columns, F.col("_salts")).alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copied = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -30,11 +30,18 @@ def latest_valid_observations(readings: DataFrame, scope: Sequence[str] = ()) ->
     return latest_by_key(valid_rows(readings), (*KEY, *scope), PRECEDENCE).select(*scope, *OBSERVATION_COLUMNS)
 
 
+def packed_days(fact: DataFrame, *columns: str) -> DataFrame:
+    """A published fact as one row per location and day, whose ``hours`` hold ``observed_at`` and some columns.
+
+    Rows of one key are exact copies, so a set of at most 24 takes in any number of them before the shuffle.
+    """
+    hours = F.collect_set(F.struct("observed_at", *columns)).alias("hours")
+    return fact.groupBy("location_id", day_origin()).agg(hours)
+
+
 def without_copies(fact: DataFrame, *columns: str) -> DataFrame:
     """The key and some columns of a published fact, with rows that were committed twice counted once.
 
-    Rows of one key are exact copies. They cross the shuffle as sets of at most 24 hours of a location's
-    day. Unlike ``distinct`` this keeps a day together, so the next aggregation has little left to shuffle.
+    Unlike ``distinct`` this keeps a day's hours together, so the next aggregation has little left to shuffle.
     """
-    hours = F.collect_set(F.struct("observed_at", *columns)).alias("hours")
-    return fact.groupBy("location_id", day_origin()).agg(hours).select("location_id", F.inline("hours"))
+    return packed_days(fact, *columns).select("location_id", F.inline("hours"))

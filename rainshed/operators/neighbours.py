@@ -45,8 +45,8 @@ def _widest_uncrowded_radius(candidates: DataFrame, radii: list[int], crowd: int
         for radius in radii
     ]
     cells = candidates.select(F.inline(F.array(*grids))).groupBy("radius", "cell").count()
-    uncrowded = cells.groupBy("radius").agg(F.max("count").alias("fullest")).where(F.col("fullest") <= crowd)
-    return max((row["radius"] for row in uncrowded.collect()), default=0)
+    crowded = cells.where(F.col("count") > crowd).select("radius").distinct()
+    return max(set(radii) - {radius for (radius,) in crowded.collect()}, default=0)
 
 
 def _search(sites: DataFrame, gridded: DataFrame, radius: int, wanted: int) -> DataFrame:

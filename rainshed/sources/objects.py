@@ -29,7 +29,8 @@ from rainshed.sources.scratch import materialize
 
 _REQUESTS_IN_FLIGHT = 16
 _FILES_PER_BATCH = 512
-_ENTRY = schema_of("object_key", "last_modified", path=T.StringType())
+_BYTES_PER_TASK = 128 << 20
+_ENTRY = schema_of("object_key", "last_modified", size_bytes=T.LongType(), path=T.StringType())
 _UNFINISHED = ".unfinished-"
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -98,7 +99,8 @@ def _opened(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
             path = entry.path[len(base) + 1 :]
             if not entry.is_file:
                 return {"path": path}
-            return {"path": path, "object_key": path_to_key(path), "last_modified": entry.mtime_ns // 1_000}
+            micros = entry.mtime_ns // 1_000
+            return {"path": path, "object_key": path_to_key(path), "last_modified": micros, "size_bytes": entry.size}
 
         for batch in batches:
             is_folder = batch["object_key"].is_null()
@@ -112,7 +114,7 @@ def _opened(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
-    """The files in the nested folders below ``root``: their ``path``, ``object_key`` and ``last_modified``.
+    """The files in the nested folders below ``root``: the columns of ``lake_files``, and each one's ``path``.
 
     Names that begin with a dot are skipped. ``folders``, one column of paths relative to the root, narrows
     the search. Each subfolder, which in a raw area is a period, is searched by a task of its own.
@@ -126,7 +128,8 @@ def list_objects(spark: SparkSession, root: str, folders: DataFrame | None = Non
 
 def with_bodies(listing: DataFrame, root: str) -> DataFrame:
     """Read the files of a listing whole, however many lines they have. The ``body`` is null if it is not UTF-8."""
-    root = storage.qualified(listing.sparkSession, root)
+    spark = listing.sparkSession
+    root = storage.qualified(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(root)
@@ -141,12 +144,15 @@ def with_bodies(listing: DataFrame, root: str) -> DataFrame:
                 contents = for_each_file(store, content, files["path"].to_pylist())
                 yield files.append_column("body", pa.array(contents, pa.binary()))
 
-    contents = spread(listing, "path").mapInArrow(read, f"{listing.schema.toDDL()}, body binary")
+    listed = materialize(listing)
+    [(total_bytes,)] = listed.agg(F.sum("size_bytes")).collect()
+    tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // _BYTES_PER_TASK)
+    contents = listed.repartition(tasks, "path").mapInArrow(read, f"{listed.schema.toDDL()}, body binary")
     return contents.withColumn("body", F.try_validate_utf8(F.col("body").cast("string"))).drop("path")
 
 
 def read_objects(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
-    """The files that :func:`list_objects` finds, as ``object_key``, ``last_modified`` and ``body``."""
+    """The files that :func:`list_objects` finds, each with its ``body``."""
     return with_bodies(list_objects(spark, root, folders), root)
 
 

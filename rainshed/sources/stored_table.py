@@ -30,14 +30,18 @@ class StoredTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def partition_label(self) -> Column:
+        """A text that names the partition of a row."""
+        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that ``rows`` fall in: one per folder, however many rows there are."""
-        labels = rows.select(*self.partition_by).distinct().select(self._partition_label())
+        labels = rows.select(*self.partition_by).distinct().select(self.partition_label())
         return [label for (label,) in labels.collect()]
 
     def in_partitions(self, labels: Sequence[str]) -> Column:
         """Whether a row lies in one of the labelled partitions. Spark decides this per folder."""
-        return self._partition_label().isin(list(labels))
+        return self.partition_label().isin(list(labels))
 
     def read_partitions(self, labels: Sequence[str]) -> DataFrame:
         """The rows of some partitions, to derive an update from; no other data file is opened."""
@@ -114,9 +118,6 @@ class StoredTable:
         parent, _, name = storage.qualified(self.spark, self.path).rpartition("/")
         return storage.join(parent, "_journal", name)
 
-    def _partition_label(self) -> Column:
-        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into one task, which Spark splits where it outgrows the advisory size."""
         return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table")

@@ -12,6 +12,7 @@ from rainshed.jobs.publish import upsert_latest
 from rainshed.jobs.quarantine import set_aside
 from rainshed.model import DAY_PARTS, OBJECT_ID, schema_of
 from rainshed.operators.documents import hourly_rows
+from rainshed.operators.joins import join_lookup
 from rainshed.operators.quality import valid_rows
 from rainshed.parallel import run_together
 from rainshed.sources.lake import Lake
@@ -45,6 +46,16 @@ def curate_arrivals(objects: DataFrame, lake: Lake) -> StreamJob:
     return StreamJob(lake, {"curate": each_batch(parsed, load)}, lambda: fact.read().drop(*DAY_PARTS))
 
 
+def _timely_notifications(logged: DataFrame, within: timedelta) -> DataFrame:
+    """Count the notifications of each logged write. They look up their write, so a much announced one is no burden."""
+    key = [*OBJECT_ID, "date"]
+    writes = logged.where("event_id IS NULL").select(*key, F.col("at").alias("written_at"))
+    paired = join_lookup(logged.where("event_id IS NOT NULL"), writes, key)
+    timely = paired.where(F.col("at").between(F.col("written_at"), F.col("written_at") + within))
+    per_write = timely.unionByName(writes, allowMissingColumns=True).groupBy(key)
+    return per_write.agg(F.countDistinct("event_id").alias("event_count"), F.min("at").alias("first_sent_at"))
+
+
 def match_notifications(
     objects: DataFrame, events: DataFrame, lake: Lake, within: timedelta = timedelta(minutes=5)
 ) -> StreamJob:
@@ -54,9 +65,8 @@ def match_notifications(
     are logged by the day of writing, a notification under each day whose objects it could announce, and
     each batch matches anew the days that it adds to.
     """
-    reach = F.lit(within)
     written = objects.select(*OBJECT_ID, F.col("last_modified").alias("at"), utc_date("last_modified").alias("date"))
-    possible_dates = F.sequence(utc_date(F.col("sent_at") - reach), utc_date("sent_at"))
+    possible_dates = F.sequence(utc_date(F.col("sent_at") - within), utc_date("sent_at"))
     announced = announced_objects(events).dropna().select(
         *OBJECT_ID, F.col("sent_at").alias("at"), F.explode(possible_dates).alias("date"), "event_id"
     )
@@ -70,17 +80,7 @@ def match_notifications(
 
     def match(batch: DataFrame, _: int) -> None:
         # A replayed batch is logged twice, which is no different from a redelivery.
-        log.append(batch.distinct())
-        logged = log.read_partitions(log.partitions_of(batch)).distinct()
-        writes = logged.where("event_id IS NULL").alias("write")
-        notices = logged.where("event_id IS NOT NULL").alias("notice")
-        same_object = [F.col(f"write.{name}") == F.col(f"notice.{name}") for name in (*OBJECT_ID, "date")]
-        in_time = F.col("notice.at").between(F.col("write.at"), F.col("write.at") + reach)
-        paired = writes.join(notices, [*same_object, in_time], "left")
-        matches.replace_partitions(
-            paired.groupBy("write.bucket_name", "write.object_key", "write.date").agg(
-                F.count("notice.event_id").alias("event_count"), F.min("notice.at").alias("first_sent_at")
-            )
-        )
+        log.append(batch)
+        matches.replace_partitions(_timely_notifications(log.read_partitions(log.partitions_of(batch)), within))
 
     return StreamJob(lake, {"notification_matches": each_batch(arrivals, match)}, lambda: matches.read().drop("date"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainshed.analytics import queries
-from rainshed.analytics.models import cluster_climates, fit_daily_cycles, forecast_six_hours, rain_probabilities
+from rainshed.analytics.forecasts import forecast_six_hours, rain_probabilities
+from rainshed.analytics.models import cluster_climates, fit_daily_cycles
 from rainshed.defaults import TRAINING_ENDS
 from rainshed.model import KEY
 from rainshed.sources.snapshot import read_table

@@ -102,3 +102,17 @@ def test_compaction_that_would_lose_rows_keeps_the_old_files(fact, monkeypatch):
     with pytest.raises(CheckFailed, match="row counts"):
         compact(fact)
     assert data_files(fact.path) == before
+
+
+def test_compaction_that_stops_between_passes_is_finished_by_a_rerun(fact, monkeypatch):
+    before, rewrite = rows_of(fact.read()), StoredTable.rewrite
+
+    def rewrite_and_stop(*arguments, **options):
+        rewrite(*arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "rewrite", rewrite_and_stop)
+        compact(fact, files_per_pass=1)
+    assert values_of(compact(fact), "file_count") in ([1, 2], [1, 4])
+    assert len(data_files(fact.path)) == 2 and rows_of(fact.read()) == before
