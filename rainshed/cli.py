@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.analytics import queries as analytics_queries
 from rainshed.audits import queries as audit_queries
+from rainshed.defaults import REPORT_DAY
 from rainshed.errors import CheckFailed, StatementFailed
 from rainshed.jobs import queries as job_queries
 from rainshed.jobs.backfill import backfill
@@ -88,7 +89,7 @@ def _curate_partially(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_new(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the raw documents that no earlier run has loaded."""
+    """Upsert into the fact the raw documents that no earlier run has loaded."""
     lake = Lake(spark, args.lake)
     load = IncrementalLoad(lake)
     load.run_on_folder(lake.raw_path)
@@ -202,7 +203,8 @@ def build_parser() -> ArgumentParser:
     command("compact", _compact, "--lake")
     command("register", _register, "--lake", "--database")
 
-    scripting = command("sql", _sql, "--lake", "--database", "--day")
+    scripting = command("sql", _sql, "--lake", "--database")
+    scripting.add_argument("--day", default=REPORT_DAY, help="day to ask about (default: %(default)s)", **_DAY)
     scripting.add_argument("scripts", nargs="*", type=Path, metavar="SCRIPT")
     scripting.add_argument(
         "--budget-bytes", type=int, default=SCAN_BUDGET_BYTES, help="most that a statement may read; 0 for no limit"

@@ -1,5 +1,6 @@
 """The core job: raw documents to a deduplicated fact, a location dimension and a quality report."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -17,6 +18,8 @@ from rainshed.sources.literals import fetched
 from rainshed.sources.objects import read_objects
 from rainshed.sources.scratch import staged
 
+log = logging.getLogger(__name__)
+
 COUNTERS = (
     "document_count",
     "documents_without_rows",
@@ -75,6 +78,8 @@ def curate(documents: DataFrame, area: CuratedArea, rules: Sequence[Rule] = GATE
     lake_name = F.concat_ws("/", *area.scope)
     with staged(tally_keys(documents, area.scope, rules)) as keys:
         report = fetched(_report(keys, area.scope))
+        for failed in report.where("status <> 'published'").collect():
+            log.warning("A run failed the gate and wrote nothing: %s", failed.asDict())
         published = report.where("status = 'published'")
         if names := [name for (name,) in published.select(lake_name).collect()]:
             publish_star(keys.where(lake_name.isin(names) & (F.col("row_count") > 0)), area)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import city_summary
-from rainshed.errors import CheckFailed, GateClosed
+from rainshed.errors import CheckFailed
 from rainshed.functions.object_keys import DOCUMENT_NAME
 from rainshed.jobs.catalog import register_tables, registered
 from rainshed.jobs.curate import curate_folder
@@ -23,12 +23,10 @@ log = logging.getLogger(__name__)
 
 
 def run_stage[Result](name: str, stage: Callable[[], Result], retries: int, pause_seconds: float) -> Result:
-    """Run a stage, and again after a failure. A verdict of the quality gate is final."""
+    """Run a stage, and again after each failure and a pause, in which missing or corrected data may arrive."""
     for remaining in range(retries, 0, -1):
         try:
             return stage()
-        except GateClosed:
-            raise
         except Exception as error:
             log.warning("Stage %s failed and has %d more tries: %s", name, remaining, error)
             time.sleep(pause_seconds)

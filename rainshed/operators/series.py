@@ -36,8 +36,8 @@ class Past:
 def with_recent_past(fact: DataFrame, reach_hours: int, columns: Callable[[Past], dict[str, Column]]) -> DataFrame:
     """The fact without copies, plus columns that depend on a location's rows of at most the last ``reach_hours``.
 
-    A task sees one week of a location, preceded by the end of the week before. Gathering these as sets
-    sheds the copies before the shuffle, and the windows need no shuffle of their own.
+    A group is the 168 hours of a location's week, preceded by the end of the week before. Gathering these
+    as sets sheds the copies before the shuffle, and the windows need no shuffle of their own.
     """
     block_hours = max(_BLOCK_HOURS, 2 * reach_hours)
     hour = epoch_hour("observed_at")

@@ -119,7 +119,8 @@ class StoredTable:
         return storage.join(parent, "_journal", name)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into one task, which Spark splits where it outgrows the advisory size."""
+        """Give each partition one task, or as many as it takes to keep them within Spark's advisory size."""
+        # Without any key, a small unpartitioned table would be dealt out into a tiny file per core.
         return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:

@@ -10,6 +10,16 @@ from rainshed.session import build_session
 from rainshed.sources.lake import Lake
 from tests.builders import arrow_table
 
+# The tests run thousands of tiny jobs, whose time goes into compiling, loading classes and creating files.
+QUICK_SMALL_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,11 +31,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "3g",
-        # Many short queries run faster without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    return build_session("rainshed tests", "local[4]", settings)
+    # Four cores, and a second attempt for every task.
+    return build_session("rainshed tests", "local[4,2]", settings | QUICK_SMALL_JOBS)
 
 
 @pytest.fixture

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 
 import pytest
 
@@ -63,7 +62,7 @@ def test_groups_follow_chains_of_links(locations):
     for name in PLACES:
         joined = set().union(*(groups[other] for other in PLACES if metres(name, other) <= 10_000))
         groups |= dict.fromkeys(joined, joined)
-    assert len(Counter(map(len, groups.values()))) > 5
+    assert len(set(map(len, groups.values()))) > 5
     assert rows_of(chained_groups(locations)) == sorted((name, min(it), len(it)) for name, it in groups.items())
 
 

@@ -4,11 +4,12 @@ from threading import Barrier
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from rainshed.parallel import run_together
 from rainshed.sources.key_paths import key_to_path, path_to_key
 from rainshed.sources.literals import local_frame
-from rainshed.sources.objects import read_buckets, read_objects, write_buckets
+from rainshed.sources.objects import read_buckets, read_objects, write_buckets, write_objects
 from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 from tests.builders import stored, write_file
@@ -42,6 +43,20 @@ def test_objects_come_back_from_files_as_they_were(table, tmp_path):
     assert found == sorted((row["bucket_name"], row["object_key"], row["body"]) for row in objects)
 
 
+def test_a_task_that_dies_halfway_leaves_each_object_once(spark, tmp_path, setting):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made to fail for this test")
+            yield batch
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    objects = spark.range(10, numPartitions=1).selectExpr("id || '.json' AS object_key", "repeat(id, 100000) AS body")
+    written = write_objects(objects.mapInArrow(die_on_first_attempt, objects.schema), str(tmp_path))
+    assert written.count() == 10
+    assert data_files(tmp_path) == {f"{number}.json": b"%d" % number * 100_000 for number in range(10)}
+
+
 def test_empty_and_binary_files_are_seen_and_hidden_ones_are_not(spark, tmp_path):
     write_file(tmp_path / "a/b/c/empty.json", "")
     write_file(tmp_path / "a/.unfinished", "{")
@@ -64,6 +79,19 @@ def test_actions_run_at_the_same_time_and_a_failure_is_raised(spark):
         run_together(spark, lambda: 1, lambda: 1 / 0)
 
 
+@pytest.mark.parametrize("partition_by", [("part",), ()])
+def test_a_partition_gets_one_file_unless_it_is_too_large_for_one_task(spark, lake, setting, partition_by):
+    stored_numbers = lake.table("numbers", "value int, part int", partition_by)
+    rows = spark.range(40_000, numPartitions=4).selectExpr("hash(id) AS value", "int(id DIV 40000) AS part")
+    stored_numbers.overwrite(rows)
+    assert len(data_files(stored_numbers.path)) == 1
+
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    stored_numbers.overwrite(rows)
+    assert len(data_files(stored_numbers.path)) == 4
+
+
 @pytest.fixture
 def numbers(spark, lake) -> StoredTable:
     stored_numbers = lake.table("numbers", "value int, part int", ("part",))
