@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import ATTRIBUTES, DAY_PARTS, KEY, LOCATION_COLUMNS, MEASURES, OBSERVATION_COLUMNS, PRECEDENCE
-from rainshed.operators.latest import latest_by_key, latest_valid_observations
+from rainshed.operators.latest import latest_by_key, latest_valid_observations, without_copies
 from rainshed.operators.quality import valid_rows
 from rainshed.sources.stored_table import StoredTable
 
@@ -34,7 +34,7 @@ def merge_newer(fact: StoredTable, readings: DataFrame) -> DataFrame:
     action = F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     merged = with_fact_columns(winners.select(*OBSERVATION_COLUMNS, action.alias("action")))
     touched = fact.rewrite(merged, keep_journal=True).select(*OBSERVATION_COLUMNS, "action")
-    untouched = fact.read().where(~fact.in_partitions(days)).select(*OBSERVATION_COLUMNS).distinct()
+    untouched = without_copies(fact.read().where(~fact.in_partitions(days)), *MEASURES, "ingested_at")
     return touched.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 

@@ -91,7 +91,7 @@ def scratch_lake(spark: SparkSession, scope: tuple[str, ...] = ()) -> Lake:
 def restore_fact(lake: Lake, data_dir: str) -> StoredTable:
     """Fill the fact of an empty lake with what a snapshot recorded, repeated rows included.
 
-    The snapshot's files follow the days, so their splits make good files without a shuffle.
+    Each split of the snapshot is written as it is, a file per day in it. Only a small one is shuffled first.
     """
     recorded = read_table(lake.spark, data_dir, FACT_TABLE)
     lake.curated.fact.append(with_fact_columns(recorded), keep_layout=not leaves_cores_idle(recorded))

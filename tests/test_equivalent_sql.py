@@ -1,16 +1,81 @@
-"""Every ready-made query that has a DuckDB statement returns what the statement returns."""
+"""Ready-made queries return what their DuckDB statements return: on given tables, on odd rows and on no rows."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from rainshed.cli import QUERIES
+from rainshed.sources.snapshot import SCHEMAS
+from tests.builders import FACT, READINGS, add_file
 from tests.comparing import assert_matches_sql, snapshot_tables, statement_of
+from tests.odd_rows import odd_dimension, odd_fact, odd_locations, odd_readings
+
+WITH_STATEMENT = [name for name in QUERIES if statement_of(name)]
+ON_ODD_ROWS = (
+    "arrival_delay_profile",
+    "band_hours_by_month",
+    "city_month_summary",
+    "column_profile",
+    "daily_location_summary",
+    "dedup_latest",
+    "dimension_history",
+    "dimension_integrity",
+    "duplicate_key_check",
+    "fact_as_of",
+    "fill_missing_hours",
+    "hot_key_totals",
+    "hot_spells",
+    "hour_of_day_profile",
+    "location_freshness",
+    "merge_latest",
+    "missing_hour_gaps",
+    "overwrite_touched_days",
+    "quality_metrics",
+    "quarantine_split",
+    "reading_revisions",
+    "readings_with_location",
+    "reconcile_load",
+    "refetch_plan",
+    "rolling_day_weather",
+    "skew_top_keys",
+    "state_city_rollup",
+    "temperature_outliers",
+    "upsert_dimension",
+    "wettest_locations_per_day",
+)
+WITH_ROWS_FROM_NOTHING = ("column_profile", "day_presence_check", "scan_budget_check", "temperature_one_day")
+CASES = [
+    *((name, "given") for name in WITH_STATEMENT),
+    *((name, "odd") for name in ON_ODD_ROWS),
+    *((name, "empty") for name in WITH_ROWS_FROM_NOTHING),
+]
 
 
 @pytest.fixture(scope="module")
-def tables(small_snapshot):
-    return snapshot_tables(small_snapshot)
+def snapshots(spark, small_snapshot, tmp_path_factory) -> dict[str, str]:
+    rows = {FACT: odd_fact(), READINGS: odd_readings(), "locations": odd_locations(), "dim_location": odd_dimension()}
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_file(odd, name, rows.get(name, []))
+        add_file(empty, name, [])
+    return {"given": small_snapshot, "odd": str(odd), "empty": str(empty)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, snapshots, request) -> Iterator[dict[str, Future]]:
+    """Starts the comparisons of all selected tests, several at a time, since each one keeps only one core busy."""
+
+    def compare(name: str, snapshot: str) -> None:
+        data_dir = snapshots[snapshot]
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), snapshot_tables(data_dir))
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, small_snapshot, tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_snapshot), statement_of(name), tables)
+@pytest.mark.parametrize(("name", "snapshot"), CASES)
+def test_query_matches_its_statement(comparisons, request, name, snapshot):
+    comparisons[request.node.name].result()
