@@ -1,29 +1,66 @@
 """Each location's weather as a series in time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.hours import day_origin, hour_count
-from rainshed.functions.utc import HOUR_MICROS, epoch_hour, hour_start, utc_date
+from rainshed.functions.utc import HOUR_MICROS, epoch_hour, hour_start, micros_past_hour, utc_date
 from rainshed.functions.weather import HOT_FROM_C
 from rainshed.model import KEY
-from rainshed.operators.series import Past, runs_of_days, with_recent_past
+from rainshed.operators.series import Past, runs_of_days, with_previous, with_recent_past
+from rainshed.operators.sizes import by_grain
 
 
-def trailing_day(fact: DataFrame) -> DataFrame:
-    """For each location hour: mean temperature and rain of the last 24 hours, and the change since 24 hours ago."""
+def _span_terms() -> dict[str, Column]:
+    return {"hours_in_span": F.lit(1), "degrees": F.col("temperature_c"), "rain": F.col("precipitation_mm")}
 
+
+def _hourly_spans(fact: DataFrame) -> DataFrame:
     def columns(past: Past) -> dict[str, Column]:
-        span = past.trailing(24)
-        return {
-            "hours_in_span": F.count("*").over(span),
-            "avg_temperature_c": F.avg("temperature_c").over(span),
-            "rain": F.sum("precipitation_mm").over(span),
-            "change_24h_c": F.col("temperature_c") - past.value("temperature_c", 24),
-        }
+        sums = {name: F.sum(term).over(past.between(23, 0)) for name, term in _span_terms().items()}
+        return sums | {"day_ago_c": past.value("temperature_c", 24)}
+
+    return with_recent_past(fact, 24, columns)
+
+
+def _finer_spans(fact: DataFrame) -> DataFrame:
+    """A span is the end of an hour yesterday, 23 whole hours, and the beginning of the row's own hour.
+
+    Whole hours are added up from their totals. For the two partial ones, each row also visits the same hour
+    of the next day.
+    """
+    terms, hour = _span_terms(), ["location_id", "hour"]
+    rows = fact.distinct().withColumns({"hour": epoch_hour("observed_at"), "phase": micros_past_hour("observed_at")})
+    between = Window.partitionBy("location_id").orderBy("hour").rangeBetween(-23, -1)
+    totals = rows.groupBy(hour).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    whole_hours = totals.withColumns({name: F.sum(name).over(between) for name in terms})
 
-    rolled = with_recent_past(fact.select(*KEY, "temperature_c", "precipitation_mm"), 24, columns)
-    return rolled.selectExpr(*KEY, "hours_in_span", "avg_temperature_c", "rain AS precipitation_mm", "change_24h_c")
+    visits = F.col("visits")
+    placed = rows.withColumn("visits", F.explode(F.lit([False, True])))
+    placed = placed.withColumn("hour", F.col("hour") + 24 * visits.cast("int")).join(whole_hours, hour)
+    up_to_here = Window.partitionBy(hour).orderBy("phase")
+    after_here = Window.partitionBy(hour).orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def span_sum(name: str) -> Column:
+        yesterday = F.sum(F.when(visits, terms[name])).over(after_here)
+        today = F.sum(F.when(~visits, terms[name])).over(up_to_here)
+        return F.zeroifnull(yesterday) + F.zeroifnull(name) + today
+
+    day_ago = F.max(F.when(visits, F.col("temperature_c"))).over(up_to_here.rangeBetween(0, 0))
+    summed = placed.withColumns({name: span_sum(name) for name in terms} | {"day_ago_c": day_ago})
+    return summed.where(~visits).drop("hour", "phase", "visits")
+
+
+def trailing_day(fact: DataFrame) -> DataFrame:
+    """For each location hour: mean temperature and rain of the last 24 hours, and the change since 24 hours ago."""
+    spans = by_grain(fact.select(*KEY, "temperature_c", "precipitation_mm"), _hourly_spans, _finer_spans)
+    return spans.selectExpr(
+        *KEY,
+        "hours_in_span",
+        "degrees / hours_in_span AS avg_temperature_c",
+        "rain AS precipitation_mm",
+        "temperature_c - day_ago_c AS change_24h_c",
+    )
 
 
 def spells_of_heat(fact: DataFrame, min_hot_hours: int = 6, min_days: int = 3) -> DataFrame:
@@ -53,15 +90,19 @@ def fill_short_gaps(fact: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     and stays null.
     """
     interpolated = ("temperature_c", "wind_speed_kmh")
+    remembered = ("observed_at", *interpolated, "weather_code")
 
     def previous_row(past: Past) -> dict[str, Column]:
-        return {"before": F.lag(F.struct("observed_at", *interpolated, "weather_code")).over(past.window)}
+        return {"previous": F.lag(F.struct(*remembered)).over(past.window)}
 
-    observed = fact.select(*KEY, *interpolated, "weather_code", "precipitation_mm")
-    paired = with_recent_past(observed, max_gap_hours, previous_row)
+    paired = by_grain(
+        fact.select("location_id", *remembered, "precipitation_mm"),
+        lambda hourly: with_recent_past(hourly, max_gap_hours, previous_row),
+        lambda finer: with_previous(finer.distinct(), ["location_id"], "observed_at", remembered),
+    )
 
-    start, end = F.unix_micros("before.observed_at"), F.unix_micros("observed_at")
-    first_hour, last_hour = epoch_hour("before.observed_at") + 1, epoch_hour(F.timestamp_micros(end - 1))
+    start, end = F.unix_micros("previous.observed_at"), F.unix_micros("observed_at")
+    first_hour, last_hour = epoch_hour("previous.observed_at") + 1, epoch_hour(F.timestamp_micros(end - 1))
     added = F.when(end - start <= max_gap_hours * HOUR_MICROS, last_hour - first_hour + 1).otherwise(0)
     # Step 0 is the observed row itself, and the others are the hours of the gap before it.
     steps = paired.withColumn("step", F.explode(F.sequence(F.lit(0), added.cast("int"))))
@@ -69,10 +110,11 @@ def fill_short_gaps(fact: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     is_filled = F.col("step") > 0
     filled_at = hour_start(first_hour + F.col("step") - 1)
     progress = (F.unix_micros(filled_at) - start) / (end - start)
+    previous = F.col("previous")
     guesses = {
         "observed_at": filled_at,
-        **{name: F.col("before")[name] + (F.col(name) - F.col("before")[name]) * progress for name in interpolated},
-        "weather_code": F.col("before.weather_code"),
+        **{name: previous[name] + (F.col(name) - previous[name]) * progress for name in interpolated},
+        "weather_code": previous["weather_code"],
         "precipitation_mm": F.lit(None),
     }
     return steps.select(

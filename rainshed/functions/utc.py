@@ -30,6 +30,11 @@ def epoch_day(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / DAY_SECONDS)
 
 
+def micros_past_hour(instant: Column | str) -> Column:
+    """Microseconds since the last full UTC hour."""
+    return F.pmod(F.unix_micros(instant), F.lit(HOUR_MICROS))
+
+
 def hour_start(hour: Column) -> Column:
     """The instant at which an epoch hour begins."""
     return F.timestamp_seconds(hour * HOUR_SECONDS)

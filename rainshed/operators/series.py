@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rainshed.functions.utc import HOUR_MICROS, epoch_hour
+from rainshed.functions.utc import epoch_hour, micros_past_hour
 
 _BLOCK_HOURS = 7 * 24
 
@@ -22,11 +22,7 @@ class Past:
 
     def between(self, earliest_hours: int, latest_hours: int) -> WindowSpec:
         """The rows from ``earliest_hours`` to ``latest_hours`` before this one, both included."""
-        return self.window.rangeBetween(-earliest_hours * HOUR_MICROS, -latest_hours * HOUR_MICROS)
-
-    def trailing(self, hours: int) -> WindowSpec:
-        """The rows less than ``hours`` before this one, and this one."""
-        return self.window.rangeBetween(1 - hours * HOUR_MICROS, 0)
+        return self.window.rangeBetween(-earliest_hours, -latest_hours)
 
     def value(self, column: str, hours: int) -> Column:
         """A column of the row exactly ``hours`` before this one; null if there is none."""
@@ -34,21 +30,23 @@ class Past:
 
 
 def with_recent_past(fact: DataFrame, reach_hours: int, columns: Callable[[Past], dict[str, Column]]) -> DataFrame:
-    """The fact without copies, plus columns that depend on a location's rows of at most the last ``reach_hours``.
+    """The fact without copies, plus columns from the location's rows up to ``reach_hours`` whole hours earlier.
 
-    A group is the 168 hours of a location's week, preceded by the end of the week before. Gathering these
-    as sets sheds the copies before the shuffle, and the windows need no shuffle of their own.
+    Rows that do not lie a whole number of hours apart do not see each other. So a group has at most the 168
+    hours of a week, preceded by the end of the week before. Gathering these as sets sheds the copies before
+    the shuffle, and the windows need no shuffle of their own.
     """
     block_hours = max(_BLOCK_HOURS, 2 * reach_hours)
     hour = epoch_hour("observed_at")
     own_block = F.floor(hour / block_hours)
-    placed = fact.withColumn("_block", F.explode(F.sequence(own_block, F.floor((hour + reach_hours) / block_hours))))
-    hours = F.collect_set(F.struct(*fact.drop("location_id").columns)).alias("hours")
-    gathered = placed.groupBy("location_id", "_block").agg(hours).select("location_id", "_block", F.inline("hours"))
+    blocks = F.explode(F.sequence(own_block, F.floor((hour + reach_hours) / block_hours)))
+    placed = fact.withColumns({"_phase": micros_past_hour("observed_at"), "_block": blocks})
 
-    past = Past(Window.partitionBy("location_id", "_block").orderBy("_micros"))
-    described = gathered.withColumn("_micros", F.unix_micros("observed_at")).withColumns(columns(past))
-    return described.where(F.col("_block") == own_block).drop("_micros", "_block")
+    group = ("location_id", "_phase", "_block")
+    hours = F.collect_set(F.struct(*fact.drop("location_id").columns)).alias("hours")
+    gathered = placed.groupBy(*group).agg(hours).select(*group, F.inline("hours")).withColumn("_hour", hour)
+    described = gathered.withColumns(columns(Past(Window.partitionBy(*group).orderBy("_hour"))))
+    return described.where(F.col("_block") == own_block).drop("_phase", "_block", "_hour")
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], instant: str, columns: Sequence[str]) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Telling ordinary groups, which one task can take whole, from those that need a distributed method."""
+"""Telling ordinary groups, which one task can take whole, from those that need a distributed method.
+
+Both methods must compute the same thing. The ordinary one usually takes one shuffle where the other takes
+several, and finding out which groups it may be used for reads only their keys, which must not be null.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.utc import micros_past_hour
 from rainshed.operators.joins import join_lookup
 from rainshed.sources.scratch import materialize
 
@@ -15,20 +20,29 @@ _KEYS_IN_FILTER = 200
 type Method = Callable[[DataFrame], DataFrame]
 
 
-def by_group_size(rows: DataFrame, key: str, ordinary: Method, oversized: Method, limit: int = GROUP_ROWS) -> DataFrame:
-    """Apply ``ordinary`` to the groups of at most ``limit`` rows and ``oversized`` to the others.
-
-    Both must compute the same thing; the first may gather a group in one task, which usually takes one
-    shuffle where the second takes several. Sizing the groups reads only the key, which must not be null.
-    """
-    large = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-    some = [value for (value,) in large.take(_KEYS_IN_FILTER + 1)]
+def _split(rows: DataFrame, special_keys: DataFrame, ordinary: Method, special: Method) -> DataFrame:
+    [key] = special_keys.columns
+    some = [value for (value,) in special_keys.take(_KEYS_IN_FILTER + 1)]
     if not some:
         return ordinary(rows)
     if len(some) <= _KEYS_IN_FILTER:
-        is_large = F.col(key).isin(some)
-        small_rows, large_rows = rows.where(~is_large), rows.where(is_large)
+        is_special = F.col(key).isin(some)
+        ordinary_rows, special_rows = rows.where(~is_special), rows.where(is_special)
     else:
-        large = materialize(large)
-        small_rows, large_rows = (join_lookup(rows, large, [key], how) for how in ("left_anti", "left_semi"))
-    return ordinary(small_rows).unionByName(oversized(large_rows))
+        stored = materialize(special_keys)
+        ordinary_rows, special_rows = (join_lookup(rows, stored, [key], how) for how in ("left_anti", "left_semi"))
+    return ordinary(ordinary_rows).unionByName(special(special_rows))
+
+
+def by_group_size(rows: DataFrame, key: str, ordinary: Method, oversized: Method, limit: int = GROUP_ROWS) -> DataFrame:
+    """Apply ``ordinary`` to the groups of at most ``limit`` rows and ``oversized`` to the others."""
+    return _split(rows, rows.groupBy(key).count().where(F.col("count") > limit).select(key), ordinary, oversized)
+
+
+def by_grain(fact: DataFrame, hourly: Method, finer: Method) -> DataFrame:
+    """Apply ``hourly`` to the locations observed only on the full hour, and ``finer`` to the others.
+
+    The calendar bounds the distinct rows of the former, whereas the latter can have any number in a day.
+    """
+    off_the_hour = fact.where(micros_past_hour("observed_at") > 0)
+    return _split(fact, off_the_hour.select("location_id").distinct(), hourly, finer)

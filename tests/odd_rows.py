@@ -21,12 +21,13 @@ def _measures(chance: random.Random) -> dict:
 def odd_fact() -> list[dict]:
     """Series across a turn of the year. Rows of one key are exact copies, and one key holds a third of all."""
     chance = random.Random(4)
-    hours = [hour / 2 for hour in range(-18 * 48, -9 * 48)] + list(range(20))
+    hours = [quarter / 4 for quarter in range(-18 * 96, -9 * 96)] + list(range(20))
+    densities = ((1.0, 0.3), (0.9, 0), (0.4, 0.02), (0.3, 0), (0.05, 0.02))
     rows = [
         reading(hour, location_id, ingested_at=chance.choice([None, at()]), **_measures(chance))
-        for density, location_id in zip((1.0, 0.9, 0.6, 0.3, 0.05), IDS, strict=True)
+        for location_id, (on_the_hour, off_the_hour) in zip(IDS, densities, strict=True)
         for hour in hours
-        if chance.random() < (density if hour % 1 == 0 else 0.05)
+        if chance.random() < (off_the_hour if hour % 1 else on_the_hour)
     ]
     rows.append(reading(observed_at=datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)))
     rows += chance.sample(rows, 50) + [rows[0]] * (len(rows) // 2)
