@@ -10,6 +10,7 @@ from rainshed.operators.equivalent_sql import (
     MEASURES,
     READINGS,
     RESPONSES,
+    VALID_DOCUMENT_ROWS,
     VALID_READINGS,
     in_utc,
     latest,
@@ -192,6 +193,13 @@ FULL JOIN (SELECT location_id, observed_at, [{MEASURES}] AS staged FROM {latest(
 USING (location_id, observed_at)
 GROUP BY ALL"""
 
+RAW_FACT_COVERAGE = f"""
+SELECT observed_at::DATE AS observed_date, count(in_raw) AS raw_hours,
+       count(*) - count(in_fact) AS unpublished_hours, count(*) - count(in_raw) AS hours_without_raw
+FROM (SELECT DISTINCT location_id, observed_at, 1 AS in_raw FROM {VALID_DOCUMENT_ROWS} WHERE bucket_name = 'lake_main')
+FULL JOIN (SELECT location_id, observed_at, 1 AS in_fact FROM {DISTINCT_FACT}) USING (location_id, observed_at)
+GROUP BY ALL"""
+
 MISSING_HOUR_GAPS = f"""
 SELECT location_id, earlier + INTERVAL 1 HOUR AS gap_start, present - INTERVAL 1 HOUR AS gap_end,
        date_diff('hour', earlier, present) - 1 AS missing_hours

@@ -1,14 +1,15 @@
-"""Audits of the published star schema: its integrity, its completeness and its agreement with a new batch."""
+"""Audits of the published star schema: its integrity, its completeness and its agreement with other layers."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.functions.hours import WHOLE_DAY, hour_count, hour_mask, hours_in
+from rainshed.functions.hours import WHOLE_DAY, day_origin, hour_count, hour_mask, hours_in
 from rainshed.functions.utc import days_between, epoch_day, hour_start, utc_date
 from rainshed.model import KEY, MEASURES, PRECEDENCE
 from rainshed.operators.days import between_days
+from rainshed.operators.documents import hourly_rows
 from rainshed.operators.quality import valid_rows
 from rainshed.operators.series import runs_of_days
 
@@ -45,6 +46,22 @@ def reconcile(fact: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_raw(fact: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per UTC day: the valid location hours of the raw documents, and those that only one of the layers has.
+
+    ``unpublished_hours`` still await a load. ``hours_without_raw`` could not be rebuilt, and would be lost
+    if their day were curated again.
+    """
+    raw = valid_rows(hourly_rows(documents)).selectExpr(*KEY, "true AS is_raw")
+    days = raw.unionByName(fact.selectExpr(*KEY, "false AS is_raw")).groupBy("location_id", day_origin())
+    masks = days.agg(hour_mask(F.col("is_raw")).alias("raw"), hour_mask(~F.col("is_raw")).alias("published"))
+    return masks.groupBy(utc_date("day_origin").alias("observed_date")).agg(
+        F.expr("sum(bit_count(raw)) AS raw_hours"),
+        F.expr("sum(bit_count(raw & ~published)) AS unpublished_hours"),
+        F.expr("sum(bit_count(published & ~raw)) AS hours_without_raw"),
+    )
+
+
 def hour_gaps(fact: DataFrame) -> DataFrame:
     """The runs of absent hours inside each location's series.
 

@@ -112,6 +112,12 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.reconcile(fact, read_table(spark, data_dir, "hourly_readings"))
 
 
+def raw_fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the main bucket's raw hours that the fact lacks, and the published hours that no document holds."""
+    in_main = read_documents(spark, data_dir).where(F.col("bucket_name") == MAIN_BUCKET)
+    return published.compare_with_raw(read_table(spark, data_dir, FACT_TABLE), in_main)
+
+
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each location's hourly series."""
     return published.hour_gaps(read_table(spark, data_dir, FACT_TABLE))

@@ -16,7 +16,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ _REQUESTS_IN_FLIGHT = 16
 _FILES_PER_BATCH = 512
 _BYTES_PER_TASK = 128 << 20
 _ENTRY = schema_of("object_key", "last_modified", size_bytes=T.LongType(), path=T.StringType())
+_BUCKET_PREFIX = "bucket-"
 _UNFINISHED = ".unfinished-"
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -156,17 +157,21 @@ def read_objects(spark: SparkSession, root: str, folders: DataFrame | None = Non
     return with_bodies(list_objects(spark, root, folders), root)
 
 
+def _bucket_folder() -> Column:
+    """In hexadecimal, any bucket's name is a folder name that needs no escaping."""
+    return F.concat(F.lit(_BUCKET_PREFIX), F.hex("bucket_name"), F.lit("/"))
+
+
 def write_buckets(objects: DataFrame, root: str) -> DataFrame:
-    """Store objects at ``root/bucket_name/object_key`` and return the distinct bucket names."""
-    in_bucket = F.concat_ws("/", F.url_encode("bucket_name"), "object_key")
+    """Store objects below ``root`` in a folder per ``bucket_name``, and return the distinct names."""
+    in_bucket = F.concat(_bucket_folder(), "object_key")
     written = write_objects(objects.select("bucket_name", in_bucket.alias("object_key"), "body"), root)
     return written.select("bucket_name").distinct()
 
 
 def read_buckets(buckets: DataFrame, root: str, prefix: str) -> DataFrame:
     """The objects under ``prefix`` in the given buckets of a folder that :func:`write_buckets` filled."""
-    folders = buckets.select(F.concat_ws("/", F.url_encode("bucket_name"), F.lit(prefix)))
-    parts = F.split("object_key", "/", 2)
-    return read_objects(buckets.sparkSession, root, folders).select(
-        F.url_decode(parts[0]).alias("bucket_name"), parts[1].alias("object_key"), "last_modified", "body"
-    )
+    found = read_objects(buckets.sparkSession, root, buckets.select(F.concat(_bucket_folder(), F.lit(prefix))))
+    folder, key = (F.split("object_key", "/", 2)[part] for part in (0, 1))
+    name = F.unhex(F.replace(folder, F.lit(_BUCKET_PREFIX))).cast("string")
+    return found.select(name.alias("bucket_name"), key.alias("object_key"), "last_modified", "body")

@@ -35,7 +35,7 @@ def test_a_regular_key_is_its_own_path():
 def test_objects_come_back_from_files_as_they_were(table, tmp_path):
     keys = ["a.json", "a.json/b.json", "../up", "", "100% é+.txt", "x" * 400]
     objects = [stored("", f"{{\n{len(key)}\n}}", object_key=f"raw/weather/{key}") for key in keys]
-    objects.append(stored("a", "ünï", bucket_name="other bucket"))
+    objects.append(stored("a", "ünï", bucket_name=".öther/bucket.json"))
     outside = stored("", "{}", object_key="curated/a.json")
 
     buckets = write_buckets(table("raw_objects", [*objects, outside]), str(tmp_path))
