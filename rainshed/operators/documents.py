@@ -79,15 +79,13 @@ def hourly_rows(documents: DataFrame, carry: Sequence[str] = (), *, keep_empty:
     ``body`` is the document's, so that it can be counted or quarantined.
     """
     per_document, per_hour = _conversions()
-    parsed = documents.select(*carry, "body", per_document.alias("document")).selectExpr(
-        *carry, "document.*", "if(array_size(document.hours) > 0, NULL, body) AS body"
-    )
-    typed = parsed.select("*", F.posexplode_outer("hours").alias("hour_index", "hour")).withColumns(per_hour)
-    columns = (*carry, "hour_index", *READING_COLUMNS, "lacks_fields")
-    if keep_empty:
-        return typed.select(*columns, "body")
-    # An inner explode would make Spark test the array's size first, by parsing each document again.
-    return typed.where(is_hour()).select(*columns)
+    # Spark moves no filter below a generator. Below a projection, a filter would parse each document again.
+    parsed = documents.select(*carry, "body", F.inline(F.array(per_document)))
+    unnest = F.posexplode_outer if keep_empty else F.posexplode
+    slim = parsed.withColumn("body", F.expr("if(array_size(hours) > 0, NULL, body)"))
+    typed = slim.select("*", unnest("hours").alias("hour_index", "hour")).withColumns(per_hour)
+    rows = typed.select(*carry, "hour_index", *READING_COLUMNS, "lacks_fields", "body")
+    return rows if keep_empty else rows.drop("body")
 
 
 def is_hour() -> Column:

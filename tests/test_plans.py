@@ -12,10 +12,13 @@ from rainshed.cli import QUERIES
 from rainshed.errors import OverBudget
 from rainshed.functions.weather import with_fact_columns
 from rainshed.operators.days import between_days, on_day
+from rainshed.operators.documents import hourly_rows
+from rainshed.operators.quality import valid_rows
 from rainshed.plans import queries
 from rainshed.plans.physical import formatted_plan
 from rainshed.plans.scans import require_budget, scan_report
 from rainshed.plans.tuning import compare_partition_layouts, count_by_named_group, even_ids_with_group
+from rainshed.sources.snapshot import read_documents
 from rainshed.sources.stored_table import StoredTable
 from tests.builders import DAY, FACT, READINGS, day, reading
 from tests.comparing import assert_close, rows_of
@@ -123,3 +126,9 @@ def test_queries_read_and_shuffle_no_more_than_they_must(spark, small_snapshot,
     [read_schema] = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", read_schema) == columns.split()
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == shuffles
+
+
+def test_filtering_hourly_rows_does_not_parse_documents_again(spark, small_snapshot):
+    rows = hourly_rows(read_documents(spark, small_snapshot))
+    operators = re.split(r"\n\(\d+\) ", formatted_plan(valid_rows(rows)))
+    assert sum("from_json" in operator for operator in operators) == 1
