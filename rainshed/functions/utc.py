@@ -14,9 +14,10 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 HOUR_MICROS = HOUR_SECONDS * 1_000_000
 
-# An ISO 8601 date with an optional time of day (group 1) and an optional offset (group 2).
+# An ISO 8601 date with an optional time of day (group 1), and then a Z that was appended to it. The offset
+# (group 2) is the text's own if it has one, and else that Z.
 _ISO_INSTANT = (
-    r"^\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?)\s*(Z|[+-]\d\d(?::?\d\d)?)?\s*\z"
+    r"^\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?)\s*(Z|[+-]\d\d(?::?\d\d)?)(?:\s*Z)?\z"
 )
 
 
@@ -90,7 +91,6 @@ def parse_instant(text: Column) -> Column:
     ``2025-01-15T03:00`` is recognised by its length and skips the regular expression.
     """
     usual = F.when(F.octet_length(text) == 16, F.concat(text, F.lit(":00Z")))
-    local = F.regexp_extract(text, _ISO_INSTANT, 1)
-    padding = F.substr(F.lit("0000-00-00T00:00:00"), F.length(local) + 1)
-    offset = F.coalesce(F.regexp_substr(F.regexp_extract(text, _ISO_INSTANT, 2), F.lit(".+")), F.lit("Z"))
-    return F.coalesce(usual.try_cast("timestamp"), F.concat(local, padding, offset).try_cast("timestamp"))
+    local, offset = (F.regexp_extract(F.concat(text, F.lit("Z")), _ISO_INSTANT, group) for group in (1, 2))
+    padded = F.overlay(F.lit("0000-00-00T00:00:00"), local, 1)
+    return F.coalesce(usual.try_cast("timestamp"), F.concat(padded, offset).try_cast("timestamp"))

@@ -11,9 +11,10 @@ from rainshed.functions.json_text import is_json, plain_object, tolerant_object
 from rainshed.functions.numbers import finite, parse_number
 from rainshed.functions.utc import parse_instant
 from rainshed.functions.weather import temperature_band
-from rainshed.model import HOURLY_ARRAYS, MEASURES, OBJECT_ID, READING_COLUMNS, schema_of
+from rainshed.model import HOURLY_ARRAYS, MEASURES, OBJECT_ID, READING_COLUMNS
 
 _NUMBER_ARRAYS = tuple(name for name in HOURLY_ARRAYS if name != "time")
+_INTEGERS = ("humidity_pct", "weather_code")
 _ENVELOPE_TEXTS = ("location_id", "city", "state", "latitude", "longitude", "start_date", "end_date", "fetched_at")
 
 
@@ -64,7 +65,7 @@ def _typed_document(document: Column) -> Column:
 def _conversions() -> tuple[Column, dict[str, Column]]:
     """What is computed per document and per hour. Building it takes thousands of calls to the JVM."""
     hour = F.col("hour")
-    measures = {field.name: finite(hour[field.name]).try_cast(field.dataType) for field in schema_of(*MEASURES)}
+    measures = {name: hour[name].try_cast("int") if name in _INTEGERS else finite(hour[name]) for name in MEASURES}
     # Converted as separate columns, the envelope would be converted anew for every hour.
     per_document = evaluated_once(parse_document(F.col("body")), _typed_document)
     return per_document, {"observed_at": parse_instant(hour["observed_at"])} | measures

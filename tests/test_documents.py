@@ -23,9 +23,9 @@ def test_each_array_position_becomes_a_row_with_the_envelope(table):
 
 
 def test_integers_lose_fractions_and_unreadable_values_become_null(table):
-    given = [70.9, "72", "70.9", -0.5, 1e12, "damp", True, [1], {"a": 1}, None, ""]
+    given = [70.9, "72", "70.9", -0.5, 1e12, float("nan"), "1e999", "damp", True, [1], {"a": 1}, None, ""]
     body = document(hourly(range(len(given)), relative_humidity_2m=given))
-    assert normalized(table, body, "humidity_pct") == [(70,), (72,), (70,), (0,), *[(None,)] * 7]
+    assert normalized(table, body, "humidity_pct") == [(70,), (72,), (70,), (0,), *[(None,)] * 9]
 
 
 def test_numbers_beyond_a_double_become_null(table):

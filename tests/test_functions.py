@@ -78,7 +78,9 @@ def test_instants_are_utc_unless_they_say_otherwise(applied):
         "2025-01-15T03:00Z": at(3),
         "2025-01-15T00:00-03:00": at(3),
         "2025-01-15T04+01": at(3),
+        " 2025-01-15T08:45:00.000001 +0545 ": at(3, microseconds=1),
         "2025-01-15": at(),
+        "2025-01-15T03:00+01:00Z": None,
     }
     unreadable = dict.fromkeys([None, "", "now", "2025", "03:00", "2025-02-30T00:00", "2025-01-15T25:00", "1736899200"])
     assert applied(parse_instant, expected | unreadable) == expected | unreadable
