@@ -22,7 +22,10 @@ def _escaped(name: str) -> str:
 
 
 def _within_limit(name: str) -> str:
-    return name if len(name.encode()) <= _NAME_BYTES else _CONTINUED.join(_PIECE.findall(name))
+    if len(name.encode()) <= _NAME_BYTES:
+        return name
+    stem = name.removesuffix(".json")
+    return _CONTINUED.join(_PIECE.findall(stem)) + name[len(stem) :]
 
 
 def key_to_path(key: str) -> str:

@@ -2,7 +2,7 @@ from pathlib import Path
 from threading import Barrier
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
@@ -20,6 +20,8 @@ KEYS = st.lists(st.sampled_from(AWKWARD_PIECES), max_size=8).map("".join)
 
 
 @given(KEYS)
+@example("x" * 297 + ".json")
+@settings(deadline=None, derandomize=True, max_examples=500)
 def test_any_key_has_a_safe_path_that_leads_back_to_it(key):
     *folders, name = names = key_to_path(key).split("/")
     assert all(0 < len(part.encode()) <= 255 and not part.startswith(".") and "\0" not in part for part in names)

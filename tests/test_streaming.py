@@ -107,6 +107,8 @@ def test_a_started_stream_picks_up_files_as_they_arrive(lake, tmp_path):
     try:
         query.processAllAvailable()
         add_file(tmp_path, "raw_objects", [stored("b", "{")])
+        # The first call may be answered by a trigger that looked just before the file arrived.
+        query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
