@@ -39,8 +39,8 @@ def one_day_document_date(key: Column) -> Column:
 
 
 def _partition_date(key: Column, name_pattern: str) -> Column:
-    pattern = rf"{_DAY_FOLDER}{name_pattern}\z"
-    return F.when(key.rlike(pattern), F.regexp_replace(key, pattern, "$1-$2-$3").try_cast("date"))
+    # The second alternative turns every other key into two dashes, which are no date.
+    return F.regexp_replace(key, rf"{_DAY_FOLDER}{name_pattern}\z|.+", "$1-$2-$3").try_cast("date")
 
 
 def fact_file_date(key: Column) -> Column:

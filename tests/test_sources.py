@@ -4,12 +4,13 @@ from threading import Barrier
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark import TaskContext
 
 from rainshed.parallel import run_together
 from rainshed.sources.key_paths import key_to_path, path_to_key
 from rainshed.sources.literals import local_frame
-from rainshed.sources.objects import read_buckets, read_objects, write_buckets, write_objects
+from rainshed.sources.objects import for_each_file, read_buckets, read_objects, write_buckets, write_objects
 from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 from tests.builders import stored, write_file
@@ -59,6 +60,17 @@ def test_a_task_that_dies_halfway_leaves_each_object_once(spark, tmp_path, setti
     assert data_files(tmp_path) == {f"{number}.json": b"%d" % number * 100_000 for number in range(10)}
 
 
+def test_requests_to_a_store_that_is_not_local_overlap_and_keep_their_order(tmp_path):
+    meeting = Barrier(3, timeout=30)
+
+    def request(name: str) -> str:
+        meeting.wait()
+        return name.upper()
+
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    assert for_each_file(store, request, "abc") == ["A", "B", "C"]
+
+
 def test_empty_and_binary_files_are_seen_and_hidden_ones_are_not(spark, tmp_path):
     write_file(tmp_path / "a/b/c/empty.json", "")
     write_file(tmp_path / "a/.unfinished", "{")
