@@ -19,7 +19,7 @@ CHUNK_BYTES = 1 << 20
 # What a row costs besides its text, so that a piece never holds any number of empty texts.
 _ROW_BYTES = 64
 
-type Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
+Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
 
 def text_bytes(name: str = "text") -> Column:

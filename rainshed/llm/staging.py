@@ -3,8 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
+from rainshed.sources.objects import open_store
 from rainshed.sources.scratch import shared_folder
 from rainshed.sources.storage import OwnFolder, join
 
@@ -29,6 +33,15 @@ def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Within a task, stream the Parquet files in a folder, at most ``rows`` at a time. A missing folder has none."""
+    store, path = open_store(uri)
+    files = store.get_file_info(FileSelector(path, allow_not_found=True))
+    for name in sorted(file.path for file in files if file.extension == "parquet"):
+        with pq.ParquetFile(name, filesystem=store) as table:
+            yield from table.iter_batches(rows, use_threads=False)
+
+
 class Workspace:
     """A folder for an operator's intermediate tables, which is removed at the end of the ``with`` block."""
 
