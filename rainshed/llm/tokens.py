@@ -49,6 +49,14 @@ def _decoded(text: bytes) -> str:
     return text.decode("utf-8", "replace")
 
 
+def _is_utf8(texts: pa.Array) -> bool:
+    try:
+        texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 def _concatenated(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     column = pa.array(lists, pa.list_(pa.uint32()))
     return column.flatten().to_numpy(), column.offsets.to_numpy().astype(np.int64)
@@ -57,8 +65,8 @@ def _concatenated(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 class TokenEncoder:
     """Turns texts into the ids that ``tokenizers`` gives without special tokens, each followed by ``end_id``.
 
-    The names of special tokens in a text are ordinary text. The file is read once, where the session runs,
-    and sent to the executors, which need no copy of it.
+    The names of special tokens in a text are ordinary text, and bytes that are not UTF-8 count as U+FFFD. The file
+    is read once, where the session runs, and sent to the executors, which need no copy of it.
 
     Plain byte-level BPE is run several times faster, with equal ids: its splitter always cuts before a space
     that something other than white space follows, so each distinct segment of a block is encoded only once.
@@ -96,7 +104,7 @@ class TokenEncoder:
         is_cut[:-2] = (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE[data[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        if not 0 < np.diff(cuts).max(initial=0) <= _LONGEST_FAST_SEGMENT:
+        if not 0 < np.diff(cuts).max(initial=0) <= _LONGEST_FAST_SEGMENT or not _is_utf8(texts):
             return self._encode_texts(texts)
         segments = to_binary(data, cuts).dictionary_encode()
 
