@@ -43,20 +43,23 @@ class _Matcher:
                 self._automaton.add_word(pattern, (len(pattern), weight, entry))
         self._automaton.make_automaton()
 
-    def hits(self, folded: str) -> dict[int, tuple[float, str]]:
-        """By the position of the space before it, the heaviest term that starts at a word and is in no exception."""
+    def matches(self, folded: str) -> Iterator[tuple[int, int, float | None, str]]:
+        """Every match: the position of the space before it, its end, its weight (None for an exception) and its entry."""
         found = self._automaton.iter(folded) if len(self._automaton) else ()
-        longest_first = sorted((end + 1 - length, -length, weight, entry) for end, (length, weight, entry) in found)
+        return ((last + 1 - length, last + 1, weight, entry) for last, (length, weight, entry) in found)
+
+    def hits(self, folded: str) -> Collection[tuple[float, str]]:
+        """For each word, the heaviest term that starts at it and lies in no exception, with its weight."""
         hits, excused_until = {}, 0
-        for start, negated_length, weight, entry in longest_first:
+        for start, end, weight, entry in sorted(self.matches(folded), key=lambda match: (match[0], -match[1])):
             if weight is None:
-                excused_until = max(excused_until, start - negated_length)
-            elif start - negated_length > excused_until:
+                excused_until = max(excused_until, end)
+            elif end > excused_until:
                 hits[start] = max((weight, entry), hits.get(start, (weight, entry)))
-        return hits
+        return hits.values()
 
     def measure(self, folded_texts: list[str]) -> dict[str, pa.Array]:
-        hits = [self.hits(folded).values() for folded in folded_texts]
+        hits = [self.hits(folded) for folded in folded_texts]
         return {
             "n_words": pa.array([folded.count(" ") - 1 for folded in folded_texts]),
             "n_hits": pa.array(map(len, hits)),
@@ -130,10 +133,10 @@ def _telling_terms(counts: DataFrame, base_rate: float, least_evidence: float, l
 
 def _distinct_uses(examples: DataFrame, terms: Mapping[str, float]) -> DataFrame:
     """Each hit with its word's two-word phrases, once per label, so that copies of a text add no evidence."""
-    matchers = [_Matcher({t: w for t, w in terms.items() if t.endswith("*") == stems}, ()) for stems in (False, True)]
+    matcher = _Matcher(terms, ())
 
     def uses(folded: str, toxic: bool) -> Iterator[tuple]:
-        for start, (_, term) in (hit for matcher in matchers for hit in matcher.hits(folded).items()):
+        for start, _, _, term in matcher.matches(folded):
             end = folded.index(" ", start + 1)
             left, right = folded[folded.rfind(" ", 0, start) + 1 : end], folded[start + 1 : folded.find(" ", end + 1)]
             yield term, left.strip(), right, toxic
