@@ -32,7 +32,7 @@ def prose_share(text: str = "text") -> Column:
     return 1 - F.try_divide(F.regexp_count(text, F.lit(r"[^a-z \p{Ll}\p{Lo}\p{M}\s]")), F.length(text))
 
 
-def _place_in_order(size: Column, quality: Column, seed: int) -> Column:
+def place_in_order(size: Column, quality: Column, seed: int) -> Column:
     """The logarithm of a document's key, with its tie-breakers. It stems from a hash, so that reruns agree."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 12) + 0.5) / 2.0**52
     quality = F.nanvl(quality.cast("double"), F.lit(0.0))
@@ -113,7 +113,7 @@ def mix_sources(
     if not values or min(*values, total_share, max_epochs) < 0:
         raise ValueError("Give at least one weight. Weights, share and epochs must not be negative.")
     source = F.struct(F.isnull("source").alias("unnamed"), F.col("source").cast("string").alias("name"))
-    place = _place_in_order(F.greatest(size.cast("bigint"), F.lit(0)), quality, seed)
+    place = place_in_order(F.greatest(size.cast("bigint"), F.lit(0)), quality, seed)
     rows = documents.select(F.struct("*").alias("document"), source.alias("source"), place.alias("place"))
 
     with Workspace(documents.sparkSession, "mix") as workspace:

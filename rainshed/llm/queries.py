@@ -56,7 +56,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha1("payload").alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"),
         header_field(REFERS_TO_PAGE_ID).cast("bigint").alias("refers_to"),
-        header_field("WARC-Record-ID").alias("record_id"),
         F.lower(F.hex("address")).alias("payload_address"),
     )
 

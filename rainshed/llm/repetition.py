@@ -25,7 +25,7 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a kept text stays within. Coverages are shares of the characters in its words.
+    """The limits that a kept text stays within. Coverages are percentages of the characters in its words.
 
     An n-gram's coverage counts its first occurrence too, so the limits leave room for a short text
     whose heading returns as its last line.
@@ -33,9 +33,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_words_percent: int = 50
-    max_ngram_coverage: Mapping[int, float] = field(default_factory=lambda: {3: 0.5, 5: 0.45, 10: 0.4, 20: 0.35})
-    max_line_coverage: float = 0.25
-    max_symbols_per_word: float = 0.2
+    max_ngram_coverage: Mapping[int, int] = field(default_factory=lambda: {3: 50, 5: 45, 10: 40, 20: 35})
+    max_line_coverage: int = 25
+    max_symbols_per_100_words: int = 20
 
 
 def _occurs_twice(values: np.ndarray) -> np.ndarray:
@@ -128,9 +128,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     words, characters = F.col("n_words"), F.col("word_chars")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_words_percent * words)
     within_limits = [
-        *(F.col(f"dup_{n}gram_chars") <= limit * characters for n, limit in rules.max_ngram_coverage.items()),
-        F.col("dup_line_chars") <= rules.max_line_coverage * characters,
-        F.col("n_symbols") <= rules.max_symbols_per_word * words,
+        *(100 * F.col(f"dup_{n}gram_chars") <= limit * characters for n, limit in rules.max_ngram_coverage.items()),
+        100 * F.col("dup_line_chars") <= rules.max_line_coverage * characters,
+        100 * F.col("n_symbols") <= rules.max_symbols_per_100_words * words,
     ]
     measured = measure_repetition(documents, tuple(rules.max_ngram_coverage))
     return measured.withColumns({"base_failed": base_failed, "kept": reduce(and_, within_limits, ~base_failed)})
