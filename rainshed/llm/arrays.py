@@ -17,6 +17,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts signed 64-bit hashes, several times faster than ``argsort`` finds it.
+
+    Positions ride in the low bits through a plain sort, which leaves next to nothing for a second one to put right.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive segments of the given lengths: segment i is ``bounds[i]:bounds[i + 1]``."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -12,20 +12,19 @@ in ``model.json`` are ever in one place.
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.llm.arrays import from_binary, segment_sums
-from rainshed.llm.keyed_tables import LARGE_ROWS, KeyedTable, in_key_order
-from rainshed.llm.ngrams import HIGHEST_ORDER, NO_NGRAM, distinct_keys, document_bounds, ngram_keys, token_blocks
-from rainshed.llm.staging import Workspace, releasing_shuffles
+from rainshed.llm.arrays import segment_sums
+from rainshed.llm.keyed_tables import LARGE_ROWS, Answers, KeyedTable
+from rainshed.llm.ngrams import HIGHEST_ORDER, NO_NGRAM, Ngrams, token_blocks
+from rainshed.llm.staging import Workspace
 from rainshed.sources import storage
 from rainshed.sources.objects import open_store
 from rainshed.sources.scratch import materialize
@@ -52,15 +51,6 @@ def good_turing(ngrams_with_count: Mapping[int, int], reliable: int) -> list[flo
     return left
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, use: Callable, schema: str) -> DataFrame:
-    """Bring each block together with the answers to its questions."""
-
-    def apply(block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        return pa.table(use(block.combine_chunks().to_batches()[0], own_answers))
-
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
-
-
 @dataclass(frozen=True)
 class KatzModel:
     """A model in a folder. ``discounted[n - 1][c]`` is what is left of the count c of an n-gram."""
@@ -89,39 +79,60 @@ class KatzModel:
         # The contexts of bigrams are words, of which a block has far fewer.
         return KeyedTable(storage.join(self.folder, "weights"), ceil(self.partitions / (4 if self.order == 2 else 1)))
 
-    def _seen_probabilities(self, counts: np.ndarray) -> list[np.ndarray]:
+    def _seen_probabilities(self, counts: list[np.ndarray]) -> Iterator[np.ndarray]:
         """Per order, each token's discounted relative frequency in its context, which is 0 if it was not seen there."""
-        probabilities, context_counts = [], np.float64(self.tokens)
-        for own, small in zip(counts, map(np.array, self.discounted), strict=True):
-            left = np.where(own < len(small), small[np.minimum(own, len(small) - 1).astype(np.intp)], own - RESERVE)
-            probabilities.append(left / np.maximum(context_counts, 1))
+        context_counts = np.float64(self.tokens)
+        for own, left in zip(counts, self.discounted, strict=True):
+            discounts = np.append(np.arange(len(left)) - left, RESERVE)
+            yield (own - discounts.take(own.astype(np.intp), mode="clip")) / np.maximum(context_counts, 1)
             context_counts = np.roll(own, 1)
-        return probabilities
 
-    def _ask_counts(self, blocks: DataFrame, workspace: Workspace) -> DataFrame:
-        return self.counts.look_up(blocks, lambda block: distinct_keys(block, self.order)[0], 0.0, workspace)
+    def _ask_counts(self, blocks: DataFrame, workspace: Workspace) -> Answers:
+        return self.counts.look_up(blocks, lambda block, span: Ngrams(block, self.order).counted(span)[0], 0, workspace)
+
+    def _ask_weights(self, blocks: DataFrame, workspace: Workspace) -> Answers:
+        shorter = self.order - 1
+        return self.weights.look_up(blocks, lambda block, span: Ngrams(block, shorter).counted(span)[0], 1, workspace)
 
     def _write_weights(self, blocks: DataFrame, workspace: Workspace) -> None:
         """Sum over the distinct followers of each context by letting each of c occurrences stand for 1/c of one."""
+        stored_counts = self._ask_counts(blocks, workspace)
+
+        def context_sums(block: pa.RecordBatch, span: range) -> tuple[np.ndarray, np.ndarray]:
+            keys, places = Ngrams(block, self.order).indexed()
+            counts = list(map(stored_counts.to(block).take, places))
+            seen, freed, covered = list(self._seen_probabilities(counts)), 0, 0
+            for n in range(1, self.order):
+                shares = (counts[n] > 0) / np.maximum(counts[n], 1)
+                contexts, totals = np.roll(places[n - 1], 1), np.maximum(np.roll(counts[n - 1], 1), 1)
+                freed += np.bincount(contexts, shares * (counts[n] / totals - seen[n]), len(keys))
+                covered += np.bincount(contexts, shares * seen[n - 1], len(keys))
+            due = np.flatnonzero((covered > 0) & (span[0] <= keys) & (keys <= span[-1]))
+            return keys[due], np.column_stack([freed[due], covered[due]])
 
-        def context_sums(block: pa.RecordBatch, answers: pa.Table) -> dict:
-            keys, places = np.unique(ngram_keys(block, self.order), return_inverse=True)
-            counts = in_key_order(answers)[places]
-            seen, sums = self._seen_probabilities(counts), np.zeros((len(keys), 2))
-            for row in range(1, self.order):
-                shares = (counts[row] > 0) / np.maximum(counts[row], 1)
-                contexts, totals = np.roll(places[row - 1], 1), np.maximum(np.roll(counts[row - 1], 1), 1)
-                sums[:, 0] += np.bincount(contexts, shares * (counts[row] / totals - seen[row]), len(keys))
-                sums[:, 1] += np.bincount(contexts, shares * seen[row - 1], len(keys))
-            is_context = sums[:, 1] > 0
-            return {"block": block["block"], "keys": [keys[is_context].tobytes()], "sums": [sums[is_context].tobytes()]}
-
-        def addends(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            return from_binary(block["keys"], np.int64)[0], from_binary(block["sums"], np.float64)[0].reshape(-1, 2)
-
-        partial = _with_answers(blocks, self._ask_counts(blocks, workspace), context_sums, "block bigint, keys binary, sums binary")
         weight = F.col("freed") / F.greatest(1 - F.col("covered"), F.lit(np.finfo(float).eps))
-        self.weights.write_sums(workspace.stage(partial, **LARGE_ROWS), addends, ["freed", "covered"], weight)
+        self.weights.write_sums(blocks, context_sums, ["freed", "covered"], weight)
+
+    def _evaluate(self, block: pa.RecordBatch, key_counts: np.ndarray, context_weights: np.ndarray, smoothing: float) -> dict:
+        ngrams = Ngrams(block, self.order)
+        keys, places = ngrams.indexed()
+        counts = list(map(key_counts.take, places))
+        weights, is_context = np.ones(len(keys)), np.zeros(len(keys), bool)
+        is_context[np.concatenate(places[:-1])] = True
+        weights[is_context] = context_weights
+
+        probabilities = self.unknown_probability
+        for n, seen in enumerate(self._seen_probabilities(counts)):
+            backed_off = np.roll(weights[places[n - 1]], 1) * probabilities if n else probabilities
+            probabilities = np.where(counts[n] > 0, seen, backed_off)
+        smoothed = (counts[0] + smoothing) / (self.tokens + smoothing * (self.vocabulary + 1))
+        return {
+            "doc_id": block["doc_ids"].flatten(),
+            "n_tokens": np.diff(ngrams.document_bounds),
+            "n_known": segment_sums(counts[0] > 0, ngrams.document_bounds),
+            "base_score": segment_sums(np.log10(smoothed), ngrams.document_bounds),
+            "score": segment_sums(np.log10(probabilities), ngrams.document_bounds),
+        }
 
     def score(self, documents: DataFrame, smoothing: float = 0.1, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, the text's log10 probability.
@@ -130,36 +141,16 @@ class KatzModel:
         unknown. A null or empty text is the boundary alone. Every row is scored by its own whole text, whether its
         ``doc_id`` is null or repeated, and other columns are left out. A model of no documents scores 0.
         """
-
-        def evaluate(block: pa.RecordBatch, answers: pa.Table) -> dict:
-            keys, places = np.unique(ngram_keys(block, self.order), return_inverse=True)
-            counts = in_key_order(answers.filter(pc.field("is_count")))[places]
-            weights, is_context = np.ones(len(keys)), np.zeros(len(keys), bool)
-            is_context[places[:-1]] = True
-            weights[is_context] = in_key_order(answers.filter(~pc.field("is_count")))
-
-            backed_off = self.unknown_probability
-            for row, seen in enumerate(self._seen_probabilities(counts)):
-                probabilities = np.where(counts[row] > 0, seen, backed_off)
-                backed_off = np.roll(weights[places[row]], 1) * probabilities
-            smoothed = (counts[0] + smoothing) / (self.tokens + smoothing * (self.vocabulary + 1))
-            bounds = document_bounds(block)
-            return {
-                "doc_id": block["doc_ids"].flatten(),
-                "n_tokens": np.diff(bounds),
-                "n_known": segment_sums(counts[0] > 0, bounds),
-                "base_score": segment_sums(np.log10(smoothed), bounds),
-                "score": segment_sums(np.log10(probabilities), bounds),
-            }
-
-        spark = documents.sparkSession
-        with Workspace(spark, "scoring") as workspace, releasing_shuffles(spark):
+        with Workspace(documents.sparkSession, "scoring") as workspace:
             blocks = workspace.stage(token_blocks(documents, block_bytes), **LARGE_ROWS)
-            counts = self._ask_counts(blocks, workspace)
-            weights = self.weights.look_up(blocks, lambda block: distinct_keys(block, self.order - 1)[0], 1.0, workspace)
-            answers = counts.withColumn("is_count", F.lit(True)).union(weights.withColumn("is_count", F.lit(False)))
+            counts, weights = self._ask_counts(blocks, workspace), self._ask_weights(blocks, workspace)
+
+            def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                    yield pa.record_batch(self._evaluate(block, counts.to(block), weights.to(block), smoothing))
+
             schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-            return materialize(_with_answers(blocks, answers, evaluate, schema))
+            return materialize(blocks.mapInArrow(evaluate, schema))
 
 
 def fit_katz(documents: DataFrame, folder: str, order: int = 2, reliable: int = 5, block_bytes: int = BLOCK_BYTES) -> KatzModel:
@@ -175,8 +166,8 @@ def fit_katz(documents: DataFrame, folder: str, order: int = 2, reliable: int =
     if any(storage.children(spark, folder)):
         raise FileExistsError(f"{folder} is not empty.")
 
-    def occurrences(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = distinct_keys(block, order)
+    def occurrences(block: pa.RecordBatch, span: range) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = Ngrams(block, order).counted(span)
         return keys[keys != NO_NGRAM], counts[keys != NO_NGRAM, None]
 
     with Workspace(spark, "counting") as workspace:

@@ -2,15 +2,14 @@
 
 A corpus has about as many distinct n-grams as tokens. So keys are shuffled in **parcels**: one row holds all the
 sorted keys that one block of input has for one partition. A block names each key once, so frequent keys cannot
-crowd a partition. To look keys up, the parcels go to the table's partitions and the answers return in the same
-order; the table itself is never shuffled.
+crowd a partition. To look keys up, the parcels go to the table's partitions, and the answers are left in a folder
+for the block that asked. Neither the table nor the blocks are ever shuffled.
 
 Large tables are built and asked in a few waves of partitions, which bounds the shuffle files that exist at once.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -18,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.llm.arrays import from_binary, run_starts, to_binary
+from rainshed.llm.arrays import from_binary, hash_order, run_starts, to_binary
 from rainshed.llm.batches import sorted_groups
 from rainshed.llm.staging import Workspace, read_batches, releasing_shuffles
-from rainshed.sources.storage import join
+from rainshed.sources.storage import join, qualified
 
-# From one row of blocks: distinct keys, which are sorted, evenly spread and not negative, and a row of numbers for each.
-Addends = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-Keys = Callable[[pa.RecordBatch], np.ndarray]
+# From one row of blocks, its sorted distinct keys within a span, and for addends a row of numbers for each.
+# Keys must be spread evenly over the 63-bit integers.
+Addends = Callable[[pa.RecordBatch, range], tuple[np.ndarray, np.ndarray]]
+Keys = Callable[[pa.RecordBatch, range], np.ndarray]
 
 # Rows of some megabytes, of which Parquet would otherwise gather a hundred before it looks at their size.
 LARGE_ROWS = {
@@ -34,6 +34,7 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
 }
+_PARCELS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 # This version stores sorted keys by their differences.
 _SORTED_KEYS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#key": "false"}
 _MOST_WAVES, _LEAST_PARTITIONS_IN_WAVE = 3, 24
@@ -42,11 +43,24 @@ _KEYS_BEFORE_MERGING = 4_000_000
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, numbers = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(keys, kind="stable")
+    order = hash_order(keys)
     firsts = run_starts(keys[order])
     return keys[order[firsts]], np.add.reduceat(numbers[order], firsts)
 
 
+@dataclass(frozen=True)
+class Answers:
+    """The folders in which each wave of a look-up left its answers."""
+
+    uris: list[str]
+
+    def to(self, block: pa.RecordBatch) -> np.ndarray:
+        """Within a task, the number for each key that a row of blocks asked for, in the order of the keys."""
+        folders = (join(uri, f"block={block['block'][0]}") for uri in self.uris)
+        parcels = pa.concat_batches([batch for folder in folders for batch in read_batches(folder, 1 << 16)])
+        return from_binary(parcels.sort_by("part")["numbers"], np.float64)[0]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder, given as a URI, with the columns ``key`` and ``value`` in the partitions ``part=0`` and up."""
@@ -78,27 +92,30 @@ class KeyedTable:
                 writer = sums.sortWithinPartitions("part", "key").write.options(**_SORTED_KEYS)
                 writer.partitionBy("part").mode("append").parquet(self.uri)
 
-    def look_up(self, blocks: DataFrame, keys_of: Keys, missing: float, workspace: Workspace) -> DataFrame:
-        """Per ``block`` and ``part``, the ``numbers`` stored under the block's keys. See ``in_key_order``."""
+    def look_up(self, blocks: DataFrame, keys_of: Keys, missing: float, workspace: Workspace) -> Answers:
+        """Find the value under each key of each stored row of ``blocks``, which ``block`` numbers."""
 
-        def asks(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            keys = keys_of(block)
+        def asks(block: pa.RecordBatch, span: range) -> tuple[np.ndarray, np.ndarray]:
+            keys = keys_of(block, span)
             return keys, np.empty((len(keys), 0))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, parcels in sorted_groups(batches, "part"):
                 stored = list(read_batches(join(self.uri, f"part={part}"), 1 << 20))
                 keys = np.concatenate([*(batch["key"] for batch in stored), [np.iinfo(np.int64).max]])
-                values = np.concatenate([*(batch["value"] for batch in stored), [missing]])
+                values = np.concatenate([*(batch["value"] for batch in stored), [float(missing)]])
                 for some in parcels:
                     wanted, bounds = from_binary(some["keys"], np.int64)
                     places = np.searchsorted(keys, wanted)
                     numbers = to_binary(np.where(keys[places] == wanted, values[places], missing), bounds)
                     yield some.select(["block", "part"]).append_column("numbers", numbers)
 
-        schema = "block bigint, part int, numbers binary"
-        answers = (self._parcels(blocks, asks, wave).mapInArrow(answer, schema) for wave in self._waves())
-        return reduce(lambda a, b: a.union(b), (workspace.stage(wave, **LARGE_ROWS) for wave in answers))
+        uris = [qualified(blocks.sparkSession, workspace.new_path()) for _ in self._waves()]
+        for wave, uri in zip(self._waves(), uris, strict=True):
+            answers = self._parcels(blocks, asks, wave).mapInArrow(answer, "block bigint, part int, numbers binary")
+            with releasing_shuffles(blocks.sparkSession):
+                answers.repartition("block").write.options(**_PARCELS).partitionBy("block").parquet(uri)
+        return Answers(uris)
 
     def _waves(self) -> list[range]:
         size = max(ceil(self.partitions / _MOST_WAVES), _LEAST_PARTITIONS_IN_WAVE)
@@ -106,26 +123,22 @@ class KeyedTable:
 
     def _parcels(self, blocks: DataFrame, addends: Addends, wave: range) -> DataFrame:
         """The blocks' parcels for the partitions of a wave, with one task for each of those."""
+        width = -(-(2**63) // self.partitions)
+        span = range(wave.start * width, min(wave.stop * width, 2**63))
 
         def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-                keys, numbers = addends(block)
-                parts = (keys >> 31) * self.partitions >> 32
-                due = slice(*np.searchsorted(parts, [wave.start, wave.stop]))
-                firsts = run_starts(parts[due])
-                bounds = np.append(firsts, due.stop - due.start)
+                keys, numbers = addends(block, span)
+                parts = keys.view(np.uint64) // width
+                firsts = run_starts(parts)
+                bounds = np.append(firsts, len(keys))
                 parcels = {
                     "block": pa.repeat(block["block"][0], len(firsts)),
-                    "part": parts[due][firsts].astype(np.int32),
-                    "keys": to_binary(keys[due], bounds),
-                    "numbers": to_binary(numbers[due].astype(np.float64), bounds),
+                    "part": parts[firsts].astype(np.int32),
+                    "keys": to_binary(keys, bounds),
+                    "numbers": to_binary(numbers.astype(np.float64), bounds),
                 }
                 yield pa.record_batch(parcels)
 
         parcels = blocks.mapInArrow(wrap, "block bigint, part int, keys binary, numbers binary")
         return parcels.repartitionById(len(wave), F.col("part") - wave.start).sortWithinPartitions("part", "block")
-
-
-def in_key_order(answers: pa.Table) -> np.ndarray:
-    """One block's answers from one table, as a number for each key that it asked for."""
-    return from_binary(answers.sort_by("part")["numbers"].combine_chunks(), np.float64)[0]

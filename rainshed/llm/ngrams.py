@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, run_starts, scramble
+from rainshed.llm.arrays import GOLDEN, bounds_of, from_binary, hash_order, ranges, run_starts, scramble
 from rainshed.llm.batches import id_and_text, text_blocks
 from rainshed.llm.words import Words
 
@@ -41,30 +41,54 @@ def token_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     return id_and_text(documents).mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def document_bounds(block: pa.RecordBatch) -> np.ndarray:
-    """The bounds of the documents among a block's tokens."""
-    return bounds_of(from_binary(block["lengths"], np.int64)[0])
-
-
-def ngram_keys(block: pa.RecordBatch, order: int) -> np.ndarray:
-    """For n from 1 to ``order`` (rows), the key of the n-gram that ends at each token (columns).
-
-    The context of an n-gram is one row up and one column to the left, where the first column follows the last.
-    """
-    numbers = from_binary(block["planes"])[0].reshape(4, -1).T.copy().view(np.int32).ravel()
-    tokens = from_binary(block["vocabulary"], np.uint64)[0][numbers]
-    lengths = np.diff(document_bounds(block))
-    positions = ranges(np.zeros_like(lengths), lengths)
-    keys, hashes = np.empty((order, len(tokens)), np.int64), tokens
-    for n in range(1, order + 1):
-        hashes = scramble(np.roll(hashes, 1)) + tokens if n > 1 else tokens
-        keys[n - 1] = hashes >> 4 << 3 | n
-        keys[n - 1, positions < n - 2] = NO_NGRAM
-    return keys
-
-
-def distinct_keys(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys of a block up to an order, and how often each occurs."""
-    keys = np.sort(ngram_keys(block, order), axis=None)
-    firsts = run_starts(keys)
-    return keys[firsts], np.diff(firsts, append=len(keys))
+def _keys(hashes: np.ndarray, n: int) -> np.ndarray:
+    return (hashes.view(np.int64) & (np.iinfo(np.int64).max - HIGHEST_ORDER)) | n
+
+
+class Ngrams:
+    """The n-grams up to an order of one row of ``token_blocks``."""
+
+    def __init__(self, block: pa.RecordBatch, order: int):
+        self.document_bounds = bounds_of(from_binary(block["lengths"], np.int64)[0])
+        self._order = order
+        self._vocabulary = from_binary(block["vocabulary"], np.uint64)[0]
+        planes = from_binary(block["planes"])[0].reshape(4, -1)
+        self._tokens = np.stack(list(planes), axis=1).view("<i4").ravel().astype(np.intp)
+
+    def _keys_by_order(self) -> Iterator[np.ndarray]:
+        """The key of each distinct token, and then for each n from 2 that of the n-gram which ends at each token.
+
+        An n-gram's hash is the sum of its tokens' hashes, each scrambled once for every token that follows it.
+        """
+        yield _keys(vocabulary := self._vocabulary, 1)
+        hashes, lengths = vocabulary[self._tokens], np.diff(self.document_bounds)
+        for n in range(2, self._order + 1):
+            vocabulary = scramble(vocabulary)
+            hashes += np.roll(vocabulary[self._tokens], n - 1)
+            keys = _keys(hashes, n)
+            keys[ranges(self.document_bounds[:-1], np.minimum(lengths, n - 2))] = NO_NGRAM
+            yield keys
+
+    def counted(self, span: range) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct keys that lie in ``span``, and how often each occurs."""
+        of_tokens, *longer = self._keys_by_order()
+        keys = np.concatenate([keys[(span[0] <= keys) & (keys <= span[-1])] for keys in (of_tokens, *longer)])
+        keys.sort()
+        firsts = run_starts(keys)
+        distinct, counts = keys[firsts], np.diff(firsts, append=len(keys))
+        due = np.flatnonzero((span[0] <= of_tokens) & (of_tokens <= span[-1]))
+        due = due[np.argsort(of_tokens[due])]
+        counts[np.searchsorted(distinct, of_tokens[due])] = np.bincount(self._tokens)[due]
+        return distinct, counts
+
+    def indexed(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The sorted distinct keys, and for each n the place among them of the n-gram that ends at each token.
+
+        An n-gram's context is the shorter one at the token before, where the last token comes before the first.
+        """
+        keys = np.concatenate(list(self._keys_by_order()))
+        order = hash_order(keys)
+        keys, places = keys[order], np.empty_like(order)
+        is_first = np.append(True, keys[1:] != keys[:-1])
+        places[order] = np.cumsum(is_first) - 1
+        return keys[is_first], [places[self._tokens], *places[len(self._vocabulary) :].reshape(-1, len(self._tokens))]
