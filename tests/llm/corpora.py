@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "One two\n\nOne two\nOne two \nOne two",
-    "no break space \x00 nul \x1c",
+    "no\u00a0break\u2003space \x00 nul \x1c",
     "Ünï çödé 漢字 🙂🙂 ÜNÏ",
     "x" * 5_000 + " " + "x" * 5_000 + " " + "x" * 4_999 + "y",
     "12 345 !!! <|endoftext|>",

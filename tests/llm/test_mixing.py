@@ -25,7 +25,7 @@ def targets_by_resharing(sizes, weights, share, epochs):
 
 
 def test_the_mix_equals_a_sort_of_each_source(spark):
-    random, sources = Random(3), ["B", "a", "b", "z", "￿", "🙂", None]
+    random, sources = Random(3), ["B", "a", "b", "z", "\uffff", "🙂", None]
     rows = [
         (n, "w " * random.randrange(40), random.choice([*sources, "a", "a", "b"]), random.choice([0.1, 1.0, 7.0, None]))
         for n in range(3_000)

@@ -11,7 +11,7 @@ from rainshed.llm.tokens import TokenEncoder
 from rainshed.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, binary, words_of
 
-TRICKY_TEXTS = st.lists(st.text(" \t\n\r\x0b\x0c\x85  　'sAbé1.漢🙂", max_size=60), min_size=1, max_size=8)
+TRICKY_TEXTS = st.lists(st.text(" \t\n\r\x0b\x0c\x85\u00a0\u2003\u3000'sAbé1.漢🙂", max_size=60), min_size=1, max_size=8)
 
 
 @settings(deadline=None)
@@ -58,7 +58,7 @@ def test_ids_of_odd_real_and_very_long_texts(encoder, plain_ids, small_corpus):
 def test_bytes_that_are_not_utf8_are_replaced(encoder, plain_ids):
     # Deliberately corrupted text, made up for the test.
     ids, bounds = encoder.encode(pa.array([b"one \xff\xfe two \xe6\xbc", b"three four"]))
-    assert ids.tolist() == plain_ids("one �� two �") + plain_ids("three four")
+    assert ids.tolist() == plain_ids("one \ufffd\ufffd two \ufffd") + plain_ids("three four")
     assert bounds[-1] - bounds[-2] == 3
 
 
