@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.hours import day_origin, hour_count
-from rainshed.functions.numbers import exact_subtotal, merge_subtotals, rounded_total
 from rainshed.functions.utc import HOUR_MICROS, day_parts, utc_date, utc_hour
 from rainshed.functions.weather import BANDS, temperature_band
 from rainshed.model import MEASURES
 from rainshed.operators.days import in_month_of, on_day
-from rainshed.operators.latest import without_copies
+from rainshed.operators.exact_sums import rounded, subtotals, totals
+from rainshed.operators.latest import packed_days, without_copies
 from rainshed.sources.lake import Lake
 
 
 def mean_temperature(fact: DataFrame, count_name: str = "row_count") -> DataFrame:
     """One row: the number of rows and their exact mean temperature, rounded to two places."""
-    sums = fact.agg(F.count("*").alias(count_name), exact_subtotal(F.col("temperature_c")).alias("degrees"))
-    return sums.select(count_name, rounded_total(F.col("degrees"), 2, F.col(count_name)).alias("avg_temperature_c"))
+    sums = totals(subtotals(fact, (), "temperature_c").coalesce(1), (), "temperature_c")
+    mean = rounded(F.col("temperature_c"), 2, F.col("rows"))
+    return sums.select(F.col("rows").alias(count_name), mean.alias("avg_temperature_c"))
 
 
 def city_summary(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -30,18 +31,12 @@ def city_summary(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
     A location counts once for each of its dimension rows, as it would in a join of the hourly rows.
     """
-    per_location = fact.groupBy("location_id").agg(
-        F.count("*").alias("hours"),
-        exact_subtotal(F.col("temperature_c")).alias("degrees"),
-        exact_subtotal(F.col("precipitation_mm")).alias("rain"),
-    )
-    per_city = per_location.join(dimension, "location_id").groupBy("city").agg(
-        F.sum("hours").alias("hours"), *(merge_subtotals(F.col(name)).alias(name) for name in ("degrees", "rain"))
-    )
-    return per_city.select(
+    measures = ("temperature_c", "precipitation_mm")
+    per_location = subtotals(fact, ["location_id"], *measures)
+    return totals(per_location.join(dimension, "location_id"), ["city"], *measures).select(
         "city",
-        rounded_total(F.col("degrees"), 1, F.col("hours")).alias("avg_temperature_c"),
-        rounded_total(F.col("rain"), 1).alias("precipitation_mm"),
+        rounded(F.col("temperature_c"), 1, F.col("rows")).alias("avg_temperature_c"),
+        rounded(F.col("precipitation_mm"), 1).alias("precipitation_mm"),
     ).orderBy(F.desc("avg_temperature_c"), "city")
 
 
@@ -126,11 +121,13 @@ def wettest_per_day(fact: DataFrame, locations: DataFrame, top: int = 5) -> Data
 
     Dry hours are dropped at the scan, and each task keeps only its own top rows before the ranking's shuffle.
     """
-    wet = without_copies(fact.where("precipitation_mm <> 0"), "precipitation_mm")
-    days = wet.groupBy("location_id", utc_date("observed_at").alias("observed_date")).agg(
-        exact_subtotal(F.col("precipitation_mm")).alias("rain")
-    )
-    rainy = days.withColumn("precipitation_mm", rounded_total(F.col("rain"), 1)).where("precipitation_mm > 0")
+    day = ["location_id", "day_origin"]
+    wet = packed_days(fact.where("precipitation_mm <> 0"), "precipitation_mm").select(*day, F.inline("hours"))
+    sums = totals(subtotals(wet, day, "precipitation_mm"), day, "precipitation_mm")
+    rain = F.explode(F.array(rounded(F.col("precipitation_mm"), 1))).alias("precipitation_mm")
+    days = sums.select("location_id", utc_date("day_origin").alias("observed_date"), rain)
+    # Spark moves no filter below a generator, so this one does not round the sum a second time.
+    rainy = days.where("precipitation_mm > 0")
     rank = F.row_number().over(Window.partitionBy("observed_date").orderBy(F.desc("precipitation_mm"), "location_id"))
     ranked = rainy.withColumn("rank_no", rank).where(F.col("rank_no") <= top)
     named = ranked.join(locations, "location_id", "left")

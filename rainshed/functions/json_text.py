@@ -1,51 +1,64 @@
 """Strict JSON tests that stay in the JVM.
 
 Spark's JSON functions stop reading after the first value, so they accept ``{}x`` or two documents in
-one file. Here a text is embedded in a larger document that ends with a seal, the text's own hash. The
-parser reaches the seal only if the text is well-formed up to its last character.
+one file. Here a text is embedded in a larger document, between seals that no text can know. The parser
+finds the seals in their places only if the text is well-formed up to its last character.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rainshed.functions.binding import evaluated_once
 
 _NO_LIMIT = str(2**31 - 1)
-_OPTIONS = {"allowSingleQuotes": "false", "maxNestingDepth": _NO_LIMIT, "maxNumLen": _NO_LIMIT}
+_OPTIONS = {"allowSingleQuotes": "false"} | dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), _NO_LIMIT)
 _PLAIN_OPTIONS = _OPTIONS | {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_rejected"}
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_SEAL = secrets.randbits(63)
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_LITERAL = f'"({_STRING_CONTENT})"'
+
+# The parser refuses longer names than this, and has no option to allow them.
+_NAME_LIMIT = 50_000
+_LONG_NAME = rf'"(?:[^"\\]|\\.){{{_NAME_LIMIT // 4}}}+{_STRING_CONTENT}"[ \t\r\n]*+:'
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME})"{_STRING_CONTENT}")*+)("{_STRING_CONTENT}")'
+
+
+def _with_short_names(text: Column) -> Column:
+    """Turn each member with a very long name into two, ``_name`` and ``_value``, which leaves validity as it is."""
+    shortened = F.regexp_replace(text, _UP_TO_LONG_NAME, '$1"_name":$2,"_value"')
+    return F.when(F.octet_length(text) > _NAME_LIMIT, shortened).otherwise(text)
 
 
 def plain_object(text: Column, fields: str) -> Column:
     """Validate and read a JSON object in a single pass.
 
     The result is a struct of ``fields`` (DDL), or null if the text is not exactly one object, holds
-    NaN or Infinity, or has one of the fields in another type.
+    NaN, Infinity or a very long name, or has one of the fields in another type.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"_enclosed":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = f'{{"_seal":{_SEAL}}}'
+    sealed = F.concat(F.lit(f'{{"_enclosed":[{seal},'), text, F.lit(f",{seal}]}}"))
     schema = f"_enclosed array<struct<{fields}, _seal bigint>>, _rejected string"
 
     def unseal(parsed: Column) -> Column:
-        values = parsed["_enclosed"]
-        intact = parsed["_rejected"].isNull() & (F.get(values, 1)["_seal"] == seal)
-        return F.when(intact, F.get(values, 0).dropFields("_seal"))
+        before, value, after = (F.get(parsed["_enclosed"], position) for position in range(3))
+        intact = parsed["_rejected"].isNull() & (before["_seal"] == _SEAL) & (after["_seal"] == _SEAL)
+        return F.when(intact, value.dropFields("_seal"))
 
     return evaluated_once(F.from_json(sealed, schema, _PLAIN_OPTIONS), unseal)
 
 
 def _is_one_value(text: Column) -> Column:
     """Only a single value is well-formed both as an object's member and as an array's content."""
-    # The parser also takes +INF, -INF and +Infinity for numbers. Spoiling them is harmless inside strings.
-    spoiled = F.regexp_replace(text, r"INF|\+Infinity", "?")
-    seal = F.xxhash64(text)
 
-    def reaches_seal(opening: str, closing: str) -> Column:
-        ending = F.concat(F.lit(f'{closing},"_seal":'), seal.cast("string"), F.lit("}"))
-        sealed = F.concat(F.lit(f'{{"_enclosed":{opening}'), spoiled, ending)
-        return F.from_json(sealed, "_seal bigint", _OPTIONS)["_seal"].eqNullSafe(seal)
+    def reaches_seal(opening: str, inner: Column, closing: str) -> Column:
+        sealed = F.concat(F.lit(f'{{"_enclosed":{opening}'), inner, F.lit(f'{closing},"_seal":{_SEAL}}}'))
+        return F.from_json(sealed, "_seal bigint", _OPTIONS)["_seal"].eqNullSafe(_SEAL)
 
-    return reaches_seal("", "") & reaches_seal("[", "]")
+    # The parser also takes +INF, -INF and +Infinity for numbers. Spoiling them is harmless inside strings.
+    spoiled = F.regexp_replace(_with_short_names(text), r"INF|\+Infinity", "?")
+    return evaluated_once(spoiled, lambda inner: reaches_seal("", inner, "") & reaches_seal("[", inner, "]"))
 
 
 def is_json(text: Column) -> Column:
@@ -58,13 +71,18 @@ def is_json(text: Column) -> Column:
 
 def tolerant_object(text: Column, fields: str) -> Column:
     """Read ``fields`` (DDL) from valid JSON, leaving null those that are absent or of another type."""
-    return F.from_json(text, fields, _OPTIONS)
+    return F.from_json(_with_short_names(text), fields, _OPTIONS)
+
+
+def valid_object(text: Column, fields: str) -> Column:
+    """Read ``fields`` (DDL) like :func:`tolerant_object`, or give null if the text is not valid JSON."""
+    return F.coalesce(plain_object(text, fields), F.when(is_json(text), tolerant_object(text, fields)))
 
 
 def member_names(text: Column) -> Column:
-    """The names of a valid JSON object's members; null for values of other types."""
-    # The faster function gives up on NaN and Infinity.
-    return F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>", _OPTIONS)))
+    """The names of a valid JSON object's members, but for very long ones; null for values of other types."""
+    # The faster function gives up on NaN, Infinity and very long names.
+    return F.coalesce(F.json_object_keys(text), F.map_keys(tolerant_object(text, "map<string,string>")))
 
 
 def mark_strings(text: Column) -> Column:
@@ -98,5 +116,12 @@ def typed_members(marked: Column) -> Column:
         firsts = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
         return F.when(unique, entries).otherwise(firsts)
 
-    backwards = F.reverse(F.map_entries(F.from_json(marked, "map<string,string>", _OPTIONS)))
-    return F.transform(evaluated_once(backwards, last_of_each_name), describe)
+    def with_long_names(entries: Column) -> Column:
+        def renamed(entry: Column, index: Column) -> Column:
+            name = F.when(entry["key"] == "_value", F.get(entries, index - 1)["value"]).otherwise(entry["key"])
+            return entry.withField("key", name)
+
+        return F.filter(F.transform(entries, renamed), lambda entry: entry["key"] != "_name")
+
+    entries = evaluated_once(F.map_entries(tolerant_object(marked, "map<string,string>")), with_long_names)
+    return F.transform(evaluated_once(F.reverse(entries), last_of_each_name), describe)

@@ -1,20 +1,16 @@
 """Reading numbers from text, and arithmetic on doubles taken as the decimals they print as.
 
-A sum of doubles depends on the order of its terms, so a rounded report could change from run to run.
-Decimal sums do not, but converting a double to a decimal goes through text and is slow. Nearly all
-readings are whole hundredths, so these are added as integers and only the others are converted.
+Converting a double to a decimal goes through text and is slow. Nearly all readings are whole hundredths,
+so these are handled as integers and only the others are converted.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = "decimal(38,18)"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # Below this size, 9e13 values in hundredths add up without overflowing a bigint.
 _HUNDREDTHS_BELOW = 1_000
-# From this size on, values are left as doubles, so that a wild reading cannot overflow a decimal sum.
-_DECIMALS_BELOW = 1e12
 
 
 def finite(value: Column) -> Column:
@@ -27,43 +23,16 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def _hundredths(value: Column) -> tuple[Column, Column]:
+def hundredths(value: Column) -> tuple[Column, Column]:
     """A value in hundredths, and whether that is all there is to it."""
     scaled = F.rint(value * 100)
     return scaled, (scaled / 100 == value) & (F.abs(value) < _HUNDREDTHS_BELOW)
 
 
-def exact_subtotal(value: Column) -> Column:
-    """Aggregate doubles into a subtotal for :func:`merge_subtotals` and :func:`rounded_total`."""
-    scaled, whole = _hundredths(value)
-    huge = F.abs(value) >= _DECIMALS_BELOW
-    return F.struct(
-        F.sum(F.when(whole, scaled.cast("bigint")).when(value.isNotNull(), 0)).alias("hundredths"),
-        F.sum(F.when(~whole & ~huge, value.cast(DECIMAL))).alias("finer"),
-        F.sum(F.when(huge, value)).alias("huge"),
-    )
-
-
-def merge_subtotals(subtotal: Column) -> Column:
-    """Aggregate subtotals into one."""
-    return F.struct(*(F.sum(subtotal[part]).alias(part) for part in ("hundredths", "finer", "huge")))
-
-
-def rounded_total(subtotal: Column, places: int, divided_by: Column | None = None) -> Column:
-    """A subtotal, or its mean over ``divided_by`` values, rounded with halves away from zero."""
-    # One digit is left free in both terms, or Spark would round their sum to fewer places.
-    term = "decimal(37,18)"
-    hundredths = (subtotal["hundredths"].cast("decimal(19,0)") / 100).cast(term)
-    total = hundredths + F.coalesce(subtotal["finer"], F.lit(0)).cast(term)
-    divisor = F.lit(1) if divided_by is None else divided_by
-    inexact = F.try_divide(total.cast("double") + subtotal["huge"], divisor)
-    return F.coalesce(F.round(inexact, places), F.round(F.try_divide(total, divisor), places).cast("double"))
-
-
 def exact_distance(left: Column, right: Column) -> Column:
     """The double nearest to the decimal ``|left - right|``: 0.2 for 0.3 and 0.1, not 0.19999999999999998."""
-    left_scaled, left_whole = _hundredths(left)
-    right_scaled, right_whole = _hundredths(right)
+    left_scaled, left_whole = hundredths(left)
+    right_scaled, right_whole = hundredths(right)
     in_decimals = left.try_cast("decimal(37,18)") - right.try_cast("decimal(37,18)")
     return F.abs(
         F.when(left_whole & right_whole, (left_scaled - right_scaled) / 100).otherwise(

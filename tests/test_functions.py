@@ -3,17 +3,19 @@
 import json
 import random
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import permutations
 from urllib.parse import unquote_plus
 
 import pytest
 from pyspark.sql import functions as F
 
 from rainshed.functions.json_text import is_json
-from rainshed.functions.numbers import exact_distance, exact_subtotal, parse_number, rounded_total
+from rainshed.functions.numbers import exact_distance, parse_number
 from rainshed.functions.object_keys import day_folder_date, decode_key, fact_file_date, one_day_document_date
 from rainshed.functions.utc import parse_instant
 from rainshed.functions.weather import with_fact_columns
+from rainshed.operators.exact_sums import rounded, subtotals, totals
 from rainshed.sources.literals import local_frame
 from tests.builders import READINGS, at, reading
 from tests.comparing import rows_of
@@ -41,12 +43,26 @@ def python_accepts(text: str | None) -> bool:
 def test_json_is_exactly_one_value(applied):
     valid = ["17", "null", '"a"', " \n[1, {}]\t", '{"a": NaN}', "-Infinity", '{"a":1,"a":2}', '"INF"', '{"_seal": "x"}']
     trailing = ["{}x", "{} {}", "1 2", "1,2", "{},{}", '{}],"x":[{}', '1,"a":2', "[1]]", "{}}"]
-    malformed = [None, "", " ", "{'a': 1}", "[1,]", '{"a":1,}', "01", "+1", "1.", "+INF", '"\t"', "﻿{}", "{a:1}"]
+    malformed = [None, "", " ", "{'a': 1}", "[1,]", '{"a":1,}', "01", "+1", "1.", "+INF", '"\t"', "\ufeff{}", "{a:1}"]
     assert applied(is_json, valid + trailing + malformed) == {
         text: text in valid for text in valid + trailing + malformed
     }
 
 
+def test_a_text_cannot_reopen_the_document_in_which_it_is_tested(applied):
+    names = ["_enclosed", r"\u005fenclosed", "_seal", "_rejected"]
+    texts = [f'{{}}],"{name}":[{before}{{}}' for name in names for before in ("", "{},", '{"_seal":0},')]
+    assert not any(applied(is_json, texts).values())
+
+
+def test_names_of_any_length_are_valid(applied):
+    name = '\\"é' + "n" * 50_001
+    valid = [f'{{"{name}" :1}}', f'[{{"a":"{name}","{name}":{{"{name}":[]}},"b":"\\""}}]']
+    invalid = [f'["{name}":1]', f'{{"{name}\t":1}}', f'{{"{name}":1,}}', f'{{"a":"{name}":1}}', f'{{"{name}"}}']
+    assert applied(is_json, valid + invalid) == {text: python_accepts(text) for text in valid + invalid}
+    assert all(map(python_accepts, valid))
+
+
 def test_json_verdicts_on_damaged_documents_agree_with_python(applied):
     chance = random.Random(1)
     sound = '{"hourly": {"time": ["a\\n", "\\u00e9"], "n": [-1.5e3, 0, true, null]}, "x": {}}'
@@ -113,18 +129,22 @@ def test_bands_begin_at_their_bounds_and_days_are_utc(table):
     assert set(rows_of(rows, "year", "month", "day")) == {(2025, 1, 15)}
 
 
-def test_rounded_means_are_those_of_the_printed_decimals(spark):
+def test_rounded_means_are_those_of_the_printed_decimals_at_any_magnitude(spark):
     chance = random.Random(3)
-    groups = [[0.285], [-0.285], [1.005, 1.005], [0.1, 0.2, 0.015], [1e15, 3e15]]
+    groups = [[0.285], [-0.285], [1.005, 1.005], [0.1, 0.2, 0.015], [1e15, 3e15], [1000000000000.07, -1e12]]
+    groups += [*permutations([1e22, 3000000000003.0, -1e22]), [0.01, -1e-300], [-0.01, -5e-324], [2e23, -1e23, -1e23]]
+    groups += [[1.7e308] * 3, [1e300, 0.015, -1e300], [0.0149999999999999] * 3, [-0.001]]
     groups += [[round(chance.uniform(-2_000, 2_000), chance.randrange(4)) for _ in range(4)] for _ in range(300)]
+    groups += [[float(f"{chance.randint(-999, 999)}e{chance.randint(-6, 14)}") for _ in range(3)] for _ in range(60)]
     rows = local_frame(spark, [(n, value) for n, group in enumerate(groups) for value in group], "n int, value double")
-    sums = rows.groupBy("n").agg(exact_subtotal(F.col("value")).alias("subtotal"), F.count("*").alias("values"))
+    sums = totals(subtotals(rows, ["n"], "value"), ["n"], "value")
 
     def mean(group: list[float]) -> float:
-        exact = sum(Decimal(repr(value)) for value in group) / len(group)
-        return float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
+        with localcontext(prec=700):
+            exact = sum(Decimal(repr(value)) for value in group) / len(group)
+            return float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
-    found = sums.select("n", rounded_total(F.col("subtotal"), 2, F.col("values")).alias("mean"))
+    found = sums.select("n", rounded(F.col("value"), 2, F.col("rows")).alias("mean"))
     assert rows_of(found) == list(enumerate(map(mean, groups)))
 
 
