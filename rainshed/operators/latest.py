@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.hours import day_origin
@@ -13,9 +13,13 @@ from rainshed.operators.quality import valid_rows
 def latest_by_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key, the ``precedence`` columns of the row that is greatest in them, and any further aggregates.
 
-    Nulls are equal in the key and lowest in the precedence. This is an aggregation, not a window: each
-    task reduces its rows to one per key before the shuffle, so a much refetched key burdens no task.
+    Nulls are equal in the key and lowest in the precedence. Each task reduces its rows to one per key before
+    the shuffle, which Spark also does for the first row of a window, so a much refetched key burdens no task.
     """
+    if not aggregates:
+        greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc, precedence))
+        ranked = rows.select(*key, *precedence, F.row_number().over(greatest_first).alias("_rank"))
+        return ranked.where("_rank = 1").drop("_rank")
     winners = rows.groupBy(*key).agg(F.max(F.struct(*precedence)).alias("_winner"), *aggregates)
     return winners.select("*", "_winner.*").drop("_winner")
 
