@@ -1,41 +1,49 @@
 """Object keys as file paths.
 
-The key of a regular document is its path. But a key can be any text, whereas a file system has no empty or
-very long names, hides or follows names that begin with a dot, and cannot give a file and a folder the same
-name. Keys that run into any of this are escaped, in a way that can be undone.
+An object lies at its key, where any reader expects it. But a key can be any text, whereas a file system has no
+empty or very long names, hides or follows names that begin with a dot, and cannot give a file and a folder the
+same name. Only the names that run into any of this are escaped, in a way that can be undone.
 """
 
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
-_SPECIAL = re.compile(r"^\.|[%\x00]")
-# Every real percent sign is escaped, so these marks cannot be mistaken for a part of a key.
-_EMPTY_NAME = "%"
-_CONTINUED = "%-/%-"
-_ADDED_SUFFIX = "%+.json"
+_ESCAPED = "%escaped~"
+_SPECIAL = re.compile(r"[%\x00]")
+# In an escaped name every real percent sign is escaped, so this cannot be mistaken for a part of it.
+_CONTINUED = "%-"
+_ESCAPED_NAME = re.compile(rf"(?<![^/])(?:{_ESCAPED}[^/]*{_CONTINUED}/)*{_ESCAPED}[^/]*")
 _NAME_BYTES = 255
 _PIECE = re.compile(r".{1,60}", re.DOTALL)
 
 
-def _escaped(name: str) -> str:
-    return _SPECIAL.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+def _can_be_held(name: str) -> bool:
+    return 0 < len(name.encode()) <= _NAME_BYTES and "\0" not in name and not name.startswith((".", _ESCAPED))
 
 
-def _within_limit(name: str) -> str:
-    if len(name.encode()) <= _NAME_BYTES:
-        return name
-    stem = name.removesuffix(".json")
-    return _CONTINUED.join(_PIECE.findall(stem)) + name[len(stem) :]
+def _escaped(name: str, is_folder: bool) -> str:
+    """The name in pieces of a safe length. A folder's ends with a mark, which keeps it apart from a file's."""
+    pieces = (_SPECIAL.sub(lambda found: f"%{ord(found[0]):02X}", piece) for piece in _PIECE.findall(name))
+    return _ESCAPED + f"{_CONTINUED}/{_ESCAPED}".join(pieces) + "%+" * is_folder
 
 
-def key_to_path(key: str) -> str:
-    """The relative path at which an object is stored. The names of files end in ``.json``, and no others."""
-    *folders, name = map(_escaped, key.split("/"))
-    folders = [re.sub(r"\.json\Z", "%2Ejson", folder) for folder in folders]
-    return "/".join(map(_within_limit, [*folders, name if name.endswith(".json") else name + _ADDED_SUFFIX]))
+def key_to_path(key: str, is_taken: Callable[[str, bool], bool] = lambda path, is_folder: False) -> str:
+    """The relative path at which an object is stored.
+
+    ``is_taken`` tells whether a path that should be a folder is a file already, or the other way round.
+    """
+    path, names = "", key.split("/")
+    for remaining, name in enumerate(names, 1 - len(names)):
+        is_plain = _can_be_held(name) and not is_taken(path + name, bool(remaining))
+        path += (name if is_plain else _escaped(name, bool(remaining))) + "/" * bool(remaining)
+    return path
 
 
 def path_to_key(path: str) -> str:
     """The key of the object that is stored at a relative path."""
-    names = path.replace(_CONTINUED, "").removesuffix(_ADDED_SUFFIX).split("/")
-    return "/".join("" if name == _EMPTY_NAME else unquote(name) for name in names)
+
+    def restored(found: re.Match) -> str:
+        return unquote(found[0].removeprefix(_ESCAPED).replace(f"{_CONTINUED}/{_ESCAPED}", "").removesuffix("%+"))
+
+    return _ESCAPED_NAME.sub(restored, path)

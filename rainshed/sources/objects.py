@@ -32,7 +32,10 @@ _FILES_PER_BATCH = 512
 _BYTES_PER_TASK = 128 << 20
 _ENTRY = schema_of("object_key", "last_modified", size_bytes=T.LongType(), path=T.StringType())
 _BUCKET_PREFIX = "bucket-"
-_UNFINISHED = ".unfinished-"
+_OBJECT_STORES = ("s3", "gcs")
+# Files that are still being written, and the checksums that Hadoop keeps beside local files.
+_BOOKKEEPING = re.compile(rf"/(?:{re.escape(storage.UNFINISHED)}[^/]*|\.[^/]*\.crc)\Z")
+_HIDDEN = re.compile(r"/\.")
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
 
@@ -56,14 +59,32 @@ def for_each_file(store: fs.FileSystem, request: Callable, items: Iterable) -> l
 def _put(store: fs.FileSystem, path: str, content: bytes) -> None:
     """Create or replace a file in one step, so that a lost task never leaves half a document."""
     folder = path.rpartition("/")[0]
-    uploads_are_atomic = store.type_name in ("s3", "gcs")
-    target = path if uploads_are_atomic else f"{folder}/{_UNFINISHED}{uuid4().hex}"
+    uploads_are_atomic = store.type_name in _OBJECT_STORES
+    target = path if uploads_are_atomic else f"{folder}/{storage.UNFINISHED}{uuid4().hex}"
     if not uploads_are_atomic:
         store.create_dir(folder)
     with store.open_output_stream(target, compression=None, metadata={"Content-Type": "application/json"}) as out:
         out.write(content)
     if not uploads_are_atomic:
-        store.move(target, path)
+        try:
+            store.move(target, path)
+        except OSError:
+            store.delete_file(target)
+            raise
+
+
+def _put_object(store: fs.FileSystem, base: str, key: str, content: bytes) -> None:
+    """Store an object at its key or, if a file is in the way of its folders or a folder in its own, beside that."""
+
+    def is_taken(path: str, is_folder: bool) -> bool:
+        return store.get_file_info(f"{base}/{path}").type == (fs.FileType.File if is_folder else fs.FileType.Directory)
+
+    try:
+        _put(store, f"{base}/{key_to_path(key)}", content)
+    except OSError:
+        if store.type_name in _OBJECT_STORES:
+            raise
+        _put(store, f"{base}/{key_to_path(key, is_taken)}", content)
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
@@ -76,21 +97,21 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(root)
         for batch in batches:
-            paths = (f"{base}/{key_to_path(key)}" for key in batch["object_key"].to_pylist())
+            keys = batch["object_key"].to_pylist()
             bodies = (body or b"" for body in batch["body"].cast(pa.large_binary()).to_pylist())
-            for_each_file(store, lambda item: _put(store, *item), zip(paths, bodies, strict=True))
+            for_each_file(store, lambda item: _put_object(store, base, *item), zip(keys, bodies, strict=True))
             yield batch.drop_columns("body")
 
     return materialize(objects.mapInArrow(write, objects.drop("body").schema))
 
 
-def list_folder(store: fs.FileSystem, folder: str, recursive: bool) -> list[fs.FileInfo]:
-    """The entries of a folder, but for those hidden by a leading dot; none if the folder is absent."""
+def list_folder(store: fs.FileSystem, folder: str, recursive: bool, hidden: bool = False) -> list[fs.FileInfo]:
+    """The entries of a folder, on request with those ``hidden`` by a leading dot; none if the folder is absent."""
     found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
-    return [entry for entry in found if "/." not in entry.path[len(folder) :]]
+    return [entry for entry in found if not (_BOOKKEEPING if hidden else _HIDDEN).search(entry.path, len(folder))]
 
 
-def _opened(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+def _opened(entries: DataFrame, root: str, recursive: bool, hidden: bool) -> DataFrame:
     """Replace the folders among ``entries``, which have no key, with what they contain."""
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,28 +124,36 @@ def _opened(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
             micros = entry.mtime_ns // 1_000
             return {"path": path, "object_key": path_to_key(path), "last_modified": micros, "size_bytes": entry.size}
 
+        def opened(folder: str) -> list[fs.FileInfo]:
+            return list_folder(store, f"{base}/{folder}".rstrip("/"), recursive, hidden)
+
         for batch in batches:
             is_folder = batch["object_key"].is_null()
             yield batch.filter(pc.invert(is_folder))
-            for folder in batch["path"].filter(is_folder).to_pylist():
-                found = list_folder(store, f"{base}/{folder}".rstrip("/"), recursive)
-                for some in batched(found, _FILES_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(list(map(described, some)), batch.schema)
+            folders = batched(batch["path"].filter(is_folder).to_pylist(), _REQUESTS_IN_FLIGHT)
+            found = (entry for some in folders for entries in for_each_file(store, opened, some) for entry in entries)
+            for some in batched(found, _FILES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(map(described, some)), batch.schema)
 
     return entries.mapInArrow(open_folders, _ENTRY)
 
 
-def list_objects(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+def list_objects(
+    spark: SparkSession, root: str, folders: DataFrame | None = None, *, levels: int = 2, hidden: bool = False
+) -> DataFrame:
     """The files in the nested folders below ``root``: the columns of ``lake_files``, and each one's ``path``.
 
-    Names that begin with a dot are skipped. ``folders``, one column of paths relative to the root, narrows
-    the search. Each subfolder, which in a raw area is a period, is searched by a task of its own.
+    ``folders``, one column of paths relative to the root, narrows the search. Names that begin with a dot are
+    skipped unless ``hidden`` is set. The first ``levels`` of folders, in a raw area the periods and their
+    locations, are only named by the task that finds them, and are dealt out to all tasks before they are opened.
     """
     root = storage.qualified(spark, root)
     if folders is None:
         folders = local_frame(spark, [("",)], "path string")
-    top_level = _opened(folders.toDF("path").to(_ENTRY), root, recursive=False)
-    return _opened(spread(top_level, "path"), root, recursive=True).where("object_key IS NOT NULL")
+    entries = folders.toDF("path").to(_ENTRY)
+    for _ in range(levels):
+        entries = spread(_opened(entries, root, False, hidden), "path")
+    return _opened(entries, root, True, hidden).where("object_key IS NOT NULL")
 
 
 def with_bodies(listing: DataFrame, root: str) -> DataFrame:
@@ -169,9 +198,19 @@ def write_buckets(objects: DataFrame, root: str) -> DataFrame:
     return written.select("bucket_name").distinct()
 
 
+def bucket_root(root: str, bucket_name: str) -> str:
+    """The folder in which :func:`write_buckets` stores one bucket."""
+    return storage.join(root, _BUCKET_PREFIX + bucket_name.encode().hex().upper())
+
+
+def with_bucket_names(found: DataFrame) -> DataFrame:
+    """Split the keys of files found in a folder that :func:`write_buckets` filled into bucket and key."""
+    folder, key = (F.split("object_key", "/", 2)[part] for part in (0, 1))
+    name = F.unhex(F.replace(folder, F.lit(_BUCKET_PREFIX))).cast("string")
+    return found.withColumns({"bucket_name": name, "object_key": key})
+
+
 def read_buckets(buckets: DataFrame, root: str, prefix: str) -> DataFrame:
     """The objects under ``prefix`` in the given buckets of a folder that :func:`write_buckets` filled."""
     found = read_objects(buckets.sparkSession, root, buckets.select(F.concat(_bucket_folder(), F.lit(prefix))))
-    folder, key = (F.split("object_key", "/", 2)[part] for part in (0, 1))
-    name = F.unhex(F.replace(folder, F.lit(_BUCKET_PREFIX))).cast("string")
-    return found.select(name.alias("bucket_name"), key.alias("object_key"), "last_modified", "body")
+    return with_bucket_names(found).select("bucket_name", "object_key", "last_modified", "body")

@@ -60,13 +60,14 @@ def documents_of(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("object_key").startswith(RAW_PREFIX))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather documents of all buckets of a snapshot, ready to be parsed.
+def with_busy_cores(objects: DataFrame) -> DataFrame:
+    """JSON compresses so well that a few splits can hold work for all cores. Only then are bodies shuffled."""
+    return spread(objects, "object_key") if leaves_cores_idle(objects) else objects
+
 
-    JSON compresses so well that a few splits can hold work for all cores. Only then are bodies shuffled.
-    """
-    documents = documents_of(read_table(spark, data_dir, "raw_objects"))
-    return spread(documents, "object_key") if leaves_cores_idle(documents) else documents
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather documents of all buckets of a snapshot, ready to be parsed."""
+    return with_busy_cores(documents_of(read_table(spark, data_dir, "raw_objects")))
 
 
 def read_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,14 @@
 """Small file operations through Hadoop's API, which reaches every store that Spark is set up for."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How the name of a file begins while it is being written.
+UNFINISHED = ".unfinished-"
+
 
 def join(root: str, *parts: str) -> str:
     """Join a path or URI and further parts with single slashes."""
@@ -57,14 +61,33 @@ def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield name
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = True) -> None:
+    """Create one small UTF-8 file in one step, so that a reader finds the former text or all of the new.
+
+    Without ``replace``, a file that is already there stays and :class:`FileExistsError` is raised.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, qualified(spark, path))
+    unfinished = hadoop.Path(location.getParent(), f"{UNFINISHED}{uuid4().hex}")
+    choice = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(choice, 1)
+    options[0] = choice.OVERWRITE if replace else choice.NONE
     try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
+        with closing(file_system.create(unfinished)) as stream:
+            stream.write(text.encode("utf-8"))
+        hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf()).rename(unfinished, location, options)
+    except Exception as error:
+        file_system.delete(unfinished, False)
+        if not replace and file_system.exists(location):
+            raise FileExistsError(path) from error
+        raise
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
 
 
 class OwnFolder:
