@@ -42,7 +42,7 @@ def _rewrite(table: StoredTable, partitions: Sequence[Row]) -> None:
         if dict(rewritten.groupBy(table.partition_label()).count().collect()) != row_counts:
             raise CheckFailed(f"Compacting {table.path} would change its row counts; the old files were kept.")
 
-    table.rewrite(table.read_partitions(list(row_counts)), verify=verify, arrange=one_task_per_file)
+    table.rewrite(table.read_partitions(list(row_counts)), keep_layout=True, verify=verify, arrange=one_task_per_file)
 
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES, files_per_pass: int = 8_192) -> DataFrame:

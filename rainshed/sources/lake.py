@@ -1,6 +1,7 @@
 """Where things lie in a lake."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from rainshed.functions.object_keys import RAW_PREFIX
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import DAY_PARTS, DIMENSION_TABLE, FACT_COLUMNS, FACT_TABLE, KEY, LOCATION_COLUMNS, schema_of
 from rainshed.parallel import leaves_cores_idle, run_together
+from rainshed.sources import storage
 from rainshed.sources.scratch import scratch_folder
 from rainshed.sources.snapshot import read_table
 from rainshed.sources.storage import join
 from rainshed.sources.stored_table import StoredTable
+from rainshed.sources.versioned_table import VersionedTable
 
 PER_BUCKET = ("bucket_name",)
 
@@ -31,16 +34,41 @@ class CuratedArea:
     quality_path: str
     scope: tuple[str, ...] = ()
 
+    @property
+    def _measures_path(self) -> str:
+        return join(self.path, "_added_measures")
+
+    def added_measures(self) -> dict[str, T.DataType]:
+        """The columns that the fact has gained since it was designed. Files that lack one read as null."""
+        names = sorted(name for name in storage.children(self.spark, self._measures_path) if not name.startswith("."))
+        return {
+            name: T.DataType.fromDDL(storage.read_text(self.spark, join(self._measures_path, name))) for name in names
+        }
+
+    def add_measure(self, name: str, data_type: T.DataType) -> None:
+        """Declare one more column of the fact, for all its later readers and writers. No data file changes."""
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", name) or name in (*self.scope, *FACT_COLUMNS):
+            raise ValueError(f"{name!r} cannot be the name of a new measure.")
+        if self.added_measures().get(name, data_type) != data_type:
+            raise ValueError(f"The measure {name} already has another type.")
+        storage.write_text(self.spark, join(self._measures_path, name), data_type.simpleString())
+
     def fact_with(self, **extra_columns: T.DataType) -> StoredTable:
         """The fact with bookkeeping columns of a job, which its other readers do not see."""
-        schema = schema_of(*self.scope, *FACT_COLUMNS, **extra_columns)
-        return StoredTable(self.spark, join(self.path, FACT_TABLE), schema, (*self.scope, *DAY_PARTS), KEY)
+        added = self.added_measures()
+        schema = schema_of(*self.scope, *FACT_COLUMNS, **added, **extra_columns)
+        return StoredTable(self.spark, join(self.path, FACT_TABLE), schema, (*self.scope, *DAY_PARTS), KEY, (*added,))
 
     @property
     def fact(self) -> StoredTable:
         """One row per location and hour, partitioned by UTC day."""
         return self.fact_with()
 
+    @property
+    def fact_versions(self) -> VersionedTable:
+        """A fact whose loads are kept as numbered versions."""
+        return VersionedTable(replace(self.fact, path=join(self.path, f"{FACT_TABLE}_versions")))
+
     @property
     def dimension(self) -> StoredTable:
         """The attributes of the locations."""
@@ -50,8 +78,13 @@ class CuratedArea:
     def write_report(self, report: DataFrame) -> None:
         """Replace each lake's latest quality report with one JSON file; ``report`` has a row per lake."""
         dated = report.coalesce(1).withColumn("checked_at", F.current_timestamp())
-        writer = dated.write.mode("overwrite").partitionBy(*self.scope)
-        writer.options(partitionOverwriteMode="dynamic", timeZone="UTC").json(self.quality_path)
+        if self.scope:
+            writer = dated.write.mode("overwrite").partitionBy(*self.scope)
+            writer.options(partitionOverwriteMode="dynamic", timeZone="UTC").json(self.quality_path)
+        else:
+            # Spark would empty a folder without partitions before it writes, and a failure would leave no report.
+            [(line,)] = dated.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).collect()
+            storage.write_text(self.spark, join(self.quality_path, "report.json"), f"{line}\n")
 
 
 @dataclass(frozen=True)
@@ -88,19 +121,19 @@ def scratch_lake(spark: SparkSession, scope: tuple[str, ...] = ()) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"), scope)
 
 
-def restore_fact(lake: Lake, data_dir: str) -> StoredTable:
-    """Fill the fact of an empty lake with what a snapshot recorded, repeated rows included.
+def restore_fact(lake: Lake, data_dir: str, table: str = FACT_TABLE) -> StoredTable:
+    """Fill the fact of an empty lake with the rows of a snapshot's table that have a time, repeated ones included.
 
     Each split of the snapshot is written as it is, a file per day in it. Only a small one is shuffled first.
     """
-    recorded = read_table(lake.spark, data_dir, FACT_TABLE)
+    recorded = read_table(lake.spark, data_dir, table).where("observed_at IS NOT NULL")
     lake.curated.fact.append(with_fact_columns(recorded), keep_layout=not leaves_cores_idle(recorded))
     return lake.curated.fact
 
 
-def restore_dimension(lake: Lake, data_dir: str) -> StoredTable:
+def restore_dimension(lake: Lake, data_dir: str, table: str = DIMENSION_TABLE) -> StoredTable:
     """Fill the dimension of an empty lake with what a snapshot recorded."""
-    lake.curated.dimension.append(read_table(lake.spark, data_dir, DIMENSION_TABLE), keep_layout=True)
+    lake.curated.dimension.append(read_table(lake.spark, data_dir, table), keep_layout=True)
     return lake.curated.dimension
 
 

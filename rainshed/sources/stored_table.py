@@ -16,19 +16,28 @@ from rainshed.sources.literals import local_frame
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The folder at ``path``, read with a declared schema and written in files of even size."""
+    """The folder at ``path``, read with a declared schema and written in files of even size.
+
+    Rows that are written may lack the ``optional`` columns, which are then null.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        if not storage.exists(self.spark, self.path):
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        """All rows; none before the first write. An interrupted rewrite is read as if it had finished."""
+        rows = None
+        for entry in self._pending_entries():
+            journal = self._read_folder(storage.join(entry, "rows"))
+            if not self.partition_by:
+                return journal
+            former = self._read_folder(self.path) if rows is None else rows
+            rows = former.where(~self.in_partitions(self.partitions_of(journal))).union(journal)
+        return self._read_folder(self.path) if rows is None else rows
 
     def partition_label(self) -> Column:
         """A text that names the partition of a row."""
@@ -54,22 +63,30 @@ class StoredTable:
         ``keep_layout`` saves the shuffle where the tasks of ``rows`` already make files of a good size.
         """
         self.recover()
-        self._write(rows if keep_layout else self._arranged(rows), "overwrite", "static")
+        self._write(rows if keep_layout else self.arranged(rows), "overwrite", "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, with rows that do not derive from them."""
+        """Replace the partitions that ``rows`` fall in, with rows that do not derive from them.
+
+        A write that fails leaves the former rows. Spark sees to that for partitions, but it empties a table
+        without any before it writes, so such a table is replaced through the journal.
+        """
         self.recover()
-        self._write(self._arranged(rows), "overwrite", "dynamic")
+        if self.partition_by:
+            self._write(self.arranged(rows), "overwrite", "dynamic")
+        else:
+            self.rewrite(rows)
 
     def append(self, rows: DataFrame, *, keep_layout: bool = False) -> None:
         """Add rows as new files."""
         self.recover()
-        self._write(rows if keep_layout else self._arranged(rows), "append", "static")
+        self._write(rows if keep_layout else self.arranged(rows), "append", "static")
 
     def rewrite(
         self,
         rows: DataFrame,
         *,
+        keep_layout: bool = False,
         verify: Callable[[DataFrame], None] | None = None,
         arrange: Callable[[DataFrame], DataFrame] | None = None,
         keep_journal: bool = False,
@@ -77,25 +94,28 @@ class StoredTable:
         """Replace the partitions that ``rows`` fall in, with rows that derive from them.
 
         Spark drops a partition before it moves the new one in, and a stop in between would lose rows
-        that exist nowhere else. So the rows first go to a journal beside the table, from which the next
-        writer finishes an interrupted rewrite.
+        that exist nowhere else. So the rows first go to a journal beside the table. Readers look there
+        after a stop, and the next writer finishes the rewrite. The journal already has the table's layout,
+        so copying it takes no shuffle.
 
+        ``keep_layout`` saves the other shuffle too, where the tasks of ``rows`` make files of a good size.
         ``verify`` sees the journal before the table is touched and refuses it by raising. ``arrange``
-        deals the rows out to the writing tasks in place of the usual way. With ``keep_journal`` the
+        deals the journal's rows out to the tasks that write the table. With ``keep_journal`` the
         journal, which holds all columns of ``rows``, is returned and lasts until the application ends.
         """
         entry = storage.OwnFolder(self.spark, self._journal_path, "rewrite")
         rows_path = storage.join(entry.path, "rows")
         try:
-            rows.write.parquet(rows_path)
-            journal = self.spark.read.schema(rows.schema).parquet(rows_path)
+            laid_out = rows if keep_layout else self.arranged(rows)
+            laid_out.write.partitionBy(*self.partition_by).parquet(rows_path)
+            journal = self.spark.read.schema(rows.schema).parquet(rows_path).select(*rows.columns)
             if verify:
                 verify(journal)
         except Exception:
             entry.remove()
             raise
         pending = storage.OwnFolder(self.spark, entry.path, "pending")
-        self._write((arrange or self._arranged)(journal), "overwrite", "dynamic")
+        self._write(arrange(journal) if arrange else journal, "overwrite", "dynamic")
         pending.remove()
         if keep_journal:
             entry.remove_at_exit()
@@ -105,25 +125,36 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run began. Its journal is marked as replayed and left in place."""
-        for name in list(storage.children(self.spark, self._journal_path)):
-            entry = storage.join(self._journal_path, name)
+        for entry in self._pending_entries():
+            self._write(self._read_folder(storage.join(entry, "rows")), "overwrite", "dynamic")
+            storage.write_text(self.spark, storage.join(entry, "replayed"), "")
+
+    def _pending_entries(self) -> list[str]:
+        journal, pending = self._journal_path, []
+        for entry in (storage.join(journal, name) for name in storage.children(self.spark, journal)):
             marks = list(storage.children(self.spark, entry))
             if "replayed" not in marks and any(mark.startswith("pending") for mark in marks):
-                journal = self.spark.read.schema(self.schema).parquet(storage.join(entry, "rows"))
-                self._write(self._arranged(journal), "overwrite", "dynamic")
-                storage.write_text(self.spark, storage.join(entry, "replayed"), "")
+                pending.append(entry)
+        return pending
+
+    def _read_folder(self, path: str) -> DataFrame:
+        if not storage.exists(self.spark, path):
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     @property
     def _journal_path(self) -> str:
         parent, _, name = storage.qualified(self.spark, self.path).rpartition("/")
         return storage.join(parent, "_journal", name)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def arranged(self, rows: DataFrame) -> DataFrame:
         """Give each partition one task, or as many as it takes to keep them within Spark's advisory size."""
         # Without any key, a small unpartitioned table would be dealt out into a tiny file per core.
-        return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table")
+        return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table").drop("_table")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
+        for name in set(self.optional).difference(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(self.schema[name].dataType))
         rows, order = rows.select(*self.schema.names), (*self.partition_by, *self.sort_by)
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.mode(mode)
         writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.partition_by).parquet(self.path)

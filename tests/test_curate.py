@@ -5,12 +5,15 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import standard_reports
 from rainshed.errors import GateClosed
 from rainshed.jobs.curate import curate, curate_folder
 from rainshed.jobs.quarantine import curate_partially, quarantine_tables
 from rainshed.sources.lake import PER_BUCKET
+from rainshed.sources.stored_table import StoredTable
 from tests.builders import DAY, at, document, hourly, stored, write_file
 from tests.comparing import data_files, rows_of, values_of
 
@@ -81,6 +84,25 @@ def test_each_bucket_passes_the_gate_on_its_own_and_a_closed_gate_writes_nothing
     assert values_of(area.dimension.read().where(is_good), "location_id") == ["birch"]
 
 
+def test_a_write_that_fails_keeps_the_former_dimension_and_report(spark, lake, monkeypatch):
+    write_file(Path(lake.raw_path, "a.json"), document())
+    curate_folder(lake.raw_path, lake.curated)
+    before = data_files(lake.curated.dimension.path), data_files(lake.curated.quality_path)
+    write_file(Path(lake.raw_path, "b.json"), document(location_id="birch"))
+
+    def failing_in_tasks(rows: DataFrame) -> DataFrame:
+        return rows.where(F.assert_true(F.spark_partition_id() < 0, "made to fail for this test").isNull())
+
+    arranged = StoredTable.arranged
+    monkeypatch.setattr(StoredTable, "arranged", lambda table, rows: failing_in_tasks(arranged(table, rows)))
+    with pytest.raises(Exception, match="made to fail"):
+        curate_folder(lake.raw_path, lake.curated)
+    with pytest.raises(Exception, match="made to fail"):
+        lake.curated.write_report(failing_in_tasks(spark.range(1)))
+    assert (data_files(lake.curated.dimension.path), data_files(lake.curated.quality_path)) == before
+    assert values_of(lake.curated.dimension.read(), "location_id") == ["alder"]
+
+
 def test_a_folder_without_documents_fails_with_its_metrics(lake):
     with pytest.raises(GateClosed) as failure:
         curate_folder(lake.raw_path, lake.curated)

@@ -6,17 +6,26 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from rainshed.parallel import run_together
+from rainshed.sources import storage
 from rainshed.sources.key_paths import key_to_path, path_to_key
 from rainshed.sources.literals import local_frame
-from rainshed.sources.objects import for_each_file, read_buckets, read_objects, write_buckets, write_objects
+from rainshed.sources.objects import (
+    for_each_file,
+    list_objects,
+    read_buckets,
+    read_objects,
+    write_buckets,
+    write_objects,
+)
 from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 from tests.builders import stored, write_file
-from tests.comparing import data_files, rows_of
+from tests.comparing import data_files, rows_of, values_of
 
-AWKWARD_PIECES = ["a", "/", ".", "..", "%", "%-", "%2E", "%+", ".json", "\0", "\n", "é" * 130, "." * 61]
+AWKWARD_PIECES = ["a", "/", ".", "..", "%", "%-", "%2E", "%+", "%escaped~", ".json", "\0", "\n", "é" * 130, "." * 61]
 KEYS = st.lists(st.sampled_from(AWKWARD_PIECES), max_size=8).map("".join)
 
 
@@ -24,10 +33,9 @@ KEYS = st.lists(st.sampled_from(AWKWARD_PIECES), max_size=8).map("".join)
 @example("x" * 297 + ".json")
 @settings(deadline=None, derandomize=True, max_examples=500)
 def test_any_key_has_a_safe_path_that_leads_back_to_it(key):
-    *folders, name = names = key_to_path(key).split("/")
+    names = key_to_path(key).split("/")
     assert all(0 < len(part.encode()) <= 255 and not part.startswith(".") and "\0" not in part for part in names)
-    assert name.endswith(".json") and not any(folder.endswith(".json") for folder in folders)
-    assert path_to_key("/".join(names)) == key
+    assert path_to_key("/".join(names)) == path_to_key(key_to_path(key, is_taken=lambda *_: True)) == key
 
 
 def test_a_regular_key_is_its_own_path():
@@ -46,6 +54,32 @@ def test_objects_come_back_from_files_as_they_were(table, tmp_path):
     assert found == sorted((row["bucket_name"], row["object_key"], row["body"]) for row in objects)
 
 
+@pytest.mark.parametrize("keys", [["a", "a/b", "a/b/c"], ["a/b/c", "a/b", "a"], ["", "/", "//"]])
+def test_a_key_may_be_the_folder_of_another_whichever_comes_first(table, spark, tmp_path, keys):
+    for body in ("first", "second"):
+        write_objects(
+            table("raw_objects", [stored("", body, object_key=key) for key in keys]).coalesce(1), str(tmp_path)
+        )
+    found = rows_of(read_objects(spark, str(tmp_path)), "object_key", "body")
+    assert found == [(key, "second") for key in sorted(keys)]
+
+
+def test_the_locations_of_a_single_period_are_listed_by_all_tasks(spark, tmp_path):
+    for number in range(2_000):
+        write_file(tmp_path / f"period=one/location_id={number}/weather.json", "{}")
+    per_task = values_of(list_objects(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2_000 and len(per_task) == spark.sparkContext.defaultParallelism and max(per_task) < 600
+
+
+def test_a_text_file_is_replaced_only_on_request(spark, tmp_path):
+    path = str(tmp_path / "new" / "note")
+    for text in ("first", "ünï"):
+        storage.write_text(spark, path, text)
+    with pytest.raises(FileExistsError):
+        storage.write_text(spark, path, "third", replace=False)
+    assert storage.read_text(spark, path) == "ünï" and len(list(tmp_path.glob("new/*"))) == 1
+
+
 def test_a_task_that_dies_halfway_leaves_each_object_once(spark, tmp_path, setting):
     def die_on_first_attempt(batches):
         for number, batch in enumerate(batches):
@@ -124,7 +158,7 @@ def test_a_rewrite_that_fails_its_check_leaves_the_table_alone(numbers):
     assert data_files(numbers.path) == before
 
 
-def test_the_next_writer_finishes_an_interrupted_rewrite_once(spark, numbers, monkeypatch):
+def test_readers_see_through_an_interrupted_rewrite_and_the_next_writer_finishes_it(spark, numbers, monkeypatch):
     def stop_with_partition_destroyed(*_):
         for file in Path(numbers.path, "part=1").glob("*.parquet"):
             file.write_bytes(b"")
@@ -133,6 +167,7 @@ def test_the_next_writer_finishes_an_interrupted_rewrite_once(spark, numbers, mo
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(StoredTable, "_write", stop_with_partition_destroyed)
         numbers.rewrite(numbers.read_partitions(["1"]).selectExpr("value + 10 AS value", "part"))
+    assert rows_of(numbers.read()) == [(2, 2), (11, 1)]
 
     numbers.append(local_frame(spark, [(3, 1)], numbers.schema))
     numbers.recover()
