@@ -6,21 +6,20 @@ and every step before the ledger can be repeated.
 """
 
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rainshed.functions.weather import with_fact_columns
-from rainshed.model import KEY, OBSERVATION_COLUMNS, PRECEDENCE, schema_of
+from rainshed.jobs.publish import compared_with_fact, fact_key
+from rainshed.jobs.upsert import apply_changes
+from rainshed.model import OBSERVATION_COLUMNS, schema_of
 from rainshed.operators.documents import hourly_rows, is_hour, opens_document
-from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import is_invalid, valid_rows
 from rainshed.parallel import run_together
-from rainshed.sources import storage
 from rainshed.sources.lake import Lake
 from rainshed.sources.objects import list_objects, with_bodies
+from rainshed.sources.runs import complete_run, next_run, record_run, rows_before
 from rainshed.sources.scratch import materialize, staged
 
 _COUNTERS = ("document_count", "invalid_count", "touched_keys", "new_keys")
@@ -42,7 +41,7 @@ class IncrementalLoad:
 
     def run(self, documents: DataFrame, modified_before: datetime | None = None) -> int:
         """Upsert the valid rows of the documents not yet loaded, the latest fetch winning; return the run's number."""
-        run_no = self._next_run_no()
+        run_no = next_run(self.ledger)
         if modified_before is not None:
             documents = documents.where(F.col("last_modified") < modified_before)
         self._load(documents if run_no == 1 else self._unseen_documents(documents, run_no), run_no)
@@ -50,7 +49,7 @@ class IncrementalLoad:
 
     def run_on_folder(self, raw_path: str) -> int:
         """The same for the files in the nested folders below ``raw_path``, of which only the new ones are opened."""
-        run_no = self._next_run_no()
+        run_no = next_run(self.ledger)
         self._load(with_bodies(self._unseen(list_objects(self._spark, raw_path), run_no), raw_path), run_no)
         return run_no
 
@@ -59,32 +58,25 @@ class IncrementalLoad:
         so_far = Window.partitionBy(*self._scope).orderBy("run_no")
         return self.ledger.read().withColumn("fact_rows", F.sum("new_keys").over(so_far))
 
-    def _completion_mark(self, run_no: int) -> str:
-        return storage.join(self.ledger.path, f"run_no={run_no}", "_complete")
-
-    def _next_run_no(self) -> int:
-        return next(number for number in count(1) if not storage.exists(self._spark, self._completion_mark(number)))
-
     def _load(self, documents: DataFrame, run_no: int) -> None:
         rows = hourly_rows(documents, self._version, keep_empty=True)
-        with staged(rows.select(*self._version, "hour_index", *OBSERVATION_COLUMNS)) as parsed:
-            keys = self._upsert(valid_rows(parsed), run_no)
-            loaded = parsed.where(opens_document()).select(*self._version)
+        with (
+            staged(rows.select(*self._version, "hour_index", *OBSERVATION_COLUMNS)) as parsed,
+            compared_with_fact(self.fact, valid_rows(parsed)) as compared,
+        ):
+            # Each key remembers the run that first brought it, so a repeated run counts the same new keys.
+            first_run_no = F.when(F.col("action") == "inserted", run_no).otherwise(F.col("first_run_no"))
+            keys = compared.withColumn("first_run_no", first_run_no)
             run_together(
                 self._spark,
-                lambda: self._record(self.manifest.path, run_no, loaded),
-                lambda: self._record(self.ledger.path, run_no, self._counters(parsed, keys, run_no)),
+                lambda: apply_changes(self.fact, keys, fact_key(self.fact)),
+                lambda: record_run(self.manifest, run_no, parsed.where(opens_document()).select(*self._version)),
+                lambda: record_run(self.ledger, run_no, self._counters(parsed, keys, run_no)),
             )
-        storage.write_text(self._spark, self._completion_mark(run_no), "")
-
-    @staticmethod
-    def _record(table_path: str, run_no: int, rows: DataFrame) -> None:
-        """Replace a run's folder, even with no rows, so that nothing is left of a stopped attempt."""
-        rows.write.mode("overwrite").parquet(storage.join(table_path, f"run_no={run_no}"))
+        complete_run(self.ledger, run_no)
 
     def _unseen(self, listing: DataFrame, run_no: int) -> DataFrame:
-        loaded = self.manifest.read().where(F.col("run_no") < run_no)
-        return listing.join(loaded, list(self._version), "left_anti")
+        return listing.join(rows_before(self.manifest, run_no), list(self._version), "left_anti")
 
     def _unseen_documents(self, documents: DataFrame, run_no: int) -> DataFrame:
         """Compare only the keys with the manifest, so that older bodies are neither shuffled nor parsed."""
@@ -93,26 +85,6 @@ class IncrementalLoad:
         recent = documents.where(F.col("last_modified") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
         return recent.join(unseen, list(self._version), "left_semi")
 
-    def _upsert(self, observations: DataFrame, run_no: int) -> DataFrame:
-        """Merge into the touched days and return the batch's keys.
-
-        Each key remembers the run that first brought it, so a repeated run counts the same new keys.
-        """
-        columns = (*self._scope, *OBSERVATION_COLUMNS)
-        days = self.fact.partitions_of(with_fact_columns(observations))
-        stored = self.fact.read_partitions(days).select(
-            *columns, F.coalesce("first_run_no", F.lit(0)).alias("first_run_no"), F.lit(False).alias("in_batch")
-        )
-        batch = observations.select(*columns, F.lit(run_no).alias("first_run_no"), F.lit(True).alias("in_batch"))
-        merged = latest_by_key(
-            stored.unionByName(batch),
-            (*KEY, *self._scope),
-            PRECEDENCE,
-            F.min("first_run_no").alias("first_run_no"),
-            F.max("in_batch").alias("in_batch"),
-        )
-        return self.fact.rewrite(with_fact_columns(merged), keep_journal=True).where("in_batch")
-
     def _counters(self, parsed: DataFrame, keys: DataFrame, run_no: int) -> DataFrame:
         of_rows = parsed.select(
             *self._scope,

@@ -1,69 +1,67 @@
-"""Ways to bring a batch into tables that already hold data, rewriting only the days that it touches."""
+"""Ways to bring a batch into tables that already hold data, changing only the days that it touches."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.weather import with_fact_columns
-from rainshed.model import ATTRIBUTES, DAY_PARTS, KEY, LOCATION_COLUMNS, MEASURES, OBSERVATION_COLUMNS, PRECEDENCE
+from rainshed.jobs.upsert import apply_changes, compare
+from rainshed.model import ATTRIBUTES, DAY_PARTS, KEY, LOCATION_COLUMNS, MEASURES, PRECEDENCE
+from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import latest_by_key, latest_valid_observations, without_copies
-from rainshed.operators.quality import valid_rows
+from rainshed.sources.scratch import materialize, staged
 from rainshed.sources.stored_table import StoredTable
+from rainshed.sources.versioned_table import VersionedTable
 
 
 def _scope_of(fact: StoredTable) -> list[str]:
     return [name for name in fact.partition_by if name not in DAY_PARTS]
 
 
+def fact_key(fact: StoredTable) -> tuple[str, ...]:
+    """The columns that tell a fact's rows apart."""
+    return (*KEY, *_scope_of(fact))
+
+
 def overwrite_days(fact: StoredTable, readings: DataFrame) -> None:
     """Replace each day that has a valid reading with the batch's latest ones. Its former rows all go."""
     fact.replace_partitions(with_fact_columns(latest_valid_observations(readings, _scope_of(fact))))
 
 
+def publish_version(fact: VersionedTable, readings: DataFrame, note: str = "") -> int:
+    """Like :func:`overwrite_days`, but as a new version, even if no reading is valid. Returns its number."""
+    return fact.publish(with_fact_columns(latest_valid_observations(readings, _scope_of(fact.layout))), note)
+
+
 def merge_newer(fact: StoredTable, readings: DataFrame) -> DataFrame:
     """Upsert the valid readings that are newer than what is stored; return the fact with each key's ``action``.
 
-    The action is ``inserted``, ``updated`` or ``kept``; a stored row wins a tie in ``ingested_at``. Both
-    sides go through one aggregation, which deduplicates the batch and matches it in the same shuffle.
+    The action is ``inserted``, ``updated`` or ``kept``; a stored row wins a tie in ``ingested_at``.
     """
-    batch = valid_rows(readings).select(*OBSERVATION_COLUMNS)
-    days = fact.partitions_of(with_fact_columns(batch))
-    stored = fact.read_partitions(days).select(*OBSERVATION_COLUMNS)
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
-    winners = latest_by_key(both, KEY, ("ingested_at", "is_stored", *MEASURES), F.max("is_stored").alias("was_stored"))
+    with staged(with_fact_columns(latest_valid_observations(readings))) as batch:
+        changes = materialize(compare(fact, batch, KEY, ["ingested_at"]).where("action <> 'kept'"))
+    apply_changes(fact, changes, KEY)
+    merged = without_copies(fact.read(), *MEASURES, "ingested_at")
+    return join_lookup(merged, changes.select(*KEY, "action"), KEY, "left").fillna({"action": "kept"})
 
-    action = F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    merged = with_fact_columns(winners.select(*OBSERVATION_COLUMNS, action.alias("action")))
-    touched = fact.rewrite(merged, keep_journal=True).select(*OBSERVATION_COLUMNS, "action")
-    untouched = without_copies(fact.read().where(~fact.in_partitions(days)), *MEASURES, "ingested_at")
-    return touched.unionByName(untouched.withColumn("action", F.lit("kept")))
+
+@contextmanager
+def compared_with_fact(fact: StoredTable, observations: DataFrame) -> Iterator[DataFrame]:
+    """The greatest observation of each key, by fetch time and then by measures, with its ``action`` on the fact."""
+    with staged(with_fact_columns(latest_by_key(observations, fact_key(fact), PRECEDENCE))) as batch:
+        with staged(compare(fact, batch, fact_key(fact), PRECEDENCE)) as compared:
+            yield compared
 
 
 def upsert_latest(fact: StoredTable, observations: DataFrame) -> None:
     """Keep per key the greatest of the stored row and the given ones, by fetch time and then by measures.
 
-    As this is a maximum, batches can come in any order and any number of times. ``observations`` are
-    read twice, so they should be stored.
-    """
-    scope = _scope_of(fact)
-    batch = observations.select(*scope, *OBSERVATION_COLUMNS)
-    stored = fact.read_partitions(fact.partitions_of(with_fact_columns(batch))).select(*batch.columns)
-    merged = with_fact_columns(latest_by_key(stored.unionByName(batch), (*KEY, *scope), PRECEDENCE))
-    if stored.isEmpty():
-        fact.replace_partitions(merged)
-    else:
-        fact.rewrite(merged)
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, key: tuple[str, ...] = KEY) -> list[str]:
-    """Append one of the given rows for each key that the table lacks; return the partitions they fall in.
-
-    The table itself is the record of what was seen, so a repeated or half-finished append doubles
-    nothing. The key must determine the partition. ``rows`` are read twice, so they should be stored.
+    As this is a maximum, batches can come in any order and any number of times.
     """
-    partitions = table.partitions_of(rows)
-    seen = table.read_partitions(partitions).select(*key)
-    table.append(rows.dropDuplicates(list(key)).join(seen, list(key), "left_anti"))
-    return partitions
+    with compared_with_fact(fact, observations) as compared:
+        apply_changes(fact, compared, fact_key(fact))
 
 
 def upsert_locations(dimension: StoredTable, readings: DataFrame) -> DataFrame:

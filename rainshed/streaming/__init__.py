@@ -2,6 +2,6 @@
 
 No row is too late for these jobs: backfills arrive weeks after the hours they describe, so there are no
 watermarks. Spark's state store therefore holds only aggregates, per day, window or location. What has to
-be remembered per location hour or per object stays in day-partitioned tables, of which a batch reads only
-the days that it touches.
+be remembered per location hour or per object stays in day-partitioned tables. A batch scans the keys of the
+days that it touches, and shuffles and writes only the rows of its own keys.
 """

@@ -10,9 +10,11 @@ from rainshed.audits.objects import announced_objects, object_verdict
 from rainshed.functions.utc import utc_date
 from rainshed.jobs.publish import upsert_latest
 from rainshed.jobs.quarantine import set_aside
+from rainshed.jobs.upsert import rows_with_keys
 from rainshed.model import DAY_PARTS, OBJECT_ID, schema_of
 from rainshed.operators.documents import hourly_rows
 from rainshed.operators.joins import join_lookup
+from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import valid_rows
 from rainshed.sources.lake import Lake
 from rainshed.sources.snapshot import documents_of
@@ -59,7 +61,7 @@ def match_notifications(
 
     Spark's outer join of two streams needs watermarks, which would drop a late partner. So both streams
     are logged by the day of writing, a notification under each day whose objects it could announce, and
-    each batch matches anew the days that it adds to.
+    each batch appends a new match for the objects that it names. The one with the most notifications holds.
     """
     written = objects.select(*OBJECT_ID, F.col("last_modified").alias("at"), utc_date("last_modified").alias("date"))
     possible_dates = F.sequence(utc_date(F.col("sent_at") - within), utc_date("sent_at"))
@@ -67,6 +69,7 @@ def match_notifications(
         *OBJECT_ID, F.col("sent_at").alias("at"), F.explode(possible_dates).alias("date"), "event_id"
     )
     arrivals = announced.unionByName(written, allowMissingColumns=True)
+    key = (*OBJECT_ID, "date")
     log = lake.table("control/notification_log", arrivals.schema, ("date",))
     matches = lake.table(
         "quality/notification_matches",
@@ -77,6 +80,9 @@ def match_notifications(
     def match(batch: DataFrame, _: int) -> None:
         # A replayed batch is logged twice, which is no different from a redelivery.
         log.append(batch)
-        matches.replace_partitions(_timely_notifications(log.read_partitions(log.partitions_of(batch)), within))
+        matches.append(_timely_notifications(rows_with_keys(log, batch, key), within))
 
-    return StreamJob(lake, {"notification_matches": each_batch(arrivals, match)}, lambda: matches.read().drop("date"))
+    def latest_matches() -> DataFrame:
+        return latest_by_key(matches.read(), key, ("event_count", "first_sent_at")).drop("date")
+
+    return StreamJob(lake, {"notification_matches": each_batch(arrivals, match)}, latest_matches)

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from rainshed.functions.utc import day_parts, utc_date
 from rainshed.functions.weather import temperature_band
-from rainshed.jobs.publish import append_unseen
-from rainshed.model import DAY_PARTS, OBSERVATION_COLUMNS, PRECEDENCE
+from rainshed.jobs.upsert import append_unseen
+from rainshed.model import DAY_PARTS, KEY, OBSERVATION_COLUMNS, PRECEDENCE
 from rainshed.operators.latest import latest_by_key
 from rainshed.operators.quality import is_invalid, valid_rows
 from rainshed.sources.lake import Lake
-from rainshed.streaming.runner import StreamJob, each_batch, mirrored_in
+from rainshed.streaming.runner import StreamJob, each_batch, mirrored_in, updated_in
 
 
 def first_readings(readings: DataFrame, lake: Lake) -> StreamJob:
     """Append each location hour to a day-partitioned table once, with its first valid reading."""
     valid = valid_rows(readings).select(*OBSERVATION_COLUMNS).withColumns(day_parts("observed_at"))
     emitted = lake.table("staged/first_readings", valid.schema, DAY_PARTS)
-    writer = each_batch(valid, lambda batch, _: append_unseen(emitted, batch))
+    writer = each_batch(valid, lambda batch, _: append_unseen(emitted, batch, KEY))
     return StreamJob(lake, {"first_readings": writer}, lambda: emitted.read().drop(*DAY_PARTS))
 
 
@@ -33,18 +33,17 @@ def quality_history(readings: DataFrame, lake: Lake) -> StreamJob:
     return StreamJob(lake, {"quality_history": mirrored_in(counters, history)}, history.read)
 
 
-def current_conditions(readings: DataFrame, lake: Lake) -> StreamJob:
-    """Keep a table of each location's most recent valid weather, which late readings of earlier hours leave alone."""
+def current_conditions(readings: DataFrame, lake: Lake, buckets: int = 16) -> StreamJob:
+    """Keep a table of each location's most recent valid weather, which late readings of earlier hours leave alone.
+
+    Locations are hashed into ``buckets``, a number that must stay the same for the life of the table, and a
+    batch rewrites only those that it changes.
+    """
     latest = latest_by_key(
         valid_rows(readings), ("location_id",), ("observed_at", *PRECEDENCE), F.count("*").alias("readings_seen")
     )
     current = latest.select(*OBSERVATION_COLUMNS, temperature_band().alias("temperature_band"), "readings_seen")
-    table = lake.table("curated/current_conditions", current.schema)
-
-    def update(changed: DataFrame, _: int) -> None:
-        table.recover()
-        most_informed = ("readings_seen", *current.drop("location_id", "readings_seen").columns)
-        table.rewrite(latest_by_key(table.read().unionByName(changed), ("location_id",), most_informed))
-
-    writer = current.writeStream.outputMode("update").foreachBatch(update)
-    return StreamJob(lake, {"current_conditions": writer}, table.read)
+    current = current.withColumn("bucket", F.pmod(F.hash("location_id"), F.lit(buckets)))
+    table = lake.table("curated/current_conditions", current.schema, ("bucket",))
+    writer = updated_in(current, table, ["location_id"], "readings_seen")
+    return StreamJob(lake, {"current_conditions": writer}, lambda: table.read().drop("bucket"))

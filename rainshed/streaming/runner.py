@@ -1,12 +1,14 @@
 """Running a streaming job, either until it has caught up or for good."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rainshed.operators.latest import latest_by_key
 from rainshed.sources.lake import Lake
+from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 
 
@@ -48,3 +50,21 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Dat
 def mirrored_in(aggregation: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Replace a table with the whole result of a small streaming aggregation after each batch."""
     return aggregation.writeStream.outputMode("complete").foreachBatch(lambda result, _: table.overwrite(result))
+
+
+def updated_in(aggregation: DataFrame, table: StoredTable, key: Sequence[str], count: str) -> DataStreamWriter:
+    """Keep a streaming aggregation in a table, rewriting only the partitions in which a batch changed a row.
+
+    ``count`` names a column that grows with every change, so a replayed batch never undoes a later one. Each
+    partition is written by one task, since Spark does not rebalance within a stream that has state.
+    """
+    others = [name for name in table.schema.names if name not in (*key, *table.partition_by, count)]
+
+    def update(batch: DataFrame, _: int) -> None:
+        with staged(batch) as changed:
+            former = table.read_partitions(table.partitions_of(changed))
+            both = former.unionByName(changed).repartition(*table.partition_by)
+            merged = latest_by_key(both, (*table.partition_by, *key), (count, *others))
+            (table.append if former.isEmpty() else table.rewrite)(merged, keep_layout=True)
+
+    return aggregation.writeStream.outputMode("update").foreachBatch(update)

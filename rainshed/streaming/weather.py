@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.functions.utc import HOUR_MICROS, utc_date
-from rainshed.jobs.publish import append_unseen
+from rainshed.jobs.upsert import append_unseen, rows_with_keys
 from rainshed.model import KEY
+from rainshed.operators.latest import latest_by_key
 from rainshed.sources import storage
 from rainshed.sources.lake import Lake
-from rainshed.streaming.runner import StreamJob, each_batch, mirrored_in
+from rainshed.streaming.runner import StreamJob, each_batch, updated_in
 
 
 def _dated(fact: DataFrame, *columns: str) -> DataFrame:
@@ -34,14 +35,14 @@ def sliding_weather(
         F.max("precipitation_mm").alias("max_precipitation_mm"),
     )
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    weather = windows.select("state", *bounds, *windows.columns[2:])
-    table = lake.table("curated/state_windows", weather.schema)
+    weather = windows.select("state", *bounds, *windows.columns[2:], utc_date("window.start").alias("date"))
+    table = lake.table("curated/state_windows", weather.schema, ("date",))
 
     queries = {
-        "window_hours": each_batch(dated, lambda batch, _: append_unseen(hours, batch)),
-        "state_windows": mirrored_in(weather, table),
+        "window_hours": each_batch(dated, lambda batch, _: append_unseen(hours, batch, KEY)),
+        "state_windows": updated_in(weather, table, ["state", "window_start"], "row_count"),
     }
-    return StreamJob(lake, queries, table.read)
+    return StreamJob(lake, queries, lambda: table.read().drop("date"))
 
 
 def _join_up(pieces: DataFrame, max_gap_hours: int, *key: str) -> DataFrame:
@@ -62,21 +63,28 @@ def _join_up(pieces: DataFrame, max_gap_hours: int, *key: str) -> DataFrame:
 def rain_spells(fact: DataFrame, lake: Lake, max_gap_hours: int = 2) -> StreamJob:
     """Group each location's rainy hours into spells, which a late hour can lengthen or bridge.
 
-    Spells are stored cut at midnight, so that a batch recomputes only the days it touches. Reading joins
-    the pieces up again; a location has at most a dozen of them per day.
+    Spells are stored cut at midnight, and a batch appends a new version of only those days of those locations
+    that it adds to. Reading takes the version with the most hours and joins the pieces up again; a location
+    has at most a dozen of them per day.
     """
+    day = ("location_id", "date")
 
-    def pieces_of(rainy: DataFrame) -> DataFrame:
+    def days_of(rainy: DataFrame) -> DataFrame:
         single = rainy.selectExpr("*", "observed_at AS first_at", "observed_at AS last_at", "1L AS rainy_hours")
-        return _join_up(single, max_gap_hours, "location_id", "date")
+        piece = F.struct("first_at", "last_at", "rainy_hours", "precipitation_mm")
+        pieces = _join_up(single, max_gap_hours, *day).groupBy(*day)
+        return pieces.agg(F.sum("rainy_hours").alias("hours"), F.collect_list(piece).alias("pieces"))
 
     dated = _dated(fact.where("precipitation_mm > 0"), "precipitation_mm")
     hours = lake.table("staged/rainy_hours", dated.schema, ("date",))
-    pieces = lake.table("curated/rain_spell_days", pieces_of(dated).schema, ("date",))
+    days = lake.table("curated/rain_spell_days", days_of(dated).schema, ("date",))
 
     def update(batch: DataFrame, _: int) -> None:
-        pieces.replace_partitions(pieces_of(hours.read_partitions(append_unseen(hours, batch))))
+        append_unseen(hours, batch, KEY)
+        days.append(days_of(rows_with_keys(hours, batch, day)))
 
-    return StreamJob(
-        lake, {"rain_spells": each_batch(dated, update)}, lambda: _join_up(pieces.read(), max_gap_hours, "location_id")
-    )
+    def spells() -> DataFrame:
+        pieces = latest_by_key(days.read(), day, ("hours", "pieces")).select("location_id", F.inline("pieces"))
+        return _join_up(pieces, max_gap_hours, "location_id")
+
+    return StreamJob(lake, {"rain_spells": each_batch(dated, update)}, spells)

@@ -47,14 +47,20 @@ def setting(spark, request) -> Callable[[str, str], None]:
     return change
 
 
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the snapshots sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture
@@ -66,3 +72,20 @@ def lake(spark, tmp_path) -> Lake:
 def table(spark) -> Callable[[str, Iterable[dict]], DataFrame]:
     """Makes a DataFrame with the schema of a named input table."""
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+
+
+@pytest.fixture
+def shuffled_rows(spark) -> Callable[[], int]:
+    """A counter of the rows written to shuffles, of which only the differences between calls mean anything."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles, written = spark.sparkContext._gateway.new_array(spark._jvm.double, 0), {}
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
+        latest_first = (stages if written else stages.take(1)).iterator()
+        while latest_first.hasNext() and (stage := latest_first.next()).stageId() not in written:
+            written[stage.stageId()] = stage.shuffleWriteRecords()
+        return sum(written.values())
+
+    return count

@@ -12,8 +12,20 @@ from rainshed.sources.snapshot import read_table
 from rainshed.streaming import equivalent_sql
 from rainshed.streaming.queries import stream_dedup_keys
 from rainshed.streaming.snapshot_jobs import STREAMS
-from tests.builders import FACT, READINGS, add_file, arrow_table, at, document, hourly, notification, reading, stored
-from tests.comparing import assert_matches_sql, rows_of, values_of
+from tests.builders import (
+    FACT,
+    READINGS,
+    add_file,
+    arrow_table,
+    at,
+    document,
+    hourly,
+    location,
+    notification,
+    reading,
+    stored,
+)
+from tests.comparing import assert_matches_sql, data_files, rows_of, values_of
 from tests.odd_rows import odd_fact, odd_locations, odd_readings
 
 type Arrivals = dict[str, list[dict]]
@@ -100,6 +112,45 @@ def test_late_hours_count_and_their_copies_in_other_batches_do_not(streamed, nam
     assert_matches_sql(result, getattr(equivalent_sql, f"STREAM_{name.upper()}"), tables)
 
 
+def many_hours() -> list[dict]:
+    return [reading(hour, f"place {number}", precipitation_mm=1.0) for number in range(400) for hour in (1, 5, 9)]
+
+
+@pytest.mark.parametrize(
+    ("name", "first", "second", "rewritten_partitions"),
+    [
+        ("dedup_keys", {READINGS: many_hours()}, {READINGS: [reading(2, "place 7")]}, 0),
+        ("current_conditions", {READINGS: many_hours()}, {READINGS: [reading(10, "place 7")]}, 1),
+        ("rain_spells", {FACT: many_hours()}, {FACT: [reading(3, "place 7", precipitation_mm=1.0)]}, 0),
+        (
+            "sliding_windows",
+            {FACT: [*many_hours(), reading(240, "place 7")], "locations": [location("place 7")]},
+            {FACT: [reading(23, "place 7")]},
+            1,
+        ),
+        (
+            "match_notifications",
+            {"raw_objects": [stored(str(number), "{}") for number in range(400)], "storage_events": []},
+            {"storage_events": [notification(1, "raw/weather/7.json")]},
+            0,
+        ),
+    ],
+)
+def test_a_batch_of_one_row_moves_only_what_belongs_to_its_key(
+    lake, tmp_path, shuffled_rows, name, first, second, rewritten_partitions
+):
+    files, shuffled = [], []
+    for arrivals in (first, second):
+        for table_name, rows in arrivals.items():
+            add_file(tmp_path / "snapshot", table_name, rows)
+        STREAMS[name](lake, str(tmp_path / "snapshot")).catch_up()
+        files.append({path for path in data_files(lake.root) if path.endswith(".parquet")})
+        shuffled.append(shuffled_rows())
+    assert files[1] - files[0]
+    assert len({Path(path).parent for path in files[0] - files[1]}) == rewritten_partitions
+    assert 0 < shuffled[1] - shuffled[0] < 100
+
+
 def test_a_started_stream_picks_up_files_as_they_arrive(lake, tmp_path):
     add_file(tmp_path, "raw_objects", [stored("a", "{}")])
     job = STREAMS["validate_objects"](lake, str(tmp_path))
