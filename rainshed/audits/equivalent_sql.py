@@ -194,11 +194,34 @@ USING (location_id, observed_at)
 GROUP BY ALL"""
 
 RAW_FACT_COVERAGE = f"""
-SELECT observed_at::DATE AS observed_date, count(in_raw) AS raw_hours,
-       count(*) - count(in_fact) AS unpublished_hours, count(*) - count(in_raw) AS hours_without_raw
-FROM (SELECT DISTINCT location_id, observed_at, 1 AS in_raw FROM {VALID_DOCUMENT_ROWS} WHERE bucket_name = 'lake_main')
-FULL JOIN (SELECT location_id, observed_at, 1 AS in_fact FROM {DISTINCT_FACT}) USING (location_id, observed_at)
-GROUP BY ALL"""
+WITH raw AS (
+    SELECT DISTINCT unnest([bucket_name, NULL]) AS bucket_name, location_id, observed_at FROM {VALID_DOCUMENT_ROWS}),
+published AS (SELECT location_id, observed_at, 1 AS in_fact FROM {DISTINCT_FACT}),
+fact_days AS (SELECT observed_at::DATE AS observed_date, count(*) AS hours FROM published GROUP BY ALL),
+raw_days AS (
+    SELECT bucket_name, observed_at::DATE AS observed_date, count(raw.location_id) AS raw_hours,
+           count(raw.location_id) FILTER (in_fact = 1) AS shared
+    FROM raw FULL JOIN published USING (location_id, observed_at) GROUP BY ALL)
+SELECT bucket_name, observed_date, raw_hours, raw_hours - shared AS unpublished_hours,
+       coalesce(hours, 0) - shared AS hours_without_raw
+FROM raw_days LEFT JOIN fact_days USING (observed_date)"""
+
+_HAS_ROWS = " AND ".join(f"json_type(doc, '$.hourly.{name}') = 'ARRAY'" for name in ARRAY_NAMES)
+
+UNSERVED_LOCATIONS = f"""
+WITH calls AS (
+    SELECT *, http_status = 200 AND json_exists(doc, '$.hourly') AND NOT json_exists(doc, '$._ingestion') AS usable,
+           coalesce({_HAS_ROWS} AND greatest({_LENGTHS}) > 0, false) AS has_rows
+    FROM {RESPONSES})
+SELECT start_date, end_date, location_id,
+       CASE WHEN count(response_id) = 0 THEN 'not_called' WHEN bool_or(usable) IS NOT TRUE THEN 'failed'
+            ELSE 'no_rows' END AS reason,
+       count(response_id) AS call_count, max(fetched_at) AS last_fetched_at,
+       last(http_status ORDER BY fetched_at, response_id) AS last_http_status
+FROM (SELECT * FROM (SELECT DISTINCT start_date, end_date FROM api_responses), (SELECT location_id FROM locations))
+LEFT JOIN calls USING (start_date, end_date, location_id)
+GROUP BY start_date, end_date, location_id
+HAVING last(has_rows ORDER BY fetched_at, response_id) FILTER (usable) IS NOT TRUE"""
 
 MISSING_HOUR_GAPS = f"""
 SELECT location_id, earlier + INTERVAL 1 HOUR AS gap_start, present - INTERVAL 1 HOUR AS gap_end,

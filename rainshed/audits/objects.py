@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rainshed.functions.json_text import is_json
 from rainshed.functions.object_keys import decode_key, is_raw_json_key
 from rainshed.model import OBJECT_ID
-from rainshed.operators.joins import join_lookup
+from rainshed.operators.joins import fits_broadcast, join_lookup
 from rainshed.sources.scratch import materialize
 
 
@@ -38,10 +38,13 @@ def validate_notifications(events: DataFrame, objects: DataFrame) -> DataFrame:
     """Check each notification's records in order, up to the first that is not a raw JSON object.
 
     Per event: the ``status``, the ``failed_position`` and the objects ``checked`` before it. Objects are
-    judged where they are scanned, once however often they are announced, and only verdicts are joined.
+    judged where they are scanned, once however often they are announced, and only verdicts are joined. Those
+    that nobody announced are skipped, unless that would take a shuffle of the bodies.
     """
-    verdicts = materialize(objects.select(*OBJECT_ID, object_verdict().alias("verdict")))
     records = announced_objects(events).drop("sent_at").distinct()
+    if fits_broadcast(announced := announced_objects(events).select(*OBJECT_ID)):
+        objects = objects.join(F.broadcast(announced), list(OBJECT_ID), "left_semi")
+    verdicts = materialize(objects.select(*OBJECT_ID, object_verdict().alias("verdict")))
     failure = (
         F.when(F.col("position").isNull(), None)
         .when(F.col("bucket_name").isNull() | F.col("object_key").isNull(), "bad_record")

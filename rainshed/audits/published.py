@@ -10,7 +10,7 @@ from rainshed.functions.utc import days_between, epoch_day, hour_start, utc_date
 from rainshed.model import KEY, MEASURES, PRECEDENCE
 from rainshed.operators.days import between_days
 from rainshed.operators.documents import hourly_rows
-from rainshed.operators.quality import valid_rows
+from rainshed.operators.quality import total, valid_rows
 from rainshed.operators.series import runs_of_days
 
 
@@ -47,18 +47,30 @@ def reconcile(fact: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def compare_with_raw(fact: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per UTC day: the valid location hours of the raw documents, and those that only one of the layers has.
+    """Per bucket and UTC day: the valid location hours of the raw documents, and those that only one layer has.
 
-    ``unpublished_hours`` still await a load. ``hours_without_raw`` could not be rebuilt, and would be lost
-    if their day were curated again.
+    ``unpublished_hours`` still await a load. ``hours_without_raw`` could not be rebuilt from the bucket, and would
+    be lost if their day were curated from it again. A bucket has rows for the days on which it has hours. The
+    rows with a null ``bucket_name`` take all buckets together, and cover the fact's other days too.
     """
-    raw = valid_rows(hourly_rows(documents)).selectExpr(*KEY, "true AS is_raw")
-    days = raw.unionByName(fact.selectExpr(*KEY, "false AS is_raw")).groupBy("location_id", day_origin())
-    masks = days.agg(hour_mask(F.col("is_raw")).alias("raw"), hour_mask(~F.col("is_raw")).alias("published"))
-    return masks.groupBy(utc_date("day_origin").alias("observed_date")).agg(
-        F.expr("sum(bit_count(raw)) AS raw_hours"),
-        F.expr("sum(bit_count(raw & ~published)) AS unpublished_hours"),
-        F.expr("sum(bit_count(published & ~raw)) AS hours_without_raw"),
+    day = ["location_id", "day_origin"]
+    hours = valid_rows(hourly_rows(documents, ["bucket_name"]))
+    in_bucket = hours.groupBy("bucket_name", "location_id", day_origin()).agg(hour_mask().alias("raw"))
+    raw = in_bucket.groupingSets([["bucket_name", *day], day], "bucket_name", *day).agg(F.bit_or("raw").alias("raw"))
+    published = fact.groupBy("location_id", day_origin()).agg(hour_mask().alias("published"))
+
+    raw_days = raw.join(published, day, "left").selectExpr(
+        "bucket_name", "day_origin", "bit_count(raw) AS raw_hours", "bit_count(raw & published) AS shared"
+    )
+    fact_days = published.groupBy("day_origin").agg(F.expr("sum(bit_count(published)) AS published_hours"))
+    counted = raw_days.unionByName(fact_days.select("day_origin"), allowMissingColumns=True)
+    sums = counted.groupBy("bucket_name", "day_origin").agg(total("raw_hours"), total("shared"))
+    return sums.join(fact_days, "day_origin", "left").select(
+        "bucket_name",
+        utc_date("day_origin").alias("observed_date"),
+        "raw_hours",
+        F.expr("raw_hours - shared AS unpublished_hours"),
+        F.expr("coalesce(published_hours, 0) - shared AS hours_without_raw"),
     )
 
 

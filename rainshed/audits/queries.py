@@ -7,7 +7,7 @@ from rainshed.audits import distribution, listing, objects, published, raw, stag
 from rainshed.defaults import CLOCK, MAIN_BUCKET, REPORT_MONTH, SCHEDULED_DAYS
 from rainshed.model import DIMENSION_TABLE, FACT_TABLE
 from rainshed.operators.quality import measure_quality
-from rainshed.sources.snapshot import read_documents, read_table
+from rainshed.sources.snapshot import read_documents, read_source, read_table
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.outcomes_per_attempt(read_table(spark, data_dir, "api_responses"))
 
 
+def unserved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed location that got no data for a period, and why."""
+    return raw.unserved_locations(*read_source(spark, data_dir))
+
+
 def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per storage notification, whether all its objects are raw JSON files, or which is the first that is not."""
     events = read_table(spark, data_dir, "storage_events")
@@ -113,9 +118,8 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the main bucket's raw hours that the fact lacks, and the published hours that no document holds."""
-    in_main = read_documents(spark, data_dir).where(F.col("bucket_name") == MAIN_BUCKET)
-    return published.compare_with_raw(read_table(spark, data_dir, FACT_TABLE), in_main)
+    """Per bucket and day, and for all buckets, the raw hours that the fact lacks and the published ones without raw."""
+    return published.compare_with_raw(read_table(spark, data_dir, FACT_TABLE), read_documents(spark, data_dir))
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

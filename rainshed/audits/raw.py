@@ -1,13 +1,16 @@
 """Audits of what the source sent and of the documents that were landed from it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.functions.binding import evaluated_once
-from rainshed.functions.json_text import is_json, mark_strings, typed_members
+from rainshed.functions.json_text import is_json, mark_strings, tolerant_object, typed_members
 from rainshed.functions.object_keys import document_key
-from rainshed.functions.responses import OUTCOMES, response_outcome
+from rainshed.functions.responses import OUTCOMES, is_usable, response_outcome
 from rainshed.functions.utc import parse_date
+from rainshed.jobs.landing import of_period
 from rainshed.model import HOURLY_ARRAYS, OBJECT_ID, PERIOD
 from rainshed.operators.documents import missing_fields, parse_document
 
@@ -39,6 +42,44 @@ def outcomes_per_period(responses: DataFrame) -> DataFrame:
     )
 
 
+def unserved_locations(
+    responses: DataFrame, locations: DataFrame, period: tuple[date, date] | None = None
+) -> DataFrame:
+    """The listed locations that got no data for a period: for the given one, or for each that was asked for.
+
+    The ``reason`` is ``not_called``, ``failed`` if no response is usable, or ``no_rows`` if the latest usable one
+    yields no hourly row. Bodies are judged where they are scanned and are never shuffled.
+    """
+    if period:
+        responses = of_period(responses, *period)
+        periods = F.array(F.struct(*(F.lit(day).alias(name) for name, day in zip(PERIOD, period, strict=True))))
+    else:
+        # The calendar bounds the periods, however many locations and calls there are.
+        periods = responses.select(*PERIOD).distinct().agg(F.collect_list(F.struct(*PERIOD))).scalar()
+
+    arrays = ", ".join(f"{name} array<string>" for name in HOURLY_ARRAYS)
+    hourly = tolerant_object(F.col("body"), f"hourly struct<{arrays}>")["hourly"]
+    hours = evaluated_once(hourly, lambda it: F.array_size(F.arrays_zip(*(it[name] for name in HOURLY_ARRAYS))))
+    has_rows = F.when(is_usable(), F.coalesce(hours > 0, F.lit(False))).alias("has_rows")
+    request, when = ["location_id", *PERIOD], ["fetched_at", "response_id"]
+    calls = responses.select(*request, *when, "http_status", has_rows).distinct().groupBy(request).agg(
+        F.count("*").alias("call_count"),
+        F.max(F.struct(*when, "http_status")).alias("last"),
+        F.max(F.when(F.isnotnull("has_rows"), F.struct(*when, "has_rows"))).alias("usable"),
+    )
+
+    reason = F.when(F.isnull("last"), "not_called").when(F.isnull("usable"), "failed").otherwise("no_rows")
+    expected = locations.select("location_id", periods.alias("periods")).select("location_id", F.inline("periods"))
+    return expected.join(calls, request, "left").where("usable.has_rows IS NOT TRUE").select(
+        *PERIOD,
+        "location_id",
+        reason.alias("reason"),
+        F.coalesce("call_count", F.lit(0)).alias("call_count"),
+        F.col("last.fetched_at").alias("last_fetched_at"),
+        F.col("last.http_status").alias("last_http_status"),
+    )
+
+
 def schema_violations(documents: DataFrame) -> DataFrame:
     """The documents that lack required fields, with the names of those fields."""
 
@@ -55,21 +96,21 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
     Fields are the top-level members and those of ``_ingestion`` and ``hourly``, whatever they are called.
     """
-    body = F.col("body")
-    top_level = F.when(is_json(body), typed_members(mark_strings(body)))
-    members = documents.select("bucket_name", "last_modified", F.inline(top_level))
 
     def field(path: Column, json_type: Column) -> Column:
         return F.struct(path.alias("field_path"), json_type.alias("json_type"))
 
-    own = field(F.col("name"), F.col("json_type"))
-    nested = F.transform(
-        typed_members(F.col("value")), lambda inner: field(F.concat_ws(".", "name", inner["name"]), inner["json_type"])
-    )
-    is_opened = F.col("name").isin("_ingestion", "hourly") & (F.col("json_type") == "object")
-    fields = members.select(
-        "bucket_name", "last_modified", F.inline(F.when(is_opened, F.array_append(nested, own)).otherwise(F.array(own)))
-    )
+    def fields_of(member: Column) -> Column:
+        name, own = member["name"], field(member["name"], member["json_type"])
+        inner = typed_members(member["value"])
+        nested = F.transform(inner, lambda it: field(F.concat_ws(".", name, it["name"]), it["json_type"]))
+        is_opened = name.isin("_ingestion", "hourly") & (member["json_type"] == "object")
+        return F.when(is_opened, F.array_append(nested, own)).otherwise(F.array(own))
+
+    top_level = F.when(is_json(F.col("body")), evaluated_once(mark_strings(F.col("body")), typed_members))
+    # A top-level name with a dot in it can spell the path of a nested field.
+    distinct = F.array_distinct(F.flatten(F.transform(top_level, fields_of)))
+    fields = documents.select("bucket_name", "last_modified", F.inline(distinct))
     return fields.groupBy("bucket_name", "field_path", "json_type").agg(
         F.count("*").alias("document_count"),
         F.min("last_modified").alias("first_seen"),
