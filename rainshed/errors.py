@@ -1,5 +1,7 @@
 """The ways in which a job refuses to go on."""
 
+from datetime import date
+
 
 class CheckFailed(Exception):
     """A check of the data failed, and the steps after it were not run."""
@@ -19,3 +21,11 @@ class OverBudget(CheckFailed):
 
 class StatementFailed(Exception):
     """A statement of a script failed, and the later ones were not run."""
+
+
+class DaysFailed(Exception):
+    """Some days of a backfill could not be loaded. All others were, and are recorded."""
+
+    def __init__(self, days: list[date]):
+        super().__init__(f"These days could not be loaded: {', '.join(map(str, days))}")
+        self.days = days

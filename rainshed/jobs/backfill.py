@@ -1,5 +1,6 @@
 """Backfilling the daily load over many days, each of which passes or fails the gate on its own."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
@@ -7,6 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.errors import DaysFailed
 from rainshed.functions.utc import utc_date
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.curate import tally_keys
@@ -21,6 +23,9 @@ from rainshed.sources.objects import write_objects
 from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
+DAYS_PER_PASS = 8
 _TALLIED = ("document_count", "row_count", "invalid_count")
 _COUNTERS = (*_TALLIED, "output_row_count")
 
@@ -62,7 +67,7 @@ def backfill(
     lake: Lake,
     first_day: date,
     last_day: date,
-    days_per_pass: int = 31,
+    days_per_pass: int = DAYS_PER_PASS,
     retry_failed: bool = False,
 ) -> DataFrame:
     """Load each day from ``first_day`` through ``last_day`` and return its status and counters.
@@ -70,6 +75,9 @@ def backfill(
     The status is ``no_raw``, ``empty``, ``rejected`` or ``published``; only published days replace their
     partitions. Days that the ledger lists are skipped, unless they failed and ``retry_failed`` is set.
     The ledger is written after every ``days_per_pass`` days, which is the most that a stop can cost.
+
+    If a pass raises, its days are tried one by one. Those that still raise stay out of the ledger, so that a
+    rerun does only them, and are named in a :class:`DaysFailed` once all other days are done.
     """
     if last_day < first_day:
         raise ValueError(f"The last day {last_day} lies before the first day {first_day}.")
@@ -79,9 +87,25 @@ def backfill(
         attempts = ledger.read().where(F.col("run_date").between(first_day, last_day))
         return latest_by_key(attempts, ("run_date",), ("finished_at", "status", *_COUNTERS)).drop("finished_at")
 
+    errors = {}
+
+    def load(days: Sequence[date]) -> None:
+        try:
+            lines = local_frame(lake.spark, _load_days(responses, locations, lake, days), ledger.schema[:-1])
+        except Exception as error:
+            log.warning("Loading %s to %s failed: %s", days[0], days[-1], error)
+            if len(days) == 1:
+                errors[days[0]] = error
+            else:
+                for day in days:
+                    load([day])
+        else:
+            ledger.append(lines.withColumn("finished_at", F.current_timestamp()))
+
     finished = {row["run_date"] for row in outcomes().collect() if row["status"] == "published" or not retry_failed}
     wanted = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
     for days in batched((day for day in wanted if day not in finished), days_per_pass):
-        lines = local_frame(lake.spark, _load_days(responses, locations, lake, days), ledger.schema[:-1])
-        ledger.append(lines.withColumn("finished_at", F.current_timestamp()))
+        load(days)
+    if errors:
+        raise DaysFailed(list(errors)) from errors[min(errors)]
     return outcomes()

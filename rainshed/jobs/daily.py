@@ -5,10 +5,11 @@ import time
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import city_summary
+from rainshed.audits.raw import unserved_locations
 from rainshed.errors import CheckFailed
 from rainshed.functions.object_keys import DOCUMENT_NAME
 from rainshed.jobs.catalog import register_tables, registered
@@ -16,8 +17,10 @@ from rainshed.jobs.curate import curate_folder
 from rainshed.jobs.landing import land
 from rainshed.model import DAY_PARTS, DIMENSION_TABLE, FACT_TABLE
 from rainshed.operators.days import between_days, on_day
+from rainshed.parallel import run_together
 from rainshed.sources import storage
 from rainshed.sources.lake import Lake
+from rainshed.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +53,25 @@ def require_fact_file(lake: Lake, day: date) -> None:
     _require_file(lake, folder, lambda path: path.endswith(".parquet"), "data file")
 
 
+def unserved_table(lake: Lake, start_date: date, end_date: date) -> StoredTable:
+    """Where the latest run of a period lists the locations that got no data."""
+    columns = "location_id string, reason string, call_count bigint, last_fetched_at timestamp, last_http_status int"
+    return lake.table(f"quality/unserved_locations/start_date={start_date}/end_date={end_date}", columns)
+
+
+def report_unserved(
+    responses: DataFrame, locations: DataFrame, lake: Lake, start_date: date, end_date: date, require_all: bool
+) -> None:
+    """Store and log a period's unserved locations. With ``require_all``, any raises :class:`CheckFailed`."""
+    table = unserved_table(lake, start_date, end_date)
+    table.overwrite(unserved_locations(responses, locations, (start_date, end_date)), keep_layout=True)
+    if count := table.read().count():
+        message = f"{count} listed locations got no data for {start_date} to {end_date}; see {table.path}."
+        if require_all:
+            raise CheckFailed(message)
+        log.warning("%s", message)
+
+
 def run_day(
     responses: DataFrame,
     locations: DataFrame,
@@ -58,11 +80,13 @@ def run_day(
     day: date,
     retries: int = 2,
     pause_seconds: float = 120,
+    require_all_locations: bool = False,
 ) -> int:
     """The scheduled job. Returns the number of the day's rows, as the catalog shows them.
 
     It lands the day, checks that something arrived, curates the whole raw area again behind the strict
-    gate, and checks and counts the day's partition. A stage that keeps failing ends the run.
+    gate, and checks and counts the day's partition. A stage that keeps failing ends the run. Locations without
+    data are reported, and end it before any curated write only with ``require_all_locations``.
     """
 
     def count_rows() -> int:
@@ -71,6 +95,7 @@ def run_day(
 
     stages = {
         "land": lambda: land(responses, locations, lake.root, day, day),
+        "check locations": lambda: report_unserved(responses, locations, lake, day, day, require_all_locations),
         "check raw": lambda: require_raw_document(lake, day),
         "curate": lambda: curate_folder(lake.raw_path, lake.curated),
         "check curated": lambda: require_fact_file(lake, day),
@@ -80,24 +105,36 @@ def run_day(
     return run_stage("count", count_rows, retries, pause_seconds)
 
 
-def day_totals(fact: DataFrame) -> DataFrame:
-    """Per day of a partitioned fact: its rows, its locations and its latest fetch."""
+def day_totals(fact: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per day of a partitioned fact: its rows, its locations, any further aggregates and its latest fetch."""
     days = fact.groupBy(*DAY_PARTS).agg(
         F.count("*").alias("row_count"),
         F.countDistinct("location_id").alias("location_count"),
+        *aggregates,
         F.max("ingested_at").alias("last_ingested_at"),
     )
     return days.select(F.make_date(*DAY_PARTS).alias("observed_date"), "*").drop(*DAY_PARTS)
 
 
 def load_period(
-    responses: DataFrame, locations: DataFrame, lake: Lake, database: str, start_date: date, end_date: date
+    responses: DataFrame,
+    locations: DataFrame,
+    lake: Lake,
+    database: str,
+    start_date: date,
+    end_date: date,
+    require_all_locations: bool = False,
 ) -> DataFrame:
     """Land and curate one period, register the tables, and report its weather per city, warmest first.
 
-    Raises :class:`GateClosed` if a row is invalid or there is none.
+    Raises :class:`GateClosed` if a row is invalid or there is none. Locations without data are reported, and
+    with ``require_all_locations`` raise :class:`CheckFailed` before any curated write.
     """
-    land(responses, locations, lake.root, start_date, end_date)
+    run_together(
+        lake.spark,
+        lambda: land(responses, locations, lake.root, start_date, end_date),
+        lambda: report_unserved(responses, locations, lake, start_date, end_date, require_all_locations),
+    )
     curate_folder(lake.raw_path, lake.curated)
     register_tables(lake, database)
     in_period = between_days(registered(lake.spark, database, FACT_TABLE), start_date, end_date)

@@ -1,14 +1,15 @@
 """The daily job, backfills and incremental loads, with stops at awkward moments."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from rainshed.errors import CheckFailed, GateClosed
+from rainshed.errors import CheckFailed, DaysFailed, GateClosed
 from rainshed.jobs import backfill as backfill_module
-from rainshed.jobs.backfill import backfill
+from rainshed.jobs.backfill import backfill, backfill_ledger
 from rainshed.jobs.catalog import database_of
-from rainshed.jobs.daily import run_day, run_stage
+from rainshed.jobs.daily import load_period, run_day, run_stage, unserved_table
 from rainshed.jobs.incremental import IncrementalLoad
 from rainshed.sources import storage
 from tests.builders import DAY, at, day, document, hourly, location, response, stored, write_file
@@ -20,7 +21,7 @@ def locations(table):
     return table("locations", [location()])
 
 
-def failing(*errors: Exception):
+def failing(*errors: BaseException):
     """A stage that raises each error in turn and then succeeds."""
     remaining = list(errors)
 
@@ -59,6 +60,37 @@ def test_the_daily_job_stops_when_its_day_got_no_partition(spark, table, locatio
     assert not spark.catalog.databaseExists(database_of(lake))
 
 
+def test_the_daily_job_can_be_run_again_after_a_stop_at_any_stage(table, locations, lake):
+    arguments = (table("api_responses", [response(1, hourly([0, 1]))]), locations, lake, database_of(lake), DAY)
+
+    def stop_after(last: str):
+        def run(name, *stage):
+            run_stage(name, *stage)
+            if name == last:
+                raise SystemExit
+
+        return run
+
+    for name in ("land", "check locations", "check raw", "curate", "check curated", "count"):
+        with patch("rainshed.jobs.daily.run_stage", stop_after(name)), pytest.raises(SystemExit):
+            run_day(*arguments, pause_seconds=0)
+    assert run_day(*arguments, pause_seconds=0) == 2
+    assert len(data_files(lake.raw_path)) == len(data_files(lake.curated.fact.path)) == 1
+    assert values_of(lake.curated.dimension.read(), "location_id") == ["alder"]
+
+
+def test_an_unserved_location_is_reported_and_fails_a_run_only_on_request(table, lake):
+    source = table("api_responses", [response(1)]), table("locations", [location(), location("birch")])
+    with pytest.raises(CheckFailed, match="1 listed locations"):
+        run_day(*source, lake, database_of(lake), DAY, retries=0, require_all_locations=True)
+    with pytest.raises(CheckFailed, match="1 listed locations"):
+        load_period(*source, lake, database_of(lake), DAY, DAY, require_all_locations=True)
+    assert len(data_files(lake.raw_path)) == 1 and not Path(lake.curated.path).exists()
+
+    assert values_of(load_period(*source, lake, database_of(lake), DAY, DAY), "city") == ["Alder"]
+    assert rows_of(unserved_table(lake, DAY, DAY).read(), "location_id", "reason") == [("birch", "not_called")]
+
+
 def test_a_backfill_judges_each_day_alone_and_resumes_after_a_stop(table, locations, lake, monkeypatch):
     responses = [
         response(1, hourly([0, 0, 1, 24])),
@@ -70,11 +102,11 @@ def test_a_backfill_judges_each_day_alone_and_resumes_after_a_stop(table, locati
     land_objects = backfill_module.write_objects
 
     def stop_in_second_pass(documents, root):
-        monkeypatch.setattr(backfill_module, "write_objects", failing(InterruptedError()))
+        monkeypatch.setattr(backfill_module, "write_objects", failing(SystemExit()))
         land_objects(documents, root)
 
     monkeypatch.setattr(backfill_module, "write_objects", stop_in_second_pass)
-    with pytest.raises(InterruptedError):
+    with pytest.raises(SystemExit):
         backfill(*arguments, days_per_pass=3)
     finished = data_files(lake.curated.fact.path)
     monkeypatch.undo()
@@ -92,6 +124,26 @@ def test_a_backfill_judges_each_day_alone_and_resumes_after_a_stop(table, locati
     assert len(data_files(lake.raw_path)) == 4
 
 
+def test_a_day_that_raises_blocks_no_other_and_is_all_that_a_rerun_does(table, locations, lake):
+    arguments = (table("api_responses", [response(n, offset=n) for n in range(3)]), locations, lake, DAY, day(2))
+    load_days, attempts = backfill_module._load_days, []
+
+    def load(*inputs):
+        attempts.append(list(inputs[-1]))
+        if day(1) in inputs[-1] and len(attempts) < 5:
+            raise OSError("made to fail for this test")
+        return load_days(*inputs)
+
+    with patch.object(backfill_module, "_load_days", load):
+        with pytest.raises(DaysFailed, match="2025-01-16"):
+            backfill(*arguments)
+        recorded = rows_of(backfill_ledger(lake).read(), "run_date", "status")
+        assert recorded == [(DAY, "published"), (day(2), "published")]
+        assert values_of(lake.curated.fact.read(), "day") == [15, 17]
+        assert values_of(backfill(*arguments), "status") == ["published"] * 3
+    assert attempts[4:] == [[day(1)]]
+
+
 def test_a_backfill_returns_to_failed_days_only_on_request(table, locations, lake):
     assert values_of(backfill(table("api_responses", []), locations, lake, DAY, DAY), "status") == ["no_raw"]
     arguments = (table("api_responses", [response(1)]), locations, lake, DAY, DAY)
