@@ -1,6 +1,9 @@
 """Registering a lake's curated folders as external tables, so that they can be queried by name."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
+from threading import RLock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from rainshed.plans.statements import bundled_script, escaped_text, lake_paramet
 from rainshed.sources import storage
 from rainshed.sources.lake import Lake
 
+_CURRENT_DATABASE = RLock()
+
 
 def database_of(lake: Lake) -> str:
     """A database name that belongs to one lake, for runs in which nobody chose a name."""
@@ -22,6 +27,21 @@ def registered(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"{quoted_name(database)}.{table}")
 
 
+@contextmanager
+def inside_database(spark: SparkSession, database: str) -> Iterator[None]:
+    """Let bare table names resolve in a database until the block ends, however it ends.
+
+    The current database belongs to the whole session, so such blocks in different threads take turns.
+    """
+    with _CURRENT_DATABASE:
+        before = spark.catalog.currentDatabase()
+        spark.sql(f"USE {quoted_name(database)}")
+        try:
+            yield
+        finally:
+            spark.catalog.setCurrentDatabase(before)
+
+
 def _require_location(spark: SparkSession, table_name: str, wanted: str) -> None:
     found = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").first()["data_type"]
     if storage.qualified(spark, wanted) not in (storage.qualified(spark, path) for path in (found, unquote(found))):

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.errors import StatementFailed
-from rainshed.jobs.catalog import prepare_database
+from rainshed.jobs.catalog import inside_database, prepare_database
 from rainshed.plans.scans import require_budget
 from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
 from rainshed.plans.timing import stopwatch
@@ -72,8 +72,8 @@ def run_scripts(
     """Run named scripts in order, write the evidence document and return one row per statement.
 
     The bundled script ``catalog`` goes first and registers the tables. Without ``scripts`` it is followed by
-    ``queries``, which asks the standard questions. The first statement that fails, or would read more than
-    ``budget_bytes``, raises :class:`StatementFailed`.
+    ``queries``, which asks the standard questions. Bare table names resolve in ``database``. The first statement
+    that fails, or would read more than ``budget_bytes`` if a budget is given, raises :class:`StatementFailed`.
     """
     spark = lake.spark
     started_at = datetime.now(UTC)
@@ -85,12 +85,13 @@ def run_scripts(
         for name, script in scripts.items()
         for number, statement in enumerate(statements_of(script, parameters), start=1)
     ]
-    for record in records:
-        try:
-            _execute(spark, record, budget_bytes)
-        except Exception as error:
-            where = f"Statement {record.statement_no} of script {record.script}"
-            raise StatementFailed(f"{where} failed:\n{record.sql_text}\n{error}") from error
+    with inside_database(spark, database):
+        for record in records:
+            try:
+                _execute(spark, record, budget_bytes)
+            except Exception as error:
+                where = f"Statement {record.statement_no} of script {record.script}"
+                raise StatementFailed(f"{where} failed:\n{record.sql_text}\n{error}") from error
 
     document = {
         "executed_at": started_at.isoformat(),

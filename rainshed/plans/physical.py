@@ -1,8 +1,9 @@
-"""Facts from Spark's plan for a DataFrame, read without running it.
+"""Facts from Spark's plan for a DataFrame.
 
 PySpark prints plans but does not return them, so this module asks the JVM side of the DataFrame.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,10 +12,14 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class FileScan:
-    """What one scan reads after pruning: the folders of its partitions and its top-level columns."""
+    """What one scan reads after pruning: the folders of its partitions, and its top-level columns.
+
+    The columns are None for formats other than Parquet, whose files count whole. Where the query names
+    single files, they stand in for the folders.
+    """
 
     folders: tuple[str, ...]
-    columns: tuple[str, ...]
+    columns: tuple[str, ...] | None
 
 
 def _items(scala_sequence) -> Iterator:
@@ -33,9 +38,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def partition_count(rows: DataFrame) -> int:
-    """The number of partitions, empty ones included, of rows that were just repartitioned or coalesced."""
-    return rows._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+def executed_join(query: DataFrame) -> str | None:
+    """The join operator that ran for a query that was collected, after any change of plan along the way."""
+    plan = query._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    found = re.search(r"\w+Join(?:\(skew=true\))?|CartesianProduct", plan)
+    return found[0] if found else None
+
+
+def _file_scan(leaf) -> FileScan:
+    relation = leaf.relation()
+    named = {path.toString() for path in _items(relation.location().rootPaths())}
+    folders = []
+    for partition in _items(relation.location().listFiles(leaf.partitionFilters(), leaf.dataFilters())):
+        if partition.files().nonEmpty():
+            first = partition.files().head().getPath()
+            folders += sorted(named) if first.toString() in named else [first.getParent().toString()]
+    is_parquet = relation.fileFormat().getClass().getSimpleName() == "ParquetFileFormat"
+    return FileScan(tuple(dict.fromkeys(folders)), tuple(leaf.requiredSchema().fieldNames()) if is_parquet else None)
 
 
 def file_scans(rows: DataFrame) -> list[FileScan]:
@@ -43,12 +62,5 @@ def file_scans(rows: DataFrame) -> list[FileScan]:
     execution = rows._jdf.queryExecution()
     state, mode = rows.sparkSession._jsparkSession.sessionState(), execution.mode()
     subqueries = (state.executePlan(plan, mode) for plan in _items(execution.optimizedPlan().subqueriesAll()))
-    scans = []
-    for part in (execution, *subqueries):
-        for leaf in _items(part.sparkPlan().collectLeaves()):
-            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
-                partitions = leaf.relation().location().listFiles(leaf.partitionFilters(), leaf.dataFilters())
-                listings = (partition.files() for partition in _items(partitions))
-                folders = (files.head().getPath().getParent().toString() for files in listings if files.nonEmpty())
-                scans.append(FileScan(tuple(folders), tuple(leaf.requiredSchema().fieldNames())))
-    return scans
+    leaves = (leaf for part in (execution, *subqueries) for leaf in _items(part.sparkPlan().collectLeaves()))
+    return [_file_scan(leaf) for leaf in leaves if leaf.getClass().getSimpleName() == "FileSourceScanExec"]

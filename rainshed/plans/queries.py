@@ -1,15 +1,19 @@
 """The script runner and the tuning measurements, run on the snapshot in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import standard_reports
 from rainshed.defaults import REPORT_DAY
-from rainshed.jobs.catalog import database_of
-from rainshed.model import FACT_TABLE
+from rainshed.jobs.catalog import database_of, register_tables
+from rainshed.model import DIMENSION_TABLE, FACT_TABLE, KEY
+from rainshed.parallel import run_together
 from rainshed.plans import tuning
+from rainshed.plans.adhoc import run_query
 from rainshed.plans.evidence import run_scripts
 from rainshed.plans.scans import scan_report
-from rainshed.sources.lake import restored_lake
+from rainshed.plans.statements import bundled_script
+from rainshed.sources.lake import restore_dimension, restore_fact, restored_lake, scratch_lake
 from rainshed.sources.scratch import scratch_folder
 from rainshed.sources.snapshot import read_table
 
@@ -20,6 +24,25 @@ def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scripts(lake, database_of(lake), REPORT_DAY)
 
 
+def adhoc_sql_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one query, which names no database, inside that of the published tables and that of the staged ones."""
+
+    def answer(environment: str, fact_table: str, dimension_table: str) -> DataFrame:
+        lake = scratch_lake(spark)
+        restore_fact(lake, data_dir, fact_table)
+        restore_dimension(lake, data_dir, dimension_table)
+        register_tables(lake, database_of(lake))
+        result = spark.read.parquet(run_query(lake, database_of(lake), bundled_script("daily_orphans")))
+        return result.select(F.lit(environment).alias("environment"), "*")
+
+    published, staged = run_together(
+        spark,
+        lambda: answer("published", FACT_TABLE, DIMENSION_TABLE),
+        lambda: answer("staged", "hourly_readings", "locations"),
+    )
+    return published.union(staged)
+
+
 def scan_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that each standard report reads, what pruning saves, and whether the budget lets it run."""
     area = restored_lake(spark, data_dir).curated
@@ -33,6 +56,19 @@ def plan_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.explain_and_time(tuning.typical_steps(readings, locations))
 
 
+def join_choice_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strategy that Spark chooses for each usual join, and the rows that the join reads, drops and yields."""
+    names = (FACT_TABLE, DIMENSION_TABLE, "hourly_readings", "locations")
+    fact, dimension, readings, locations = (read_table(spark, data_dir, name) for name in names)
+    return tuning.report_join_choices(
+        {
+            "fact_dimension": (fact, dimension, ["location_id"]),
+            "readings_locations": (readings, locations, ["location_id"]),
+            "readings_fact": (readings, fact, KEY),
+        }
+    )
+
+
 def even_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even event ids, each with its group."""
     return tuning.even_ids_with_group(read_table(spark, data_dir, "events"))

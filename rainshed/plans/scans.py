@@ -2,7 +2,7 @@
 
 The plan says which partitions and columns survive pruning, and the Parquet footers say how large those
 column chunks are. Executors list the folders and read the footers. Row groups that a filter on data
-columns would skip are still counted, so the figure never understates a scan.
+columns would skip are still counted, and files of other formats count whole, so the figure never understates a scan.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -37,9 +37,10 @@ def _data_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for scan in batch.to_pylist():
             store, folder = open_store(scan["folder"])
-            entries = list_folder(store, folder, recursive=False)
-            names = [entry.base_name for entry in entries if entry.is_file and entry.size]
-            files = [scan | {"name": name} for name in names if not name.startswith("_")]
+            itself = store.get_file_info(folder)
+            entries = [itself] if itself.is_file else list_folder(store, folder, recursive=False)
+            wanted = (it for it in entries if it.is_file and it.size and not it.base_name.startswith("_"))
+            files = [scan | {"name": entry.path.removeprefix(folder)} for entry in wanted]
             yield pa.RecordBatch.from_pylist(files, batch.schema.append(pa.field("name", pa.string())))
 
 
@@ -48,8 +49,11 @@ def _footer_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def sizes(file: dict) -> dict:
         store, folder = stores[file["folder"]]
-        with store.open_input_file(f"{folder}/{file['name']}") as source:
-            footer, size = pq.read_metadata(source), source.size()
+        with store.open_input_file(folder + file["name"]) as source:
+            size = source.size()
+            if file["columns"] is None:
+                return {"label": file["label"], "file_bytes": size, "scanned_bytes": size}
+            footer = pq.read_metadata(source)
         wanted = [
             index
             for index in range(footer.num_columns)
@@ -66,7 +70,7 @@ def _footer_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def scan_costs(spark: SparkSession, scans: Mapping[str, Sequence[FileScan]]) -> dict[str, ScanCost]:
-    """The total cost of each labelled list of Parquet scans, all in one Spark job."""
+    """The total cost of each labelled list of scans, all in one Spark job."""
     folders = [(label, folder, scan.columns) for label in scans for scan in scans[label] for folder in scan.folders]
     costs = dict.fromkeys(scans, ScanCost())
     if folders:

@@ -13,7 +13,7 @@ _PARAMETER = re.compile(r"\$\{(\w+)\}")
 
 
 def bundled_script(name: str) -> str:
-    """The text of a script that ships with the library: ``catalog`` or ``queries``."""
+    """The text of a script that ships with the library: ``catalog``, ``queries`` or ``daily_orphans``."""
     return files(__package__).joinpath("scripts", f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainshed.operators.joins import join_lookup
 from rainshed.operators.quality import total
-from rainshed.plans.physical import formatted_plan, partition_count
+from rainshed.plans.physical import executed_join, formatted_plan
 from rainshed.plans.timing import run_fully, stopwatch
 from rainshed.sources import storage
 from rainshed.sources.literals import local_frame
@@ -51,7 +51,7 @@ def typical_steps(readings: DataFrame, locations: DataFrame) -> dict[str, DataFr
     return {
         "filter": observations.where("precipitation_mm > 0").drop("temperature_c"),
         "aggregation": observations.groupBy("location_id").agg(F.count("*"), F.avg("temperature_c")),
-        "shuffle_join": observations.join(names.hint("merge"), "location_id"),
+        "optimizer_join": observations.join(names, "location_id"),
         "size_checked_join": join_lookup(observations, names, ["location_id"]),
     }
 
@@ -76,19 +76,45 @@ def explain_and_time(steps: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def report_join_choices(joins: Mapping[str, tuple[DataFrame, DataFrame, Sequence[str]]]) -> DataFrame:
+    """Run each named inner join of two tables on some columns without a hint, and report how Spark chose to run it.
+
+    The rows that a join reads and drops are counted apart, from the sides' counts per key.
+    """
+    lines = []
+    for name, (left, right, on) in joins.items():
+        joined = left.join(right, list(on)).groupBy().count()
+        with stopwatch() as running:
+            [(joined_rows,)] = joined.collect()
+        sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+        keys = sides.groupBy(*on).agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+        counts = keys.selectExpr("*", "if(right = 0, left, 0) AS unmatched")
+        [(left_rows, right_rows, unmatched)] = counts.agg(*map(total, ("left", "right", "unmatched"))).collect()
+        strategy = executed_join(joined) or "None, as the result was known to be empty"
+        lines.append((name, left_rows, right_rows, joined_rows, unmatched, strategy, running.seconds))
+    return local_frame(
+        left.sparkSession,
+        lines,
+        "join_name string, left_rows bigint, right_rows bigint, joined_rows bigint, unmatched_left_rows bigint, "
+        "strategy string, seconds double",
+    )
+
+
 def compare_partition_layouts(rows: DataFrame, initial: int = 4, widened: int = 8, narrowed: int = 2) -> DataFrame:
     """Divide a table into partitions, then widen and narrow that, and count the rows in each partition.
 
-    No column is needed for counting, so the shuffles carry empty rows.
+    No column is needed for counting, so the shuffles carry none. A few marker rows are dealt out with the
+    others, one to each partition at least, so that a partition without data is found as well.
     """
-    divided = rows.select().repartition(initial)
+    markers = rows.sparkSession.range(initial * widened, numPartitions=1).select(F.lit(False).alias("is_data"))
+    divided = rows.select(F.lit(True).alias("is_data")).union(markers).repartition(initial)
     layouts = {"initial": divided, "widened": divided.repartition(widened), "narrowed": divided.coalesce(narrowed)}
 
     def measure(name: str) -> DataFrame:
-        sizes = layouts[name].groupBy(F.spark_partition_id()).agg(F.count("*").alias("row_count"))
+        sizes = layouts[name].groupBy(F.spark_partition_id()).agg(F.count_if("is_data").alias("row_count"))
         return sizes.agg(
             F.lit(name).alias("layout"),
-            F.lit(partition_count(layouts[name])).alias("partition_count"),
+            F.count("*").cast("int").alias("partition_count"),
             total("row_count"),
             F.coalesce(F.max("row_count"), F.lit(0)).alias("largest_partition_rows"),
         )

@@ -1,6 +1,7 @@
 """External tables, SQL scripts and their evidence."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from rainshed.analytics.equivalent_sql import CITY_MONTH_SUMMARY, DUPLICATE_KEY_
 from rainshed.errors import StatementFailed
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.catalog import database_of, partition_inventory, register_tables
+from rainshed.plans.adhoc import run_query
 from rainshed.plans.evidence import evidence_path, run_scripts
 from rainshed.plans.queries import run_sql_script
 from rainshed.plans.statements import statements_of
@@ -67,6 +69,35 @@ def test_a_statement_that_fails_or_is_over_budget_stops_the_script(spark, filled
     assert not spark.catalog.tableExists("reached")
 
 
+def test_scripts_use_bare_names_and_may_read_other_formats(spark, filled_lake):
+    filled_lake.curated.write_report(spark.range(1))
+    report = Path(filled_lake.curated.quality_path, "report.json")
+    script = """
+        SELECT * FROM fact_weather_hourly;
+        CREATE OR REPLACE TEMPORARY VIEW report USING json OPTIONS (path '${ROOT}/quality/latest');
+        SELECT * FROM report;
+        CREATE OR REPLACE TEMPORARY VIEW report USING json OPTIONS (path '${ROOT}/quality/latest/report.json');
+        SELECT * FROM report
+    """
+    run_scripts(filled_lake, database_of(filled_lake), DAY, {"own": script})
+    records = json.loads(Path(evidence_path(filled_lake)).read_text())["statements"][3::2]
+    assert [record["result_rows"] for record in records] == [12, 1, 1]
+    assert records[1]["scanned_bytes"] == records[2]["scanned_bytes"] == report.stat().st_size
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_an_ad_hoc_query_keeps_its_whole_result_or_nothing(spark, filled_lake):
+    register_tables(filled_lake, database := database_of(filled_lake))
+    folders = [run_query(filled_lake, database, "SELECT day, day, NULL FROM fact_weather_hourly") for _ in range(2)]
+    assert [rows_of(spark.read.parquet(folder)) for folder in set(folders)] == [[(15, 15, None)] * 12] * 2
+
+    for failing in ("SELECT * FROM no_such_table", "SELECT 1 / precipitation_mm FROM fact_weather_hourly"):
+        with pytest.raises(StatementFailed, match=re.escape(failing)):
+            run_query(filled_lake, database, failing)
+    assert len(list(Path(filled_lake.path("query-results")).iterdir())) == 2
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_the_bundled_scripts_ask_the_standard_questions(spark, small_snapshot):
     tables = snapshot_tables(small_snapshot)
     sizes = [1, 1, *(len(run_in_duckdb(sql, tables)) for sql in (CITY_MONTH_SUMMARY, DUPLICATE_KEY_CHECK))]

@@ -20,7 +20,7 @@ from rainshed.plans.scans import require_budget, scan_report
 from rainshed.plans.tuning import compare_partition_layouts, count_by_named_group, even_ids_with_group
 from rainshed.sources.snapshot import read_documents
 from rainshed.sources.stored_table import StoredTable
-from tests.builders import DAY, FACT, READINGS, day, reading
+from tests.builders import DAY, FACT, READINGS, add_file, day, location, reading
 from tests.comparing import assert_close, rows_of
 
 
@@ -68,7 +68,8 @@ def test_pruning_saves_the_one_day_report_nearly_all_bytes(spark, small_snapshot
     assert 0 < scanned["temperature_one_day"] < 0.05 * scanned["temperature_all_periods"]
 
 
-def test_the_tuning_run_shows_how_each_step_executes(spark, small_snapshot):
+def test_the_tuning_run_shows_how_each_step_executes(spark, small_snapshot, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     report = queries.plan_timing_report(spark, small_snapshot)
     assert rows_of(report, "step_no", "join_strategy", "shuffle_count", "broadcast_count") == [
         (1, None, 0, 0),
@@ -81,6 +82,29 @@ def test_the_tuning_run_shows_how_each_step_executes(spark, small_snapshot):
     assert shuffled["result_rows"] == broadcast["result_rows"] > 0
 
 
+@pytest.mark.parametrize(("threshold", "strategy"), [("-1", "SortMergeJoin"), ("10m", "BroadcastHashJoin")])
+def test_the_join_report_names_what_spark_chose_and_counts_pairs(spark, tmp_path, setting, threshold, strategy):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    add_file(tmp_path, FACT, [reading(0), reading(0), reading(1, "birch")])
+    add_file(
+        tmp_path, READINGS, [reading(0), reading(0), reading(0, "Alder"), reading(0, None), reading(observed_at=None)]
+    )
+    add_file(tmp_path, "dim_location", [location(), location(city="Zed"), location("idle")])
+    add_file(tmp_path, "locations", [])
+    report = rows_of(queries.join_choice_report(spark, str(tmp_path)))
+    assert [row[:5] for row in report] == [
+        ("fact_dimension", 3, 3, 4, 1),
+        ("readings_fact", 5, 3, 4, 3),
+        ("readings_locations", 5, 0, 0, 5),
+    ]
+    assert report[0][5] == report[1][5] == strategy and all(row[5] and row[6] > 0 for row in report)
+
+
+def test_partition_counts_are_found_and_not_assumed(spark):
+    layouts = compare_partition_layouts(spark.range(100), initial=3, widened=5, narrowed=7)
+    assert rows_of(layouts, "layout", "partition_count") == [("initial", 3), ("narrowed", 3), ("widened", 5)]
+
+
 @pytest.mark.parametrize("row_count", [1_000, 3, 0])
 def test_partition_layouts_hold_all_rows(spark, row_count):
     layouts = rows_of(compare_partition_layouts(spark.range(row_count)))
