@@ -9,26 +9,30 @@ from inspect import getmembers, isfunction
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from rainshed.analytics import queries as analytics_queries
 from rainshed.audits import queries as audit_queries
 from rainshed.defaults import REPORT_DAY
-from rainshed.errors import CheckFailed, StatementFailed
+from rainshed.errors import CheckFailed, DaysFailed, StatementFailed
 from rainshed.jobs import queries as job_queries
-from rainshed.jobs.backfill import backfill
+from rainshed.jobs.backfill import DAYS_PER_PASS, backfill
 from rainshed.jobs.catalog import partition_inventory, register_tables
 from rainshed.jobs.compaction import compact_fact
 from rainshed.jobs.curate import curate_folder
-from rainshed.jobs.daily import load_period, run_day
-from rainshed.jobs.fetch import fetch, requests_for
+from rainshed.jobs.daily import day_totals, load_period, run_day
+from rainshed.jobs.export import export_csv
+from rainshed.jobs.file_validation import FileValidation
 from rainshed.jobs.incremental import IncrementalLoad
 from rainshed.jobs.landing import land
-from rainshed.jobs.publish import merge_newer, overwrite_days, upsert_locations
+from rainshed.jobs.new_measure import backfill_measure
+from rainshed.jobs.publish import merge_newer, overwrite_days, publish_version, upsert_locations
 from rainshed.jobs.quarantine import curate_partially
-from rainshed.model import FACT_TABLE
+from rainshed.model import ATTRIBUTES, FACT_TABLE
+from rainshed.operators.latest import latest_by_key
 from rainshed.plans import queries as plan_queries
+from rainshed.plans.adhoc import run_query
 from rainshed.plans.evidence import run_scripts
-from rainshed.plans.scans import SCAN_BUDGET_BYTES
 from rainshed.plans.tuning import compare_file_layouts
 from rainshed.session import build_session
 from rainshed.sources.lake import CuratedArea, Lake
@@ -51,6 +55,7 @@ _SHARED_OPTIONS = {
     "--snapshot": {"required": True, "help": "folder that holds the input tables as NAME.parquet"},
     "--lake": {"required": True, "help": "storage root of the lake: a folder or a URI"},
     "--database": {"default": "weather", "help": "catalog database of the lake's tables (default: %(default)s)"},
+    "--require-all-locations": {"action": "store_true", "help": "fail if a listed location got no data"},
     "--day": {"required": True, **_DAY},
     "--start-date": {"required": True, **_DAY},
     "--end-date": {"required": True, **_DAY},
@@ -63,12 +68,6 @@ def _show(result: DataFrame) -> None:
     result.show(50, truncate=100)
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> None:
-    """Call the source for each listed location, and append every attempt to a log of responses."""
-    requests = requests_for(read_table(spark, args.snapshot, "locations"), args.start_date, args.end_date)
-    fetch(requests, args.endpoint, connections=args.connections).write.mode("append").parquet(args.output)
-
-
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Store the usable responses as raw documents."""
     root = args.lake or f"s3a://{args.bucket}"
@@ -99,20 +98,22 @@ def _load_new(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Land, check, curate and count one day."""
     source, lake = read_source(spark, args.snapshot), Lake(spark, args.lake)
-    row_count = run_day(*source, lake, args.database, args.day, pause_seconds=args.pause_seconds)
+    options = {"pause_seconds": args.pause_seconds, "require_all_locations": args.require_all_locations}
+    row_count = run_day(*source, lake, args.database, args.day, **options)
     print(json.dumps({"day": str(args.day), "row_count": row_count}))
 
 
 def _load_period(spark: SparkSession, args: Namespace) -> None:
     """Land and curate one period, register the tables, and report the weather per city."""
     source, lake = read_source(spark, args.snapshot), Lake(spark, args.lake)
-    _show(load_period(*source, lake, args.database, args.start_date, args.end_date))
+    _show(load_period(*source, lake, args.database, args.start_date, args.end_date, args.require_all_locations))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load each day of a range on its own, skipping those that an earlier run finished."""
     source, lake = read_source(spark, args.snapshot), Lake(spark, args.lake)
-    _show(backfill(*source, lake, args.start_date, args.end_date, retry_failed=args.retry_failed).orderBy("run_date"))
+    days = backfill(*source, lake, args.start_date, args.end_date, args.days_per_pass, args.retry_failed)
+    _show(days.orderBy("run_date"))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +123,58 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     (overwrite_days if args.replace_days else merge_newer)(area.fact, readings)
 
 
+def _publish_version(spark: SparkSession, args: Namespace) -> None:
+    """Publish the staged readings as the next version of the versioned fact."""
+    fact = Lake(spark, args.lake).curated.fact_versions
+    publish_version(fact, read_table(spark, args.snapshot, "hourly_readings"), args.note)
+    _show(fact.history().orderBy("version_no", ascending=False))
+
+
+def _restore_version(spark: SparkSession, args: Namespace) -> None:
+    """Undo loads by making an earlier version of the fact the latest again."""
+    fact = Lake(spark, args.lake).curated.fact_versions
+    fact.restore(args.version)
+    _show(fact.history().orderBy("version_no", ascending=False))
+
+
+def _show_version(spark: SparkSession, args: Namespace) -> None:
+    """Total the days of a version of the fact, by default the latest."""
+    _show(day_totals(Lake(spark, args.lake).curated.fact_versions.read(args.version)).orderBy("observed_date"))
+
+
+def _add_measure(spark: SparkSession, args: Namespace) -> None:
+    """Add a column to the fact, and fill it from an hourly array of the raw documents."""
+    lake = Lake(spark, args.lake)
+    days = backfill_measure(lake.curated, read_objects(spark, lake.raw_path), args.name, DataType.fromDDL(args.type))
+    print(json.dumps({"rewritten_days": days}))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the fact with its locations' attributes as monthly CSV folders."""
+    area = Lake(spark, args.lake).curated
+    if args.snapshot:
+        locations = read_table(spark, args.snapshot, "locations")
+    else:
+        locations = latest_by_key(area.dimension.read(), ["location_id"], ATTRIBUTES)
+    export_csv(area.fact.read(), locations, args.output)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Judge the lake's files that are new since the last pass, and show those in the raw area that are not sound."""
+    validation = FileValidation(spark, args.lake, Lake(spark, args.lake).path("quality", "file_verdicts"))
+    pass_no = validation.run()
+    _show(validation.verdicts().where(f"pass_no = {pass_no} AND verdict <> 'ok' AND startswith(object_key, 'raw/')"))
+
+
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Register the tables, run one query with bare table names, and store its whole result."""
+    lake = Lake(spark, args.lake)
+    register_tables(lake, args.database)
+    folder = run_query(lake, args.database, args.sql)
+    _show(spark.read.parquet(folder))
+    print(json.dumps({"result": folder}))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the fragmented days of the fact into few files."""
     _show(compact_fact(Lake(spark, args.lake).curated.fact).where("files_after < files_before"))
@@ -136,7 +189,7 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Register the tables, run the given SQL scripts or the standard questions, and record evidence."""
     scripts = {str(path): path.read_text(encoding="utf-8") for path in args.scripts}
-    _show(run_scripts(Lake(spark, args.lake), args.database, args.day, scripts, args.budget_bytes or None))
+    _show(run_scripts(Lake(spark, args.lake), args.database, args.day, scripts, args.budget_bytes))
 
 
 def _compare_files(spark: SparkSession, args: Namespace) -> None:
@@ -175,11 +228,6 @@ def build_parser() -> ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
-    fetching = command("fetch", _fetch, "--snapshot", "--start-date", "--end-date")
-    fetching.add_argument("--endpoint", required=True, help="URL of the source, without a query")
-    fetching.add_argument("--output", required=True, help="Parquet folder of the log")
-    fetching.add_argument("--connections", type=int, default=8, help="calls at a time (default: %(default)s)")
-
     landing = command("land", _land, "--snapshot")
     destination = landing.add_mutually_exclusive_group(required=True)
     destination.add_argument("--lake", help=_SHARED_OPTIONS["--lake"]["help"])
@@ -193,22 +241,36 @@ def build_parser() -> ArgumentParser:
 
     command("curate-partially", _curate_partially, "--lake")
     command("load-new", _load_new, "--lake")
-    daily = command("daily", _daily, "--snapshot", "--lake", "--database", "--day")
+    daily = command("daily", _daily, "--snapshot", "--lake", "--database", "--day", "--require-all-locations")
     daily.add_argument("--pause-seconds", type=float, default=120, help="wait before a retry (default: %(default)s)")
-    command("load-period", _load_period, "--snapshot", "--lake", "--database", "--start-date", "--end-date")
-    backfilling = command("backfill", _backfill, "--snapshot", "--lake", "--start-date", "--end-date")
+    period = ("--snapshot", "--lake", "--start-date", "--end-date")
+    command("load-period", _load_period, *period, "--database", "--require-all-locations")
+    backfilling = command("backfill", _backfill, *period)
+    backfilling.add_argument(
+        "--days-per-pass", type=int, default=DAYS_PER_PASS, help="days loaded together (default: %(default)s)"
+    )
     backfilling.add_argument("--retry-failed", action="store_true", help="also load the days that were not published")
     publishing = command("publish", _publish, "--snapshot", "--lake")
     publishing.add_argument("--replace-days", action="store_true", help="replace touched days instead of merging")
+    versioning = command("publish-version", _publish_version, "--snapshot", "--lake")
+    versioning.add_argument("--note", default="", help="what the history says about this load")
+    command("restore-version", _restore_version, "--lake").add_argument("version", type=int)
+    command("show-version", _show_version, "--lake").add_argument("version", type=int, nargs="?")
+    measuring = command("add-measure", _add_measure, "--lake")
+    measuring.add_argument("name", help="name of the hourly array, which the column takes too")
+    measuring.add_argument("--type", choices=("int", "double"), default="int", help="(default: %(default)s)")
+    exporting = command("export", _export, "--lake")
+    exporting.add_argument("--output", required=True, help="folder that receives the monthly folders")
+    exporting.add_argument("--snapshot", help="take the attributes from its locations, not from the dimension")
+    command("validate", _validate, "--lake")
     command("compact", _compact, "--lake")
     command("register", _register, "--lake", "--database")
 
     scripting = command("sql", _sql, "--lake", "--database")
     scripting.add_argument("--day", default=REPORT_DAY, help="day to ask about (default: %(default)s)", **_DAY)
     scripting.add_argument("scripts", nargs="*", type=Path, metavar="SCRIPT")
-    scripting.add_argument(
-        "--budget-bytes", type=int, default=SCAN_BUDGET_BYTES, help="most that a statement may read; 0 for no limit"
-    )
+    scripting.add_argument("--budget-bytes", type=int, help="most that a statement may read (default: no limit)")
+    command("ask", _ask, "--lake", "--database").add_argument("sql", metavar="SQL")
 
     comparing = command("compare-files", _compare_files, "--snapshot")
     comparing.add_argument("--output", required=True, help="folder that receives both layouts")
@@ -224,7 +286,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a check of the data or a SQL statement stopped it."""
+    """Run one command. The exit status is 1 if a check of the data, a day of a backfill or a SQL statement failed."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("rainshed").setLevel(logging.INFO)
     parser = build_parser()
@@ -233,7 +295,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"unrecognized arguments: {' '.join(unknown)}")
     try:
         args.run(SparkSession.getActiveSession() or build_session(f"rainshed {args.command}"), args)
-    except (CheckFailed, StatementFailed) as failure:
+    except (CheckFailed, DaysFailed, StatementFailed) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -1,5 +1,6 @@
 """DuckDB statements of what the queries in this package return, for the tests to compare them with."""
 
+from rainshed.audits.equivalent_sql import OBJECT_VERDICTS
 from rainshed.operators.equivalent_sql import (
     ATTRIBUTES,
     BAND,
@@ -187,3 +188,38 @@ SELECT bucket_name, run_no, document_count, coalesce(invalid, 0) AS invalid_coun
        (sum(coalesce(brought, 0)) OVER (PARTITION BY bucket_name ORDER BY run_no))::BIGINT AS fact_rows
 FROM (SELECT bucket_name, run_no, count(*) AS document_count FROM loaded GROUP BY ALL)
 LEFT JOIN of_rows USING (bucket_name, run_no)"""
+
+VALIDATE_LANDED_FILES = f"""
+SELECT 1 AS pass_no, bucket_name, object_key, verdict FROM ({OBJECT_VERDICTS})
+UNION ALL SELECT 2, 'lake_main', object_key, 'ok' FROM {_LANDED}"""
+
+_LOADS = latest(
+    f"(SELECT *, if(ingested_at < TIMESTAMP '2025-02-01', 2, 3) AS load_no FROM {VALID_READINGS})",
+    "load_no, location_id, observed_at",
+)
+
+ROLL_BACK_LOAD = f"""
+WITH loads AS (SELECT 1 AS load_no, {OBSERVATION} FROM {FACT} UNION ALL SELECT load_no, {OBSERVATION} FROM {_LOADS}),
+versions AS (
+    SELECT *, observed_at::DATE AS observed_date
+    FROM loads JOIN (VALUES (1, 1), (2, 2), (3, 3), (4, 2)) AS v(version_no, last_load) ON load_no <= last_load
+    QUALIFY load_no = max(load_no) OVER (PARTITION BY version_no, observed_date))
+SELECT version_no, observed_date, count(*) AS row_count, count(DISTINCT location_id) AS location_count,
+       avg(temperature_c) AS avg_temperature_c, max(ingested_at) AS last_ingested_at
+FROM versions GROUP BY ALL"""
+
+BACKFILL_NEW_MEASURE = f"""
+WITH offers AS (
+    SELECT location_id, ingested_at AS fetched_at,
+           try_cast(unnest(doc->>'$.hourly.time[*]') AS TIMESTAMP) AS observed_at,
+           try_cast(trunc(try_cast(unnest(doc->>'$.hourly.cloud_cover[*]') AS DOUBLE)) AS INT) AS cloud_cover
+    FROM {DOCUMENTS}),
+winners AS (
+    SELECT * FROM offers WHERE cloud_cover IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id, observed_at ORDER BY {descending("fetched_at, cloud_cover")}) = 1)
+SELECT {OBSERVATION}, cloud_cover FROM {FACT} LEFT JOIN winners USING (location_id, observed_at)"""
+
+EXPORT_FLAT_CSV = f"""
+SELECT location_id, {ATTRIBUTES}, observed_at, {MEASURES}, ingested_at
+FROM {DISTINCT_FACT} LEFT JOIN locations USING (location_id)"""

@@ -1,28 +1,34 @@
 """The batch jobs run on a snapshot: each reads its input from ``data_dir`` and works in a new scratch lake."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.analytics.reports import city_summary
-from rainshed.defaults import LOAD_CUT_OFFS, MAIN_BUCKET, REPORT_DAY, REPORT_MONTH
+from rainshed.defaults import KNOWN_AT, LOAD_CUT_OFFS, MAIN_BUCKET, REPORT_DAY, REPORT_MONTH
 from rainshed.errors import CheckFailed
 from rainshed.functions.object_keys import RAW_PREFIX
+from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.backfill import backfill
 from rainshed.jobs.catalog import database_of, partition_inventory, register_tables, registered
 from rainshed.jobs.curate import curate
 from rainshed.jobs.daily import day_totals, load_period, run_day
+from rainshed.jobs.export import export_csv, read_export
+from rainshed.jobs.file_validation import FileValidation
 from rainshed.jobs.incremental import IncrementalLoad
 from rainshed.jobs.landing import land
-from rainshed.jobs.publish import merge_newer, overwrite_days, upsert_locations
+from rainshed.jobs.new_measure import backfill_measure
+from rainshed.jobs.publish import merge_newer, overwrite_days, publish_version, upsert_locations
 from rainshed.jobs.quarantine import curate_partially, split_readings
-from rainshed.model import FACT_TABLE
+from rainshed.model import FACT_TABLE, OBSERVATION_COLUMNS
 from rainshed.operators.documents import normalize
 from rainshed.operators.latest import latest_readings
 from rainshed.sources.lake import PER_BUCKET, restore_dimension, restore_fact, restored_lake, scratch_lake
-from rainshed.sources.objects import read_buckets, write_buckets, write_objects
-from rainshed.sources.snapshot import read_documents, read_source, read_table
+from rainshed.sources.objects import bucket_root, read_buckets, write_buckets, write_objects
+from rainshed.sources.scratch import scratch_folder
+from rainshed.sources.snapshot import read_documents, read_source, read_table, with_busy_cores
 
 log = logging.getLogger(__name__)
 
@@ -134,3 +140,45 @@ def incremental_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for cut_off in LOAD_CUT_OFFS:
         load.run(read_documents(spark, data_dir), cut_off)
     return load.history()
+
+
+def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the files of every bucket's folder, land the responses in the main one, and judge what that wrote."""
+    lake = scratch_lake(spark)
+    folder = lake.path("buckets")
+    write_buckets(with_busy_cores(read_table(spark, data_dir, "raw_objects")), folder)
+    validation = FileValidation(spark, folder, lake.path("verdicts"), per_bucket=True)
+    validation.run()
+    land(*read_source(spark, data_dir), bucket_root(folder, MAIN_BUCKET))
+    validation.run()
+    return validation.verdicts()
+
+
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact and two staged loads as versions, undo the last, and total each version's days."""
+    fact, readings = scratch_lake(spark).curated.fact_versions, read_table(spark, data_dir, "hourly_readings")
+    is_earlier = (F.col("ingested_at") < KNOWN_AT).eqNullSafe(True)
+    fact.publish(with_fact_columns(read_table(spark, data_dir, FACT_TABLE)), "as published before")
+    sound = publish_version(fact, readings.where(is_earlier), "earlier fetches")
+    publish_version(fact, readings.where(~is_earlier), "later fetches")
+
+    def totals(version: int) -> DataFrame:
+        days = day_totals(fact.read(version), F.avg("temperature_c").alias("avg_temperature_c"))
+        return days.select(F.lit(version).alias("version_no"), "*")
+
+    return reduce(DataFrame.union, map(totals, range(1, fact.restore(sound) + 1)))
+
+
+def backfill_new_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the cloud cover of the raw documents to the stored fact, and return the fact as read back."""
+    lake = scratch_lake(spark)
+    restore_fact(lake, data_dir)
+    backfill_measure(lake.curated, read_documents(spark, data_dir), "cloud_cover")
+    return lake.curated.fact.read().select(*OBSERVATION_COLUMNS, "cloud_cover")
+
+
+def export_flat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the fact with its locations' attributes as monthly CSV folders, and return what they hold."""
+    output = scratch_folder(spark, "export")
+    export_csv(read_table(spark, data_dir, FACT_TABLE), read_table(spark, data_dir, "locations"), output)
+    return read_export(spark, output)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rainshed.cli import main
+from rainshed.cli import build_parser, main
 from rainshed.jobs.catalog import database_of
 from tests.builders import FACT, READINGS, add_file, at, document, hourly, location, reading, response, write_file
 from tests.comparing import data_files, rows_of, values_of
@@ -86,6 +86,27 @@ def test_a_script_runs_even_on_an_empty_lake(run, tmp_path):
     assert "WHERE day = 15" in run("sql OUTPUT --lake LAKE --database DATABASE --day 2025-01-15")
 
 
+def test_scripts_have_a_budget_only_on_request():
+    assert build_parser().parse_args(["sql", "--lake", "a"]).budget_bytes is None
+
+
+def test_a_lake_is_validated_extended_asked_and_exported(run, lake, tmp_path):
+    write_file(Path(lake.raw_path, "sound.json"), document(hourly([1], dew_point=[12.5]), "birch"))
+    write_file(Path(lake.raw_path, "cut.json"), "{")
+    assert "cut.json" in run("validate --lake LAKE")
+    run("publish --snapshot SNAPSHOT --lake LAKE")
+    assert json.loads(run("add-measure dew_point --type double --lake LAKE")) == {"rewritten_days": ["2025/1/15"]}
+    assert "12.5" in run("ask SELECT(dew_point)FROM`fact_weather_hourly` --lake LAKE --database DATABASE")
+    run("export --lake LAKE --output OUTPUT")
+    assert b"birch,Alder,AA" in b"".join(data_files(tmp_path / "output").values())
+
+
+def test_a_version_is_published_and_undone(run):
+    assert "first" in run("publish-version --snapshot SNAPSHOT --lake LAKE --note first")
+    assert "restores version 0" in run("restore-version 0 --lake LAKE")
+    assert "2025-01-15" in run("show-version 1 --lake LAKE") and "2025-01-15" not in run("show-version --lake LAKE")
+
+
 def test_a_query_stores_its_whole_result(run, tmp_path):
     run("query duplicate_key_check --snapshot SNAPSHOT --output OUTPUT")
     assert pq.read_table(tmp_path / "output")["occurrences"].to_pylist() == [2]

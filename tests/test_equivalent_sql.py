@@ -13,6 +13,7 @@ from tests.odd_rows import odd_dimension, odd_fact, odd_locations, odd_readings
 
 WITH_STATEMENT = [name for name in QUERIES if statement_of(name)]
 ON_ODD_ROWS = (
+    "adhoc_sql_in_database",
     "arrival_delay_profile",
     "band_hours_by_month",
     "city_month_summary",
@@ -22,6 +23,7 @@ ON_ODD_ROWS = (
     "dimension_history",
     "dimension_integrity",
     "duplicate_key_check",
+    "export_flat_csv",
     "fact_as_of",
     "fill_missing_hours",
     "hot_key_totals",
@@ -37,6 +39,7 @@ ON_ODD_ROWS = (
     "readings_with_location",
     "reconcile_load",
     "refetch_plan",
+    "roll_back_load",
     "rolling_day_weather",
     "skew_top_keys",
     "state_city_rollup",
@@ -45,10 +48,11 @@ ON_ODD_ROWS = (
     "wettest_locations_per_day",
 )
 WITH_ROWS_FROM_NOTHING = ("column_profile", "day_presence_check", "scan_budget_check", "temperature_one_day")
+WITH_FILES_FROM_NOTHING = ("adhoc_sql_in_database", "export_flat_csv", "roll_back_load", "validate_landed_files")
 CASES = [
     *((name, "given") for name in WITH_STATEMENT),
     *((name, "odd") for name in ON_ODD_ROWS),
-    *((name, "empty") for name in WITH_ROWS_FROM_NOTHING),
+    *((name, "empty") for name in (*WITH_ROWS_FROM_NOTHING, *WITH_FILES_FROM_NOTHING)),
 ]
 
 

@@ -1,19 +1,16 @@
-"""Fetching and landing. The source, its address and its responses are made up."""
+"""Landing and what guards it. The responses and files are made up, the broken ones on purpose."""
 
-import io
 import json
-from urllib.error import HTTPError
-from urllib.parse import parse_qs, urlsplit
-from urllib.response import addinfourl
+from pathlib import Path
 
 import pytest
 
-from rainshed.audits.raw import outcomes_per_attempt, outcomes_per_period
-from rainshed.jobs import fetch as fetch_module
-from rainshed.jobs.fetch import fetch, http_get, requests_for
+from rainshed.audits.raw import outcomes_per_attempt, outcomes_per_period, unserved_locations
+from rainshed.jobs import file_validation
+from rainshed.jobs.file_validation import FileValidation
 from rainshed.jobs.landing import land
-from tests.builders import DAY, at, day, hourly, location, response
-from tests.comparing import data_files, rows_of
+from tests.builders import DAY, at, day, hourly, location, response, write_file
+from tests.comparing import data_files, rows_of, values_of
 
 KEY = "raw/weather/period=2025-01-15_2025-01-15/location_id=alder/weather.json"
 UNUSABLE = [
@@ -23,6 +20,7 @@ UNUSABLE = [
     response(14, body='{"daily": {"hourly": 1}}'),
     response(15, body='{"hourly": {}, "_ingestion": null}'),
     response(16, location_id="Alder"),
+    response(18, body='{"hourly": {}}],"_enclosed":[{"hourly": {}}'),
 ]
 
 
@@ -61,53 +59,65 @@ def test_a_rerun_replaces_its_own_keys_and_unusable_responses_nothing(table, loc
 
 def test_each_call_has_one_outcome_and_repeated_log_rows_count_once(table):
     responses = table("api_responses", 2 * [*UNUSABLE, response(17, location_id="birch", attempt=2, body="")])
-    assert rows_of(outcomes_per_period(responses)) == [(DAY, DAY, 2, 1, 1, 2, 1, 3, 1)]
-    assert rows_of(outcomes_per_attempt(responses), "attempt", "call_count", "ok_share") == [(1, 6, 2 / 6), (2, 1, 0)]
-
-
-def test_only_failed_requests_are_tried_again_and_every_attempt_is_logged(table, tmp_path):
-    def get(url: str):
-        query = parse_qs(urlsplit(url).query)
-        [latitude] = query["latitude"]
-        asked_before = (tmp_path / latitude).exists()
-        (tmp_path / latitude).touch()
-        if latitude == "3.0":
-            return None, None
-        return 200, json.dumps({"hourly": query} if latitude == "1.0" or asked_before else {"error": True})
-
-    latitudes = {"sound": 1.0, "flaky": 2.0, "silent": 3.0, "nowhere": None}
-    places = table("locations", [location(name, latitude=value) for name, value in latitudes.items()])
-    log = fetch(requests_for(places, DAY, day(1)), "https://weather.invalid/archive", pauses_seconds=(0, 0), get=get)
-
-    assert log.columns == table("api_responses", []).columns
-    assert rows_of(log, "location_id", "attempt", "http_status") == [
-        *(("flaky", attempt, 200) for attempt in (1, 2)),
-        *(("silent", attempt, None) for attempt in (1, 2, 3)),
-        ("sound", 1, 200),
+    assert rows_of(outcomes_per_period(responses)) == [(DAY, DAY, 2, 1, 1, 3, 1, 3, 1)]
+    assert rows_of(outcomes_per_attempt(responses), "attempt", "call_count", "ok_share") == [(1, 7, 2 / 7), (2, 1, 0)]
+
+
+def test_a_document_lies_at_its_very_key(table, lake):
+    ids = ["50%", "a%2Fb", "x.json", "a+b c"]
+    responses = table("api_responses", [response(number, location_id=name) for number, name in enumerate(ids)])
+    keys = values_of(land(responses, table("locations", map(location, ids)), lake.root), "object_key")
+    assert sorted(data_files(lake.root)) == keys == sorted(KEY.replace("alder", name) for name in ids)
+
+
+def test_every_listed_location_without_data_is_named_with_its_reason(table):
+    def call(response_id: int, location_id: str, arrays: object = None, **changes) -> dict:
+        return response(response_id, arrays, location_id=location_id, **changes)
+
+    responses = [
+        *UNUSABLE * 2,
+        call(21, "emptied"),
+        call(22, "emptied", hourly([])),
+        call(23, "emptied", http_status=503, fetched_at=at(99)),
+        call(24, "mistyped", hourly(precipitation=0)),
+        call(25, "ragged", hourly([], weather_code=[None])),
+        call(26, "ragged", http_status=None, body=None),
+        call(27, "ragged", offset=1),
     ]
-    assert json.loads(log.where("location_id = 'sound'").first()["body"])["hourly"] == {
-        "latitude": ["1.0"],
-        "longitude": ["20.0"],
-        "start_date": ["2025-01-15"],
-        "end_date": ["2025-01-16"],
-        "hourly": ["temperature_2m,relative_humidity_2m,precipitation,weather_code,wind_speed_10m"],
-        "timezone": ["UTC"],
-    }
+    names = ["alder", "emptied", "mistyped", "ragged"]
+    source = table("api_responses", responses), table("locations", [location(name, latitude=None) for name in names])
+    assert rows_of(unserved_locations(*source)) == [
+        (DAY, DAY, "alder", "failed", 6, at(24), 200),
+        (DAY, DAY, "emptied", "no_rows", 3, at(99), 503),
+        (DAY, DAY, "mistyped", "no_rows", 1, at(24), 200),
+        *((day(1), day(1), name, "not_called", 0, None, None) for name in names[:3]),
+    ]
+    assert values_of(unserved_locations(*source, (day(5), day(6))), "reason") == ["not_called"] * 4
 
 
-@pytest.mark.parametrize(
-    ("answer", "expected"),
-    [
-        (addinfourl(io.BytesIO("é".encode()), {}, "", 200), (200, "é")),
-        (HTTPError("", 429, "Too Many Requests", {}, None), (429, None)),
-        (TimeoutError(), (None, None)),
-    ],
-)
-def test_no_way_for_a_call_to_end_raises(monkeypatch, answer, expected):
-    def urlopen(url, timeout):
-        if isinstance(answer, Exception):
-            raise answer
-        return answer
-
-    monkeypatch.setattr(fetch_module, "urlopen", urlopen)
-    assert http_get("https://weather.invalid/archive") == expected
+def test_passes_judge_a_lake_s_own_files_once_each(spark, table, locations, lake, monkeypatch):
+    validation = FileValidation(spark, lake.root, lake.path("quality", "verdicts"))
+    land(table("api_responses", [response(1), response(2, offset=1)]), locations, lake.root)
+    strays = {"raw/cut.json": "{", "raw/empty.json": "", "raw/.hidden%41.json": "1", "notes.txt": "{}"}
+    for key, text in strays.items():
+        write_file(Path(lake.root, key), text)
+    validation.run()
+
+    land(table("api_responses", [response(3)]), locations, lake.root)
+    write_file(Path(lake.root, "raw/cut.json"), "{}")
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(file_validation, "complete_run", None)
+        validation.run()
+    assert set(values_of(validation.verdicts(), "pass_no")) == {1}
+
+    assert validation.run() == 2
+    assert rows_of(validation.verdicts()) == [
+        (1, "notes.txt", "bad_key"),
+        (1, "raw/.hidden%41.json", "ok"),
+        (1, "raw/cut.json", "bad_json"),
+        (1, "raw/empty.json", "bad_json"),
+        (1, KEY, "ok"),
+        (1, KEY.replace("-15", "-16"), "ok"),
+        (2, "raw/cut.json", "ok"),
+        (2, KEY, "ok"),
+    ]

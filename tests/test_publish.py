@@ -1,17 +1,23 @@
 """Changing tables that already hold data."""
 
+import csv
+import io
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from rainshed.analytics.reports import store_daily_summary
 from rainshed.errors import CheckFailed
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.compaction import compact, compact_fact
-from rainshed.jobs.publish import merge_newer, overwrite_days, upsert_locations
+from rainshed.jobs.export import export_csv, read_export
+from rainshed.jobs.new_measure import backfill_measure
+from rainshed.jobs.publish import merge_newer, overwrite_days, publish_version, upsert_latest, upsert_locations
 from rainshed.model import DAY_PARTS
 from rainshed.sources.stored_table import StoredTable
-from tests.builders import FACT, READINGS, at, day, location, reading
+from rainshed.sources.versioned_table import VersionedTable
+from tests.builders import FACT, READINGS, at, day, document, hourly, location, reading, stored
 from tests.comparing import data_files, rows_of, values_of
 
 
@@ -54,6 +60,96 @@ def test_merging_takes_only_strictly_newer_readings_and_can_be_repeated(table, f
     assert files_of_day(fact, 16) == untouched
 
 
+@pytest.mark.parametrize("upsert", [merge_newer, upsert_latest])
+def test_an_upsert_rewrites_only_the_days_that_hold_an_update(table, fact, upsert):
+    before = data_files(fact.path)
+    new_and_stale = table(READINGS, [reading(7), reading(0, "cedar"), reading(24, ingested_at=at(25)), reading(1)])
+    upsert(fact, new_and_stale)
+    appended = data_files(fact.path)
+    assert before.items() < appended.items() and len(appended) == len(before) + 1
+
+    upsert(fact, new_and_stale)
+    assert data_files(fact.path) == appended
+
+    fifteenth = files_of_day(fact, 15)
+    upsert(fact, table(READINGS, [reading(8), reading(24, temperature_c=1.0, ingested_at=at(days=20))]))
+    assert fifteenth.items() < files_of_day(fact, 15).items()
+    assert rows_of(fact.read().where("day = 16"), "temperature_c", "temperature_band") == [(1, "cold")]
+
+
+def test_a_batch_too_large_to_broadcast_gives_the_same_fact(table, fact, monkeypatch):
+    monkeypatch.setattr("rainshed.jobs.upsert.fits_broadcast", lambda _: False)
+    upsert_latest(fact, table(READINGS, [reading(0, temperature_c=21.0), reading(1, temperature_c=19.0), reading(3)]))
+    assert values_of(fact.read(), "temperature_c") == [20] * 6 + [21]
+
+
+def test_a_new_measure_rewrites_only_days_that_gain_a_value_and_survives_upserts(table, lake, fact):
+    documents = [
+        stored("old", document(hourly([0, 1, 2], cloud_cover=[1, 2, 3]), fetched=1)),
+        stored(
+            "new", document({"time": hourly([0, 1, 2, 9])["time"], "cloud_cover": ["70.9", None, 1e12, 5]}, fetched=2)
+        ),
+        stored("tied", document(hourly([0, 24], cloud_cover=[150]), fetched=2)),
+        stored("cut", document(hourly([24], cloud_cover=[4]))[:-1]),
+    ]
+    untouched, documents = files_of_day(fact, 16), table("raw_objects", documents)
+    assert backfill_measure(lake.curated, documents, "cloud_cover") == ["2025/1/15"]
+    assert backfill_measure(lake.curated, documents, "cloud_cover") == []
+    assert files_of_day(fact, 16) == untouched
+
+    upsert_latest(lake.curated.fact, table(READINGS, [reading(1, ingested_at=at(days=30))]))
+    overwrite_days(lake.curated.fact, table(READINGS, [reading(48)]))
+    found = rows_of(lake.curated.fact.read(), "location_id", "observed_at", "cloud_cover")
+    assert [value for *_, value in found] == [150, 2, 3, None, None, None, None]
+    with pytest.raises(ValueError):
+        backfill_measure(lake.curated, documents, "weather_code")
+
+
+def test_versions_share_untouched_days_and_can_be_restored(table, lake, monkeypatch):
+    versions = lake.curated.fact_versions
+    assert publish_version(versions, table(READINGS, [reading(0), reading(24)])) == 1
+    first, files = versions.read(), data_files(versions.layout.path)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(VersionedTable, "_commit", None)
+        publish_version(versions, table(READINGS, [reading(5)]))
+
+    assert publish_version(versions, table(READINGS, [reading(25), reading(48)]), "bad") == 2
+    assert publish_version(versions, table(READINGS, [])) == 3
+    assert versions.restore(1) == 4
+    assert [values_of(versions.read(number), "observed_at") for number in (2, 3)] == [[at(0), at(25), at(48)]] * 2
+    assert rows_of(versions.read()) == rows_of(first) and values_of(first, "day") == [15, 16]
+    after = data_files(versions.layout.path)
+    assert files.items() < after.items() and sum("day=15" in path for path in after) == 2
+    assert rows_of(versions.history(), "version_no", "note")[1::2] == [(2, "bad"), (4, "restores version 1")]
+    with pytest.raises(ValueError, match="no version 9"):
+        versions.restore(9)
+
+
+def test_an_export_keeps_every_value_and_can_be_repeated(spark, table, tmp_path):
+    texts = [
+        "", None, " a ", 'say "hi", ok', '"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "é", "e\u0301", "#x", "null", "\t"
+    ]
+    places = [location(f"p{number}", city=text, state=text, latitude=0.1 + 0.2) for number, text in enumerate(texts)]
+    changes = {"temperature_c": 1.2345678901234567e-9, "ingested_at": at(microseconds=1)}
+    rows = [reading(0, place["location_id"], **changes) | place for place in places]
+    unlisted = dict.fromkeys(["city", "state", "latitude", "longitude", "ingested_at"])
+    rows += [reading(17 * 24 - 1, "", **unlisted), reading(17 * 24, "", **unlisted)]
+    for _ in range(2):
+        export_csv(table(FACT, rows * 2), table("locations", places), str(tmp_path))
+
+    assert rows_of(read_export(spark, str(tmp_path))) == rows_of(table(READINGS, rows))
+    files = data_files(tmp_path)
+    assert {str(Path(path).parent) for path in files} == {"year=2025/month=1", "year=2025/month=2"}
+    parsed = [row for text in files.values() for row in csv.DictReader(io.StringIO(text.decode(), newline=""))]
+    assert sorted(row["city"] for row in parsed) == sorted(row["city"] or "" for row in rows)
+
+
+def test_storing_the_daily_summary_again_replaces_its_rows(table, lake):
+    store_daily_summary(table(FACT, [reading(0), reading(24)]), lake)
+    summary = store_daily_summary(table(FACT, [reading(0), reading(1)]), lake)
+    assert rows_of(summary, "observed_date", "hour_count") == [(day(0), 2)]
+
+
 def test_the_dimension_ends_with_one_current_row_per_location(table, lake):
     dimension = lake.curated.dimension
     known = [location("idle"), location("idle", city="Zed"), location("moved"), location("same", state=None)]
