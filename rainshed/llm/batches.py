@@ -54,6 +54,11 @@ def with_measures(documents: DataFrame, measure: Measure, schema: str, chunk_byt
     return documents.withColumns({name: result[name] for name in struct.names})
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows one at a time, for tables in which each row is a large block."""
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def _runs(pieces: Iterable[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Given batches with a label for each row, the runs of rows that have the same label."""
     labelled = (
@@ -77,6 +82,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     return (pa.concat_batches(list(run)) for _, run in _runs(numbered()))
 
 
+def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Deal consecutively numbered groups out to tasks in turn, which unlike hashing gives all tasks equally many."""
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(max(1, tasks), number)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """The groups of rows that are sorted by an integer column without nulls, each as a stream of batches."""
     return _runs((batch[key].to_numpy(), batch) for batch in batches)

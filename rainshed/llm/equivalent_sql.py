@@ -17,13 +17,15 @@ FROM latest
 
 REPETITION_VERDICTS = rf"""
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
-    SELECT doc_id, n, unnest([{{'start': i, 'gram': words[i : i + n - 1]}} for i in range(1, len(words) - n + 2)]) AS w
-    FROM texts, (VALUES (3), (5), (10), (20)) AS lengths(n)
+    SELECT doc_id, n, place, string_agg(word, ' ') OVER ahead AS gram
+    FROM placed, (VALUES (3), (5), (10), (20)) AS lengths(n)
+    WINDOW ahead AS (PARTITION BY doc_id, n ORDER BY place ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = n
 ),
-repeated AS (SELECT doc_id, n, w.start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, n, w.gram) > 1),
+repeated AS (SELECT doc_id, n, place AS start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, n, gram) > 1),
 covered AS (SELECT DISTINCT doc_id, n, unnest(range(start, start + n)) AS place FROM repeated),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 coverage AS (
     SELECT doc_id, sum((n = 3)::INT) AS repeat_words,
            sum(length(word) * (n = 3)::INT) AS in_3, sum(length(word) * (n = 5)::INT) AS in_5,

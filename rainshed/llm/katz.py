@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.arrays import segment_sums
+from rainshed.llm.batches import single_rows
 from rainshed.llm.keyed_tables import LARGE_ROWS, Answers, KeyedTable
 from rainshed.llm.ngrams import HIGHEST_ORDER, NO_NGRAM, Ngrams, token_blocks
 from rainshed.llm.staging import Workspace
@@ -45,8 +46,8 @@ def good_turing(ngrams_with_count: Mapping[int, int], reliable: int) -> list[flo
     undiscounted = (reliable + 1) * n[-1] / n[1] if n[1] else 1
     left = [0.0]
     for count in range(1, reliable + 1):
-        is_defined = n[count] > 0 and undiscounted < 1
-        share = ((count + 1) * n[count + 1] / (count * n[count]) - undiscounted) / (1 - undiscounted) if is_defined else 0
+        turing_share = (count + 1) * n[count + 1] / (count * n[count]) if n[count] else 1
+        share = (turing_share - undiscounted) / (1 - undiscounted) if undiscounted < 1 else 1
         left.append(count * share if 0 < share < 1 else count - RESERVE)
     return left
 
@@ -113,7 +114,9 @@ class KatzModel:
         weight = F.col("freed") / F.greatest(1 - F.col("covered"), F.lit(np.finfo(float).eps))
         self.weights.write_sums(blocks, context_sums, ["freed", "covered"], weight)
 
-    def _evaluate(self, block: pa.RecordBatch, key_counts: np.ndarray, context_weights: np.ndarray, smoothing: float) -> dict:
+    def _evaluate(
+        self, block: pa.RecordBatch, key_counts: np.ndarray, context_weights: np.ndarray, smoothing: float
+    ) -> dict:
         ngrams = Ngrams(block, self.order)
         keys, places = ngrams.indexed()
         counts = list(map(key_counts.take, places))
@@ -146,14 +149,32 @@ class KatzModel:
             counts, weights = self._ask_counts(blocks, workspace), self._ask_weights(blocks, workspace)
 
             def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                for block in single_rows(batches):
                     yield pa.record_batch(self._evaluate(block, counts.to(block), weights.to(block), smoothing))
 
             schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
             return materialize(blocks.mapInArrow(evaluate, schema))
 
 
-def fit_katz(documents: DataFrame, folder: str, order: int = 2, reliable: int = 5, block_bytes: int = BLOCK_BYTES) -> KatzModel:
+def _model_of_counts(
+    spark: SparkSession, folder: str, counts: KeyedTable, order: int, tokens: int, reliable: int
+) -> KatzModel:
+    """Derive the discounts from the numbers of n-grams with each small count, a few for each order."""
+    kinds = F.col("key").bitwiseAND(HIGHEST_ORDER), F.least(F.col("value"), F.lit(reliable + 2)).cast("int")
+    histogram = counts.rows(spark).groupBy(*kinds).count().collect()
+    spectra = [{count: ngrams for n, count, ngrams in histogram if n == own} for own in range(1, order + 1)]
+    discounted = [good_turing(spectrum, reliable) for spectrum in spectra]
+
+    discounts = {count: count - left for count, left in enumerate(discounted[0])}
+    freed = sum(words * discounts.get(count, RESERVE) for count, words in sorted(spectra[0].items()))
+    vocabulary = sum(spectra[0].values())
+    unknown_probability = freed / tokens / (vocabulary + 1) if tokens else 1.0
+    return KatzModel(folder, order, counts.partitions, tokens, vocabulary, discounted, unknown_probability)
+
+
+def fit_katz(
+    documents: DataFrame, folder: str, order: int = 2, reliable: int = 5, block_bytes: int = BLOCK_BYTES
+) -> KatzModel:
     """Count all n-grams up to ``order`` in all rows, repeated ones too, and write a model to a new or empty folder.
 
     Counts up to ``reliable`` are discounted. A null or empty text adds one boundary. A task holds one block of
@@ -176,16 +197,7 @@ def fit_katz(documents: DataFrame, folder: str, order: int = 2, reliable: int =
         partitions = max(1, ceil(tokens * (order - 1) * _BYTES_PER_KEY / block_bytes))
         counts = KeyedTable(storage.join(folder, "counts"), partitions)
         counts.write_sums(blocks, occurrences, ["count"], F.col("count"))
-
-        kind = F.col("key").bitwiseAND(HIGHEST_ORDER), F.least(F.col("value"), F.lit(reliable + 2)).cast("int")
-        histogram = counts.rows(spark).groupBy(*kind).count().collect()
-        spectra = [{count: ngrams for n, count, ngrams in histogram if n == own} for own in range(1, order + 1)]
-        discounted = [good_turing(spectrum, reliable) for spectrum in spectra]
-        freed = sum(words * (count - discounted[0][count] if count <= reliable else RESERVE) for count, words in spectra[0].items())
-        vocabulary = sum(spectra[0].values())
-        unknown = freed / tokens / (vocabulary + 1) if tokens else 1.0
-
-        model = KatzModel(folder, order, partitions, tokens, vocabulary, discounted, unknown)
+        model = _model_of_counts(spark, folder, counts, order, tokens, reliable)
         model._write_weights(blocks, workspace)
     storage.write_text(spark, storage.join(folder, _MANIFEST), json.dumps(asdict(model), indent=2))
     return model

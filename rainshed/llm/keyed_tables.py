@@ -15,10 +15,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainshed.llm.arrays import from_binary, hash_order, run_starts, to_binary
-from rainshed.llm.batches import sorted_groups
+from rainshed.llm.batches import dealt_in_turn, single_rows, sorted_groups
 from rainshed.llm.staging import Workspace, read_batches, releasing_shuffles
 from rainshed.sources.storage import join, qualified
 
@@ -83,14 +82,14 @@ class KeyedTable:
                     if sum(len(keys) for keys, _ in held[1:]) > _KEYS_BEFORE_MERGING:
                         held = [_merged(held)]
                 keys, sums = _merged(held)
-                yield pa.record_batch({"part": np.full(len(keys), part, np.int32), "key": keys, **dict(zip(names, sums.T))})
+                yield pa.record_batch([np.full(len(keys), part, np.int32), keys, *sums.T], ["part", "key", *names])
 
         schema = ", ".join(["part int, key bigint", *(f"{name} double" for name in names)])
         for wave in self._waves():
-            sums = self._parcels(blocks, addends, wave).mapInArrow(add_up, schema).select("part", "key", value.alias("value"))
+            sums = self._parcels(blocks, addends, wave).mapInArrow(add_up, schema)
+            rows = sums.select("part", "key", value.alias("value")).sortWithinPartitions("part", "key")
             with releasing_shuffles(blocks.sparkSession):
-                writer = sums.sortWithinPartitions("part", "key").write.options(**_SORTED_KEYS)
-                writer.partitionBy("part").mode("append").parquet(self.uri)
+                rows.write.options(**_SORTED_KEYS).partitionBy("part").mode("append").parquet(self.uri)
 
     def look_up(self, blocks: DataFrame, keys_of: Keys, missing: float, workspace: Workspace) -> Answers:
         """Find the value under each key of each stored row of ``blocks``, which ``block`` numbers."""
@@ -122,12 +121,12 @@ class KeyedTable:
         return [range(self.partitions)[start : start + size] for start in range(0, self.partitions, size)]
 
     def _parcels(self, blocks: DataFrame, addends: Addends, wave: range) -> DataFrame:
-        """The blocks' parcels for the partitions of a wave, with one task for each of those."""
+        """The blocks' parcels for the partitions of a wave, sorted by partition."""
         width = -(-(2**63) // self.partitions)
         span = range(wave.start * width, min(wave.stop * width, 2**63))
 
         def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            for block in single_rows(batches):
                 keys, numbers = addends(block, span)
                 parts = keys.view(np.uint64) // width
                 firsts = run_starts(parts)
@@ -141,4 +140,4 @@ class KeyedTable:
                 yield pa.record_batch(parcels)
 
         parcels = blocks.mapInArrow(wrap, "block bigint, part int, keys binary, numbers binary")
-        return parcels.repartitionById(len(wave), F.col("part") - wave.start).sortWithinPartitions("part", "block")
+        return dealt_in_turn(parcels, "part", len(wave)).sortWithinPartitions("part", "block")

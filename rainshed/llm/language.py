@@ -137,8 +137,8 @@ class LanguageModel:
         model knows no language.
         """
         if not self.trees:
-            unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
-            return documents.withColumns(unknown)
+            undetermined = documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+            return undetermined.withColumn("bits_per_byte", F.lit(None).cast("double"))
         schema = "lang_pred string, score double, bits_per_byte double"
         return with_measures(documents, self._verdicts, schema, 2 * CHUNK_BYTES)
 
@@ -174,7 +174,8 @@ def fit_languages(documents: DataFrame, order: int = 3, sample_bytes: int = 4 <<
                     seen, counts = np.unique(nodes[nodes > _latest(depth - 1)] & _latest(depth), return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "node": seen, "count": counts})
 
-    labelled = documents.select(F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL AND length(text) > 0")
+    labelled = documents.select(F.col("lang").cast("string"), text_bytes())
+    labelled = labelled.where("lang IS NOT NULL AND length(text) > 0")
     with Workspace(documents.sparkSession, "languages") as workspace:
         sample = spread(_sample(labelled, sample_bytes, workspace), "text")
         partial = sample.mapInArrow(count_nodes, "lang string, node bigint, count bigint")

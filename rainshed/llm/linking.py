@@ -98,14 +98,20 @@ def _outsiders_against_all(members: DataFrame) -> DataFrame:
 
 
 def connect_within_groups(
-    members: DataFrame, with_content: Callable[[DataFrame], DataFrame], judge: Judge, tile_bytes: int, workspace: Workspace
+    members: DataFrame,
+    with_content: Callable[[DataFrame], DataFrame],
+    judge: Judge,
+    tile_bytes: int,
+    workspace: Workspace,
 ) -> DataFrame:
     """The ``id`` and the ``component`` (its least id) of each member that ``judge`` links to another of its group.
 
     ``members`` has ``group``, ``id`` and ``bytes``, which is at least 1; an id may be in many groups.
     ``with_content`` adds the ``content`` to rows with an ``id``. It is not asked for members that are alone.
     """
-    groups = members.groupBy("group").agg(F.count("*").alias("count"), F.ceil(F.sum("bytes") / tile_bytes).alias("blocks"))
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("count"), F.ceil(F.sum("bytes") / tile_bytes).alias("blocks")
+    )
     in_company = workspace.stage(members.join(groups.where("count > 1").drop("count"), "group"))
     components = _components(_links_in_tiles(_dealt_twice(with_content(in_company)), judge), workspace)
 

@@ -84,7 +84,8 @@ def _cutoffs(places: DataFrame, budgets: DataFrame, workspace: Workspace) -> Dat
     strata = layered.groupBy("source", "stratum", "budget").agg(F.sum("place.size").alias("sizes"))
     last_strata = workspace.stage(_where_budget_ends(strata, "stratum").drop("sizes"))
     members = join_lookup(layered.drop("budget"), last_strata, ["source", "stratum"])
-    last = _where_budget_ends(members.groupBy("source", "place", "budget").agg(F.sum("place.size").alias("sizes")), "place")
+    lots = members.groupBy("source", "place", "budget").agg(F.sum("place.size").alias("sizes"))
+    last = _where_budget_ends(lots, "place")
     return last.selectExpr("source", "place AS cutoff", "2 * budget > sizes AS cutoff_is_taken")
 
 
@@ -118,7 +119,9 @@ def mix_sources(
 
     with Workspace(documents.sparkSession, "mix") as workspace:
         places = workspace.stage(rows.drop("document"))
-        sources = places.groupBy("source").agg(F.count("*").alias("documents"), F.sum("place.size").alias("source_size"))
+        sources = places.groupBy("source").agg(
+            F.count("*").alias("documents"), F.sum("place.size").alias("source_size")
+        )
         sources = _with_weights(workspace.stage(sources), weights, workspace)
         sources = _with_targets(sources, total_share, max_epochs, workspace)
         sources = sources.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))

@@ -7,6 +7,7 @@
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,9 @@ def sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
             "bands": pa.ListArray.from_arrays(rows * minhash.bands, minhash.band_keys(minima).ravel()),
         }
 
-    return with_measures(documents, measure, "n_shingles bigint, set_digest binary, signature binary, bands array<bigint>")
+    return with_measures(
+        documents, measure, "n_shingles bigint, set_digest binary, signature binary, bands array<bigint>"
+    )
 
 
 def _by_signatures(minhash: MinHash) -> Judge:
@@ -69,12 +72,24 @@ def _by_whole_sets(minhash: MinHash) -> Judge:
     return judge
 
 
-def _joined_by_id(large: DataFrame, ids: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def _joined_by_id(large: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
     """A join that leaves the large side in place if the stored side is measured to be small."""
-    return large.join(F.broadcast(ids) if fits_broadcast(ids, 16 << 20) else ids, on, how)
+    return large.join(F.broadcast(ids) if fits_broadcast(ids, 16 << 20) else ids, "id", how)
 
 
-def near_duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash(), tile_bytes: int = _TILE_BYTES) -> DataFrame:
+def _neighbourhoods(sketches: DataFrame, minhash: MinHash, tile_bytes: int, workspace: Workspace) -> DataFrame:
+    """The components of the pairs that share a band and whose signatures make a link likely."""
+    in_bands = sketches.select(F.explode("bands").alias("group"), "id", F.lit(_LEAST_MEMBER_BYTES).alias("bytes"))
+
+    def with_signatures(members: DataFrame) -> DataFrame:
+        return members.join(sketches.selectExpr("id", "signature AS content"), "id")
+
+    return connect_within_groups(in_bands, with_signatures, _by_signatures(minhash), tile_bytes, workspace)
+
+
+def near_duplicate_classes(
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_bytes: int = _TILE_BYTES
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and whether it is ``kept``.
 
     Every link is confirmed on the 64-bit hashes of all shingles. A true link is missed only with
@@ -91,20 +106,15 @@ def near_duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash(), t
         firsts = workspace.stage(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("id")))
         distinct = sketches.withColumnRenamed("doc_id", "id").join(firsts, ["id", "set_digest"], "left_semi")
 
-        in_bands = distinct.select(F.explode("bands").alias("group"), "id", F.lit(_LEAST_MEMBER_BYTES).alias("bytes"))
-        signatures = distinct.selectExpr("id", "signature AS content")
-        neighbourhoods = connect_within_groups(
-            in_bands, lambda members: members.join(signatures, "id"), _by_signatures(minhash), tile_bytes, workspace
-        )
-
         set_bytes = F.greatest(8 * F.col("n_shingles"), F.lit(_LEAST_MEMBER_BYTES)).alias("bytes")
-        neighbours = neighbourhoods.join(distinct, "id").select(F.col("component").alias("group"), "id", set_bytes)
-        contents = texts.toDF("id", "content")
-        components = connect_within_groups(
-            neighbours, lambda members: _joined_by_id(contents, members, "id"), _by_whole_sets(minhash), tile_bytes, workspace
-        )
+        neighbours = _neighbourhoods(distinct, minhash, tile_bytes, workspace).join(distinct, "id")
+        neighbours = neighbours.select(F.col("component").alias("group"), "id", set_bytes)
+        with_texts = partial(_joined_by_id, texts.toDF("id", "content"))
+        components = connect_within_groups(neighbours, with_texts, _by_whole_sets(minhash), tile_bytes, workspace)
 
-        classes = firsts.join(components, "id", "left").select("set_digest", F.coalesce("component", "id").alias("least"))
+        classes = firsts.join(components, "id", "left").select(
+            "set_digest", F.coalesce("component", "id").alias("least")
+        )
         component = F.when(F.isnotnull("doc_id"), F.coalesce("least", "doc_id")).alias("component_id")
         result = sketches.join(classes, "set_digest", "left").select("doc_id", "n_shingles", component)
         return materialize(result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
@@ -116,11 +126,13 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     Of the rows that share a kept ``doc_id``, the one with the least text stays.
     """
     classes = near_duplicate_classes(documents, minhash).where("doc_id IS NOT NULL")
-    verdicts = classes.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    verdicts = classes.groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
+    )
     exceptions = materialize(verdicts.where("NOT kept OR rows > 1").drop("rows"))
     rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.struct("*").alias("document"))
-    staying = _joined_by_id(rows, exceptions, "id", "left_anti")
+    staying = _joined_by_id(rows, exceptions, "left_anti")
     if not exceptions.where("kept").isEmpty():
-        repeated = _joined_by_id(rows, exceptions.where("kept"), "id", "left_semi").groupBy("id")
+        repeated = _joined_by_id(rows, exceptions.where("kept"), "left_semi").groupBy("id")
         staying = staying.union(repeated.agg(F.min_by("document", F.struct("document.text", F.to_json("document")))))
     return staying.select("document.*")

@@ -21,7 +21,7 @@ NO_NGRAM = 0
 
 
 def token_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per block of whole documents. Store the rows before use, since only that fixes their ``block`` numbers."""
+    """One row per block of whole documents. Store them before use, since only that fixes their ``block`` numbers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):

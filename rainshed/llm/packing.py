@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainshed.llm.arrays import bounds_of, owners, ranges, to_binary
-from rainshed.llm.batches import id_and_text, sorted_groups, text_blocks
+from rainshed.llm.batches import dealt_in_turn, id_and_text, sorted_groups, text_blocks
 from rainshed.llm.tokens import ENCODING_BLOCK_BYTES, TokenEncoder
 from rainshed.operators.joins import salt
 
@@ -89,7 +89,7 @@ def cut_pieces(documents: DataFrame, encoder: TokenEncoder, capacity: int) -> Da
 
 
 def shards_for(documents: DataFrame) -> int:
-    """The number of shards at which a task packs the pieces of about ``DOCUMENTS_PER_SHARD`` documents."""
+    """The number of shards at which each holds the pieces of about ``DOCUMENTS_PER_SHARD`` documents."""
     return max(1, ceil(documents.count() / DOCUMENTS_PER_SHARD))
 
 
@@ -114,7 +114,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     dealt = pieces.select(salt(["doc_id", "piece", "length"], F.lit(shards)).alias("shard"), F.struct("*").alias("row"))
     falling = ["shard", F.desc("row.length"), "row.doc_id", "row.piece"]
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt.repartitionById(shards, "shard").sortWithinPartitions(*falling).mapInArrow(pack, schema)
+    return dealt_in_turn(dealt, "shard", shards).sortWithinPartitions(*falling).mapInArrow(pack, schema)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

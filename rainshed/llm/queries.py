@@ -79,7 +79,9 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, preferring prose."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", word_count().alias("size"), prose_share().alias("quality")))
+    sized = materialize(
+        documents.select("doc_id", "source", word_count().alias("size"), prose_share().alias("quality"))
+    )
     mixed = mix_sources(sized, size=F.col("size"), quality=F.col("quality"), **MIX)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source", "quality")
 
@@ -95,7 +97,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where best-fit packing puts each piece of each document. Only checksums of the tokens are shuffled."""
     documents = _documents(spark, data_dir)
     pieces = cut_pieces(documents, TokenEncoder(spark, END_ID), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, shards_for(documents))
+    return pack_pieces(
+        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, shards_for(documents)
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +124,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit_katz(documents.where(~held_out), workspace.new_path())
         scores = model.score(documents)
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )

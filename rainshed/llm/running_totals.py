@@ -24,7 +24,9 @@ def with_totals_before(
 
     totals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in values))
     across = Window.partitionBy(F.lit(0)).orderBy("_range")
-    offsets = totals.select("_range", F.struct(*(earlier(across, name).alias(name) for name in values)).alias("_offset"))
+    offsets = totals.select(
+        "_range", F.struct(*(earlier(across, name).alias(name) for name in values)).alias("_offset")
+    )
     within = Window.partitionBy("_range").orderBy(*order)
     sums = {name: F.col("_offset")[name] + earlier(within, name) for name in values}
     return ranged.join(F.broadcast(offsets), "_range").withColumns(sums).drop("_range", "_offset")

@@ -45,8 +45,8 @@ def term_statistics(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, SHARD_BYTES):
             terms, _, numbers, frequencies = Words(block["text"], lower=True).bag()
-            counts = {"documents": np.bincount(numbers), "occurrences": np.bincount(numbers, frequencies).astype(np.int64)}
-            yield pa.record_batch({"term": terms} | counts)
+            occurrences = np.bincount(numbers, frequencies).astype(np.int64)
+            yield pa.record_batch({"term": terms, "documents": np.bincount(numbers), "occurrences": occurrences})
 
     partial = texts.mapInArrow(count, "term binary, documents bigint, occurrences bigint")
     return partial.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
@@ -84,7 +84,9 @@ def _search_block(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.Reco
     return pa.record_batch(hits)
 
 
-def _shard_hits(texts: DataFrame, queries_uri: str, k: int, bm25: Bm25, average_length: float, shard_bytes: int) -> DataFrame:
+def _shard_hits(
+    texts: DataFrame, queries_uri: str, k: int, bm25: Bm25, average_length: float, shard_bytes: int
+) -> DataFrame:
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in text_blocks(batches, shard_bytes):
             index = ShardIndex(shard["doc_id"].to_numpy(), shard["text"], bm25.k1, bm25.b, average_length)

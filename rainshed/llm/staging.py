@@ -26,10 +26,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Its shuffles are not needed afterwards."""
     with releasing_shuffles(rows.sparkSession):
-        rows.write.options(compression="zstd", **options).partitionBy(*partition_by).parquet(path)
+        rows.write.options(compression="zstd", **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ A lexicon can be written by hand, or learned from labelled documents in any lang
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from math import log
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -37,14 +38,14 @@ class _Matcher:
     def __init__(self, terms: Mapping[str, float], exceptions: Collection[str]):
         self._automaton = ahocorasick.Automaton()
         # Where two entries fold alike the later one stays: the heavier term, and above all the exception.
-        for entry, weight in [*sorted(terms.items(), key=lambda item: item[1]), *((phrase, None) for phrase in exceptions)]:
+        for entry, weight in [*sorted(terms.items(), key=itemgetter(1)), *dict.fromkeys(exceptions).items()]:
             pattern = fold(entry)[: -1 if entry.endswith("*") else None]
             if pattern.strip():
                 self._automaton.add_word(pattern, (len(pattern), weight, entry))
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> Iterator[tuple[int, int, float | None, str]]:
-        """Every match: the position of the space before it, its end, its weight (None for an exception) and its entry."""
+        """Every match: where the space before it is, its end, its weight (None for an exception) and its entry."""
         found = self._automaton.iter(folded) if len(self._automaton) else ()
         return ((last + 1 - length, last + 1, weight, entry) for last, (length, weight, entry) in found)
 
@@ -163,8 +164,8 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     measured = with_measures(examples, lambda texts: matcher.measure(texts.cast(pa.string()).to_pylist()), _MEASURES)
     histogram = measured.groupBy(F.round(_intensity(), 2)).agg(F.count("*"), F.count_if("toxic"))
     intensities, documents, toxic = np.array(sorted(histogram.collect())).T
-    design, prior = np.column_stack([np.ones_like(intensities), intensities]), np.array([lexicon.intercept, lexicon.slope])
-    curve = np.zeros(2)
+    design = np.column_stack([np.ones_like(intensities), intensities])
+    curve, prior = np.zeros(2), np.array([lexicon.intercept, lexicon.slope])
     for _ in range(50):
         chances = 1 / (1 + np.exp(-design @ curve))
         curvature = (design.T * documents * chances * (1 - chances)) @ design + np.eye(2)
@@ -182,7 +183,8 @@ def fit_lexicon(documents: DataFrame, max_entries: int = 50_000) -> Lexicon:
     with Workspace(documents.sparkSession, "lexicon") as workspace:
         examples = workspace.stage(with_measures(labelled, lambda texts: {"text": _folded(texts)}, "text string"))
         words = workspace.stage(_word_counts(examples))
-        [(toxic, uses, tested)] = words.agg(F.sum("toxic"), F.sum("uses"), F.count_if(F.col("uses") >= _LEAST_SUPPORT)).collect()
+        sums = words.agg(F.sum("toxic"), F.sum("uses"), F.count_if(F.col("uses") >= _LEAST_SUPPORT))
+        [(toxic, uses, tested)] = sums.collect()
         if not tested or toxic in (0, uses):
             return Lexicon({})
         # With this much evidence, less than one of all the words tested is expected to pass by chance.

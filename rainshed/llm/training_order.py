@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.llm.arrays import bounds_of, from_binary, run_starts, to_binary
-from rainshed.llm.batches import id_and_text, sorted_groups, text_blocks
+from rainshed.llm.batches import dealt_in_turn, id_and_text, sorted_groups, text_blocks
 from rainshed.llm.feistel import FeistelPermutation
 from rainshed.llm.staging import write_table
 from rainshed.llm.tokens import ENCODING_BLOCK_BYTES, TokenEncoder
@@ -83,7 +83,9 @@ def _stream_bounds(texts: DataFrame, encoder: TokenEncoder) -> dict[int, tuple[i
     return {partition: (end - counts[partition], end) for partition, end in zip(counts, accumulate(counts.values()))}
 
 
-def _spans(texts: DataFrame, encoder: TokenEncoder, layout: ShardLayout, stream: dict[int, tuple[int, int]]) -> DataFrame:
+def _spans(
+    texts: DataFrame, encoder: TokenEncoder, layout: ShardLayout, stream: dict[int, tuple[int, int]]
+) -> DataFrame:
     """The stream, cut at the ends of both documents and sequences, with each span's slot and position in it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +227,7 @@ def write_training_order(
 
     spans = _spans(texts.sortWithinPartitions("doc_id", "text"), encoder, layout, stream)
     # Slots are dense, so their ranges are known without the sampling pass of repartitionByRange.
-    in_ranges = spans.repartitionById(max(1, layout.shards), "shard").sortWithinPartitions("slot", "position")
+    in_ranges = dealt_in_turn(spans, "shard", layout.shards).sortWithinPartitions("slot", "position")
     write_table(in_ranges.mapInArrow(write, _INDEX), storage.join(folder, "index"))
     storage.write_text(spark, storage.join(folder, _MANIFEST), json.dumps(asdict(layout), indent=2))
     return TrainingShards(folder, layout)

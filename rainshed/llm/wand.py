@@ -99,12 +99,15 @@ class ShardIndex:
             pivots = np.flatnonzero((scores > 0) & (bounds >= best.threshold))
             self._evaluate(pivots[np.argsort(-bounds[pivots])], scores, bounds, lists[:weak], best)
 
-    def _evaluate(self, pivots: np.ndarray, scores: np.ndarray, bounds: np.ndarray, weak: np.ndarray, best: BestHits) -> None:
+    def _evaluate(
+        self, pivots: np.ndarray, scores: np.ndarray, bounds: np.ndarray, weak: np.ndarray, best: BestHits
+    ) -> None:
         count = best.k
         while len(pivots):
             now, pivots, count = pivots[:count], pivots[count:], 4 * count
             wanted = weak[:, None] << 32 | now
             places = np.minimum(np.searchsorted(self._postings, wanted), len(self._postings) - 1)
-            best.add(self._ids[now], scores[now] + (self._impacts[places] * (self._postings[places] == wanted)).sum(axis=0))
+            weak_impacts = self._impacts[places] * (self._postings[places] == wanted)
+            best.add(self._ids[now], scores[now] + weak_impacts.sum(axis=0))
             self.evaluated += len(now)
             pivots = pivots[bounds[pivots] >= best.threshold]

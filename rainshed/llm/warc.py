@@ -45,16 +45,18 @@ def page_records(pages: DataFrame, captured_at: datetime, revisit_bytes: int = 1
     largest id. A null page is empty, a null or empty URL is ``about:blank``, and a null id counts as the smallest
     and is left out of the header. Other columns are ignored. Only digests are shuffled to find equal payloads.
     """
-    payload, page_id, uri = text_bytes("html"), F.col("page_id").cast("bigint"), _target_uri(F.col("url").cast("string"))
+    payload = text_bytes("html")
     captures = pages.select(
-        page_id.alias("page_id"),
-        uri.alias("uri"),
+        F.col("page_id").cast("bigint"),
+        _target_uri(F.col("url").cast("string")).alias("uri"),
         payload.alias("payload"),
         address_of(payload).alias("address"),
         F.sha1(payload).alias("sha1"),
         F.length(payload).alias("bytes"),
     ).withColumn("capture", F.struct("page_id", F.md5(F.concat_ws(" ", "page_id", "uri", "sha1")).alias("name"), "uri"))
-    originals = captures.where(F.col("bytes") >= revisit_bytes).groupBy("address").agg(F.max("capture").alias("original"))
+    originals = captures.where(F.col("bytes") >= revisit_bytes).groupBy("address").agg(
+        F.max("capture").alias("original")
+    )
 
     is_revisit = F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id")
     http_header = F.format_string(_HTTP_HEADER, "bytes")

@@ -19,7 +19,9 @@ from rainshed.sources import storage
 from rainshed.sources.objects import open_store
 
 _RECORDS_PER_BATCH = 64
-_RECORD = pa.struct({"header": pa.binary(), "payload": pa.binary(), "holds_payload": pa.bool_(), "position": pa.int64()})
+_RECORD = pa.struct(
+    {"header": pa.binary(), "payload": pa.binary(), "holds_payload": pa.bool_(), "position": pa.int64()}
+)
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")

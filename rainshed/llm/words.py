@@ -52,7 +52,7 @@ class Words:
         return to_binary(self.data[self._in_word], bounds_of(self.lengths))
 
     def bag(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct words and, for each distinct word of each text, the text, the word's number and its frequency."""
+        """The distinct words and, per distinct word of each text, the text, the word's number and its frequency."""
         coded = self.to_arrow().dictionary_encode()
         pairs, frequencies = np.unique(self.text_numbers() << 32 | coded.indices.to_numpy(), return_counts=True)
         return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, frequencies

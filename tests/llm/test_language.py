@@ -80,5 +80,6 @@ def test_a_model_of_nothing_determines_nothing(spark):
 
 def test_held_out_accuracy(spark, medium_snapshot):
     truth = queries.read_corpus_table(spark, medium_snapshot, "documents")
-    held_out = rows_of(queries.predicted_languages(spark, medium_snapshot).join(truth, "doc_id").where("held_out"), "lang", "lang_pred")
+    predictions = queries.predicted_languages(spark, medium_snapshot).join(truth, "doc_id")
+    held_out = rows_of(predictions.where("held_out"), "lang", "lang_pred")
     assert len(held_out) > 200 and np.mean([lang == predicted for lang, predicted in held_out]) > 0.98

@@ -18,7 +18,8 @@ def targets_by_resharing(sizes, weights, share, epochs):
     while free := [source for source in sizes if source not in capped]:
         left = share * sum(sizes.values()) - sum(capped.values())
         targets = {source: left * weights[source] / sum(weights[other] for other in free) for source in free}
-        if not (over := {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}):
+        over = {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}
+        if not over:
             return capped | targets
         capped |= over
     return capped

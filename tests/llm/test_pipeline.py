@@ -19,7 +19,9 @@ def test_every_stage_s_decisions_take_effect(spark, plain_ids):
     random = Random(11)
     rows = [(n, text_in(random, "aeiklmn" if n % 2 else "ourstvw"), "ab"[n % 2], "xyz"[n % 3]) for n in range(30)]
     clean = [(30, text_in(random, "aeiklmn", 3_000), None, None), (None, text_in(random, "aeiklmn"), "b", "x")]
-    no_language = [(40, None, "a", "x"), (41, "", "a", "x"), (42, "1 2 3 " * 40, None, "x"), (43, "漢字 " * 80, None, "x")]
+    no_language = [
+        (40, None, "a", "x"), (41, "", "a", "x"), (42, "1 2 3 " * 40, None, "x"), (43, "漢字 " * 80, None, "x")
+    ]
     poor = [(50, text_in(random, "ourstvw", 20), "a", "x"), (51, "rust town " * 60, "a", "x")]
     copies = [rows[0], (60, *rows[1][1:]), (61, f"{rows[2][1]} worst", "a", "y")]
     everything = rows + clean + no_language + poor + copies

@@ -1,12 +1,13 @@
 from collections import Counter
 from random import Random
 
-from rainshed.llm import equivalent_sql, queries
+from rainshed.llm import equivalent_sql
+from rainshed.llm.__main__ import main
 from rainshed.llm.repetition import judge_quality, measure_repetition
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpora import documents_of, in_order, prose, with_odd_rows, words_of
 
-COUNTS = "n_words word_chars n_symbols n_dup_lines dup_line_chars n_repeat_words dup_2gram_chars dup_7gram_chars".split()
+COUNTS = "n_words word_chars n_symbols n_dup_lines dup_line_chars n_repeat_words".split()
 
 
 def by_brute_force(text):
@@ -33,7 +34,8 @@ def test_counts_equal_brute_force(spark):
     random = Random(1)
     texts = ["".join(random.choices(["a ", "é# ", "b\n", "<ccc> ", "\n"], k=random.randrange(90))) for _ in range(200)]
     rows = with_odd_rows([*texts, "a b", "c a b c", prose(random, 300_000, 50)])
-    found = rows_of(measure_repetition(documents_of(spark, rows), (2, 7)), "doc_id", *COUNTS)
+    measured = measure_repetition(documents_of(spark, rows), (2, 7))
+    found = rows_of(measured, "doc_id", *COUNTS, "dup_2gram_chars", "dup_7gram_chars")
     assert found == in_order((doc_id, *by_brute_force(text)) for doc_id, text in rows)
 
 
@@ -62,6 +64,7 @@ def test_no_documents(spark):
     assert rows_of(judge_quality(documents_of(spark, []))) == []
 
 
-def test_query_equals_its_statement(spark, small_snapshot, small_corpus):
-    verdicts = queries.repetition_verdicts(spark, small_snapshot)
+def test_the_command_stores_what_the_statement_gives(spark, small_snapshot, small_corpus, tmp_path):
+    main(["repetition_verdicts", "--snapshot", small_snapshot, "--output", str(tmp_path / "verdicts")])
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
     assert_matches_sql(verdicts, equivalent_sql.REPETITION_VERDICTS, small_corpus)

@@ -14,7 +14,9 @@ LEXICON = Lexicon({"trash": 1.0, "fool*": 0.5, "foolish": 2.0, "go away": 0.25},
 
 
 @pytest.mark.parametrize(
-    "disguised", ["TRASH", "tr4sh", "7r@5h", "tra$h", "тrаѕh", "ｔｒａｓｈ", "𝐭𝐫𝐚𝐬𝐡", "tr\u200bash", "t\u0336rash", "@trash!!"]
+    "disguised", [
+        "TRASH", "tr4sh", "7r@5h", "tra$h", "тrаѕh", "ｔｒａｓｈ", "𝐭𝐫𝐚𝐬𝐡", "tr\u200bash", "t\u0336rash", "@trash!!"
+    ]
 )
 def test_disguises_fold_to_the_word(disguised):
     assert fold(disguised) == " trash "
