@@ -5,7 +5,6 @@ A lexicon can be written by hand, or learned from labelled documents in any lang
 
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
-from math import log
 from operator import itemgetter
 
 import ahocorasick
@@ -19,12 +18,15 @@ from rainshed.llm.folding import fold
 from rainshed.llm.staging import Workspace
 from rainshed.llm.words import Words
 
-# Texts count as this much longer than they are, so that one word does not decide a very short one.
-_EXTRA_WORDS = 50
+# Texts count as this much longer than they are, so that one doubtful word does not decide a short one.
+_EXTRA_WORDS = 200
 _STEM_LENGTHS = range(4, 9)
 _LEAST_SUPPORT = 3
 # A stem also matches words that training never saw, so it has to be purer than a word.
-_LEAST_WORD_WEIGHT, _LEAST_STEM_WEIGHT = 0.5, 0.9
+_LEAST_WORD_PURITY, _LEAST_STEM_PURITY = 0.5, 0.9
+_LEAST_BELIEF = 0.1
+# However few words training has seen, only so many of them are expected to be toxic.
+_GREATEST_PRIOR_ODDS = 0.002
 _USE = pa.struct({"term": pa.string(), "left": pa.string(), "right": pa.string(), "toxic": pa.bool_()})
 
 
@@ -72,9 +74,9 @@ class _Matcher:
 _MEASURES = "n_words bigint, n_hits bigint, hit_weight double, terms array<string>"
 
 
-def _intensity() -> Column:
-    """The logarithm of one plus the weight of the hits per thousand words."""
-    return F.log1p(1000 * F.col("hit_weight") / (F.col("n_words") + _EXTRA_WORDS))
+def _density() -> Column:
+    """The weight of the hits per thousand words."""
+    return 1000 * F.col("hit_weight") / (F.col("n_words") + _EXTRA_WORDS)
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ class Lexicon:
     terms: Mapping[str, float]
     exceptions: Collection[str] = ()
     intercept: float = -4.0
-    slope: float = 2.0
+    slope: float = 1.0
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``n_words`` (after folding), ``n_hits``, their ``hit_weight``, the distinct ``terms`` and a ``score``.
@@ -97,7 +99,7 @@ class Lexicon:
         """
         matcher = _Matcher(self.terms, self.exceptions)
         measured = with_measures(documents, lambda texts: matcher.measure(_folded(texts)), _MEASURES)
-        return measured.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _intensity())))
+        return measured.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _density())))
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -122,14 +124,18 @@ def _stem_counts(words: DataFrame) -> DataFrame:
     return _summed(lengths.withColumn("term", F.concat(F.left("term", "length"), F.lit("*"))))
 
 
-def _telling_terms(counts: DataFrame, base_rate: float, least_evidence: float, limit: int) -> dict[str, float]:
-    """The terms whose uses are toxic far more often than by chance, weighted by the share that chance leaves over."""
+def _telling_terms(counts: DataFrame, base_rate: float, prior_odds: float, limit: int) -> dict[str, float]:
+    """The terms whose uses are toxic far more often than by chance.
+
+    A term's weight is its purity, the share of its uses that chance does not explain, times the belief that it is
+    no fluke, which follows from the prior odds and the likelihood ratio of its counts.
+    """
     toxic, clean, share = F.col("toxic"), F.col("uses") - F.col("toxic"), F.col("toxic") / F.col("uses")
     evidence = toxic * F.log(share / base_rate) + F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0))
-    weight = (share - base_rate) / (1 - base_rate)
-    least_weight = F.when(F.col("term").endswith("*"), _LEAST_STEM_WEIGHT).otherwise(_LEAST_WORD_WEIGHT)
-    telling = counts.where((toxic >= _LEAST_SUPPORT) & (weight >= least_weight) & (evidence >= least_evidence))
-    return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", weight).collect())
+    purity, belief = (share - base_rate) / (1 - base_rate), 1 / (1 + F.exp(-evidence) / prior_odds)
+    least_purity = F.when(F.col("term").endswith("*"), _LEAST_STEM_PURITY).otherwise(_LEAST_WORD_PURITY)
+    telling = counts.where((toxic >= _LEAST_SUPPORT) & (purity >= least_purity) & (belief >= _LEAST_BELIEF))
+    return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", purity * belief).collect())
 
 
 def _distinct_uses(examples: DataFrame, terms: Mapping[str, float]) -> DataFrame:
@@ -162,35 +168,37 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """Fit the score's curve by logistic regression on a histogram, held near the default curve by a weak prior."""
     matcher = _Matcher(lexicon.terms, lexicon.exceptions)
     measured = with_measures(examples, lambda texts: matcher.measure(texts.cast(pa.string()).to_pylist()), _MEASURES)
-    histogram = measured.groupBy(F.round(_intensity(), 2)).agg(F.count("*"), F.count_if("toxic"))
-    intensities, documents, toxic = np.array(sorted(histogram.collect())).T
-    design = np.column_stack([np.ones_like(intensities), intensities])
+    histogram = measured.groupBy(F.round(_density(), 1)).agg(F.count("*"), F.count_if("toxic"))
+    densities, documents, toxic = np.array(sorted(histogram.collect())).T
+    design = np.column_stack([np.ones_like(densities), densities])
     curve, prior = np.zeros(2), np.array([lexicon.intercept, lexicon.slope])
     for _ in range(50):
-        chances = 1 / (1 + np.exp(-design @ curve))
+        chances = (1 + np.tanh(design @ curve / 2)) / 2
         curvature = (design.T * documents * chances * (1 - chances)) @ design + np.eye(2)
         curve += np.linalg.solve(curvature, design.T @ (toxic - documents * chances) + prior - curve)
     return replace(lexicon, intercept=float(curve[0]), slope=float(curve[1]))
 
 
-def fit_lexicon(documents: DataFrame, max_entries: int = 50_000) -> Lexicon:
+def fit_lexicon(documents: DataFrame, expected_terms: int = 100, max_entries: int = 50_000) -> Lexicon:
     """Learn words, stems, exception phrases and the score's curve from all rows whose ``toxic`` is 0 or 1.
 
-    Every task holds the lexicon, so it takes the ``max_entries`` terms with the most evidence, and at most as
-    many exceptions. Rows with a null label are left out. Unless both labels occur, the lexicon is empty.
+    ``expected_terms`` is a rough guess of how many words are toxic; it matters only for words with few uses. Every
+    task holds the lexicon, so it takes the ``max_entries`` terms with the most evidence, and at most as many
+    exceptions. Rows with a null label are left out, and repeated texts add no evidence. Unless both labels occur,
+    the lexicon is empty.
     """
     labelled = documents.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("boolean"))
     with Workspace(documents.sparkSession, "lexicon") as workspace:
         examples = workspace.stage(with_measures(labelled, lambda texts: {"text": _folded(texts)}, "text string"))
         words = workspace.stage(_word_counts(examples))
-        sums = words.agg(F.sum("toxic"), F.sum("uses"), F.count_if(F.col("uses") >= _LEAST_SUPPORT))
-        [(toxic, uses, tested)] = sums.collect()
+        supported = workspace.stage(words.union(_stem_counts(words)).where(F.col("uses") >= _LEAST_SUPPORT))
+        [(toxic, uses)], tested = words.agg(F.sum("toxic"), F.sum("uses")).collect(), supported.count()
         if not tested or toxic in (0, uses):
             return Lexicon({})
-        # With this much evidence, less than one of all the words tested is expected to pass by chance.
-        base_rate, least_evidence = toxic / uses, log(tested)
+        base_rate, prior_odds = toxic / uses, min(expected_terms / tested, _GREATEST_PRIOR_ODDS)
 
-        candidates = _telling_terms(words.union(_stem_counts(words)), base_rate, least_evidence, max_entries)
+        candidates = _telling_terms(supported, base_rate, prior_odds, max_entries)
         distinct_uses = workspace.stage(_distinct_uses(examples, candidates)).withColumn("uses", F.lit(1))
-        terms = _telling_terms(_summed(distinct_uses), base_rate, least_evidence, max_entries)
+        confirmed = _telling_terms(_summed(distinct_uses), base_rate, prior_odds, max_entries)
+        terms = {term: min(weight, candidates[term]) for term, weight in confirmed.items()}
         return _calibrated(Lexicon(terms, _harmless_phrases(distinct_uses, base_rate, max_entries)), examples)

@@ -63,7 +63,7 @@ def test_words_stems_and_exceptions_are_learned(spark):
     rows = [(1, t, 1) for t in toxic + copied] + [(1, t, 0) for t in [*clean, *ODD_TEXTS]] + [(None, "zounds", None)]
     lexicon = fit_lexicon(documents_of(spark, rows, "toxic int"))
 
-    assert "zounds good" in lexicon.exceptions
+    assert "zounds good" in lexicon.exceptions and "bystander" not in lexicon.terms
     probes = [text("Z0UNDS", "zounds"), text("varixqq", "v4rixrr"), text("zounds good"), text("bystander"), text()]
     scores = rows_of(lexicon.score(documents_of(spark, enumerate(probes))), "doc_id", "score")
     assert [score >= 0.3 for _, score in scores] == [True, True, False, False, False]
