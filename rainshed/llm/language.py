@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.llm.arrays import from_binary, ranges, segment_sums
-from rainshed.llm.batches import CHUNK_BYTES, text_blocks, text_bytes, with_measures
+from rainshed.llm.batches import text_blocks, text_bytes, with_measures
 from rainshed.llm.staging import Workspace
 from rainshed.operators.joins import join_lookup
 from rainshed.parallel import spread
@@ -26,6 +26,7 @@ from rainshed.parallel import spread
 UNDETERMINED = "und"
 _DIGIT_BITS = 9
 _HIGHEST_ORDER = 6
+_CHUNK_BYTES, _WINDOW_BYTES = 2 << 20, 5 << 19
 
 
 def _latest(count: int | np.ndarray) -> int | np.ndarray:
@@ -37,16 +38,23 @@ def _depths(nodes: np.ndarray) -> np.ndarray:
     return np.searchsorted(_latest(np.arange(_HIGHEST_ORDER + 1)), nodes)
 
 
-def _nodes_at_bytes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with up to ``order`` bytes of its text before it, and the bounds of the texts."""
+def _nodes_at_bytes(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte with up to ``order`` bytes of its text before it, and the bounds of the texts among them.
+
+    They come a window at a time, so that a text of any length needs little memory.
+    """
     data, bounds = from_binary(texts)
-    digits = data.astype(np.int64) + 1
-    nodes = digits.copy()
-    for back in range(1, order + 1):
-        nodes[back:] |= digits[:-back] << _DIGIT_BITS * back
     opening_lengths = np.minimum(np.diff(bounds), order)
-    nodes[ranges(bounds[:-1], opening_lengths)] &= _latest(ranges(np.ones_like(opening_lengths), opening_lengths))
-    return nodes, bounds
+    openings, depths = (ranges(starts, opening_lengths) for starts in (bounds[:-1], np.ones_like(opening_lengths)))
+    for start in range(0, len(data), _WINDOW_BYTES):
+        stop, overlap = min(start + _WINDOW_BYTES, len(data)), min(start, order)
+        digits = data[start - overlap : stop].astype(np.int64) + 1
+        nodes = digits.copy()
+        for back in range(1, order + 1):
+            nodes[back:] |= digits[:-back] << _DIGIT_BITS * back
+        nodes, within = nodes[overlap:], (start <= openings) & (openings < stop)
+        nodes[openings[within] - start] &= _latest(depths[within])
+        yield nodes, bounds.clip(start, stop) - start
 
 
 def _find(sorted_nodes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,11 +119,13 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact code length in bits of each whole text (rows) in each language (columns)."""
-        nodes, bounds = _nodes_at_bytes(texts, self.order)
-        coded = pa.array(nodes).dictionary_encode()
-        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        lengths = [segment_sums(tree.code_lengths(distinct)[places], bounds) for tree in self.trees.values()]
-        return np.array(lengths).reshape(len(lengths), len(texts)).T
+        bits = np.zeros((len(texts), len(self.trees)))
+        for nodes, bounds in _nodes_at_bytes(texts, self.order):
+            coded = pa.array(nodes).dictionary_encode()
+            distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            for column, tree in enumerate(self.trees.values()):
+                bits[:, column] += segment_sums(tree.code_lengths(distinct)[places], bounds)
+        return bits
 
     def _verdicts(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         bits = self.code_lengths(texts)
@@ -140,44 +150,51 @@ class LanguageModel:
             undetermined = documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
             return undetermined.withColumn("bits_per_byte", F.lit(None).cast("double"))
         schema = "lang_pred string, score double, bits_per_byte double"
-        return with_measures(documents, self._verdicts, schema, 2 * CHUNK_BYTES)
+        return with_measures(documents, self._verdicts, schema, _CHUNK_BYTES)
 
 
-def _sample(labelled: DataFrame, sample_bytes: int, workspace: Workspace) -> DataFrame:
-    """Per language, distinct whole texts in the order of their hashes, until ``sample_bytes`` are reached.
+def _sample(labelled: DataFrame, language_bytes: int, total_bytes: int, workspace: Workspace) -> DataFrame:
+    """Per language, distinct whole texts in the order of their hashes, until its share of the bytes is reached.
 
     A first pass finds for each language the hash below which about twice that much text lies, so that only
     those texts are shuffled. The least hash always qualifies, so no language is left without a text.
     """
     texts = labelled.withColumns({"draw": F.xxhash64("text") / 2.0**64 + 0.5, "bytes": F.octet_length("text")})
-    distinct_bytes = F.approx_count_distinct("draw") * F.avg("bytes")
-    cuts = texts.groupBy("lang").agg(F.greatest(2 * sample_bytes / distinct_bytes, F.min("draw")).alias("cut"))
-    drawn = join_lookup(texts, workspace.stage(cuts), ["lang"]).where("draw <= cut").dropDuplicates(["lang", "draw"])
+    distinct_bytes = (F.approx_count_distinct("draw") * F.avg("bytes")).alias("distinct_bytes")
+    languages = workspace.stage(texts.groupBy("lang").agg(distinct_bytes, F.min("draw").alias("least")))
+    share = min(language_bytes, total_bytes / max(languages.count(), 1))
+
+    cuts = languages.select("lang", F.greatest(2 * share / F.col("distinct_bytes"), "least").alias("cut"))
+    drawn = join_lookup(texts, cuts, ["lang"]).where("draw <= cut").dropDuplicates(["lang", "draw"])
     before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
-    return drawn.withColumn("before", before).where(F.col("before") < sample_bytes).select("lang", "text")
+    return drawn.withColumn("before", before).where(F.col("before") < share).select("lang", "text")
 
 
-def fit_languages(documents: DataFrame, order: int = 3, sample_bytes: int = 4 << 20) -> LanguageModel:
+def fit_languages(
+    documents: DataFrame, order: int = 3, language_bytes: int = 4 << 20, total_bytes: int = 64 << 20
+) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the ``text`` and ``lang`` of documents that have both.
 
-    Each language is learned from a repeatable sample of at most ``sample_bytes`` of distinct texts, plus the one
-    text that crosses that bound. This also bounds the size of its tree, which every task holds.
+    Each language is learned from a repeatable sample of distinct texts: at most ``language_bytes``, and at most an
+    equal share of ``total_bytes``, plus the one text that crosses that bound. This also bounds the size of the
+    trees, which every task holds.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"The order must lie between 0 and {_HIGHEST_ORDER}.")
 
     def count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 2 * CHUNK_BYTES):
+        for block in text_blocks(batches, _CHUNK_BYTES):
             for language in pc.unique(block["lang"]):
-                nodes, _ = _nodes_at_bytes(block["text"].filter(pc.equal(block["lang"], language)), order)
-                for depth in range(1, order + 2):
-                    seen, counts = np.unique(nodes[nodes > _latest(depth - 1)] & _latest(depth), return_counts=True)
-                    yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "node": seen, "count": counts})
+                own = block["text"].filter(pc.equal(block["lang"], language))
+                for nodes, _ in _nodes_at_bytes(own, order):
+                    suffixes = (nodes[nodes > _latest(depth)] & _latest(depth + 1) for depth in range(order + 1))
+                    for seen, counts in map(np.unique_counts, suffixes):
+                        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "node": seen, "count": counts})
 
     labelled = documents.select(F.col("lang").cast("string"), text_bytes())
     labelled = labelled.where("lang IS NOT NULL AND length(text) > 0")
     with Workspace(documents.sparkSession, "languages") as workspace:
-        sample = spread(_sample(labelled, sample_bytes, workspace), "text")
+        sample = spread(_sample(labelled, language_bytes, total_bytes, workspace), "text")
         partial = sample.mapInArrow(count_nodes, "lang string, node bigint, count bigint")
         counts = partial.groupBy("lang", "node").agg(F.sum("count").alias("count")).toArrow().sort_by("node")
 

@@ -42,7 +42,9 @@ def model(spark):
     return fit_languages(documents_of(spark, [*rows, rows[0], *unusable], "lang string"))
 
 
-def test_code_lengths_are_exact(model):
+@pytest.mark.parametrize("window_bytes", [7, 1 << 20])
+def test_code_lengths_are_exact(model, monkeypatch, window_bytes):
+    monkeypatch.setattr("rainshed.llm.language._WINDOW_BYTES", window_bytes)
     texts = ["the cat ißt", "th", "t", "saß that thing on der mat", *ODD_TEXTS]
     expected = [[code_length_by_the_book(text, TRAINING[lang], 3) for lang in ("de", "en")] for text in texts]
     assert list(model.trees) == ["de", "en"]
@@ -68,7 +70,7 @@ def test_ties_go_to_the_first_name_and_the_sample_is_bounded(spark):
     random = Random(2)
     many = [(n, "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=100)), "zz") for n in range(300)]
     twins = [(0, "αβγ", "b"), (0, "αβγ", "a")]
-    model = fit_languages(documents_of(spark, many + twins, "lang string"), sample_bytes=1_000)
+    model = fit_languages(documents_of(spark, many + twins, "lang string"), total_bytes=3_000)
     assert 1_000 < len(model.trees["zz"].nodes) <= 4 * 1_100
     assert rows_of(model.identify(documents_of(spark, [(0, "αβγ" * 9)])), "lang_pred", "score") == [("a", 0.5)]
 
