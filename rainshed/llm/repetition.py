@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.llm.arrays import GOLDEN, scramble, segment_sums, to_binary
+from rainshed.llm.arrays import GOLDEN, hash_order, scramble, segment_sums, to_binary
 from rainshed.llm.batches import with_measures
 from rainshed.llm.words import Words
 
@@ -39,7 +39,7 @@ class QualityRules:
 
 
 def _occurs_twice(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
+    order = hash_order(values.view(np.int64))
     ties = np.flatnonzero(np.diff(values[order]) == 0)
     repeated = np.zeros(len(values), bool)
     repeated[order[ties]] = repeated[order[ties + 1]] = True
