@@ -10,7 +10,6 @@ Large tables are built and asked in a few waves of partitions, which bounds the
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rainshed.llm.arrays import from_binary, hash_order, run_starts, to_binary
 from rainshed.llm.batches import dealt_in_turn, single_rows, sorted_groups
-from rainshed.llm.staging import Workspace, read_batches, releasing_shuffles
+from rainshed.llm.staging import Workspace, read_batches, releasing_shuffles, waves
 from rainshed.sources.storage import join, qualified
 
 # From one row of blocks, its sorted distinct keys within a span, and for addends a row of numbers for each.
@@ -36,7 +35,7 @@ LARGE_ROWS = {
 _PARCELS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 # This version stores sorted keys by their differences.
 _SORTED_KEYS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#key": "false"}
-_MOST_WAVES, _LEAST_PARTITIONS_IN_WAVE = 3, 24
+_LEAST_PARTITIONS_IN_WAVE = 24
 _KEYS_BEFORE_MERGING = 4_000_000
 
 
@@ -117,8 +116,7 @@ class KeyedTable:
         return Answers(uris)
 
     def _waves(self) -> list[range]:
-        size = max(ceil(self.partitions / _MOST_WAVES), _LEAST_PARTITIONS_IN_WAVE)
-        return [range(self.partitions)[start : start + size] for start in range(0, self.partitions, size)]
+        return waves(self.partitions, _LEAST_PARTITIONS_IN_WAVE)
 
     def _parcels(self, blocks: DataFrame, addends: Addends, wave: range) -> DataFrame:
         """The blocks' parcels for the partitions of a wave, sorted by partition."""

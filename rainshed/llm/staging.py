@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from rainshed.sources.scratch import shared_folder
 from rainshed.sources.storage import OwnFolder, join
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_WAVES = 3
 
 
 @contextmanager
@@ -26,6 +28,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def waves(partitions: int, least: int) -> list[range]:
+    """Cut the partitions of a large shuffle into a few ranges of at least ``least``, but for the last.
+
+    Shuffling one range after the other bounds the shuffle files that exist at once.
+    """
+    size = max(ceil(partitions / _MOST_WAVES), least)
+    return [range(partitions)[start : start + size] for start in range(0, partitions, size)]
+
+
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Its shuffles are not needed afterwards."""
     with releasing_shuffles(rows.sparkSession):

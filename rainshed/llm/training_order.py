@@ -13,19 +13,20 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import accumulate
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rainshed.llm.arrays import bounds_of, from_binary, run_starts, to_binary
+from rainshed.llm.arrays import bounds_of, from_binary, owners, ranges, run_starts, to_binary
 from rainshed.llm.batches import dealt_in_turn, id_and_text, sorted_groups, text_blocks
 from rainshed.llm.feistel import FeistelPermutation
-from rainshed.llm.staging import write_table
+from rainshed.llm.running_totals import with_totals_before
+from rainshed.llm.staging import Workspace, releasing_shuffles, waves
 from rainshed.llm.tokens import ENCODING_BLOCK_BYTES, TokenEncoder
+from rainshed.operators.joins import join_lookup
 from rainshed.sources import storage
 from rainshed.sources.objects import open_store
 
@@ -72,44 +73,45 @@ def _file_name(shard: int) -> str:
     return f"shard-{shard:06d}.bin"
 
 
-def _stream_bounds(texts: DataFrame, encoder: TokenEncoder) -> dict[int, tuple[int, int]]:
-    """Where each partition's tokens begin and end in the stream. One number per task is collected."""
+def _tokenized(documents: DataFrame, encoder: TokenEncoder, id_type: str) -> DataFrame:
+    """Each document's ``ids``, with a ``row`` number that holds once the rows are stored."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = sum(len(encoder.encode(block["text"])[0]) for block in text_blocks(batches, ENCODING_BLOCK_BYTES))
-        yield pa.record_batch({"partition": [TaskContext.get().partitionId()], "tokens": [tokens]})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
+            ids, bounds = encoder.encode(block["text"])
+            columns = [block["doc_id"], np.diff(bounds), to_binary(ids.astype(id_type), bounds)]
+            yield pa.record_batch(columns, ["doc_id", "tokens", "ids"])
 
-    counts = dict(sorted(texts.mapInArrow(count, "partition bigint, tokens bigint").collect()))
-    return {partition: (end - counts[partition], end) for partition, end in zip(counts, accumulate(counts.values()))}
+    tokenized = id_and_text(documents).mapInArrow(encode, "doc_id bigint, tokens bigint, ids binary")
+    return tokenized.withColumns({"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
 
 
-def _spans(
-    texts: DataFrame, encoder: TokenEncoder, layout: ShardLayout, stream: dict[int, tuple[int, int]]
-) -> DataFrame:
-    """The stream, cut at the ends of both documents and sequences, with each span's slot and position in it."""
+def _spans(tokenized: DataFrame, layout: ShardLayout, workspace: Workspace) -> DataFrame:
+    """The stream, cut at the ends of both documents and sequences, with each span's slot and position in it.
+
+    Only the documents' sizes are sorted to find where each one starts in the stream.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, end = stream.get(TaskContext.get().partitionId(), (0, 0))
-        for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
-            ids, bounds = encoder.encode(block["text"])
-            cuts = np.union1d(bounds, np.arange(-before % layout.sequence_length, len(ids), layout.sequence_length))
-            sequences, positions = np.divmod(before + cuts[:-1], layout.sequence_length)
-            before += len(ids)
-            if before > end:
-                break
-            slots = layout.slot_of(sequences)
+        for batch in batches:
+            ids, bounds = from_binary(batch["ids"], layout.id_type)
+            starts, length = batch["start"].to_numpy(), layout.sequence_length
+            spanned = (starts + np.diff(bounds) - 1) // length - starts // length + 1
+            rows, sequences = owners(bounds_of(spanned)), ranges(starts // length, spanned)
+            firsts, slots = np.maximum(sequences * length, starts[rows]), layout.slot_of(sequences)
             columns = {
                 "shard": (slots // layout.sequences_per_shard).astype(np.int32),
                 "slot": slots,
-                "position": positions.astype(np.int32),
-                "doc_id": block["doc_id"].take(np.searchsorted(bounds, cuts[:-1], "right") - 1),
-                "ids": to_binary(ids.astype(layout.id_type), cuts),
+                "position": (firsts % length).astype(np.int32),
+                "doc_id": batch["doc_id"].take(rows),
+                "ids": to_binary(ids, np.append(bounds[rows] + firsts - starts[rows], len(ids))),
             }
             yield pa.record_batch(columns)
-        if before != end:
-            raise RuntimeError("A partition of the documents changed after its tokens were counted.")
 
-    return texts.mapInArrow(cut, _SPANS)
+    order = [F.col(name) for name in ("doc_id", "checksum", "row")]
+    starts = with_totals_before(tokenized.drop("ids"), order, {"start": F.col("tokens")}, workspace)
+    placed = join_lookup(tokenized, workspace.stage(starts.select("row", "start")), ["row"])
+    return placed.select("doc_id", "start", "ids").mapInArrow(cut, _SPANS)
 
 
 def _write_shard(folder: str, layout: ShardLayout, shard: int, spans: pa.RecordBatch) -> pa.RecordBatch:
@@ -201,10 +203,8 @@ def write_training_order(
 ) -> TrainingShards:
     """Write all tokens of all documents to a new or empty folder, in the order that ``key`` selects.
 
-    The stream takes the partitions of ``documents`` in turn, each by ``doc_id`` (nulls first) and text. So equal
-    partitions and keys give equal files; pass ``documents.repartition(n, "doc_id")`` to be independent of how
-    the input files are split. The texts are tokenized twice, first to count, which is cheaper than storing or
-    shuffling their tokens a second time. A partition that changes in between fails the job.
+    The stream takes the documents by ``doc_id``, nulls first, and those of one id by a hash of their tokens. So the
+    files depend only on the rows and the arguments, and not on partitions or settings.
 
     A null or empty text gives the end token alone, repeated rows are each written, other columns are ignored, and
     no documents give a folder without shards. A task holds one shard in memory.
@@ -213,21 +213,23 @@ def write_training_order(
     folder = storage.qualified(spark, folder)
     if any(storage.children(spark, folder)):
         raise FileExistsError(f"{folder} is not empty.")
-    storage.make_folder(spark, folder)
-
-    texts = id_and_text(documents)
-    stream = _stream_bounds(texts, encoder)
-    tokens = max((end for _, end in stream.values()), default=0)
+    storage.make_folder(spark, storage.join(folder, "index"))
     id_type = "<u2" if encoder.id_limit <= 1 << 16 else "<u4"
-    layout = ShardLayout(key, tokens, sequence_length, sequences_per_shard, id_type, encoder.end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in sorted_groups(batches, "shard"):
             yield _write_shard(folder, layout, shard, pa.concat_batches(list(parts)))
 
-    spans = _spans(texts.sortWithinPartitions("doc_id", "text"), encoder, layout, stream)
-    # Slots are dense, so their ranges are known without the sampling pass of repartitionByRange.
-    in_ranges = dealt_in_turn(spans, "shard", layout.shards).sortWithinPartitions("slot", "position")
-    write_table(in_ranges.mapInArrow(write, _INDEX), storage.join(folder, "index"))
+    with Workspace(spark, "spans") as workspace, releasing_shuffles(spark):
+        with Workspace(spark, "tokens") as first_steps:
+            tokenized = first_steps.stage(_tokenized(documents, encoder, id_type))
+            [(tokens,)] = tokenized.agg(F.sum("tokens")).fillna(0).collect()
+            layout = ShardLayout(key, tokens, sequence_length, sequences_per_shard, id_type, encoder.end_id)
+            spans = workspace.stage(_spans(tokenized, layout, first_steps))
+        for wave in waves(layout.shards, least=spark.sparkContext.defaultParallelism):
+            # Slots are dense, so their ranges are known without the sampling pass of repartitionByRange.
+            in_ranges = dealt_in_turn(spans.where(F.col("shard").between(wave[0], wave[-1])), "shard", len(wave))
+            index = in_ranges.sortWithinPartitions("slot", "position").mapInArrow(write, _INDEX)
+            index.write.mode("append").parquet(storage.join(folder, "index"))
     storage.write_text(spark, storage.join(folder, _MANIFEST), json.dumps(asdict(layout), indent=2))
     return TrainingShards(folder, layout)

@@ -41,14 +41,13 @@ def shard_files(folder):
 
 
 def test_shards_hold_the_whole_stream_in_the_keyed_order(spark, encoder, plain_ids, rows, tmp_path):
-    documents = documents_of(spark, rows).repartition(3, "doc_id")
-    placed = in_order(rows_of(documents.select(F.spark_partition_id(), "doc_id", "text")))
-    stream = [token for _, _, text in placed for token in plain_ids(text)]
-    owners = [doc_id for _, doc_id, text in placed for _ in plain_ids(text)]
+    documents = documents_of(spark, rows)
+    stream = [token for _, text in in_order(rows) for token in plain_ids(text)]
+    owners = [doc_id for doc_id, text in in_order(rows) for _ in plain_ids(text)]
     sequences = np.array(stream + [2] * (-len(stream) % 50)).reshape(-1, 50)
     order = FeistelPermutation(len(sequences), "k").inverse(np.arange(len(sequences)))
 
-    write_training_order(documents, str(tmp_path), encoder, "k", sequence_length=50, sequences_per_shard=64)
+    write_training_order(documents, str(tmp_path), encoder, "k", sequence_length=50, sequences_per_shard=32)
     shards, files = TrainingShards.open(tmp_path.as_uri()), shard_files(tmp_path)
     assert len(files) > 2 and b"".join(map(files.get, sorted(files))) == sequences[order].astype("<u2").tobytes()
     assert np.array_equal(np.concatenate(list(shards.read(70))), sequences[order[70:]])
@@ -64,14 +63,15 @@ def test_shards_hold_the_whole_stream_in_the_keyed_order(spark, encoder, plain_i
         write_training_order(documents, str(tmp_path), encoder, "k")
 
 
-def test_tasks_that_are_run_again_write_the_same_files(spark, encoder, rows, tmp_path):
+def test_neither_partitions_nor_failed_tasks_change_the_files(spark, encoder, rows, tmp_path):
     def fail_first_attempt(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("This executor is lost.")
 
-    documents = documents_of(spark, rows).select("doc_id", "text").repartition(2, "doc_id")
-    for name, source in (("calm", documents), ("troubled", documents.mapInArrow(fail_first_attempt, documents.schema))):
+    documents = documents_of(spark, [*rows, (0, "another text of this id")]).select("doc_id", "text")
+    troubled = documents.orderBy(F.desc("text")).repartition(3).mapInArrow(fail_first_attempt, documents.schema)
+    for name, source in (("calm", documents), ("troubled", troubled)):
         write_training_order(source, str(tmp_path / name), encoder, "k", 50, 200)
     assert shard_files(tmp_path / "calm") == shard_files(tmp_path / "troubled") != {}
 
