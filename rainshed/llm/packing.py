@@ -6,11 +6,12 @@ is a fair sample of the lengths, so dealing them out costs only about one sequen
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +20,6 @@ from rainshed.llm.batches import dealt_in_turn, id_and_text, sorted_groups, text
 from rainshed.llm.tokens import ENCODING_BLOCK_BYTES, TokenEncoder
 from rainshed.operators.joins import salt
 
-DOCUMENTS_PER_SHARD = 20_000
-
 
 class OpenBins:
     """Bins by their remaining capacity, with a segment tree that finds the tightest in logarithmic time.
@@ -88,12 +87,29 @@ def cut_pieces(documents: DataFrame, encoder: TokenEncoder, capacity: int) -> Da
     return id_and_text(documents).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def shards_for(documents: DataFrame) -> int:
-    """The number of shards at which each holds the pieces of about ``DOCUMENTS_PER_SHARD`` documents."""
-    return max(1, ceil(documents.count() / DOCUMENTS_PER_SHARD))
+@dataclass(frozen=True)
+class Shards:
+    """How pieces are dealt out: by a hash, so that reruns agree, and by their task too if their id is ``crowded``."""
+
+    count: int
+    crowded: tuple[int | None, ...] = ()
+
+    @classmethod
+    def sized_for(cls, documents: DataFrame, documents_per_shard: int = 20_000) -> "Shards":
+        """An id is crowded if it alone has more rows than a shard should, so there are fewer such ids than shards."""
+        ids = documents.groupBy(F.col("doc_id").cast("bigint").alias("id")).count()
+        crowded = F.collect_list(F.when(F.col("count") > documents_per_shard, F.struct("id")))
+        [(rows, crowded_ids)] = ids.agg(F.sum("count"), crowded).collect()
+        return cls(ceil((rows or 1) / documents_per_shard), tuple(doc_id for (doc_id,) in crowded_ids))
+
+    def of_piece(self) -> Column:
+        names, doc_id = ["doc_id", "piece", "length"], F.col("doc_id")
+        is_crowded = F.when(doc_id.isNull(), None in self.crowded).otherwise(doc_id.isin(*self.crowded))
+        by_hash = F.pmod(F.hash(*names), F.lit(self.count))
+        return F.when(is_crowded, salt(names, F.lit(self.count))).otherwise(by_hash)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, shards: Shards) -> DataFrame:
     """Add to each piece the ``sequence_id`` that best-fit decreasing chooses, and its ``offset`` in that sequence.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Their other columns are carried
@@ -108,13 +124,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
             for part in parts:
                 rows = pa.RecordBatch.from_struct_array(part["row"])
                 numbers, offsets = np.array([bins.place(length) for length in rows["length"].to_pylist()]).T
-                rows = rows.append_column("sequence_id", pa.array(numbers * shards + shard))
+                rows = rows.append_column("sequence_id", pa.array(numbers * shards.count + shard))
                 yield rows.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.select(salt(["doc_id", "piece", "length"], F.lit(shards)).alias("shard"), F.struct("*").alias("row"))
+    dealt = pieces.select(shards.of_piece().alias("shard"), F.struct("*").alias("row"))
     falling = ["shard", F.desc("row.length"), "row.doc_id", "row.piece"]
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt_in_turn(dealt, "shard", shards).sortWithinPartitions(*falling).mapInArrow(pack, schema)
+    return dealt_in_turn(dealt, "shard", shards.count).sortWithinPartitions(*falling).mapInArrow(pack, schema)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

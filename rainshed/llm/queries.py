@@ -11,7 +11,7 @@ from rainshed.llm.katz import fit_katz
 from rainshed.llm.language import fit_languages
 from rainshed.llm.minhash import MinHash
 from rainshed.llm.mixing import mix_sources, prose_share, word_count
-from rainshed.llm.packing import cut_pieces, pack_pieces, shards_for
+from rainshed.llm.packing import Shards, cut_pieces, pack_pieces
 from rainshed.llm.repetition import judge_quality
 from rainshed.llm.search import search
 from rainshed.llm.staging import Workspace
@@ -97,9 +97,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where best-fit packing puts each piece of each document. Only checksums of the tokens are shuffled."""
     documents = _documents(spark, data_dir)
     pieces = cut_pieces(documents, TokenEncoder(spark, END_ID), SEQUENCE_TOKENS)
-    return pack_pieces(
-        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, shards_for(documents)
-    )
+    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksums, SEQUENCE_TOKENS, Shards.sized_for(documents))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rainshed.llm import queries
-from rainshed.llm.packing import OpenBins, cut_pieces, join_sequences, pack_pieces, shards_for
-from tests.comparing import rows_of
+from rainshed.llm.packing import OpenBins, Shards, cut_pieces, join_sequences, pack_pieces
+from tests.comparing import rows_of, values_of
 from tests.llm.corpora import documents_of, in_order, prose, with_odd_rows
 
 
@@ -53,7 +53,7 @@ def test_all_tokens_are_packed_tightly(spark, encoder, plain_ids, shards):
     random = Random(4)
     texts = [prose(random, random.randrange(1, 60)) for _ in range(600)]
     rows = with_odd_rows([*texts, "a" + " a" * 62, "a" + " a" * 63, prose(random, 20_000)])
-    packed = pack_pieces(cut_pieces(documents_of(spark, rows), encoder, 64), 64, shards)
+    packed = pack_pieces(cut_pieces(documents_of(spark, rows), encoder, 64), 64, Shards(shards))
 
     expected = in_order((doc_id, *piece) for doc_id, text in rows for piece in pieces_of(plain_ids(text), 64))
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids") == expected
@@ -63,15 +63,27 @@ def test_all_tokens_are_packed_tightly(spark, encoder, plain_ids, shards):
 
 def test_sequences_join_their_pieces_and_ties_go_by_id(spark, encoder, plain_ids):
     pieces = cut_pieces(documents_of(spark, [(3, "b"), (2, "a"), (1, "c d e")]), encoder, 8)
-    packed = pack_pieces(pieces.selectExpr("*", "0 AS shard", "'old' AS offset", "1 AS row"), 8, 1)
+    packed = pack_pieces(pieces.selectExpr("*", "0 AS shard", "'old' AS offset", "1 AS row"), 8, Shards(1))
     [(_, ids, doc_ids, lengths)] = rows_of(join_sequences(packed))
     assert (doc_ids, lengths) == ([1, 2, 3], [4, 2, 2])
     assert np.frombuffer(ids, "<u4").tolist() == plain_ids("c d e") + plain_ids("a") + plain_ids("b")
 
 
+def test_only_crowded_ids_are_dealt_out_by_their_task(spark):
+    doc_id = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS doc_id"
+    pieces = spark.range(1_200, numPartitions=12).selectExpr(doc_id, "0 AS piece", "5L AS length")
+    shards = Shards.sized_for(pieces, 100)
+    assert (shards.count, set(shards.crowded)) == (12, {-1, None})
+    assert max(values_of(pieces.groupBy(shards.of_piece()).count(), "count")) < 120
+
+    ordinary = pieces.where("doc_id > 0")
+    placed = (rows.select("doc_id", shards.of_piece()) for rows in (ordinary, ordinary.repartition(5)))
+    assert rows_of(next(placed)) == rows_of(next(placed))
+
+
 def test_no_documents(spark, encoder):
     documents = documents_of(spark, [])
-    assert rows_of(pack_pieces(cut_pieces(documents, encoder, 8), 8, shards_for(documents))) == []
+    assert rows_of(pack_pieces(cut_pieces(documents, encoder, 8), 8, Shards.sized_for(documents))) == []
 
 
 def test_query_reports_checksums(spark, small_snapshot, small_corpus, plain_ids):
