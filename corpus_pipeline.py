@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rainshed.llm.language import fit_languages
 from rainshed.llm.mixing import mix_sources, prose_share, repeat_copies, word_count
 from rainshed.llm.near_duplicates import drop_near_duplicates
-from rainshed.llm.packing import cut_pieces, pack_pieces, shards_for
+from rainshed.llm.packing import Shards, cut_pieces, pack_pieces
 from rainshed.llm.queries import END_ID, MIX, SEQUENCE_TOKENS, read_corpus_table
 from rainshed.llm.repetition import judge_quality
 from rainshed.llm.staging import Workspace, write_table
@@ -68,7 +68,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the end token alone.
     """
     pieces = cut_pieces(docs, TokenEncoder(spark, END_ID), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS, shards_for(docs))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS, Shards.sized_for(docs))
 
 
 STAGES = [
