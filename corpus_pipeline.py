@@ -5,6 +5,8 @@ folder and read again, so losing an executor never repeats an earlier stage. All
 columns that they were given, whatever those are. An empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from rainshed.llm.queries import END_ID, MIX, SEQUENCE_TOKENS, read_corpus_table
 from rainshed.llm.repetition import judge_quality
 from rainshed.llm.staging import Workspace, write_table
 from rainshed.llm.tokens import TokenEncoder
+from rainshed.session import build_session
 from rainshed.sources.scratch import scratch_folder
 from rainshed.sources.storage import join
 
@@ -80,11 +83,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a snapshot's ``documents``. The result is stored until the application ends."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a snapshot's ``documents``, and return the result as stored.
+
+    It goes to the new folder ``output``, or else to one that lasts until the application ends.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Workspace(spark, "corpus") as workspace:
         for _, stage in earlier:
             docs = workspace.stage(stage(spark, docs, sf_dir))
-        return write_table(last(spark, docs, sf_dir), join(scratch_folder(spark, "sequences"), "pieces"))
+        return write_table(last(spark, docs, sf_dir), output or join(scratch_folder(spark, "sequences"), "pieces"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--snapshot", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.snapshot, arguments.output)
