@@ -22,7 +22,7 @@ from rainshed.sources.lake import Lake
 def mean_temperature(fact: DataFrame, count_name: str = "row_count") -> DataFrame:
     """One row: the number of rows and their exact mean temperature, rounded to two places."""
     sums = totals(subtotals(fact, (), "temperature_c").coalesce(1), (), "temperature_c")
-    mean = rounded(F.col("temperature_c"), 2, F.col("rows"))
+    mean = rounded("temperature_c", 2, divided_by="rows")
     return sums.select(F.col("rows").alias(count_name), mean.alias("avg_temperature_c"))
 
 
@@ -35,8 +35,8 @@ def city_summary(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     per_location = subtotals(fact, ["location_id"], *measures)
     return totals(per_location.join(dimension, "location_id"), ["city"], *measures).select(
         "city",
-        rounded(F.col("temperature_c"), 1, F.col("rows")).alias("avg_temperature_c"),
-        rounded(F.col("precipitation_mm"), 1).alias("precipitation_mm"),
+        rounded("temperature_c", 1, divided_by="rows").alias("avg_temperature_c"),
+        rounded("precipitation_mm", 1).alias("precipitation_mm"),
     ).orderBy(F.desc("avg_temperature_c"), "city")
 
 
@@ -124,7 +124,7 @@ def wettest_per_day(fact: DataFrame, locations: DataFrame, top: int = 5) -> Data
     day = ["location_id", "day_origin"]
     wet = packed_days(fact.where("precipitation_mm <> 0"), "precipitation_mm").select(*day, F.inline("hours"))
     sums = totals(subtotals(wet, day, "precipitation_mm"), day, "precipitation_mm")
-    rain = F.explode(F.array(rounded(F.col("precipitation_mm"), 1))).alias("precipitation_mm")
+    rain = F.explode(F.array(rounded("precipitation_mm", 1))).alias("precipitation_mm")
     days = sums.select("location_id", utc_date("day_origin").alias("observed_date"), rain)
     # Spark moves no filter below a generator, so this one does not round the sum a second time.
     rainy = days.where("precipitation_mm > 0")

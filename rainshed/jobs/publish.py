@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.upsert import apply_changes, compare
 from rainshed.model import ATTRIBUTES, DAY_PARTS, KEY, LOCATION_COLUMNS, MEASURES, PRECEDENCE
-from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import latest_by_key, latest_valid_observations, without_copies
 from rainshed.sources.scratch import materialize, staged
 from rainshed.sources.stored_table import StoredTable
@@ -43,8 +42,10 @@ def merge_newer(fact: StoredTable, readings: DataFrame) -> DataFrame:
     with staged(with_fact_columns(latest_valid_observations(readings))) as batch:
         changes = materialize(compare(fact, batch, KEY, ["ingested_at"]).where("action <> 'kept'"))
     apply_changes(fact, changes, KEY)
-    merged = without_copies(fact.read(), *MEASURES, "ingested_at")
-    return join_lookup(merged, changes.select(*KEY, "action"), KEY, "left").fillna({"action": "kept"})
+    is_changed, rows = fact.in_partitions(fact.partitions_of(changes)), fact.read()
+    changed, others = (without_copies(rows.where(days), *MEASURES, "ingested_at") for days in (is_changed, ~is_changed))
+    labelled = changed.join(changes.select(*KEY, "action"), list(KEY), "left")
+    return labelled.unionByName(others, allowMissingColumns=True).fillna({"action": "kept"})
 
 
 @contextmanager

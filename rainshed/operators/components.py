@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.sources.scratch import materialize
+from rainshed.sources.scratch import iterated
 
 # About a million edges, which bounds a task's memory.
 _BATCHES_AT_ONCE = 100
@@ -72,7 +72,5 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     The result has ``node`` and ``component``. Nodes that are the least of their component are left out.
     The more the partitions of ``pairs`` follow the components, the fewer steps it takes.
     """
-    edges = materialize(_contracted(pairs))
-    while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = iterated(_contracted(pairs), lambda edges: _small_star(_large_star(edges)), _is_stars)
     return edges.withColumnRenamed("neighbour", "component")

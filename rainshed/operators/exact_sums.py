@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainshed.functions.binding import evaluated_once
 from rainshed.functions.numbers import hundredths
 
 # Doubles that print without a power of ten have up to this many decimal places.
@@ -52,53 +51,40 @@ def totals(partial: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
     return merged.groupBy(*keys).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *map(terms, names))
 
 
-def _digit_by_digit(terms: Column, places: int, divisor: Column) -> Column:
-    """Add the terms and divide as on paper, since their digits can lie hundreds of places apart."""
+def _digit_by_digit(terms: str, places: int, divisor: str) -> str:
+    """Add the terms and divide as on paper, since their digits can lie hundreds of places apart.
 
-    def digit_at(position: Column, term: Column) -> Column:
-        written = F.to_char(F.abs(term["mantissa"]), F.lit(f"{'0' * 19}.{'0' * _PLACES}"))
-        digits = F.reverse(F.translate(written, ".", ""))
-        digit = F.get(F.split(digits, ""), position - term["power"] + _PLACES).cast("bigint")
-        return F.coalesce(digit, F.lit(0)) * F.signum(term["mantissa"]).cast("bigint")
-
-    lowest = F.least(F.array_min(terms["power"]), F.lit(0)) - _PLACES
-    highest = F.greatest(F.array_max(terms["power"]), F.lit(0)) + 24
-
-    def state(carried: Column, digits: Column) -> Column:
-        return F.struct(carried.cast("bigint").alias("carried"), digits.cast("array<bigint>").alias("digits"))
-
-    def magnitude(sign: Column) -> Column:
-        """The result times ``sign`` if that is positive, else 0."""
-
-        def add(below: Column, position: Column) -> Column:
-            column = F.aggregate(terms, F.lit(0).cast("bigint"), lambda so_far, term: so_far + digit_at(position, term))
-            half = F.when(position == -places - 1, 5 * divisor).otherwise(0)
-            return evaluated_once(
-                below["carried"] + sign * column + half,
-                lambda value: state(F.floor(value / 10), F.array_prepend(below["digits"], F.pmod(value, F.lit(10)))),
-            )
-
-        def divide(above: Column, digit: Column) -> Column:
-            value = 10 * above["carried"] + digit
-            return state(value % divisor, F.array_append(above["digits"], F.floor(value / divisor)))
-
-        def quotient(added: Column) -> Column:
-            digits = F.aggregate(F.slice(added["digits"], 1, highest + places + 1), nothing, divide)["digits"]
-            text = F.concat(F.array_join(digits.cast("array<string>"), ""), F.lit(f"E-{places}"))
-            return F.when(added["carried"] == 0, text.cast("double")).otherwise(0.0)
-
-        nothing = state(F.lit(0), F.array())
-        return F.aggregate(F.sequence(lowest, highest), nothing, add, quotient)
-
-    return F.aggregate(F.lit([1, -1]), F.lit(0.0), lambda result, sign: result + sign * magnitude(sign))
-
-
-def rounded(terms: Column, places: int, divided_by: Column | None = None) -> Column:
-    """A sum, or its mean over ``divided_by`` values, rounded with halves away from zero; null without terms."""
-    divisor, first = F.lit(1) if divided_by is None else divided_by, F.get(terms, 0)
-    # In whole halves of the last place, the division loses nothing that rounding depends on.
-    halves = F.call_function("div", F.abs(first["mantissa"]), F.lit(f"0.{'0' * places}5").cast("decimal(10,9)"))
-    in_one_step = F.floor((F.call_function("div", halves, divisor) + 1) / 2) * F.signum(first["mantissa"]).cast("int")
-    is_ordinary = (F.size(terms) == 1) & (first["power"] == 0) & (F.abs(first["mantissa"]) < 10 ** (15 - places))
-    in_general = F.when(F.size(terms) > 0, _digit_by_digit(terms, places, divisor))
-    return F.when(is_ordinary, in_one_step / 10**places).otherwise(in_general)
+    The sum is taken times 1 and times -1, each with half a last place added. A carry that is left over shows
+    that it was negative, and then it counts as 0.
+    """
+    highest = f"greatest(array_max({terms}.power), 0) + 24"
+    positions = f"sequence(least(array_min({terms}.power), 0) - {_PLACES}, {highest})"
+    blank = "struct(0L AS carried, cast(array() AS array<bigint>) AS digits)"
+
+    backwards = f"reverse(translate(to_char(abs(term.mantissa), '{'0' * 19}.{'0' * _PLACES}'), '.', ''))"
+    digit = f"coalesce(bigint(get(split({backwards}, ''), place - term.power + {_PLACES})), 0)"
+    column = f"aggregate({terms}, 0L, (so_far, term) -> so_far + {digit} * bigint(signum(term.mantissa)))"
+    added = f"""aggregate({positions}, {blank}, (below, place) -> transform(
+        array(below.carried + sign * {column} + if(place = {-places - 1}, 5 * {divisor}, 0)),
+        it -> struct(floor(it / 10) AS carried, array_prepend(below.digits, pmod(it, 10)) AS digits))[0])"""
+    quotient = f"""aggregate(slice(sum.digits, 1, {highest} + {places + 1}), {blank}, (above, digit) -> struct(
+        (10 * above.carried + digit) % {divisor} AS carried,
+        array_append(above.digits, (10 * above.carried + digit) DIV {divisor}) AS digits)).digits"""
+    magnitude = f"if(sum.carried = 0, double(array_join(cast({quotient} AS array<string>), '') || 'E-{places}'), 0)"
+    return f"""aggregate(
+        array(1, -1), 0D, (result, sign) -> result + sign * transform(array({added}), sum -> {magnitude})[0])"""
+
+
+def rounded(terms: str, places: int, divided_by: str = "1") -> Column:
+    """A column of terms as their sum, or its quotient by a column of counts, rounded with halves away from zero.
+
+    It is null where there are no terms.
+    """
+    only = f"get({terms}, 0)"
+    # Counted in whole halves of the last place, a number loses nothing that its rounding depends on.
+    halves = f"abs({only}.mantissa) DIV 0.{'0' * places}5 DIV {divided_by}"
+    return F.expr(f"""CASE
+        WHEN size({terms}) = 1 AND {only}.power = 0 AND abs({only}.mantissa) < {10 ** (15 - places)}
+            THEN (({halves} + 1) DIV 2) * int(signum({only}.mantissa)) / {10**places}
+        WHEN size({terms}) > 0 THEN {_digit_by_digit(terms, places, divided_by)}
+        END""")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.operators.joins import join_lookup
-from rainshed.sources.scratch import materialize
+from rainshed.sources.scratch import iterated
 
 _BINS = 4_096
 # What identifies the search for one rank of one group, and stays the same from pass to pass.
@@ -72,9 +72,11 @@ def exact_quantiles(
     ``p * (n - 1)``: interpolated linearly or, without ``interpolate``, the lower of the two.
     """
     settled = F.col("low") == F.col("high")
-    found = materialize(_first_pass(values, key, sorted(map(float, set(fractions.values()))), interpolate))
-    while not found.where(~settled).isEmpty():
-        found = materialize(found.where(settled).unionByName(_next_pass(values, key, found.where(~settled))))
+    found = iterated(
+        _first_pass(values, key, sorted(map(float, set(fractions.values()))), interpolate),
+        step=lambda bins: bins.where(settled).unionByName(_next_pass(values, key, bins.where(~settled))),
+        is_done=lambda bins: bins.where(~settled).isEmpty(),
+    )
 
     def quantile(name: str) -> Column:
         is_wanted = F.col("fraction") == fractions[name]

@@ -5,7 +5,7 @@ recomputed from input that has changed in the meantime.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +50,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder.path)
     finally:
         folder.remove()
+
+
+def iterated(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Store ``rows`` and the result of each step until it is done. Only the last table lasts beyond its step."""
+    spark, former = rows.sparkSession, None
+    while True:
+        folder = OwnFolder(spark, shared_folder(spark), "rainshed-rows")
+        folder.remove_at_exit()
+        rows = _written(rows, folder.path)
+        if former:
+            former.remove()
+        if is_done(rows):
+            return rows
+        rows, former = step(rows), folder

@@ -144,7 +144,7 @@ def test_rounded_means_are_those_of_the_printed_decimals_at_any_magnitude(spark)
             exact = sum(Decimal(repr(value)) for value in group) / len(group)
             return float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
-    found = sums.select("n", rounded(F.col("value"), 2, F.col("rows")).alias("mean"))
+    found = sums.select("n", rounded("value", 2, divided_by="rows").alias("mean"))
     assert rows_of(found) == list(enumerate(map(mean, groups)))
 
 
