@@ -1,5 +1,8 @@
 """Validating stored objects, and the notifications that announce them."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from rainshed.functions.json_text import is_json
 from rainshed.functions.object_keys import decode_key, is_raw_json_key
 from rainshed.model import OBJECT_ID
 from rainshed.operators.joins import fits_broadcast, join_lookup
+from rainshed.sources.objects import find_objects, with_bodies
 from rainshed.sources.scratch import materialize
 
 
@@ -34,6 +38,17 @@ def announced_objects(events: DataFrame) -> DataFrame:
     )
 
 
+def announced_files(events: DataFrame, roots: Mapping[str, str]) -> DataFrame:
+    """Open the raw JSON files that notifications announce, each once; ``roots`` gives each bucket's folder or URI."""
+    announced = announced_objects(events).where(is_raw_json_key(F.col("object_key")))
+
+    def of_bucket(name: str) -> DataFrame:
+        listing = find_objects(announced.where(F.col("bucket_name") == name), roots[name])
+        return with_bodies(listing, roots[name]).withColumn("bucket_name", F.lit(name))
+
+    return reduce(DataFrame.union, map(of_bucket, roots))
+
+
 def validate_notifications(events: DataFrame, objects: DataFrame) -> DataFrame:
     """Check each notification's records in order, up to the first that is not a raw JSON object.
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from rainshed.analytics import queries as analytics_queries
 from rainshed.audits import queries as audit_queries
+from rainshed.audits.objects import announced_files, validate_notifications
 from rainshed.defaults import REPORT_DAY
 from rainshed.errors import CheckFailed, DaysFailed, StatementFailed
 from rainshed.jobs import queries as job_queries
@@ -166,6 +167,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     _show(validation.verdicts().where(f"pass_no = {pass_no} AND verdict <> 'ok' AND startswith(object_key, 'raw/')"))
 
 
+def _validate_events(spark: SparkSession, args: Namespace) -> None:
+    """Open the lake's files that storage notifications announce, and show the notifications that fail."""
+    events = read_table(spark, args.snapshot, "storage_events")
+    _show(validate_notifications(events, announced_files(events, {args.bucket: args.lake})).where("status <> 'ok'"))
+
+
 def _ask(spark: SparkSession, args: Namespace) -> None:
     """Register the tables, run one query with bare table names, and store its whole result."""
     lake = Lake(spark, args.lake)
@@ -263,6 +270,8 @@ def build_parser() -> ArgumentParser:
     exporting.add_argument("--output", required=True, help="folder that receives the monthly folders")
     exporting.add_argument("--snapshot", help="take the attributes from its locations, not from the dimension")
     command("validate", _validate, "--lake")
+    notified = command("validate-events", _validate_events, "--snapshot", "--lake")
+    notified.add_argument("--bucket", required=True, help="name by which the notifications know the lake")
     command("compact", _compact, "--lake")
     command("register", _register, "--lake", "--database")
 

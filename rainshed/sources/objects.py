@@ -73,18 +73,22 @@ def _put(store: fs.FileSystem, path: str, content: bytes) -> None:
             raise
 
 
-def _put_object(store: fs.FileSystem, base: str, key: str, content: bytes) -> None:
-    """Store an object at its key or, if a file is in the way of its folders or a folder in its own, beside that."""
+def _path_around_obstacles(store: fs.FileSystem, base: str, key: str) -> str:
+    """The path of a key whose folders a file is in the way of, or whose file a folder."""
 
     def is_taken(path: str, is_folder: bool) -> bool:
         return store.get_file_info(f"{base}/{path}").type == (fs.FileType.File if is_folder else fs.FileType.Directory)
 
+    return key_to_path(key, is_taken)
+
+
+def _put_object(store: fs.FileSystem, base: str, key: str, content: bytes) -> None:
     try:
         _put(store, f"{base}/{key_to_path(key)}", content)
     except OSError:
         if store.type_name in _OBJECT_STORES:
             raise
-        _put(store, f"{base}/{key_to_path(key, is_taken)}", content)
+        _put(store, f"{base}/{_path_around_obstacles(store, base, key)}", content)
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
@@ -111,19 +115,20 @@ def list_folder(store: fs.FileSystem, folder: str, recursive: bool, hidden: bool
     return [entry for entry in found if not (_BOOKKEEPING if hidden else _HIDDEN).search(entry.path, len(folder))]
 
 
+def _described(entry: fs.FileInfo, base: str) -> dict:
+    path = entry.path[len(base) + 1 :]
+    if not entry.is_file:
+        return {"path": path}
+    micros = entry.mtime_ns // 1_000
+    return {"path": path, "object_key": path_to_key(path), "last_modified": micros, "size_bytes": entry.size}
+
+
 def _opened(entries: DataFrame, root: str, recursive: bool, hidden: bool) -> DataFrame:
     """Replace the folders among ``entries``, which have no key, with what they contain."""
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(root)
 
-        def described(entry: fs.FileInfo) -> dict:
-            path = entry.path[len(base) + 1 :]
-            if not entry.is_file:
-                return {"path": path}
-            micros = entry.mtime_ns // 1_000
-            return {"path": path, "object_key": path_to_key(path), "last_modified": micros, "size_bytes": entry.size}
-
         def opened(folder: str) -> list[fs.FileInfo]:
             return list_folder(store, f"{base}/{folder}".rstrip("/"), recursive, hidden)
 
@@ -133,7 +138,7 @@ def _opened(entries: DataFrame, root: str, recursive: bool, hidden: bool) -> Dat
             folders = batched(batch["path"].filter(is_folder).to_pylist(), _REQUESTS_IN_FLIGHT)
             found = (entry for some in folders for entries in for_each_file(store, opened, some) for entry in entries)
             for some in batched(found, _FILES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(map(described, some)), batch.schema)
+                yield pa.RecordBatch.from_pylist([_described(entry, base) for entry in some], batch.schema)
 
     return entries.mapInArrow(open_folders, _ENTRY)
 
@@ -156,6 +161,24 @@ def list_objects(
     return _opened(entries, root, True, hidden).where("object_key IS NOT NULL")
 
 
+def find_objects(keys: DataFrame, root: str) -> DataFrame:
+    """The listing of those files below ``root`` that the column ``object_key`` names. No folder is searched."""
+    root = storage.qualified(keys.sparkSession, root)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+
+        def entry_of(key: str) -> fs.FileInfo:
+            entry = store.get_file_info(f"{base}/{key_to_path(key)}")
+            return entry if entry.is_file else store.get_file_info(f"{base}/{_path_around_obstacles(store, base, key)}")
+
+        for batch in batches:
+            entries = for_each_file(store, entry_of, batch["object_key"].to_pylist())
+            yield pa.RecordBatch.from_pylist([_described(it, base) for it in entries if it.is_file], batch.schema)
+
+    return spread(keys.select("object_key").dropna().distinct(), "object_key").to(_ENTRY).mapInArrow(find, _ENTRY)
+
+
 def with_bodies(listing: DataFrame, root: str) -> DataFrame:
     """Read the files of a listing whole, however many lines they have. The ``body`` is null if it is not UTF-8."""
     spark = listing.sparkSession

@@ -6,8 +6,9 @@ import pytest
 from rainshed.audits import queries
 from rainshed.audits.distribution import estimate_distinct_keys
 from rainshed.audits.listing import expired_files, fragmentation, scan_bounds
-from rainshed.audits.objects import validate_notifications
+from rainshed.audits.objects import announced_files, validate_notifications
 from rainshed.model import KEY
+from rainshed.sources.objects import write_objects
 from tests.builders import DAY, READINGS, add_file, at, day, notification, stored
 from tests.comparing import rows_of
 from tests.odd_rows import odd_readings
@@ -40,6 +41,17 @@ def test_a_notification_is_checked_up_to_its_first_violation(table):
     ]
 
 
+def test_announced_files_are_opened_by_their_keys(table, tmp_path):
+    objects = [stored("a b%", "17"), stored("cut", "{"), stored("cut.json/inner", "1"), stored("unannounced", "{}")]
+    write_objects(table("raw_objects", objects), str(tmp_path))
+    names = ["a+b%25", "cut", "cut.json/inner", "gone", "../weather/a+b%25"]
+    events = table("storage_events", [notification(n, f"raw/weather/{name}.json") for n, name in enumerate(names)])
+    files = announced_files(events, {"main": str(tmp_path)})
+    assert files.count() == 3
+    statuses = [status for _, status in rows_of(validate_notifications(events, files), "event_id", "status")]
+    assert statuses == ["ok", "bad_json", "ok", "missing_object", "missing_object"]
+
+
 def listed(key: str, size_bytes: int = 1, hours_old: float = 0) -> dict:
     return {"object_key": key, "size_bytes": size_bytes, "last_modified": at(-hours_old)}
 

@@ -8,7 +8,19 @@ import pytest
 
 from rainshed.cli import build_parser, main
 from rainshed.jobs.catalog import database_of
-from tests.builders import FACT, READINGS, add_file, at, document, hourly, location, reading, response, write_file
+from tests.builders import (
+    FACT,
+    READINGS,
+    add_file,
+    at,
+    document,
+    hourly,
+    location,
+    notification,
+    reading,
+    response,
+    write_file,
+)
 from tests.comparing import data_files, rows_of, values_of
 
 
@@ -94,6 +106,8 @@ def test_a_lake_is_validated_extended_asked_and_exported(run, lake, tmp_path):
     write_file(Path(lake.raw_path, "sound.json"), document(hourly([1], dew_point=[12.5]), "birch"))
     write_file(Path(lake.raw_path, "cut.json"), "{")
     assert "cut.json" in run("validate --lake LAKE")
+    add_file(tmp_path / "snapshot", "storage_events", [notification(1, "raw/weather/cut.json")])
+    assert "bad_json" in run("validate-events --snapshot SNAPSHOT --lake LAKE --bucket main")
     run("publish --snapshot SNAPSHOT --lake LAKE")
     assert json.loads(run("add-measure dew_point --type double --lake LAKE")) == {"rewritten_days": ["2025/1/15"]}
     assert "12.5" in run("ask SELECT(dew_point)FROM`fact_weather_hourly` --lake LAKE --database DATABASE")
