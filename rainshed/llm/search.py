@@ -22,6 +22,7 @@ from rainshed.llm.staging import Workspace, read_batches
 from rainshed.llm.wand import BestHits, ShardIndex
 from rainshed.llm.words import Words
 from rainshed.operators.joins import salt
+from rainshed.sources.literals import local_frame
 from rainshed.sources.scratch import materialize
 from rainshed.sources.storage import qualified
 
@@ -128,7 +129,7 @@ def search(
         [(words, corpus_bytes)] = sizes.fillna(1).collect()
         weighted = workspace.stage(_weighted_queries(queries, statistics, rows))
 
-        best = spark.createDataFrame([], "query_id bigint, rank int, doc_id bigint, score double").limit(0)
+        best = local_frame(spark, [], "query_id bigint, rank int, doc_id bigint, score double")
         for tier in _tiers(texts.where("doc_id IS NOT NULL"), ceil(corpus_bytes / shard_bytes)):
             floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "doc_id AS floor_id")
             queries_uri = qualified(spark, workspace.new_path())
