@@ -5,14 +5,18 @@ A **record** is a row with these columns:
 - ``header``: the exact bytes before the payload, which are the WARC header and any HTTP header.
 - ``payload``: the bytes that the record stands for.
 - ``holds_payload``: false for a revisit record, which names its payload without containing it.
+- ``address``: the payload's digest. With it, the headers can be written without touching a payload.
 
 An archive is a folder with two Parquet tables, ``headers`` and ``payloads``, and a join gives the records back.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.staging import write_table
+from rainshed.operators.joins import salted_join
 from rainshed.sources.storage import join
 
 RECORD_END = b"\r\n\r\n"
@@ -34,19 +38,18 @@ def record_bytes() -> Column:
 def write_archive(records: DataFrame, folder: str) -> None:
     """Store records in a new archive.
 
-    Every row keeps its header, repeated rows too. A null header or payload is stored as empty, a null
-    ``holds_payload`` as true, and other columns are ignored. Payloads are merged only if their bytes are equal,
-    first within each task, so a payload that most records share is shuffled once per task. If two different
-    payloads had the same digest, the job would fail before the headers, which complete the archive, are written.
+    Every row keeps its header, repeated rows too. A null header or payload is empty, a null address that of the
+    empty payload, a null ``holds_payload`` true, and other columns are ignored. Payloads are merged only if their
+    bytes are equal, first within each task, so a payload that most records share is shuffled once per task. If an
+    address is not its payload's digest, or two different payloads have the same, the job fails before the headers,
+    which complete the archive, are written.
     """
-    payload = F.coalesce("payload", F.lit(b""))
-    addressed = records.select(
-        F.coalesce("header", F.lit(b"")).alias("header"),
-        F.coalesce("holds_payload", F.lit(True)).alias("holds_payload"),
-        address_of(payload).alias("address"),
-        payload.alias("payload"),
-    )
-    stored = write_table(addressed.select("address", "payload").distinct(), join(folder, "payloads"))
+    defaults = {"header": b"", "holds_payload": True, "address": sha256().digest(), "payload": b""}
+    addressed = records.select(*(F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.items()))
+    mismatch = F.raise_error("A record's address is not the digest of its payload.")
+    verified = F.when(address_of(F.col("payload")) == F.col("address"), F.col("address")).otherwise(mismatch)
+    payloads = addressed.select("address", "payload").distinct().withColumn("address", verified)
+    stored = write_table(payloads, join(folder, "payloads"))
     if not stored.groupBy("address").count().where("count > 1").isEmpty():
         raise ValueError("Two different payloads have the same SHA-256 digest.")
     write_table(addressed.drop("payload"), join(folder, "headers"))
@@ -56,11 +59,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, with the ``address`` of their payloads.
 
     Each stored payload is hashed again, once however many records share it. Reading a payload that is missing or
-    does not match its address fails the query. Spark splits the headers of a payload that very many records share.
+    does not match its address fails the query. The headers of a payload that very many records share are salted.
     """
     headers = spark.read.schema(_HEADERS).parquet(join(folder, "headers"))
     payloads = spark.read.schema(_PAYLOADS).parquet(join(folder, "payloads"))
     intact = payloads.where(address_of(F.col("payload")) == F.col("address"))
     damage = F.raise_error(F.concat(F.lit("The archive has no intact payload "), F.lower(F.hex("address"))))
-    joined = headers.join(intact, "address", "left")
+    joined = salted_join(headers, intact, ["address"], "left")
     return joined.select("header", F.coalesce("payload", damage).alias("payload"), "holds_payload", "address")

@@ -54,9 +54,8 @@ def page_records(pages: DataFrame, captured_at: datetime, revisit_bytes: int = 1
         F.sha1(payload).alias("sha1"),
         F.length(payload).alias("bytes"),
     ).withColumn("capture", F.struct("page_id", F.md5(F.concat_ws(" ", "page_id", "uri", "sha1")).alias("name"), "uri"))
-    originals = captures.where(F.col("bytes") >= revisit_bytes).groupBy("address").agg(
-        F.max("capture").alias("original")
-    )
+    large = captures.where(F.col("bytes") >= revisit_bytes).groupBy("address")
+    originals = large.agg(F.max("capture").alias("original"), F.count("*").alias("pages")).where("pages > 1")
 
     is_revisit = F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id")
     http_header = F.format_string(_HTTP_HEADER, "bytes")
@@ -77,7 +76,8 @@ def page_records(pages: DataFrame, captured_at: datetime, revisit_bytes: int = 1
         "Content-Length": F.length(http_header) + F.when(is_revisit, 0).otherwise(F.col("bytes").cast("bigint")),
     }
     header = F.concat(_header_lines(fields), http_header).cast("binary").alias("header")
-    return captures.join(originals, "address", "left").select(header, "payload", (~is_revisit).alias("holds_payload"))
+    judged = captures.join(originals, "address", "left")
+    return judged.select(header, "payload", (~is_revisit).alias("holds_payload"), "address")
 
 
 def header_field(name: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainshed.llm.archive import RECORD_END, record_bytes
+from rainshed.llm.archive import RECORD_END, address_of, record_bytes
 from rainshed.sources import storage
 from rainshed.sources.objects import open_store
 
@@ -62,7 +62,8 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     schema = "header binary, payload binary, holds_payload boolean, position bigint, file string"
-    return files.select("_metadata.file_path").mapInArrow(read, schema)
+    records = files.select("_metadata.file_path").mapInArrow(read, schema)
+    return records.withColumn("address", address_of(F.col("payload")))
 
 
 def write_warc_files(records: DataFrame, folder: str) -> int:

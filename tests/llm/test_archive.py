@@ -58,7 +58,7 @@ def test_records_survive_the_archive_and_files_byte_for_byte(spark, tmp_path):
     write_archive(records, str(tmp_path / "archive"))
     restored = read_archive(spark, str(tmp_path / "archive"))
     assert len(pq.read_table(tmp_path / "archive" / "payloads")) == 4
-    assert rows_of(restored.drop("address")) == rows_of(records)
+    assert rows_of(restored) == rows_of(records)
     assert write_warc_files(restored, str(tmp_path / "50% files")) == len(PAGES)
     assert all_bytes(read_warc_files(spark, str(tmp_path / "50% files"))) == all_bytes(records)
 
@@ -91,6 +91,16 @@ def test_a_damaged_payload_is_noticed(spark, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_a_wrong_address_is_refused_and_nulls_are_empty(spark, tmp_path):
+    records = records_of(spark, PAGES[1:2])
+    with pytest.raises(Exception, match="not the digest"):
+        write_archive(records.withColumn("payload", F.lit(b"other")), str(tmp_path / "wrong"))
+    write_archive(
+        records.select(*(F.when(F.lit(False), records[name]).alias(name) for name in records.columns)), str(tmp_path)
+    )
+    assert all_bytes(read_archive(spark, str(tmp_path))) == [b"\r\n\r\n"]
+
+
 def test_no_pages(spark, tmp_path):
     write_archive(records_of(spark, []), str(tmp_path))
     assert rows_of(read_archive(spark, str(tmp_path))) == []
