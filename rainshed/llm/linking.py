@@ -5,11 +5,13 @@ and returns a spanning forest.
 
 1. A group that fits is one tile. A larger one is dealt into tiles twice, in different ways, which connects a crowd
    of similar members at a cost that grows only with their number.
-2. In such a group, the largest component is the core. Every member outside it then meets all the others, block
-   by block. So no link is lost, and the extra work is in proportion to the members that the crowd left out.
+2. If such a group is left in several components, the members that provably have no link are set aside.
+3. Of the others, the largest component is the core. Every member outside it meets all the others, block by block.
+   So no link is lost, and the extra work is in proportion to the members that the first two steps left open.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import batched
 from math import ceil
 
@@ -29,6 +31,19 @@ _LINKS_PER_TASK = 500_000
 _LINK = pa.struct({"id": pa.int64(), "other": pa.int64()})
 
 
+@dataclass(frozen=True)
+class Relation:
+    """What decides whether two members are linked.
+
+    ``with_content`` adds the ``content`` that ``judge`` compares to stored rows with an ``id``. ``hopeful`` returns
+    stored members without some that are certain to have no link in their ``group``.
+    """
+
+    with_content: Callable[[DataFrame], DataFrame]
+    judge: Judge
+    hopeful: Callable[[DataFrame], DataFrame]
+
+
 def _forest(tile: pa.RecordBatch, judge: Judge) -> Iterator[tuple[int, int]]:
     """Compare each member that ``asks`` with the later ones in other components, and link the components that meet."""
     labels = tile["component"].to_numpy().copy()
@@ -76,15 +91,15 @@ def _dealt_twice(members: DataFrame) -> DataFrame:
     return deals.withColumns({"tile": tile, "asks": F.lit(True), "component": F.col("id")})
 
 
-def _unsettled_groups(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """The groups that have members outside their ``core``, with the number of blocks inside and outside it."""
+def _in_unsettled_groups(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The members of groups that reach beyond their ``core``, with the number of blocks inside and outside it."""
     parts = members.groupBy("group", "component").agg(F.sum("bytes").alias("bytes"))
     groups = parts.groupBy("group").agg(
         F.max_by("component", F.struct("bytes", "component")).alias("core"),
         F.ceil(F.max("bytes") / tile_bytes).alias("inner_blocks"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / tile_bytes).alias("outer_blocks"),
     )
-    return groups.where("outer_blocks > 0")
+    return members.join(groups.where("outer_blocks > 0"), "group")
 
 
 def _outsiders_against_all(members: DataFrame) -> DataFrame:
@@ -97,30 +112,28 @@ def _outsiders_against_all(members: DataFrame) -> DataFrame:
     return paired.withColumns({"tile": tile, "asks": F.col("own") <= F.col("partner")})
 
 
-def connect_within_groups(
-    members: DataFrame,
-    with_content: Callable[[DataFrame], DataFrame],
-    judge: Judge,
-    tile_bytes: int,
-    workspace: Workspace,
-) -> DataFrame:
-    """The ``id`` and the ``component`` (its least id) of each member that ``judge`` links to another of its group.
+def connect_within_groups(members: DataFrame, relation: Relation, tile_bytes: int, workspace: Workspace) -> DataFrame:
+    """The ``id`` and the ``component`` (its least id) of each member that is linked to another of its group.
 
-    ``members`` has ``group``, ``id`` and ``bytes``, which is at least 1; an id may be in many groups.
-    ``with_content`` adds the ``content`` to rows with an ``id``. It is not asked for members that are alone.
+    ``members`` has ``group``, ``id`` and ``bytes``, which is at least 1; an id may be in many groups. No content
+    is fetched for members that are alone.
     """
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("count"), F.ceil(F.sum("bytes") / tile_bytes).alias("blocks")
-    )
+    blocks = F.ceil(F.sum("bytes") / tile_bytes).alias("blocks")
+    groups = members.groupBy("group").agg(F.count("*").alias("count"), blocks)
     in_company = workspace.stage(members.join(groups.where("count > 1").drop("count"), "group"))
-    components = _components(_links_in_tiles(_dealt_twice(with_content(in_company)), judge), workspace)
+    components = _components(
+        _links_in_tiles(_dealt_twice(relation.with_content(in_company)), relation.judge), workspace
+    )
 
     oversized = in_company.where("blocks > 1")
     if oversized.isEmpty():
         return components
     labelled = oversized.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    unsettled = workspace.stage(labelled.join(_unsettled_groups(labelled, tile_bytes), "group"))
+    unsettled = workspace.stage(_in_unsettled_groups(labelled, tile_bytes))
+    if not unsettled.isEmpty():
+        hopeful = workspace.stage(relation.hopeful(unsettled.select(labelled.columns)))
+        unsettled = workspace.stage(_in_unsettled_groups(hopeful, tile_bytes))
     if unsettled.isEmpty():
         return components
-    further = _links_in_tiles(_outsiders_against_all(with_content(unsettled)), judge)
+    further = _links_in_tiles(_outsiders_against_all(relation.with_content(unsettled)), relation.judge)
     return _components(components.where("id <> component").union(further), workspace)

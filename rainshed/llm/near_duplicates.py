@@ -17,7 +17,7 @@ from xxhash import xxh3_128_digest
 
 from rainshed.llm.arrays import bounds_of, from_binary, segment_sums, to_binary
 from rainshed.llm.batches import id_and_text, with_measures
-from rainshed.llm.linking import Judge, connect_within_groups
+from rainshed.llm.linking import Judge, Relation, connect_within_groups
 from rainshed.llm.minhash import MinHash, shingle_sets
 from rainshed.llm.staging import Workspace
 from rainshed.operators.joins import fits_broadcast
@@ -77,14 +77,46 @@ def _joined_by_id(large: DataFrame, ids: DataFrame, how: str = "inner") -> DataF
     return large.join(F.broadcast(ids) if fits_broadcast(ids, 16 << 20) else ids, "id", how)
 
 
-def _neighbourhoods(sketches: DataFrame, minhash: MinHash, tile_bytes: int, workspace: Workspace) -> DataFrame:
-    """The components of the pairs that share a band and whose signatures make a link likely."""
-    in_bands = sketches.select(F.explode("bands").alias("group"), "id", F.lit(_LEAST_MEMBER_BYTES).alias("bytes"))
+def _within_reach(members: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Leave out the members that their private shingles, which no other member has, keep below the threshold.
+
+    That settles a crowd of texts from one template at a cost that grows only with their number.
+    """
+
+    def list_shingles(chunk: pa.Array) -> dict[str, pa.Array]:
+        sets = shingle_sets(chunk, minhash.shingle_words)
+        lists = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        return {"set_digest": pa.array(map(xxh3_128_digest, sets)), "shingles": lists}
+
+    owner = F.xxhash64("set_digest").alias("owner")
+    own_texts = _joined_by_id(texts.toDF("id", "text"), members.select("id"), "left_semi")
+    sets = with_measures(own_texts, list_shingles, "set_digest binary, shingles array<bigint>")
+    shingles = sets.select(owner, F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
+    owners = shingles.agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+    private = owners.where("owner = last_owner").groupBy("owner").agg(F.count("*").alias("private"))
 
-    def with_signatures(members: DataFrame) -> DataFrame:
-        return members.join(sketches.selectExpr("id", "signature AS content"), "id")
+    sized = members.join(sketches.select("id", "n_shingles", owner), "id")
+    smallest = sized.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    most_shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+    least_union = F.col("n_shingles") + F.greatest("smallest", most_shared) - most_shared
+    bounded = sized.join(smallest, "group").join(private, "owner", "left")
+    return bounded.where(100 * most_shared >= minhash.percent * least_union).select(members.columns)
 
-    return connect_within_groups(in_bands, with_signatures, _by_signatures(minhash), tile_bytes, workspace)
+
+def _linked_components(
+    sketches: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes: int, workspace: Workspace
+) -> DataFrame:
+    """The ``id`` and the ``component`` of the sketched documents, all with different sets, that have a link."""
+    hopeful = partial(_within_reach, sketches=sketches, texts=texts, minhash=minhash)
+    signatures = sketches.selectExpr("id", "signature AS content")
+    likely = Relation(lambda members: members.join(signatures, "id"), _by_signatures(minhash), hopeful)
+    confirmed = Relation(partial(_joined_by_id, texts.toDF("id", "content")), _by_whole_sets(minhash), hopeful)
+
+    in_bands = sketches.select(F.explode("bands").alias("group"), "id", F.lit(_LEAST_MEMBER_BYTES).alias("bytes"))
+    neighbours = connect_within_groups(in_bands, likely, tile_bytes, workspace).join(sketches, "id")
+    set_bytes = F.greatest(8 * F.col("n_shingles"), F.lit(_LEAST_MEMBER_BYTES)).alias("bytes")
+    in_neighbourhoods = neighbours.select(F.col("component").alias("group"), "id", set_bytes)
+    return connect_within_groups(in_neighbourhoods, confirmed, tile_bytes, workspace)
 
 
 def near_duplicate_classes(
@@ -105,16 +137,10 @@ def near_duplicate_classes(
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         firsts = workspace.stage(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("id")))
         distinct = sketches.withColumnRenamed("doc_id", "id").join(firsts, ["id", "set_digest"], "left_semi")
+        components = _linked_components(distinct, texts, minhash, tile_bytes, workspace)
 
-        set_bytes = F.greatest(8 * F.col("n_shingles"), F.lit(_LEAST_MEMBER_BYTES)).alias("bytes")
-        neighbours = _neighbourhoods(distinct, minhash, tile_bytes, workspace).join(distinct, "id")
-        neighbours = neighbours.select(F.col("component").alias("group"), "id", set_bytes)
-        with_texts = partial(_joined_by_id, texts.toDF("id", "content"))
-        components = connect_within_groups(neighbours, with_texts, _by_whole_sets(minhash), tile_bytes, workspace)
-
-        classes = firsts.join(components, "id", "left").select(
-            "set_digest", F.coalesce("component", "id").alias("least")
-        )
+        least = F.coalesce("component", "id").alias("least")
+        classes = firsts.join(components, "id", "left").select("set_digest", least)
         component = F.when(F.isnotnull("doc_id"), F.coalesce("least", "doc_id")).alias("component_id")
         result = sketches.join(classes, "set_digest", "left").select("doc_id", "n_shingles", component)
         return materialize(result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -61,6 +61,16 @@ def test_classes_equal_those_of_all_pairs(spark, rows, tile_bytes):
     assert rows_of(classes) == classes_of_all_pairs(rows, 85)
 
 
+def test_a_crowd_from_one_template_is_not_compared_pair_by_pair(spark, shuffled_rows):
+    template = " ".join(f"t{number}" for number in range(104))
+    texts = [f"{template} " + " ".join(f"{doc_id}-{number}" for number in range(12)) for doc_id in range(1_500)]
+    rows = list(enumerate([*texts, f"{texts[77]} tail"]))
+    before = shuffled_rows()
+    classes = near_duplicate_classes(documents_of(spark, rows), MinHash(percent=85, band_rows=7), tile_bytes=2 << 10)
+    assert rows_of(classes.where("NOT kept"), "doc_id", "component_id") == [(1_500, 77)]
+    assert shuffled_rows() - before < 400 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_a_group_stays(spark):
     def first(count, prefix):
         return " ".join(f"{prefix}{number}" for number in range(count + 4))
