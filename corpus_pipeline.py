@@ -35,10 +35,14 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those that are clearly in one of them.
 
-    Texts that are null or have no letter go, and all texts go if none has a ``lang``. A document's own label,
-    null or not, has no part in its verdict, and repeated rows share theirs.
+    Texts that are null or have no letter go. If no document has a ``lang``, there is nothing to hold the others
+    against, and they stay. A document's own label, null or not, has no part in its verdict, and repeated rows
+    share theirs.
     """
-    identified = fit_languages(docs).identify(_set_aside(docs, "text"))
+    model = fit_languages(docs)
+    if not model.trees:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = model.identify(_set_aside(docs, "text"))
     is_clear = (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MOST_BITS_PER_BYTE)
     return identified.where(is_clear).select("document.*")
 
