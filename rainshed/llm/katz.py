@@ -7,8 +7,8 @@ where ``weight(h)`` is what discounting frees in h, divided by what the shorter
 seen after h. So every context's probabilities sum to one. What the unigrams free is shared evenly by as many
 unknown words as there are known tokens, plus one.
 
-Every n-gram is counted, with no cutoff. Counts and weights are partitioned tables, and only the few numbers
-in ``model.json`` are ever in one place.
+Every n-gram is counted, with no cutoff, under a 60-bit hash. Counts and weights are partitioned tables, and only
+the few numbers in ``model.json`` are ever in one place.
 """
 
 import json
@@ -25,9 +25,8 @@ from rainshed.llm.arrays import segment_sums
 from rainshed.llm.batches import single_rows
 from rainshed.llm.keyed_tables import LARGE_ROWS, Answers, KeyedTable
 from rainshed.llm.ngrams import HIGHEST_ORDER, NO_NGRAM, Ngrams, token_blocks
-from rainshed.llm.staging import Workspace
+from rainshed.llm.staging import Workspace, unused_folder
 from rainshed.sources import storage
-from rainshed.sources.objects import open_store
 from rainshed.sources.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
@@ -66,10 +65,9 @@ class KatzModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        folder = storage.qualified(spark, folder)
-        store, path = open_store(folder)
-        with store.open_input_stream(f"{path}/{_MANIFEST}") as manifest:
-            return cls(**json.loads(manifest.read()) | {"folder": folder})
+        """The model that ``fit_katz`` wrote to a folder, which may have been moved since."""
+        manifest = json.loads(storage.read_text(spark, storage.join(folder, _MANIFEST)))
+        return cls(**manifest | {"folder": storage.qualified(spark, folder)})
 
     @property
     def counts(self) -> KeyedTable:
@@ -117,6 +115,7 @@ class KatzModel:
     def _evaluate(
         self, block: pa.RecordBatch, key_counts: np.ndarray, context_weights: np.ndarray, smoothing: float
     ) -> dict:
+        """The recursion for all tokens of a block at once, from the unknown word up to the longest context."""
         ngrams = Ngrams(block, self.order)
         keys, places = ngrams.indexed()
         counts = list(map(key_counts.take, places))
@@ -183,9 +182,7 @@ def fit_katz(
     if not 2 <= order <= HIGHEST_ORDER:
         raise ValueError(f"The order must lie between 2 and {HIGHEST_ORDER}.")
     spark = documents.sparkSession
-    folder = storage.qualified(spark, folder)
-    if any(storage.children(spark, folder)):
-        raise FileExistsError(f"{folder} is not empty.")
+    folder = unused_folder(spark, folder)
 
     def occurrences(block: pa.RecordBatch, span: range) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = Ngrams(block, order).counted(span)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rainshed.llm.arrays import from_binary, hash_order, run_starts, to_binary
 from rainshed.llm.batches import dealt_in_turn, single_rows, sorted_groups
 from rainshed.llm.staging import Workspace, read_batches, releasing_shuffles, waves
-from rainshed.sources.storage import join, qualified
+from rainshed.sources.storage import qualified
 
 # From one row of blocks, its sorted distinct keys within a span, and for addends a row of numbers for each.
 # Keys must be spread evenly over the 63-bit integers.
@@ -54,8 +54,8 @@ class Answers:
 
     def to(self, block: pa.RecordBatch) -> np.ndarray:
         """Within a task, the number for each key that a row of blocks asked for, in the order of the keys."""
-        folders = (join(uri, f"block={block['block'][0]}") for uri in self.uris)
-        parcels = pa.concat_batches([batch for folder in folders for batch in read_batches(folder, 1 << 16)])
+        own = f"block={block['block'][0]}"
+        parcels = pa.concat_batches([batch for uri in self.uris for batch in read_batches(uri, 1 << 16, own)])
         return from_binary(parcels.sort_by("part")["numbers"], np.float64)[0]
 
 
@@ -99,7 +99,7 @@ class KeyedTable:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, parcels in sorted_groups(batches, "part"):
-                stored = list(read_batches(join(self.uri, f"part={part}"), 1 << 20))
+                stored = list(read_batches(self.uri, 1 << 20, f"part={part}"))
                 keys = np.concatenate([*(batch["key"] for batch in stored), [np.iinfo(np.int64).max]])
                 values = np.concatenate([*(batch["value"] for batch in stored), [float(missing)]])
                 for some in parcels:

@@ -6,12 +6,12 @@ from math import ceil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.sources.objects import open_store
 from rainshed.sources.scratch import shared_folder
-from rainshed.sources.storage import OwnFolder, join
+from rainshed.sources.storage import OwnFolder, children, join, make_folder, qualified
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_WAVES = 3
@@ -44,10 +44,24 @@ def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Within a task, stream the Parquet files in a folder, at most ``rows`` at a time. A missing folder has none."""
+def unused_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder for an operator's output and return its URI. One that holds anything is refused."""
+    uri = qualified(spark, folder)
+    if any(children(spark, uri)):
+        raise FileExistsError(f"{uri} is not empty.")
+    make_folder(spark, uri)
+    return uri
+
+
+def read_batches(uri: str, rows: int, partition: str = "") -> Iterator[pa.RecordBatch]:
+    """Within a task, stream a Parquet table or one of its partitions, at most ``rows`` at a time.
+
+    A partition without rows has no folder, but the table must have one.
+    """
     store, path = open_store(uri)
-    files = store.get_file_info(FileSelector(path, allow_not_found=True))
+    files = store.get_file_info(FileSelector(join(path, partition), allow_not_found=True))
+    if not files and store.get_file_info(path).type != FileType.Directory:
+        raise FileNotFoundError(f"This executor does not find {uri}. Is it in a folder that all of them share?")
     for name in sorted(file.path for file in files if file.extension == "parquet"):
         with pq.ParquetFile(name, filesystem=store) as table:
             yield from table.iter_batches(rows, use_threads=False)

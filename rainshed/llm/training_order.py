@@ -24,7 +24,7 @@ from rainshed.llm.arrays import bounds_of, from_binary, owners, ranges, run_star
 from rainshed.llm.batches import dealt_in_turn, id_and_text, sorted_groups, text_blocks
 from rainshed.llm.feistel import FeistelPermutation
 from rainshed.llm.running_totals import with_totals_before
-from rainshed.llm.staging import Workspace, releasing_shuffles, waves
+from rainshed.llm.staging import Workspace, releasing_shuffles, unused_folder, waves
 from rainshed.llm.tokens import ENCODING_BLOCK_BYTES, TokenEncoder
 from rainshed.operators.joins import join_lookup
 from rainshed.sources import storage
@@ -210,9 +210,7 @@ def write_training_order(
     no documents give a folder without shards. A task holds one shard in memory.
     """
     spark = documents.sparkSession
-    folder = storage.qualified(spark, folder)
-    if any(storage.children(spark, folder)):
-        raise FileExistsError(f"{folder} is not empty.")
+    folder = unused_folder(spark, folder)
     storage.make_folder(spark, storage.join(folder, "index"))
     id_type = "<u2" if encoder.id_limit <= 1 << 16 else "<u4"
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainshed.llm.archive import RECORD_END, address_of, record_bytes
-from rainshed.sources import storage
+from rainshed.llm.staging import unused_folder
 from rainshed.sources.objects import open_store
 
 _RECORDS_PER_BATCH = 64
@@ -72,11 +72,7 @@ def write_warc_files(records: DataFrame, folder: str) -> int:
     Each record is a gzip member of its own, as tools that seek in such files expect. A file gets its name only
     when it is complete.
     """
-    spark = records.sparkSession
-    folder = storage.qualified(spark, folder)
-    if any(storage.children(spark, folder)):
-        raise FileExistsError(f"{folder} is not empty.")
-    storage.make_folder(spark, folder)
+    folder = unused_folder(records.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:

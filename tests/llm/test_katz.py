@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from math import log10
 from random import Random
@@ -84,10 +85,12 @@ def test_scores_equal_the_recursive_definition(spark, tmp_path, order, block_byt
         fit_katz(documents_of(spark, training), str(tmp_path))
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_are_fine_but_a_model_out_of_reach_is_not(spark, tmp_path):
     model = fit_katz(documents_of(spark, []), str(tmp_path))
     assert rows_of(model.score(documents_of(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
     assert rows_of(model.score(documents_of(spark, []))) == []
+    with pytest.raises(Exception, match="does not find"):
+        replace(model, folder=f"{model.folder}/elsewhere").score(documents_of(spark, [(1, "a b")]))
 
 
 def test_query_agrees_with_the_unigram_statement(spark, small_snapshot, small_corpus):

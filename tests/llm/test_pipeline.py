@@ -2,11 +2,12 @@ from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from rainshed.llm.staging import Workspace
 from tests.comparing import rows_of, values_of
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import documents_of, with_odd_rows
 
 COLUMNS = "lang string, source string"
 
@@ -44,6 +45,19 @@ def test_every_stage_s_decisions_take_effect(spark, plain_ids):
     assert packed == {doc_id: count * len(plain_ids(texts[doc_id])) for doc_id, count in ids["source_mixing"].items()}
 
 
+def test_without_any_label_only_texts_without_letters_go(spark):
+    docs = documents_of(spark, [(1, "été", None, None), (2, "1 2", None, None), (3, None, "a", None)], COLUMNS)
+    assert values_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [1]
+
+
+@pytest.mark.parametrize(("stage", "rows"), [(1, 4), (2, 12), (3, None), (4, None)])
+def test_later_stages_take_odd_rows_on_their_own(spark, stage, rows):
+    texts = [text_in(Random(seed), "abcdefg") for seed in (1, 2)]
+    docs = documents_of(spark, [(*row, None, None) for row in with_odd_rows(texts)], COLUMNS)
+    ids = values_of(corpus_pipeline.STAGES[stage][1](spark, docs, ""), "doc_id")
+    assert len(ids) == rows if rows else set(ids) == set(values_of(docs, "doc_id"))
+
+
 def test_an_empty_table_passes_through(spark, small_corpus, tmp_path):
     pq.write_table(small_corpus["documents"][:0], tmp_path / "documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
