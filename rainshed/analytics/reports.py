@@ -15,7 +15,7 @@ from rainshed.functions.weather import BANDS, temperature_band
 from rainshed.model import MEASURES
 from rainshed.operators.days import in_month_of, on_day
 from rainshed.operators.exact_sums import rounded, subtotals, totals
-from rainshed.operators.latest import packed_days, without_copies
+from rainshed.operators.latest import without_copies
 from rainshed.sources.lake import Lake
 
 
@@ -121,13 +121,12 @@ def wettest_per_day(fact: DataFrame, locations: DataFrame, top: int = 5) -> Data
 
     Dry hours are dropped at the scan, and each task keeps only its own top rows before the ranking's shuffle.
     """
-    day = ["location_id", "day_origin"]
-    wet = packed_days(fact.where("precipitation_mm <> 0"), "precipitation_mm").select(*day, F.inline("hours"))
-    sums = totals(subtotals(wet, day, "precipitation_mm"), day, "precipitation_mm")
+    day = ["location_id", "observed_date"]
+    wet = without_copies(fact.where("precipitation_mm <> 0"), "precipitation_mm")
+    partial = subtotals(wet.withColumn("observed_date", utc_date("observed_at")), day, "precipitation_mm")
     rain = F.explode(F.array(rounded("precipitation_mm", 1))).alias("precipitation_mm")
-    days = sums.select("location_id", utc_date("day_origin").alias("observed_date"), rain)
     # Spark moves no filter below a generator, so this one does not round the sum a second time.
-    rainy = days.where("precipitation_mm > 0")
+    rainy = totals(partial, day, "precipitation_mm").select(*day, rain).where("precipitation_mm > 0")
     rank = F.row_number().over(Window.partitionBy("observed_date").orderBy(F.desc("precipitation_mm"), "location_id"))
     ranked = rainy.withColumn("rank_no", rank).where(F.col("rank_no") <= top)
     named = ranked.join(locations, "location_id", "left")

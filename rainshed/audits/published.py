@@ -59,15 +59,18 @@ def compare_with_raw(fact: DataFrame, documents: DataFrame) -> DataFrame:
     raw = in_bucket.groupingSets([["bucket_name", *day], day], "bucket_name", *day).agg(F.bit_or("raw").alias("raw"))
     published = fact.groupBy("location_id", day_origin()).agg(hour_mask().alias("published"))
 
-    raw_days = raw.join(published, day, "left").selectExpr(
-        "bucket_name", "day_origin", "bit_count(raw) AS raw_hours", "bit_count(raw & published) AS shared"
+    observed_date = utc_date("day_origin").alias("observed_date")
+    raw_days = raw.join(published, day, "left").select(
+        "bucket_name", observed_date, F.expr("bit_count(raw) AS raw_hours"), F.expr(
+            "bit_count(raw & published) AS shared"
+        )
     )
-    fact_days = published.groupBy("day_origin").agg(F.expr("sum(bit_count(published)) AS published_hours"))
-    counted = raw_days.unionByName(fact_days.select("day_origin"), allowMissingColumns=True)
-    sums = counted.groupBy("bucket_name", "day_origin").agg(total("raw_hours"), total("shared"))
-    return sums.join(fact_days, "day_origin", "left").select(
+    fact_days = published.groupBy(observed_date).agg(F.expr("sum(bit_count(published)) AS published_hours"))
+    counted = raw_days.unionByName(fact_days.select("observed_date"), allowMissingColumns=True)
+    sums = counted.groupBy("bucket_name", "observed_date").agg(total("raw_hours"), total("shared"))
+    return sums.join(fact_days, "observed_date", "left").select(
         "bucket_name",
-        utc_date("day_origin").alias("observed_date"),
+        "observed_date",
         "raw_hours",
         F.expr("raw_hours - shared AS unpublished_hours"),
         F.expr("coalesce(published_hours, 0) - shared AS hours_without_raw"),

@@ -58,11 +58,11 @@ def raw_fact_coverage():
         stored("a", document(hourly([0, 0, 3, 2], precipitation=[0, 0, 0, -1]))),
         stored("a", document(hourly([0, 1])), bucket_name="other"),
     ]
-    return {"raw_objects": objects, FACT: [reading(hour) for hour in (0, 0, 1, 2, 24)]}, [
-        (None, DAY, 3, 1, 1),
+    return {"raw_objects": objects, FACT: [reading(hour) for hour in (0, 0, 1, 2, 3.5, 24)]}, [
+        (None, DAY, 3, 1, 2),
         (None, day(1), 0, 0, 1),
-        ("main", DAY, 2, 1, 2),
-        ("other", DAY, 2, 0, 1),
+        ("main", DAY, 2, 1, 3),
+        ("other", DAY, 2, 0, 2),
     ]
 
 
