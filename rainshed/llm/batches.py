@@ -7,7 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from rainshed.llm.arrays import run_starts, slices_of_weight
 CHUNK_BYTES = 1 << 20
 # What a row costs besides its text, so that a piece never holds any number of empty texts.
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
@@ -27,8 +28,18 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the bytes per Arrow batch, unless the session has chosen a limit. No result depends on it.
+
+    Documents fill Spark's default of 64 MiB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     """The two columns that operators read, in the types that their tasks expect."""
+    _prefer_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("bigint"), text_bytes())
 
 
@@ -41,6 +52,7 @@ def with_measures(documents: DataFrame, measure: Measure, schema: str, chunk_byt
 
     Only the texts travel to Python and only the measures come back. Nothing is shuffled.
     """
+    _prefer_small_batches(documents.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

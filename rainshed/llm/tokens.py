@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from rainshed.llm.arrays import bounds_of, from_binary, ranges, to_binary
 
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-ENCODING_BLOCK_BYTES = 8 << 20
+# The more text is encoded at once, the more of its words are repeats that cost nothing. Encoding a block takes
+# about twenty times its size in memory.
+ENCODING_BLOCK_BYTES = 4 << 20
 # How byte-level BPE splits a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which Unicode's white space can begin in UTF-8.
