@@ -48,8 +48,17 @@ def _require_location(spark: SparkSession, table_name: str, wanted: str) -> None
         raise ValueError(f"{table_name} already stands for {found}, not for {wanted}.")
 
 
+def _declare_added_measures(lake: Lake, table_name: str) -> None:
+    for name, data_type in lake.curated.added_measures().items():
+        if name not in lake.spark.table(table_name).columns:
+            lake.spark.sql(f"ALTER TABLE {table_name} ADD COLUMN {quoted_name(name)} {data_type.simpleString()}")
+
+
 def prepare_database(lake: Lake, database: str) -> None:
-    """Create the database and the tables' folders if they are absent. Refuses a database of another lake."""
+    """Create the database and the tables' folders if they are absent, and give a registered fact its new measures.
+
+    A database of another lake is refused.
+    """
     spark = lake.spark
     folder = escaped_text(storage.qualified(spark, lake.path("catalog")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION '{folder}'")
@@ -57,6 +66,8 @@ def prepare_database(lake: Lake, database: str) -> None:
         name = f"{quoted_name(database)}.{table}"
         if spark.catalog.tableExists(name):
             _require_location(spark, name, lake.path("curated", table))
+            if table == FACT_TABLE:
+                _declare_added_measures(lake, name)
         storage.make_folder(spark, lake.path("curated", table))
 
 

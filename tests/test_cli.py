@@ -109,6 +109,7 @@ def test_a_lake_is_validated_extended_asked_and_exported(run, lake, tmp_path):
     add_file(tmp_path / "snapshot", "storage_events", [notification(1, "raw/weather/cut.json")])
     assert "bad_json" in run("validate-events --snapshot SNAPSHOT --lake LAKE --bucket main")
     run("publish --snapshot SNAPSHOT --lake LAKE")
+    run("register --lake LAKE --database DATABASE")
     assert json.loads(run("add-measure dew_point --type double --lake LAKE")) == {"rewritten_days": ["2025/1/15"]}
     assert "12.5" in run("ask SELECT(dew_point)FROM`fact_weather_hourly` --lake LAKE --database DATABASE")
     run("export --lake LAKE --output OUTPUT")
