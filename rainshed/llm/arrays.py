@@ -39,8 +39,9 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers from each start up to its start plus length, concatenated."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    integers = (starts + lengths - lengths.cumsum(dtype=np.int64)).repeat(lengths)
+    integers += np.arange(len(integers))
+    return integers
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

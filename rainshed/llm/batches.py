@@ -81,19 +81,29 @@ def _runs(pieces: Iterable[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[tuple
     return ((label, map(itemgetter(1), run)) for label, run in groupby(labelled, itemgetter(0)))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into blocks with at most ``block_bytes`` of text, not counting their last row."""
-
+def _blocks(
+    batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
     def numbered() -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
         seen = 0
         for batch in batches:
-            weights = _row_weights(batch["text"])
-            yield (seen + np.cumsum(weights) - weights) // block_bytes, batch
+            weights = weigh(batch)
+            yield (seen + np.cumsum(weights) - weights) // limit, batch
             seen += weights.sum()
 
     return (pa.concat_batches(list(run)) for _, run in _runs(numbered()))
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks with at most ``block_bytes`` of text, not counting their last row."""
+    return _blocks(batches, lambda batch: _row_weights(batch["text"]), block_bytes)
+
+
+def row_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks of a given number, but for the last."""
+    return _blocks(batches, lambda batch: np.ones(len(batch), np.int64), rows)
+
+
 def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> DataFrame:
     """Deal consecutively numbered groups out to tasks in turn, which unlike hashing gives all tasks equally many."""
     tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

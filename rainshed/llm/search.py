@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainshed.llm.batches import id_and_text, text_blocks, text_bytes
+from rainshed.llm.batches import id_and_text, row_blocks, text_blocks, text_bytes
 from rainshed.llm.staging import Workspace, read_batches
 from rainshed.llm.wand import BestHits, ShardIndex
 from rainshed.llm.words import Words
@@ -91,7 +91,7 @@ def _shard_hits(
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in text_blocks(batches, shard_bytes):
             index = ShardIndex(shard["doc_id"].to_numpy(), shard["text"], bm25.k1, bm25.b, average_length)
-            for queries in read_batches(queries_uri, _QUERIES_PER_BLOCK):
+            for queries in row_blocks(read_batches(queries_uri, _QUERIES_PER_BLOCK), _QUERIES_PER_BLOCK):
                 yield _search_block(index, queries, k)
             del index
 

@@ -7,7 +7,8 @@ each test that WAND makes while it moves its cursors can be made for many docume
 2. The weakest lists cannot reach it together, so only documents in the other lists can be pivots.
 3. A pivot is looked up in the weak lists only if their block maxima could lift it to the threshold.
 
-The threshold rises as hits are found. Pivots are evaluated in order of their bounds to make it rise early.
+A query brings its threshold along from other shards, or else takes it from its strongest list. It rises as hits are
+found, and pivots are evaluated in order of their bounds to make it rise early.
 """
 
 import numpy as np
@@ -21,7 +22,9 @@ IMPACT_STEP = 2.0**-30
 _BLOCK_BITS = 6
 # Weak lists may add up to this share of the threshold. Any share below 1 is exact, but near 1 nearly all
 # documents are pivots, and looking them up costs more than reading the lists.
-_WEAK_SHARE = 0.5
+_WEAK_SHARE = 0.3
+# Where a query's lists reach this many times the threshold, as those of a long text do, testing blocks skips none.
+_REACH_OF_ALL_BLOCKS = 4
 
 
 class BestHits:
@@ -68,6 +71,8 @@ class ShardIndex:
         self._entry_blocks = self._documents[self._entry_starts] >> _BLOCK_BITS
         self._first_entries = run_starts(self._postings[self._entry_starts] >> 32)
         self._entry_counts = np.diff(self._first_entries, append=len(self._entry_starts))
+        self._list_starts = self._entry_starts[self._first_entries]
+        self._list_sizes = np.diff(self._list_starts, append=len(self._postings))
         self._blocks = (len(ids) >> _BLOCK_BITS) + 1
         self.evaluated = 0
 
@@ -79,25 +84,39 @@ class ShardIndex:
 
     def search(self, lists: np.ndarray, best: BestHits) -> None:
         """Offer to ``best`` every document that could enter it, for the query with the terms numbered ``lists``."""
-        lists = lists[np.argsort(self._list_maxima[lists])]
-        reach, counts = np.cumsum(self._list_maxima[lists]), self._entry_counts[lists]
-        entries = ranges(self._first_entries[lists], counts)
-        blocks, maxima = self._entry_blocks[entries], self._entry_maxima[entries]
-        block_bounds = np.bincount(blocks, maxima, self._blocks)
-
-        while (live := block_bounds >= best.threshold).any():
-            if best.threshold == IMPACT_STEP:
-                # Nothing can be skipped yet, so the most promising blocks come first.
-                live &= block_bounds >= np.sort(block_bounds[live])[-1 - live.sum() // 4]
-            block_bounds[live] = 0
-            weak = np.searchsorted(reach, _WEAK_SHARE * best.threshold)
-            split = counts[:weak].sum()
-            opened = entries[split:][live[blocks[split:]]]
-            postings = ranges(self._entry_starts[opened], self._entry_sizes[opened])
-            scores = np.bincount(self._documents[postings], self._impacts[postings], self._blocks << _BLOCK_BITS)
-            bounds = scores + np.bincount(blocks[:split], maxima[:split], self._blocks).repeat(1 << _BLOCK_BITS)
-            pivots = np.flatnonzero((scores > 0) & (bounds >= best.threshold))
-            self._evaluate(pivots[np.argsort(-bounds[pivots])], scores, bounds, lists[:weak], best)
+        lists = lists[self._list_maxima[lists].argsort()]
+        reach = self._list_maxima[lists].cumsum()
+        if not len(lists) or reach[-1] < best.threshold:
+            return
+        if best.threshold == IMPACT_STEP:
+            best.threshold = self._first_threshold(lists, best.k)
+        split = reach.searchsorted(_WEAK_SHARE * best.threshold)
+        weak, strong = lists[:split], lists[split:]
+        if reach[-1] < _REACH_OF_ALL_BLOCKS * best.threshold:
+            entries = self._entries(strong)
+            entries = entries[(self._block_bounds(lists) >= best.threshold)[self._entry_blocks[entries]]]
+            postings = ranges(self._entry_starts[entries], self._entry_sizes[entries])
+        else:
+            postings = ranges(self._list_starts[strong], self._list_sizes[strong])
+
+        scores = np.bincount(self._documents.take(postings), self._impacts.take(postings), self._blocks << _BLOCK_BITS)
+        bounds = scores + self._block_bounds(weak).repeat(1 << _BLOCK_BITS)
+        [pivots] = (bounds >= best.threshold).nonzero()
+        self._evaluate(pivots[(-bounds[pivots]).argsort()], scores, bounds, weak, best)
+
+    def _first_threshold(self, lists: np.ndarray, k: int) -> float:
+        """A score that k documents are sure to reach: the k-th impact in the last list that has as many."""
+        for term in lists[self._list_sizes[lists] >= k][-1:]:
+            return np.partition(self._impacts[self._list_starts[term] :][: self._list_sizes[term]], -k)[-k]
+        return IMPACT_STEP
+
+    def _entries(self, lists: np.ndarray) -> np.ndarray:
+        return ranges(self._first_entries[lists], self._entry_counts[lists])
+
+    def _block_bounds(self, lists: np.ndarray) -> np.ndarray:
+        """For each block, the most that these lists can add to the score of a document in it."""
+        entries = self._entries(lists)
+        return np.bincount(self._entry_blocks[entries], self._entry_maxima[entries], self._blocks)
 
     def _evaluate(
         self, pivots: np.ndarray, scores: np.ndarray, bounds: np.ndarray, weak: np.ndarray, best: BestHits
