@@ -1,7 +1,9 @@
-"""Keeping a cluster's cores busy when a single step would leave most of them idle."""
+"""Dividing work into tasks where Spark, which goes by compressed bytes, would make too few of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from rainshed.plans.physical import estimated_bytes
 
 # By default, Spark gives a scan task no less than this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SCAN_SETTING = RLock()
 
 
 def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -28,3 +32,24 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a table's files are too small to give half of the cores a task."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return estimated_bytes(scan) < _SMALLEST_SPLIT_BYTES * cores / 2
+
+
+@contextmanager
+def divided_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Let file scans have about ``tasks`` tasks at least, until the block ends.
+
+    The setting belongs to the whole session, so blocks in different threads that have to raise it take turns.
+    """
+    if tasks <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    with _SCAN_SETTING:
+        before = spark.conf.get(_SCAN_TASKS, None)
+        spark.conf.set(_SCAN_TASKS, max(tasks, int(before or 0)))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_SCAN_TASKS)
+            else:
+                spark.conf.set(_SCAN_TASKS, before)

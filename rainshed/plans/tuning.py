@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rainshed.operators.joins import join_lookup
 from rainshed.operators.quality import total
+from rainshed.parallel import divided_scans
 from rainshed.plans.physical import executed_join, formatted_plan
 from rainshed.plans.timing import run_fully, stopwatch
 from rainshed.sources import storage
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 GROUP_COUNT = 100
 FILE_LAYOUTS = {"many": 24, "compact": 2}
 
+# Splits differ in size, so it takes several in each file to even the files out.
+_SPLITS_PER_FILE = 4
 _OPERATOR = re.compile(r"^\(\d+\) (\w+)", re.MULTILINE)
 _PUSHED_FILTERS = re.compile(r"^PushedFilters: \[(.*)\]$", re.MULTILINE)
 
@@ -122,14 +125,27 @@ def compare_partition_layouts(rows: DataFrame, initial: int = 4, widened: int =
     return reduce(DataFrame.unionByName, map(measure, layouts))
 
 
+def _in_even_parts(rows: DataFrame, count: int) -> DataFrame:
+    """Merge a table's splits into ``count`` parts, and shuffle only if one would get less than half its share.
+
+    Shuffled rows take about ten times the bytes of their Parquet files, which a few writers would have to fetch.
+    """
+    merged = rows.coalesce(count)
+    sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    is_even = len(sizes) == count and 2 * count * min(sizes) >= sum(sizes)
+    return merged if is_even else rows.repartition(count)
+
+
 def compare_file_layouts(fact: DataFrame, output: str, layouts: Mapping[str, int] = FILE_LAYOUTS) -> DataFrame:
     """Write the fact below ``output`` once per layout, in that many files; read each back and time both."""
     spark = fact.sparkSession
     lines = []
     for name, file_count in layouts.items():
         folder = storage.join(output, name)
-        with stopwatch() as writing:
-            fact.repartition(file_count).write.mode("overwrite").parquet(folder)
+        with divided_scans(spark, _SPLITS_PER_FILE * file_count):
+            parts = _in_even_parts(fact, file_count)
+            with stopwatch() as writing:
+                parts.write.mode("overwrite").parquet(folder)
         with stopwatch() as reading:
             stored = spark.read.schema(fact.schema).parquet(folder)
             files = stored.groupBy("_metadata.file_name", "_metadata.file_size").agg(
