@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from threading import RLock
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainshed.plans.physical import estimated_bytes
 
+# A reading takes some 5 bytes in a file, but 200 to 300 in a task that sorts or groups it.
+TASK_ROWS = 1_000_000
 # By default, Spark gives a scan task no less than this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -34,6 +37,15 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return estimated_bytes(scan) < _SMALLEST_SPLIT_BYTES * cores / 2
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks keep ``rows`` within :data:`TASK_ROWS` each: one, or equally many for every core.
+
+    The rows are counted, so they should be stored.
+    """
+    needed, cores = ceil(rows.count() / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism
+    return cores * ceil(needed / cores) if needed > 1 else 1
+
+
 @contextmanager
 def divided_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Let file scans have about ``tasks`` tasks at least, until the block ends.

@@ -23,7 +23,24 @@ GROUP BY city
 ORDER BY avg_temperature_c DESC, city;
 
 -- Location hours that break the fact's grain. A sound fact has none.
-SELECT location_id, observed_at, count(*) AS occurrences
-FROM ${DATABASE}.fact_weather_hourly
-GROUP BY ALL
-HAVING occurrences > 1;
+-- Nearly every key is unique, so a location's day is one group with a counter for each of its hours.
+-- An instant is told exactly by its UTC hour and by day_origin, which is what remains of it without those hours.
+WITH hours AS (
+  SELECT location_id, observed_at, coalesce(pmod(unix_seconds(observed_at) DIV 3600, 24), 0) AS hour
+  FROM ${DATABASE}.fact_weather_hourly
+), days AS (
+  SELECT location_id, unix_micros(observed_at) - hour * 3600000000 AS day_origin,
+         array(
+           sum(int(hour = 0)), sum(int(hour = 1)), sum(int(hour = 2)), sum(int(hour = 3)),
+           sum(int(hour = 4)), sum(int(hour = 5)), sum(int(hour = 6)), sum(int(hour = 7)),
+           sum(int(hour = 8)), sum(int(hour = 9)), sum(int(hour = 10)), sum(int(hour = 11)),
+           sum(int(hour = 12)), sum(int(hour = 13)), sum(int(hour = 14)), sum(int(hour = 15)),
+           sum(int(hour = 16)), sum(int(hour = 17)), sum(int(hour = 18)), sum(int(hour = 19)),
+           sum(int(hour = 20)), sum(int(hour = 21)), sum(int(hour = 22)), sum(int(hour = 23))
+         ) AS counters
+  FROM hours
+  GROUP BY ALL
+)
+SELECT location_id, timestamp_micros(day_origin + hour * 3600000000) AS observed_at, occurrences
+FROM days LATERAL VIEW posexplode(counters) AS hour, occurrences
+WHERE array_max(counters) > 1 AND occurrences > 1;

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from rainshed.functions.object_keys import RAW_PREFIX
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import DAY_PARTS, DIMENSION_TABLE, FACT_COLUMNS, FACT_TABLE, KEY, LOCATION_COLUMNS, schema_of
-from rainshed.parallel import leaves_cores_idle, run_together
+from rainshed.parallel import run_together
 from rainshed.sources import storage
 from rainshed.sources.scratch import scratch_folder
 from rainshed.sources.snapshot import read_table
@@ -124,11 +124,12 @@ def scratch_lake(spark: SparkSession, scope: tuple[str, ...] = ()) -> Lake:
 def restore_fact(lake: Lake, data_dir: str, table: str = FACT_TABLE) -> StoredTable:
     """Fill the fact of an empty lake with the rows of a snapshot's table that have a time, repeated ones included.
 
-    Each split of the snapshot is written as it is, a file per day in it. Only a small one is shuffled first.
+    A split of the snapshot can hold more rows than a task can sort in memory, so the rows are dealt out anew.
     """
+    fact = lake.curated.fact
     recorded = read_table(lake.spark, data_dir, table).where("observed_at IS NOT NULL")
-    lake.curated.fact.append(with_fact_columns(recorded), keep_layout=not leaves_cores_idle(recorded))
-    return lake.curated.fact
+    fact.append(fact.sliced(with_fact_columns(recorded)), keep_layout=True)
+    return fact
 
 
 def restore_dimension(lake: Lake, data_dir: str, table: str = DIMENSION_TABLE) -> StoredTable:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rainshed.parallel import task_count
 from rainshed.sources import storage
 from rainshed.sources.literals import local_frame
 
@@ -152,6 +153,16 @@ class StoredTable:
         # Without any key, a small unpartitioned table would be dealt out into a tiny file per core.
         return rows.withColumn("_table", F.lit(0)).hint("rebalance", *self.partition_by, "_table").drop("_table")
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`arranged`, but cut in the table's order into tasks of a bounded number of rows.
+
+        The rows are counted and sampled to find the cuts, so they should be stored.
+        """
+        if (tasks := task_count(rows)) == 1:
+            return self.arranged(rows)
+        # The task that a row comes from separates the copies of one key.
+        return rows.repartitionByRange(tasks, *self.partition_by, *self.sort_by, F.spark_partition_id())
+
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         for name in set(self.optional).difference(rows.columns):
             rows = rows.withColumn(name, F.lit(None).cast(self.schema[name].dataType))

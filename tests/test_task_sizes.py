@@ -2,9 +2,13 @@
 
 import pytest
 
+from rainshed.functions.weather import with_fact_columns
+from rainshed.jobs.catalog import database_of, register_tables
+from rainshed.model import KEY
 from rainshed.parallel import divided_scans
 from rainshed.plans.queries import small_files_comparison
-from tests.builders import FACT, add_file, reading
+from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
+from tests.builders import DAY, FACT, add_file, reading
 from tests.comparing import rows_of
 
 PLACES = [f"place-{number}" for number in range(192)]
@@ -35,3 +39,16 @@ def test_dividing_scans_leaves_the_session_as_it_was(spark):
             raise KeyError
         assert spark.conf.get(name) == "50"
     assert spark.conf.get(name, None) is None
+
+
+def test_the_script_finds_repeated_keys_without_a_group_for_every_key(spark, table, lake, shuffled_rows):
+    repeated = [reading(hour) for hour in (*HOURS, 0, 0.25, -500_000.5)] + [reading(3, None), reading(observed_at=None)]
+    fact = table(FACT, [*readings_of(PLACES), *repeated * 2, reading(0.5)])
+    lake.curated.fact.append(with_fact_columns(fact))
+    register_tables(lake, database_of(lake))
+    *_, statement = statements_of(bundled_script("queries"), lake_parameters(lake, database_of(lake), DAY))
+
+    before = shuffled_rows()
+    found = rows_of(spark.sql(statement))
+    assert shuffled_rows() - before < ROWS / 20
+    assert found == rows_of(fact.groupBy(*KEY).count().where("count > 1")) and len(found) == 52
