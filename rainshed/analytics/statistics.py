@@ -15,13 +15,14 @@ from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import packed_days
 from rainshed.operators.quantiles import exact_quantiles
 from rainshed.operators.sizes import GROUP_ROWS, by_group_size
+from rainshed.parallel import gathered
 from rainshed.sources.scratch import materialize
 
 _LOCATION = "location_id"
 
 
 def _gathered(temperatures: DataFrame) -> DataFrame:
-    return temperatures.repartition(_LOCATION).distinct()
+    return gathered(temperatures, _LOCATION).distinct()
 
 
 def _histogram(temperatures: DataFrame) -> DataFrame:

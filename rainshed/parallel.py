@@ -46,6 +46,12 @@ def task_count(rows: DataFrame) -> int:
     return cores * ceil(needed / cores) if needed > 1 else 1
 
 
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring stored rows that agree in ``columns`` together, in more tasks the more rows there are."""
+    tasks = task_count(rows)
+    return rows.repartition(tasks, *columns) if tasks > 1 else rows.repartition(*columns)
+
+
 @contextmanager
 def divided_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Let file scans have about ``tasks`` tasks at least, until the block ends.

@@ -1,7 +1,10 @@
 """What single tasks hold, and what jobs shuffle, as tables grow. All readings are made up."""
 
+from collections.abc import Callable
+
 import pytest
 
+from rainshed.analytics.statistics import implausible_temperatures
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.catalog import database_of, register_tables
 from rainshed.model import KEY
@@ -14,6 +17,7 @@ from tests.comparing import rows_of
 PLACES = [f"place-{number}" for number in range(192)]
 HOURS = range(48)
 ROWS = len(PLACES) * len(HOURS)
+TASK_ROWS = 800
 
 
 def readings_of(places: list[str], **changes) -> list[dict]:
@@ -22,6 +26,31 @@ def readings_of(places: list[str], **changes) -> list[dict]:
     return [reading(hour, place, temperature_c=temperatures[hour]) | changes for place in places for hour in HOURS]
 
 
+@pytest.fixture
+def largest_task(spark, monkeypatch) -> Callable[[], int]:
+    """Lowers the rows meant for one task, and tells the most that any has taken from a shuffle since."""
+    monkeypatch.setattr("rainshed.parallel.TASK_ROWS", TASK_ROWS)
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def latest_stages():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
+
+    spark.range(1).collect()
+    last_before = latest_stages().head().stageId()
+
+    def most_rows() -> int:
+        stages, most = latest_stages().iterator(), 0
+        while stages.hasNext() and (stage := stages.next()).stageId() > last_before:
+            tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+            while tasks.hasNext():
+                most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
+        return most
+
+    return most_rows
+
+
 @pytest.mark.parametrize(("files", "shuffles"), [(48, 0), (1, 2)])
 def test_file_layouts_shuffle_only_a_table_with_too_few_splits(spark, tmp_path, shuffled_rows, files, shuffles):
     for number in range(files):
@@ -52,3 +81,9 @@ def test_the_script_finds_repeated_keys_without_a_group_for_every_key(spark, tab
     found = rows_of(spark.sql(statement))
     assert shuffled_rows() - before < ROWS / 20
     assert found == rows_of(fact.groupBy(*KEY).count().where("count > 1")) and len(found) == 52
+
+
+def test_outliers_are_found_in_tasks_of_bounded_size(table, largest_task):
+    found = implausible_temperatures(table(FACT, readings_of(PLACES)))
+    assert rows_of(found.drop("observed_at")) == [(place, 68, 20, 1) for place in sorted(PLACES)]
+    assert 0 < largest_task() < 2 * TASK_ROWS
