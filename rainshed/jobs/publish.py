@@ -3,13 +3,18 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainshed.functions.utc import day_parts
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.upsert import apply_changes, compare
-from rainshed.model import ATTRIBUTES, DAY_PARTS, KEY, LOCATION_COLUMNS, MEASURES, PRECEDENCE
+from rainshed.model import ATTRIBUTES, DAY_PARTS, FACT_COLUMNS, KEY, LOCATION_COLUMNS, MEASURES, PRECEDENCE
+from rainshed.operators.joins import fits_broadcast
 from rainshed.operators.latest import latest_by_key, latest_valid_observations, without_copies
+from rainshed.operators.quality import valid_rows
+from rainshed.operators.sizes import GROUP_ROWS, by_group_size
+from rainshed.parallel import gathered
 from rainshed.sources.scratch import materialize, staged
 from rainshed.sources.stored_table import StoredTable
 from rainshed.sources.versioned_table import VersionedTable
@@ -34,11 +39,52 @@ def publish_version(fact: VersionedTable, readings: DataFrame, note: str = "") -
     return fact.publish(with_fact_columns(latest_valid_observations(readings, _scope_of(fact.layout))), note)
 
 
+def _merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Stored rows and valid readings as one row per key, with its ``action``.
+
+    One shuffle by location chooses among the readings, compares them with the stored rows and drops copies.
+    Only oversized locations are reduced before it, so that they fit a task.
+    """
+    inherited = [name for name in stored.columns if name not in FACT_COLUMNS]
+    stored, offered = stored.select(*KEY, *PRECEDENCE, *inherited), offered.select(*KEY, *PRECEDENCE)
+    stored = by_group_size(stored, "location_id", lambda rows: rows, lambda rows: rows.distinct(), GROUP_ROWS)
+    offered = by_group_size(offered, "location_id", lambda rows: rows, latest_valid_observations, GROUP_ROWS)
+    stored, offered = stored.withColumn("_is_stored", F.lit(True)), offered.withColumn("_is_stored", F.lit(False))
+
+    order = ("ingested_at", "_is_stored", *MEASURES)
+    version, stored_row = F.struct(*order), F.when(F.col("_is_stored"), F.struct("ingested_at", *inherited))
+    winner_first = Window.partitionBy(*KEY).orderBy(*map(F.desc, order))
+    whole_key = winner_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = gathered(stored.unionByName(offered, allowMissingColumns=True), "location_id").select(
+        "*",
+        F.lag(version).over(winner_first).alias("_previous"),
+        F.first("_is_stored").over(whole_key).alias("_is_kept"),
+        F.first(stored_row, ignorenulls=True).over(whole_key).alias("_stored"),
+    )
+    stays = F.col("_is_kept") & F.col("_is_stored") & (F.col("_previous") != version)
+    action = F.when(F.col("_is_kept"), "kept").when(F.isnull("_stored"), "inserted").otherwise("updated")
+    return ranked.where(F.isnull("_previous") | stays).select(
+        *KEY, *PRECEDENCE, *(F.col("_stored")[name].alias(name) for name in inherited), action.alias("action")
+    )
+
+
+def _merge_in_bulk(fact: StoredTable, offered: DataFrame) -> DataFrame:
+    touched = fact.partitions_of(offered.withColumns(day_parts("observed_at")))
+    merged = materialize(_merged(fact.read_partitions(touched), offered))
+    apply_changes(fact, with_fact_columns(merged), KEY)
+    others = without_copies(fact.read().where(~fact.in_partitions(touched)), *MEASURES, "ingested_at")
+    return others.withColumn("action", F.lit("kept")).unionByName(merged.select(*others.columns, "action"))
+
+
 def merge_newer(fact: StoredTable, readings: DataFrame) -> DataFrame:
     """Upsert the valid readings that are newer than what is stored; return the fact with each key's ``action``.
 
-    The action is ``inserted``, ``updated`` or ``kept``; a stored row wins a tie in ``ingested_at``.
+    The action is ``inserted``, ``updated`` or ``kept``; a stored row wins a tie in ``ingested_at``. A batch whose
+    keys can be broadcast is looked up in the fact. A larger one is shuffled together with the days it touches.
     """
+    offered = valid_rows(readings)
+    if not fits_broadcast(offered.select(*KEY)):
+        return _merge_in_bulk(fact, offered)
     with staged(with_fact_columns(latest_valid_observations(readings))) as batch:
         changes = materialize(compare(fact, batch, KEY, ["ingested_at"]).where("action <> 'kept'"))
     apply_changes(fact, changes, KEY)

@@ -7,11 +7,13 @@ its keys must not be null and must determine their partitions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainshed.operators.joins import fits_broadcast
 from rainshed.operators.latest import latest_by_key
+from rainshed.operators.sizes import GROUP_ROWS, by_group_size
+from rainshed.parallel import task_count
 from rainshed.sources import storage
 from rainshed.sources.stored_table import StoredTable
 
@@ -47,6 +49,23 @@ def compare(table: StoredTable, batch: DataFrame, key: Sequence[str], precedence
     return batch.join(stored, list(key), "left").withColumn("action", action.otherwise("kept")).drop("_stored")
 
 
+def _overlaid(table: StoredTable, former: DataFrame, new_rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows and the former ones of other keys. One shuffle both matches them and lays them out as files."""
+    order, is_new = (*table.partition_by, *key), F.col("_is_new")
+
+    def in_table_order(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartitionByRange(task_count(rows), *order)
+        marked = ordered.withColumn("_has_new", F.max(is_new).over(Window.partitionBy(*order)))
+        return marked.where(is_new | ~F.col("_has_new")).drop("_has_new")
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        staying = rows.where(~is_new).join(rows.where(is_new).select(*key), list(key), "left_anti")
+        return table.arranged(staying.unionByName(rows.where(is_new)))
+
+    both = former.withColumn("_is_new", F.lit(False)).unionByName(new_rows.withColumn("_is_new", F.lit(True)))
+    return by_group_size(both, key[0], in_table_order, by_join, GROUP_ROWS).drop("_is_new")
+
+
 def apply_changes(table: StoredTable, compared: DataFrame, key: Sequence[str]) -> None:
     """Carry out the stored result of :func:`compare`. After a stop, comparing and applying again finishes the work."""
     changes = compared.where("action <> 'kept'")
@@ -61,6 +80,6 @@ def apply_changes(table: StoredTable, compared: DataFrame, key: Sequence[str]) -
             staying = former.join(F.broadcast(replaced), list(key), "left_anti")
             table.rewrite(staying.unionByName(table.arranged(new_rows)), keep_layout=True)
         else:
-            table.rewrite(former.join(replaced, list(key), "left_anti").unionByName(new_rows))
+            table.rewrite(_overlaid(table, former, new_rows, key), keep_layout=True)
     if len(rewritten) < len(has_update):
         table.append(changes.where(~table.in_partitions(rewritten)))

@@ -1,7 +1,7 @@
 """Telling ordinary groups, which one task can take whole, from those that need a distributed method.
 
 Both methods must compute the same thing. The ordinary one usually takes one shuffle where the other takes
-several, and finding out which groups it may be used for reads only their keys, which must not be null.
+several, and finding out which groups it may be used for reads only their keys.
 """
 
 from collections.abc import Callable
@@ -26,7 +26,9 @@ def _split(rows: DataFrame, special_keys: DataFrame, ordinary: Method, special:
     if not some:
         return ordinary(rows)
     if len(some) <= _KEYS_IN_FILTER:
-        is_special = F.col(key).isin(some)
+        # A comparison with null, on either side, would send a row to neither method.
+        is_named = F.col(key).isNotNull() & F.col(key).isin([value for value in some if value is not None])
+        is_special = is_named | F.isnull(key) if None in some else is_named
         ordinary_rows, special_rows = rows.where(~is_special), rows.where(is_special)
     else:
         stored = materialize(special_keys)

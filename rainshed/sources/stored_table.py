@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainshed.parallel import task_count
+from rainshed.parallel import divided_scans, task_count
 from rainshed.sources import storage
 from rainshed.sources.literals import local_frame
 
@@ -116,7 +116,7 @@ class StoredTable:
             entry.remove()
             raise
         pending = storage.OwnFolder(self.spark, entry.path, "pending")
-        self._write(arrange(journal) if arrange else journal, "overwrite", "dynamic")
+        self._copy(journal, arrange)
         pending.remove()
         if keep_journal:
             entry.remove_at_exit()
@@ -127,9 +127,14 @@ class StoredTable:
     def recover(self) -> None:
         """Finish a rewrite that an earlier run began. Its journal is marked as replayed and left in place."""
         for entry in self._pending_entries():
-            self._write(self._read_folder(storage.join(entry, "rows")), "overwrite", "dynamic")
+            self._copy(self._read_folder(storage.join(entry, "rows")))
             storage.write_text(self.spark, storage.join(entry, "replayed"), "")
 
+    def _copy(self, journal: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        # Each writer sorts its rows, and would spill them if it were given many of the journal's files.
+        with divided_scans(self.spark, task_count(journal)):
+            self._write(arrange(journal) if arrange else journal, "overwrite", "dynamic")
+
     def _pending_entries(self) -> list[str]:
         journal, pending = self._journal_path, []
         for entry in (storage.join(journal, name) for name in storage.children(self.spark, journal)):

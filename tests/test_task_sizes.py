@@ -3,16 +3,23 @@
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from rainshed.analytics.statistics import implausible_temperatures
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.catalog import database_of, register_tables
+from rainshed.jobs.equivalent_sql import MERGE_LATEST
+from rainshed.jobs.publish import merge_newer
 from rainshed.model import KEY
+from rainshed.operators.sizes import by_group_size
 from rainshed.parallel import divided_scans
 from rainshed.plans.queries import small_files_comparison
 from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
-from tests.builders import DAY, FACT, add_file, reading
-from tests.comparing import rows_of
+from rainshed.sources.lake import Lake
+from tests.builders import DAY, FACT, READINGS, add_file, arrow_table, at, reading
+from tests.comparing import assert_matches_sql, rows_of
+from tests.odd_rows import odd_fact, odd_readings
 
 PLACES = [f"place-{number}" for number in range(192)]
 HOURS = range(48)
@@ -26,6 +33,11 @@ def readings_of(places: list[str], **changes) -> list[dict]:
     return [reading(hour, place, temperature_c=temperatures[hour]) | changes for place in places for hour in HOURS]
 
 
+def forbid_broadcasts(monkeypatch) -> None:
+    for module in ("publish", "upsert"):
+        monkeypatch.setattr(f"rainshed.jobs.{module}.fits_broadcast", lambda _: False)
+
+
 @pytest.fixture
 def largest_task(spark, monkeypatch) -> Callable[[], int]:
     """Lowers the rows meant for one task, and tells the most that any has taken from a shuffle since."""
@@ -87,3 +99,40 @@ def test_outliers_are_found_in_tasks_of_bounded_size(table, largest_task):
     found = implausible_temperatures(table(FACT, readings_of(PLACES)))
     assert rows_of(found.drop("observed_at")) == [(place, 68, 20, 1) for place in sorted(PLACES)]
     assert 0 < largest_task() < 2 * TASK_ROWS
+
+
+def test_a_large_merge_shuffles_each_row_twice(table, lake, monkeypatch, shuffled_rows, largest_task):
+    forbid_broadcasts(monkeypatch)
+    fact = lake.curated.fact
+    fact.append(with_fact_columns(table(FACT, readings_of(PLACES))), keep_layout=True)
+    before = shuffled_rows()
+    merged = merge_newer(fact, table(READINGS, readings_of(PLACES, ingested_at=at(days=11))))
+    assert [row[-2:] for row in rows_of(merged)] == [(at(days=11), "updated")] * ROWS
+    assert shuffled_rows() - before < 2.1 * (ROWS + ROWS)
+    assert 0 < largest_task() < 2 * TASK_ROWS
+
+
+def test_a_large_merge_stores_what_a_small_one_does(spark, table, tmp_path, monkeypatch):
+    def stored_after_merge(name: str) -> list[tuple]:
+        area = Lake(spark, str(tmp_path / name)).curated
+        area.add_measure("cloud_cover", IntegerType())
+        area.fact.append(with_fact_columns(table(FACT, odd_fact())).withColumn("cloud_cover", F.col("humidity_pct")))
+        assert_matches_sql(merge_newer(area.fact, table(READINGS, odd_readings())), MERGE_LATEST, tables)
+        return rows_of(area.fact.read())
+
+    tables = {FACT: arrow_table(FACT, odd_fact()), READINGS: arrow_table(READINGS, odd_readings())}
+    expected = stored_after_merge("small")
+    forbid_broadcasts(monkeypatch)
+    monkeypatch.setattr("rainshed.jobs.publish.GROUP_ROWS", 100)
+    monkeypatch.setattr("rainshed.jobs.upsert.GROUP_ROWS", 100)
+    assert stored_after_merge("large") == expected
+
+
+@pytest.mark.parametrize("nulls", [1, 3])
+def test_rows_without_a_key_are_a_group_like_any_other(table, nulls):
+    def method(is_oversized: bool):
+        return lambda some: some.groupBy("location_id").agg(F.count("*"), F.lit(is_oversized).alias("is_oversized"))
+
+    rows = table(READINGS, [reading(0, place) for place in [None] * nulls + ["alder"] * 3 + ["birch"]])
+    found = by_group_size(rows, "location_id", method(False), method(True), limit=2)
+    assert rows_of(found) == [(None, nulls, nulls > 2), ("alder", 3, True), ("birch", 1, False)]
