@@ -31,10 +31,11 @@ COUNTERS = (
 
 
 def publish_star(winners: DataFrame, area: CuratedArea) -> None:
-    """Split deduplicated readings: their days replace those of the fact, their attributes the dimension."""
+    """Split stored, deduplicated readings: their days replace those of the fact, their attributes the dimension."""
+    fact = area.fact
     run_together(
         area.spark,
-        lambda: area.fact.replace_partitions(with_fact_columns(winners)),
+        lambda: fact.replace_partitions(fact.sliced(with_fact_columns(winners)), keep_layout=True),
         lambda: area.dimension.replace_partitions(winners.select(*area.scope, *LOCATION_COLUMNS).distinct()),
     )
 

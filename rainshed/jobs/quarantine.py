@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rainshed.jobs.curate import publish_star
 from rainshed.model import ATTRIBUTES, KEY, PRECEDENCE, READING_COLUMNS, schema_of
 from rainshed.operators.documents import hourly_rows, is_hour
-from rainshed.operators.latest import latest_by_key
+from rainshed.operators.latest import latest_of_stored
 from rainshed.operators.quality import invalid_rows, is_invalid, total, valid_rows
 from rainshed.parallel import run_together
 from rainshed.sources.lake import Lake
@@ -65,7 +65,7 @@ def curate_partially(documents: DataFrame, lake: Lake) -> DataFrame:
     precedence = (*PRECEDENCE, "object_key", *ATTRIBUTES)
     with (
         staged(hourly_rows(documents, origin, keep_empty=True)) as parsed,
-        staged(latest_by_key(valid_rows(parsed), (*KEY, *scope), precedence)) as winners,
+        staged(latest_of_stored(valid_rows(parsed), (*KEY, *scope), precedence)) as winners,
     ):
         steps = [lambda: materialize(_account(parsed, winners, origin)), lambda: set_aside(parsed, lake)]
         if not winners.isEmpty():

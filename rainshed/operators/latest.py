@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rainshed.functions.hours import day_origin
 from rainshed.model import ATTRIBUTES, KEY, OBSERVATION_COLUMNS, PRECEDENCE, READING_COLUMNS
 from rainshed.operators.quality import valid_rows
+from rainshed.operators.sizes import GROUP_ROWS, by_group_size
+from rainshed.parallel import task_count
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -24,6 +26,22 @@ def latest_by_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
     return winners.select("*", "_winner.*").drop("_winner")
 
 
+def latest_of_stored(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column) -> DataFrame:
+    """:func:`latest_by_key` in tasks of bounded size, for stored rows whose key includes ``location_id``.
+
+    Reducing before the shuffle makes a task sort its whole split, so only oversized locations are treated that way.
+    """
+
+    def latest(some: DataFrame) -> DataFrame:
+        return latest_by_key(some, key, precedence, *aggregates)
+
+    def after_gathering(some: DataFrame) -> DataFrame:
+        return latest(some.repartition(tasks, "location_id"))
+
+    tasks = task_count(rows)
+    return by_group_size(rows, "location_id", after_gathering, latest, GROUP_ROWS) if tasks > 1 else latest(rows)
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The most recently ingested reading of each location and hour, valid or not, with all its columns."""
     return latest_by_key(readings, KEY, (*PRECEDENCE, *ATTRIBUTES)).select(*READING_COLUMNS)

@@ -66,7 +66,7 @@ class StoredTable:
         self.recover()
         self._write(rows if keep_layout else self.arranged(rows), "overwrite", "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, *, keep_layout: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, with rows that do not derive from them.
 
         A write that fails leaves the former rows. Spark sees to that for partitions, but it empties a table
@@ -74,9 +74,9 @@ class StoredTable:
         """
         self.recover()
         if self.partition_by:
-            self._write(self.arranged(rows), "overwrite", "dynamic")
+            self._write(rows if keep_layout else self.arranged(rows), "overwrite", "dynamic")
         else:
-            self.rewrite(rows)
+            self.rewrite(rows, keep_layout=keep_layout)
 
     def append(self, rows: DataFrame, *, keep_layout: bool = False) -> None:
         """Add rows as new files."""

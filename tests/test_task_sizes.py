@@ -11,13 +11,14 @@ from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.catalog import database_of, register_tables
 from rainshed.jobs.equivalent_sql import MERGE_LATEST
 from rainshed.jobs.publish import merge_newer
+from rainshed.jobs.quarantine import curate_partially
 from rainshed.model import KEY
 from rainshed.operators.sizes import by_group_size
 from rainshed.parallel import divided_scans
 from rainshed.plans.queries import small_files_comparison
 from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
 from rainshed.sources.lake import Lake
-from tests.builders import DAY, FACT, READINGS, add_file, arrow_table, at, reading
+from tests.builders import DAY, FACT, READINGS, add_file, arrow_table, at, document, hourly, reading, stored
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_rows import odd_fact, odd_readings
 
@@ -33,6 +34,13 @@ def readings_of(places: list[str], **changes) -> list[dict]:
     return [reading(hour, place, temperature_c=temperatures[hour]) | changes for place in places for hour in HOURS]
 
 
+def refetched_documents() -> list[dict]:
+    """A document per place, 40 later ones that rename the first place, and one that is cut short on purpose."""
+    first = [stored(place, document(hourly(HOURS), place)) for place in PLACES]
+    later = [stored(f"later-{day}", document(hourly(HOURS), PLACES[0], day, city="Birch")) for day in range(2, 42)]
+    return [*first, *later, stored("cut", document()[:-1])]
+
+
 def forbid_broadcasts(monkeypatch) -> None:
     for module in ("publish", "upsert"):
         monkeypatch.setattr(f"rainshed.jobs.{module}.fits_broadcast", lambda _: False)
@@ -136,3 +144,11 @@ def test_rows_without_a_key_are_a_group_like_any_other(table, nulls):
     rows = table(READINGS, [reading(0, place) for place in [None] * nulls + ["alder"] * 3 + ["birch"]])
     found = by_group_size(rows, "location_id", method(False), method(True), limit=2)
     assert rows_of(found) == [(None, nulls, nulls > 2), ("alder", 3, True), ("birch", 1, False)]
+
+
+def test_partial_curation_runs_in_tasks_of_bounded_size(table, lake, monkeypatch, largest_task):
+    monkeypatch.setattr("rainshed.operators.latest.GROUP_ROWS", TASK_ROWS // 2)
+    accounts = curate_partially(table("raw_objects", refetched_documents()), lake)
+    assert 0 < largest_task() < 2 * TASK_ROWS
+    assert rows_of(accounts.groupBy().sum()) == [(ROWS + 40 * len(HOURS), 0, 40 * len(HOURS), ROWS)]
+    assert lake.curated.fact.read().count() == ROWS
