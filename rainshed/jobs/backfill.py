@@ -43,7 +43,7 @@ def _load_days(responses: DataFrame, locations: DataFrame, lake: Lake, days: Seq
     # A document may stray beyond its day, but a day's run must not replace another day's partition.
     is_output = (F.col("row_count") > 0) & (utc_date("observed_at") == F.col("run_date"))
 
-    with staged(wrapped) as documents, staged(tally_keys(documents, ["run_date"])) as keys:
+    with staged(wrapped) as documents, tally_keys(documents, ["run_date"]) as keys:
         write_objects(documents, lake.root)
         counters = keys.groupBy("run_date").agg(*map(total, _TALLIED), F.count_if(is_output).alias("keys"))
         output = F.when(gate_status() == "published", F.col("keys")).otherwise(0)

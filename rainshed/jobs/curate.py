@@ -1,7 +1,8 @@
 """The core job: raw documents to a deduplicated fact, a location dimension and a quality report."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rainshed.errors import GateClosed
 from rainshed.functions.weather import with_fact_columns
 from rainshed.model import ATTRIBUTES, KEY, LOCATION_COLUMNS, PRECEDENCE
 from rainshed.operators.documents import hourly_rows, is_hour, opens_document
-from rainshed.operators.latest import latest_by_key
+from rainshed.operators.latest import latest_of_stored
 from rainshed.operators.quality import GATE, Rule, gate_status, is_invalid, total
 from rainshed.parallel import run_together
 from rainshed.sources.lake import CuratedArea
@@ -40,11 +41,13 @@ def publish_star(winners: DataFrame, area: CuratedArea) -> None:
     )
 
 
-def tally_keys(documents: DataFrame, run: Sequence[str], rules: Sequence[Rule] = GATE) -> DataFrame:
+@contextmanager
+def tally_keys(documents: DataFrame, run: Sequence[str], rules: Sequence[Rule] = GATE) -> Iterator[DataFrame]:
     """Per run, location and hour: the winning reading, and what the key adds to each of :data:`COUNTERS`.
 
     ``run`` names the columns that tell the documents of separate runs apart. Each document is parsed
-    once, and this one aggregation serves both the gate and the deduplication.
+    once, and this one aggregation serves both the gate and the deduplication. The parsed rows are stored
+    first, as only their number tells how many tasks it needs. The result is stored until the block ends.
     """
     counted = {
         "document_count": opens_document(),
@@ -53,13 +56,11 @@ def tally_keys(documents: DataFrame, run: Sequence[str], rules: Sequence[Rule] =
         "row_count": is_hour(),
         "invalid_count": is_hour() & is_invalid(rules),
     }
-    per_key = latest_by_key(
-        hourly_rows(documents, run, keep_empty=True),
-        (*KEY, *run),
-        (*PRECEDENCE, *ATTRIBUTES),
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-    )
-    return per_key.withColumn("duplicate_count", F.expr("greatest(row_count - 1, 0)"))
+    counters = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    with staged(hourly_rows(documents, run, keep_empty=True).drop("body")) as parsed:
+        per_key = latest_of_stored(parsed, (*KEY, *run), (*PRECEDENCE, *ATTRIBUTES), *counters)
+        with staged(per_key.withColumn("duplicate_count", F.expr("greatest(row_count - 1, 0)"))) as keys:
+            yield keys
 
 
 def _report(keys: DataFrame, run: Sequence[str]) -> DataFrame:
@@ -77,7 +78,7 @@ def curate(documents: DataFrame, area: CuratedArea, rules: Sequence[Rule] = GATE
     published rows come from one stored result, so documents that land meanwhile cannot slip through.
     """
     lake_name = F.concat_ws("/", *area.scope)
-    with staged(tally_keys(documents, area.scope, rules)) as keys:
+    with tally_keys(documents, area.scope, rules) as keys:
         report = fetched(_report(keys, area.scope))
         for failed in report.where("status <> 'published'").collect():
             log.warning("A run failed the gate and wrote nothing: %s", failed.asDict())

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType
 from rainshed.analytics.statistics import implausible_temperatures
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.catalog import database_of, register_tables
+from rainshed.jobs.curate import curate
 from rainshed.jobs.equivalent_sql import MERGE_LATEST
 from rainshed.jobs.publish import merge_newer
 from rainshed.jobs.quarantine import curate_partially
@@ -152,3 +153,11 @@ def test_partial_curation_runs_in_tasks_of_bounded_size(table, lake, monkeypatch
     assert 0 < largest_task() < 2 * TASK_ROWS
     assert rows_of(accounts.groupBy().sum()) == [(ROWS + 40 * len(HOURS), 0, 40 * len(HOURS), ROWS)]
     assert lake.curated.fact.read().count() == ROWS
+
+
+def test_the_dimension_is_curated_in_tasks_of_bounded_size(table, lake, monkeypatch, largest_task):
+    monkeypatch.setattr("rainshed.operators.latest.GROUP_ROWS", TASK_ROWS // 2)
+    curate(table("raw_objects", refetched_documents()), lake.curated)
+    assert 0 < largest_task() < 2 * TASK_ROWS
+    expected = [(place, "Birch" if place == PLACES[0] else "Alder") for place in sorted(PLACES)]
+    assert rows_of(lake.curated.dimension.read(), "location_id", "city") == expected
