@@ -161,3 +161,20 @@ def test_the_dimension_is_curated_in_tasks_of_bounded_size(table, lake, monkeypa
     assert 0 < largest_task() < 2 * TASK_ROWS
     expected = [(place, "Birch" if place == PLACES[0] else "Alder") for place in sorted(PLACES)]
     assert rows_of(lake.curated.dimension.read(), "location_id", "city") == expected
+
+
+def test_a_rejected_run_is_counted_in_tasks_of_bounded_size(table, lake, monkeypatch, largest_task):
+    monkeypatch.setattr("rainshed.operators.latest.GROUP_ROWS", TASK_ROWS // 2)
+    unplaced = [stored(f"unplaced-{number}", document(hourly(HOURS), None)) for number in range(50)]
+    [report] = curate(table("raw_objects", refetched_documents() + unplaced), lake.curated).collect()
+    assert 0 < largest_task() < 2 * TASK_ROWS
+    assert report.asDict() == {
+        "status": "rejected",
+        "document_count": len(PLACES) + 91,
+        "documents_without_rows": 1,
+        "documents_lacking_fields": 1,
+        "row_count": ROWS + 90 * len(HOURS),
+        "invalid_count": 50 * len(HOURS),
+        "duplicate_count": 89 * len(HOURS),
+        "output_row_count": None,
+    }
