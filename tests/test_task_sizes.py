@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from rainshed.analytics.statistics import implausible_temperatures
+from rainshed.analytics.statistics import clipped_baseline, implausible_temperatures
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.catalog import database_of, register_tables
 from rainshed.jobs.curate import curate
@@ -178,3 +178,9 @@ def test_a_rejected_run_is_counted_in_tasks_of_bounded_size(table, lake, monkeyp
         "duplicate_count": 89 * len(HOURS),
         "output_row_count": None,
     }
+
+
+def test_baselines_are_clipped_in_tasks_of_bounded_size(table, largest_task):
+    found = clipped_baseline(table(FACT, readings_of(PLACES)))
+    assert rows_of(found.drop("stddev_c")) == [(place, 47, 1, 1, 20) for place in sorted(PLACES)]
+    assert 0 < largest_task() < 2 * TASK_ROWS
