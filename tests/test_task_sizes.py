@@ -13,13 +13,14 @@ from rainshed.jobs.curate import curate
 from rainshed.jobs.equivalent_sql import MERGE_LATEST
 from rainshed.jobs.publish import merge_newer
 from rainshed.jobs.quarantine import curate_partially
+from rainshed.jobs.queries import register_catalog_tables
 from rainshed.model import KEY
 from rainshed.operators.sizes import by_group_size
 from rainshed.parallel import divided_scans
 from rainshed.plans.queries import small_files_comparison
 from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
 from rainshed.sources.lake import Lake
-from tests.builders import DAY, FACT, READINGS, add_file, arrow_table, at, document, hourly, reading, stored
+from tests.builders import DAY, FACT, READINGS, add_file, arrow_table, at, document, hourly, location, reading, stored
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_rows import odd_fact, odd_readings
 
@@ -184,3 +185,14 @@ def test_baselines_are_clipped_in_tasks_of_bounded_size(table, largest_task):
     found = clipped_baseline(table(FACT, readings_of(PLACES)))
     assert rows_of(found.drop("stddev_c")) == [(place, 47, 1, 1, 20) for place in sorted(PLACES)]
     assert 0 < largest_task() < 2 * TASK_ROWS
+
+
+def test_a_fact_is_stored_and_registered_in_tasks_of_bounded_size(spark, tmp_path, largest_task):
+    add_file(tmp_path, FACT, readings_of(PLACES))
+    add_file(tmp_path, "dim_location", map(location, PLACES))
+    assert rows_of(register_catalog_tables(spark, str(tmp_path))) == [
+        ("dim_location", "", len(PLACES), len(PLACES)),
+        (FACT, "year=2025/month=1/day=15", ROWS // 2, len(PLACES)),
+        (FACT, "year=2025/month=1/day=16", ROWS // 2, len(PLACES)),
+    ]
+    assert TASK_ROWS / 2 < largest_task() < 2 * TASK_ROWS
