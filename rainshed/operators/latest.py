@@ -9,7 +9,7 @@ from rainshed.functions.hours import day_origin
 from rainshed.model import ATTRIBUTES, KEY, OBSERVATION_COLUMNS, PRECEDENCE, READING_COLUMNS
 from rainshed.operators.quality import valid_rows
 from rainshed.operators.sizes import GROUP_ROWS, by_group_size
-from rainshed.parallel import task_count
+from rainshed.parallel import dealt, task_count
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -29,7 +29,8 @@ def latest_by_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
 def latest_of_stored(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column) -> DataFrame:
     """:func:`latest_by_key` in tasks of bounded size, for stored rows whose key includes ``location_id``.
 
-    Reducing before the shuffle makes a task sort its whole split, so only oversized locations are treated that way.
+    Reducing before the shuffle would make a task sort its whole split. So an ordinary location is gathered in one
+    task first, and an oversized one is dealt out to many, each of which reduces its share.
     """
 
     def latest(some: DataFrame) -> DataFrame:
@@ -38,8 +39,11 @@ def latest_of_stored(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     def after_gathering(some: DataFrame) -> DataFrame:
         return latest(some.repartition(tasks, "location_id"))
 
+    def after_dealing(some: DataFrame) -> DataFrame:
+        return latest(dealt(some))
+
     tasks = task_count(rows)
-    return by_group_size(rows, "location_id", after_gathering, latest, GROUP_ROWS) if tasks > 1 else latest(rows)
+    return by_group_size(rows, "location_id", after_gathering, after_dealing, GROUP_ROWS) if tasks > 1 else latest(rows)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

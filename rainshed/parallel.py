@@ -8,6 +8,7 @@ from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainshed.plans.physical import estimated_bytes
 
@@ -52,6 +53,18 @@ def gathered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns) if tasks > 1 else rows.repartition(*columns)
 
 
+def _in_turn(rows: DataFrame, tasks: int) -> DataFrame:
+    # A plain repartition sorts each whole split first. Stored rows keep their order when a task is tried again.
+    turn = (F.monotonically_increasing_id() % tasks).cast("int")
+    return rows.withColumn("_task", turn).repartitionById(tasks, "_task")
+
+
+def dealt(rows: DataFrame) -> DataFrame:
+    """Deal stored rows out evenly, however alike they are, to more tasks the more rows there are."""
+    tasks = task_count(rows)
+    return _in_turn(rows, tasks).drop("_task") if tasks > 1 else rows
+
+
 @contextmanager
 def divided_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Let file scans have about ``tasks`` tasks at least, until the block ends.

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -14,7 +15,8 @@ from rainshed.jobs.equivalent_sql import MERGE_LATEST
 from rainshed.jobs.publish import merge_newer
 from rainshed.jobs.quarantine import curate_partially
 from rainshed.jobs.queries import register_catalog_tables
-from rainshed.model import KEY
+from rainshed.model import ATTRIBUTES, KEY, PRECEDENCE
+from rainshed.operators.latest import latest_of_stored
 from rainshed.operators.sizes import by_group_size
 from rainshed.parallel import divided_scans
 from rainshed.plans.queries import small_files_comparison
@@ -48,9 +50,35 @@ def forbid_broadcasts(monkeypatch) -> None:
         monkeypatch.setattr(f"rainshed.jobs.{module}.fits_broadcast", lambda _: False)
 
 
+def rows_fetched(metrics) -> int:
+    return metrics.shuffleReadMetrics().recordsRead()
+
+
+def memory_held(metrics) -> int:
+    return metrics.peakExecutionMemory()
+
+
 @pytest.fixture
-def largest_task(spark, monkeypatch) -> Callable[[], int]:
-    """Lowers the rows meant for one task, and tells the most that any has taken from a shuffle since."""
+def busy_place(spark, table, tmp_path) -> Callable[[int, int], DataFrame]:
+    """Stores one place's readings in a single split: one for each second, alternately 19 and 21 degrees, per fetch."""
+
+    def store(seconds: int, fetches: int) -> DataFrame:
+        number, path = F.col("id"), str(tmp_path / f"busy-{seconds}-{fetches}")
+        varying = {
+            "observed_at": F.timestamp_seconds(number % seconds),
+            "ingested_at": F.timestamp_seconds(F.floor(number / seconds)),
+            "temperature_c": 19.0 + number % 2 * 2,
+        }
+        rows = spark.range(seconds * fetches, numPartitions=1).crossJoin(F.broadcast(table(READINGS, [reading()])))
+        rows.withColumns(varying).drop("id").write.parquet(path)
+        return spark.read.parquet(path)
+
+    return store
+
+
+@pytest.fixture
+def largest_task(spark, monkeypatch) -> Callable[..., int]:
+    """Lowers the rows meant for one task, and tells the most that any has taken from a shuffle, or held, since."""
     monkeypatch.setattr("rainshed.parallel.TASK_ROWS", TASK_ROWS)
     context = spark.sparkContext._jsc.sc()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
@@ -62,15 +90,15 @@ def largest_task(spark, monkeypatch) -> Callable[[], int]:
     spark.range(1).collect()
     last_before = latest_stages().head().stageId()
 
-    def most_rows() -> int:
+    def most_of(measure=rows_fetched) -> int:
         stages, most = latest_stages().iterator(), 0
         while stages.hasNext() and (stage := stages.next()).stageId() > last_before:
             tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
             while tasks.hasNext():
-                most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
+                most = max(most, measure(tasks.next().taskMetrics().get()))
         return most
 
-    return most_rows
+    return most_of
 
 
 @pytest.mark.parametrize(("files", "shuffles"), [(48, 0), (1, 2)])
@@ -196,3 +224,19 @@ def test_a_fact_is_stored_and_registered_in_tasks_of_bounded_size(spark, tmp_pat
         (FACT, "year=2025/month=1/day=16", ROWS // 2, len(PLACES)),
     ]
     assert TASK_ROWS / 2 < largest_task() < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("is_counted", [True, False])
+def test_more_fetches_of_one_place_take_no_more_memory_in_a_task(busy_place, monkeypatch, largest_task, is_counted):
+    monkeypatch.setattr("rainshed.parallel.TASK_ROWS", 50_000)
+    counters = [F.count("*").alias("row_count")] if is_counted else []
+
+    def memory_for(fetches: int) -> int:
+        found = latest_of_stored(busy_place(100, fetches), KEY, (*PRECEDENCE, *ATTRIBUTES), *counters)
+        winners = found.withColumns({name: F.unix_seconds(name) for name in ("observed_at", "ingested_at")}).collect()
+        assert sorted((row.observed_at, row.ingested_at) for row in winners) == [(n, fetches - 1) for n in range(100)]
+        assert not is_counted or {row.row_count for row in winners} == {fetches}
+        return largest_task(memory_held)
+
+    few, many = memory_for(2_000), memory_for(8_000)
+    assert 0 < many < 1.2 * few
