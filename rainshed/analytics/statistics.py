@@ -15,7 +15,7 @@ from rainshed.operators.joins import join_lookup
 from rainshed.operators.latest import packed_days
 from rainshed.operators.quantiles import exact_quantiles
 from rainshed.operators.sizes import GROUP_ROWS, by_group_size
-from rainshed.parallel import gathered
+from rainshed.parallel import distinct_of_stored, gathered
 from rainshed.sources.scratch import materialize
 
 _LOCATION = "location_id"
@@ -26,7 +26,7 @@ def _gathered(temperatures: DataFrame) -> DataFrame:
 
 
 def _histogram(temperatures: DataFrame) -> DataFrame:
-    per_value = temperatures.distinct().groupBy(_LOCATION, "value")
+    per_value = distinct_of_stored(temperatures, *KEY).groupBy(_LOCATION, "value")
     return materialize(per_value.agg(F.count("*").alias("weight")))
 
 

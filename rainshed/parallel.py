@@ -65,6 +65,17 @@ def dealt(rows: DataFrame) -> DataFrame:
     return _in_turn(rows, tasks).drop("_task") if tasks > 1 else rows
 
 
+def distinct_of_stored(rows: DataFrame, *key: str) -> DataFrame:
+    """``distinct`` in tasks of bounded size, for stored rows of which few different ones share a ``key``.
+
+    Spark would hold all distinct rows of a split in one task. Here the rows are dealt out first, and each task
+    drops the copies in its share, so that a much copied row burdens no task when the keys are gathered.
+    """
+    if (tasks := task_count(rows)) == 1:
+        return rows.distinct()
+    return _in_turn(rows, tasks).distinct().drop("_task").repartition(tasks, *key).distinct()
+
+
 @contextmanager
 def divided_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Let file scans have about ``tasks`` tasks at least, until the block ends.

@@ -93,7 +93,7 @@ def largest_task(spark, monkeypatch) -> Callable[..., int]:
     def most_of(measure=rows_fetched) -> int:
         stages, most = latest_stages().iterator(), 0
         while stages.hasNext() and (stage := stages.next()).stageId() > last_before:
-            tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+            tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks() or 1).iterator()
             while tasks.hasNext():
                 most = max(most, measure(tasks.next().taskMetrics().get()))
         return most
@@ -240,3 +240,23 @@ def test_more_fetches_of_one_place_take_no_more_memory_in_a_task(busy_place, mon
 
     few, many = memory_for(2_000), memory_for(8_000)
     assert 0 < many < 1.2 * few
+
+
+def test_more_readings_of_one_place_are_clipped_with_no_more_memory_in_a_task(busy_place, monkeypatch, largest_task):
+    monkeypatch.setattr("rainshed.parallel.TASK_ROWS", 100_000)
+
+    def memory_for(seconds: int) -> int:
+        found = clipped_baseline(busy_place(seconds, 1), group_rows=100_000)
+        assert rows_of(found) == [("alder", seconds, 0, 0, 20, 1)]
+        return largest_task(memory_held)
+
+    few, many = memory_for(400_000), memory_for(2_400_000)
+    assert 0 < many < 1.2 * few
+
+
+def test_copies_in_an_oversized_place_count_once_and_burden_no_task(table, largest_task):
+    once = [reading(hour, temperature_c=19.0 + hour % 2 * 2) for hour in range(4 * TASK_ROWS)]
+    copies = [reading(-1, temperature_c=68.0)] * (4 * TASK_ROWS)
+    found = clipped_baseline(table(FACT, once + copies + once[:-1]), group_rows=TASK_ROWS // 2)
+    assert rows_of(found) == [("alder", len(once), 1, 1, 20, 1)]
+    assert 0 < largest_task() < 2 * TASK_ROWS
