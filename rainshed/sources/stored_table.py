@@ -165,8 +165,10 @@ class StoredTable:
         """
         if (tasks := task_count(rows)) == 1:
             return self.arranged(rows)
-        # The task that a row comes from separates the copies of one key.
-        return rows.repartitionByRange(tasks, *self.partition_by, *self.sort_by, F.spark_partition_id())
+        # The position in the scan separates the copies of one key, also those that lie in one split.
+        # It is shuffled with the rows, so it counts in runs of 64, which compress well.
+        placed = rows.withColumn("_position", F.shiftright(F.monotonically_increasing_id(), 6))
+        return placed.repartitionByRange(tasks, *self.partition_by, *self.sort_by, "_position").drop("_position")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         for name in set(self.optional).difference(rows.columns):

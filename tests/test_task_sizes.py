@@ -260,3 +260,14 @@ def test_copies_in_an_oversized_place_count_once_and_burden_no_task(table, large
     found = clipped_baseline(table(FACT, once + copies + once[:-1]), group_rows=TASK_ROWS // 2)
     assert rows_of(found) == [("alder", len(once), 1, 1, 20, 1)]
     assert 0 < largest_task() < 2 * TASK_ROWS
+
+
+def test_copies_of_one_reading_in_one_file_are_stored_in_tasks_of_bounded_size(spark, tmp_path, largest_task):
+    add_file(tmp_path, FACT, readings_of(PLACES) + [reading(0, PLACES[0])] * ROWS)
+    add_file(tmp_path, "dim_location", map(location, PLACES))
+    assert rows_of(register_catalog_tables(spark, str(tmp_path))) == [
+        ("dim_location", "", len(PLACES), len(PLACES)),
+        (FACT, "year=2025/month=1/day=15", ROWS // 2 + ROWS, len(PLACES)),
+        (FACT, "year=2025/month=1/day=16", ROWS // 2, len(PLACES)),
+    ]
+    assert TASK_ROWS / 2 < largest_task() < 2 * TASK_ROWS
