language_model_scores: score the training documents while fitting

Symptom: Katz scoring shuffled 8.74 times its input, 4,454 MB written and as many read for 0.51 GB of documents.
Evidence: 1,775 MB of that came from scoring, which tokenized the training documents again, fetched n-gram counts that fitting had just fetched, and fetched backoff weights that a seen n-gram never uses.
Fix: fit_katz(keep_scores=True) scores its rows from the blocks and counts it already has, so only documents the model has not seen go through score(). The whole model is still built.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1190 -> 1043 s, shuffle 4.90 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 5.33 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 9224 -> 5245 s, shuffle 47.44 -> 31.47 GB, spill 0.00 -> 0.00 GB, read 88.95 -> 62.20 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 623 -> 238 s, shuffle 1.36 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.29 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -25,15 +25,18 @@ from rainshed.llm.arrays import segment_sums
 from rainshed.llm.batches import single_rows
 from rainshed.llm.keyed_tables import LARGE_ROWS, Answers, KeyedTable
 from rainshed.llm.ngrams import HIGHEST_ORDER, NO_NGRAM, Ngrams, token_blocks
-from rainshed.llm.staging import Workspace, unused_folder
+from rainshed.llm.staging import Workspace, unused_folder, write_table
 from rainshed.sources import storage
 from rainshed.sources.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
 # Katz leaves large counts whole. They give up this much, so that no context makes an unseen token impossible.
 RESERVE = 0.01
+SMOOTHING = 0.1
 _BYTES_PER_KEY = 4
 _MANIFEST = "model.json"
+_TRAINING_SCORES = "training_scores"
+_SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def good_turing(ngrams_with_count: Mapping[int, int], reliable: int) -> list[float]:
@@ -93,9 +96,8 @@ class KatzModel:
         shorter = self.order - 1
         return self.weights.look_up(blocks, lambda block, span: Ngrams(block, shorter).counted(span)[0], 1, workspace)
 
-    def _write_weights(self, blocks: DataFrame, workspace: Workspace) -> None:
+    def _write_weights(self, blocks: DataFrame, stored_counts: Answers) -> None:
         """Sum over the distinct followers of each context by letting each of c occurrences stand for 1/c of one."""
-        stored_counts = self._ask_counts(blocks, workspace)
 
         def context_sums(block: pa.RecordBatch, span: range) -> tuple[np.ndarray, np.ndarray]:
             keys, places = Ngrams(block, self.order).indexed()
@@ -113,7 +115,7 @@ class KatzModel:
         self.weights.write_sums(blocks, context_sums, ["freed", "covered"], weight)
 
     def _evaluate(
-        self, block: pa.RecordBatch, key_counts: np.ndarray, context_weights: np.ndarray, smoothing: float
+        self, block: pa.RecordBatch, key_counts: np.ndarray, context_weights: np.ndarray | float, smoothing: float
     ) -> dict:
         """The recursion for all tokens of a block at once, from the unknown word up to the longest context."""
         ngrams = Ngrams(block, self.order)
@@ -136,7 +138,17 @@ class KatzModel:
             "score": segment_sums(np.log10(probabilities), ngrams.document_bounds),
         }
 
-    def score(self, documents: DataFrame, smoothing: float = 0.1, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def _scores(self, blocks: DataFrame, counts: Answers, weights: Answers | None, smoothing: float) -> DataFrame:
+        """Score stored blocks. Those that the model was fitted on have no unseen n-gram, and need no ``weights``."""
+
+        def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in single_rows(batches):
+                context_weights = weights.to(block) if weights else 1.0
+                yield pa.record_batch(self._evaluate(block, counts.to(block), context_weights, smoothing))
+
+        return blocks.mapInArrow(evaluate, _SCORE_SCHEMA)
+
+    def score(self, documents: DataFrame, smoothing: float = SMOOTHING, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, the text's log10 probability.
 
         ``base_score`` is that of a unigram model that adds ``smoothing`` to the count of each known token and of one
@@ -146,13 +158,11 @@ class KatzModel:
         with Workspace(documents.sparkSession, "scoring") as workspace:
             blocks = workspace.stage(token_blocks(documents, block_bytes), **LARGE_ROWS)
             counts, weights = self._ask_counts(blocks, workspace), self._ask_weights(blocks, workspace)
+            return materialize(self._scores(blocks, counts, weights, smoothing))
 
-            def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for block in single_rows(batches):
-                    yield pa.record_batch(self._evaluate(block, counts.to(block), weights.to(block), smoothing))
-
-            schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-            return materialize(blocks.mapInArrow(evaluate, schema))
+    def training_scores(self, spark: SparkSession) -> DataFrame:
+        """What ``score`` gives by default for the rows that the model was fitted on, if fitted with ``keep_scores``."""
+        return spark.read.schema(_SCORE_SCHEMA).parquet(storage.join(self.folder, _TRAINING_SCORES))
 
 
 def _model_of_counts(
@@ -172,12 +182,21 @@ def _model_of_counts(
 
 
 def fit_katz(
-    documents: DataFrame, folder: str, order: int = 2, reliable: int = 5, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    folder: str,
+    order: int = 2,
+    reliable: int = 5,
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    keep_scores: bool = False,
 ) -> KatzModel:
     """Count all n-grams up to ``order`` in all rows, repeated ones too, and write a model to a new or empty folder.
 
     Counts up to ``reliable`` are discounted. A null or empty text adds one boundary. A task holds one block of
     whole documents, or one partition of a table, which is sized like a block.
+
+    Fitting looks up the count of every n-gram of every row, which is most of the work of scoring the row. So with
+    ``keep_scores`` the rows are scored as well, without a further shuffle; see :meth:`KatzModel.training_scores`.
     """
     if not 2 <= order <= HIGHEST_ORDER:
         raise ValueError(f"The order must lie between 2 and {HIGHEST_ORDER}.")
@@ -195,6 +214,10 @@ def fit_katz(
         counts = KeyedTable(storage.join(folder, "counts"), partitions)
         counts.write_sums(blocks, occurrences, ["count"], F.col("count"))
         model = _model_of_counts(spark, folder, counts, order, tokens, reliable)
-        model._write_weights(blocks, workspace)
+        stored_counts = model._ask_counts(blocks, workspace)
+        model._write_weights(blocks, stored_counts)
+        if keep_scores:
+            scores = model._scores(blocks, stored_counts, weights=None, smoothing=SMOOTHING)
+            write_table(scores, storage.join(folder, _TRAINING_SCORES))
     storage.write_text(spark, storage.join(folder, _MANIFEST), json.dumps(asdict(model), indent=2))
     return model

@@ -120,8 +120,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Katz backoff model of all but the held-out tenth."""
     documents, held_out = _documents(spark, data_dir), _is_fold(0, 10)
     with Workspace(spark, "language-model") as workspace:
-        model = fit_katz(documents.where(~held_out), workspace.new_path())
-        scores = model.score(documents)
+        model = fit_katz(documents.where(~held_out), workspace.new_path(), keep_scores=True)
+        # A row without an id lies in no fold, so the model has not seen it either.
+        unseen = model.score(documents.where(held_out | held_out.isNull()))
+        scores = materialize(model.training_scores(spark)).unionByName(unseen)
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"

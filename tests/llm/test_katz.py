@@ -10,7 +10,8 @@ import pytest
 
 from rainshed.llm import equivalent_sql, queries
 from rainshed.llm.katz import RESERVE, KatzModel, fit_katz, good_turing
-from tests.comparing import assert_close, assert_matches_sql, rows_of
+from rainshed.llm.keyed_tables import KeyedTable
+from tests.comparing import assert_close, assert_matches_sql, rows_of, values_of
 from tests.llm.corpora import documents_of, in_order, prose, with_odd_rows, words_of
 
 BOUNDARY = " "
@@ -85,6 +86,42 @@ def test_scores_equal_the_recursive_definition(spark, tmp_path, order, block_byt
         fit_katz(documents_of(spark, training), str(tmp_path))
 
 
+@pytest.mark.parametrize(("order", "block_bytes"), [(2, 1 << 20), (4, 6_000)])
+def test_fitting_gives_its_rows_exactly_the_scores_that_scoring_does(spark, tmp_path, order, block_bytes):
+    random = Random(11)
+    training = documents_of(spark, with_odd_rows([prose(random, random.randrange(30), 500) for _ in range(200)]))
+    fit_katz(training, str(tmp_path), order, block_bytes=block_bytes, keep_scores=True)
+    model = KatzModel.load(spark, str(tmp_path))
+    assert rows_of(model.training_scores(spark)) == rows_of(model.score(training))
+
+
+def test_query_scores_every_row_but_looks_up_its_ngrams_only_once(spark, tmp_path, monkeypatch):
+    random = Random(12)
+    rows = with_odd_rows([prose(random, 20, 500) for _ in range(200)]) + [(None, "w1 nowhere else")]
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    training = [(doc_id, text) for doc_id, text in rows if doc_id is not None and crc32(str(doc_id).encode()) % 10]
+    model = fit_katz(documents_of(spark, training), str(tmp_path / "model"))
+    expected = rows_of(model.score(documents_of(spark, rows)))
+    look_up, tokens_asked = KeyedTable.look_up, Counter()
+
+    def counted_look_up(table, blocks, *arguments):
+        tokens_asked[table.uri.rpartition("/")[2]] += sum(values_of(blocks, "tokens"))
+        return look_up(table, blocks, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "look_up", counted_look_up)
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    assert_close(rows_of(scores.drop("held_out", "train_tokens")), expected)
+    tokens = sum(values_of(scores, "n_tokens"))
+    assert tokens_asked == {"counts": tokens, "weights": tokens - model.tokens}
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a b")], [(1, "a b")]])
+def test_query_needs_neither_training_rows_nor_others(spark, tmp_path, rows):
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    assert rows_of(scores, "doc_id", "n_known") == [(doc_id, 3 if doc_id else 0) for doc_id, _ in rows]
+
+
 def test_no_documents_are_fine_but_a_model_out_of_reach_is_not(spark, tmp_path):
     model = fit_katz(documents_of(spark, []), str(tmp_path))
     assert rows_of(model.score(documents_of(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
