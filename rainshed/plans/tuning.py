join_choice_report: count unmatched hourly rows per day

Symptom: The report shuffled 306 MB, written and read, for 0.05 GB of tables.
Evidence: The join of readings and fact needs 148 MB. Counting its sides took another 154 MB, because location and hour is a nearly unique key and 10.0 of 11.0 million rows were shuffled again.
Fix: Count those sides per location and day, with a counter for each hour, so they combine before the shuffle. Tables whose first rows show their hours lying apart keep the count per key. The joins still run whole and unhinted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 630 s, shuffle 4.64 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 3801 -> 2965 s, shuffle 27.04 -> 14.75 GB, spill 3.05 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 729 -> 656 s, shuffle 4.30 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainshed.functions.hours import day_origin, hour_mask
+from rainshed.functions.utc import utc_hour
 from rainshed.operators.joins import join_lookup
 from rainshed.operators.quality import total
 from rainshed.parallel import divided_scans
@@ -23,6 +25,9 @@ FILE_LAYOUTS = {"many": 24, "compact": 2}
 
 # Splits differ in size, so it takes several in each file to even the files out.
 _SPLITS_PER_FILE = 4
+# A day's counters take about three times the room of a single key's.
+_LEAST_HOURS_PER_DAY = 4
+_PROBED_ROWS = 10_000
 _OPERATOR = re.compile(r"^\(\d+\) (\w+)", re.MULTILINE)
 _PUSHED_FILTERS = re.compile(r"^PushedFilters: \[(.*)\]$", re.MULTILINE)
 
@@ -79,19 +84,49 @@ def explain_and_time(steps: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _day_key(on: Sequence[str]) -> list[Column]:
+    return [day_origin() if name == "observed_at" else F.col(name) for name in on]
+
+
+def _has_days_together(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether a day's hours lie together in a table, judging by its first rows. No count depends on the answer."""
+    first = rows.select(F.xxhash64(*on), F.xxhash64(*_day_key(on))).take(_PROBED_ROWS)
+    return len({key for key, _ in first}) >= _LEAST_HOURS_PER_DAY * len({day for _, day in first})
+
+
+def _side_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per group of join keys: the rows of the ``left`` and the ``right`` side, and the ``unmatched`` left ones.
+
+    A key that includes ``observed_at`` is nearly unique, so counting per key would shuffle both sides whole.
+    Where a day's hours lie together, they are counted in one row instead, with a counter for each hour.
+    """
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    is_right = ~F.col("is_left")
+    left_rows, right_rows = F.count_if("is_left"), F.count_if(is_right)
+    if "observed_at" in on and _has_days_together(left, on) and _has_days_together(right, on):
+        groups = sides.withColumn("hour", utc_hour("observed_at")).groupBy(*_day_key(on))
+        right_hours = hour_mask(is_right)
+        in_missing_hours = sum(
+            F.when(F.getbit(right_hours, F.lit(hour)) == 0, F.count_if(F.col("hour") == hour)).otherwise(0)
+            for hour in range(24)
+        )
+    else:
+        groups, in_missing_hours = sides.groupBy(*on), F.lit(0)
+    unmatched = F.when(right_rows == 0, left_rows).otherwise(in_missing_hours)
+    return groups.agg(left_rows.alias("left"), right_rows.alias("right"), unmatched.alias("unmatched"))
+
+
 def report_join_choices(joins: Mapping[str, tuple[DataFrame, DataFrame, Sequence[str]]]) -> DataFrame:
     """Run each named inner join of two tables on some columns without a hint, and report how Spark chose to run it.
 
-    The rows that a join reads and drops are counted apart, from the sides' counts per key.
+    The rows that a join reads and drops are counted apart, so that counting sways neither its plan nor its time.
     """
     lines = []
     for name, (left, right, on) in joins.items():
         joined = left.join(right, list(on)).groupBy().count()
         with stopwatch() as running:
             [(joined_rows,)] = joined.collect()
-        sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-        keys = sides.groupBy(*on).agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-        counts = keys.selectExpr("*", "if(right = 0, left, 0) AS unmatched")
+        counts = _side_counts(left, right, on)
         [(left_rows, right_rows, unmatched)] = counts.agg(*map(total, ("left", "right", "unmatched"))).collect()
         strategy = executed_join(joined) or "None, as the result was known to be empty"
         lines.append((name, left_rows, right_rows, joined_rows, unmatched, strategy, running.seconds))

@@ -1,6 +1,8 @@
 """What queries read and shuffle, and the reports that measure it."""
 
 import re
+from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -11,17 +13,24 @@ from rainshed.analytics.reports import mean_temperature
 from rainshed.cli import QUERIES
 from rainshed.errors import OverBudget
 from rainshed.functions.weather import with_fact_columns
+from rainshed.model import KEY
 from rainshed.operators.days import between_days, on_day
 from rainshed.operators.documents import hourly_rows
 from rainshed.operators.quality import valid_rows
 from rainshed.plans import queries
 from rainshed.plans.physical import formatted_plan
 from rainshed.plans.scans import require_budget, scan_report
-from rainshed.plans.tuning import compare_partition_layouts, count_by_named_group, even_ids_with_group
+from rainshed.plans.tuning import (
+    compare_partition_layouts,
+    count_by_named_group,
+    even_ids_with_group,
+    report_join_choices,
+)
 from rainshed.sources.snapshot import read_documents
 from rainshed.sources.stored_table import StoredTable
-from tests.builders import DAY, FACT, READINGS, add_file, day, location, reading
+from tests.builders import DAY, FACT, READINGS, add_file, at, day, location, reading
 from tests.comparing import assert_close, rows_of
+from tests.odd_rows import odd_fact, odd_readings
 
 
 @pytest.fixture
@@ -100,6 +109,40 @@ def test_the_join_report_names_what_spark_chose_and_counts_pairs(spark, tmp_path
     assert report[0][5] == report[1][5] == strategy and all(row[5] and row[6] > 0 for row in report)
 
 
+def test_the_join_report_shuffles_hourly_rows_only_for_the_join_itself(table, setting, shuffled_rows):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    readings = [reading(hour, f"place-{number}") for number in range(40) for hour in range(48)]
+    fact = readings[::2]
+    before = shuffled_rows()
+    report = report_join_choices({"hours": (table(READINGS, readings), table(FACT, fact), KEY)})
+    assert shuffled_rows() - before < 1.1 * (len(readings) + len(fact))
+    assert rows_of(report.drop("seconds")) == [("hours", 1_920, 960, 960, 960, "SortMergeJoin")]
+
+
+def test_the_join_report_keeps_no_hourly_counters_for_rows_that_share_no_day(table, monkeypatch):
+    monkeypatch.setattr("rainshed.plans.tuning.hour_mask", None)
+    drifting = [reading(observed_at=at(hour, seconds=hour)) for hour in range(48)]
+    report = report_join_choices({"drifting": (table(READINGS, drifting), table(FACT, drifting[:8]), KEY)})
+    assert rows_of(report.drop("strategy", "seconds")) == [("drifting", 48, 8, 8, 40)]
+
+
+@pytest.mark.parametrize("per_day", [True, False])
+def test_the_join_report_counts_odd_rows_by_their_exact_keys(table, monkeypatch, per_day):
+    monkeypatch.setattr("rainshed.plans.tuning._has_days_together", lambda *_: per_day)
+
+    def counts(left: list[dict], right: list[dict]) -> tuple[int, ...]:
+        partners = Counter(map(itemgetter(*KEY), right))
+        matches = [partners[key] for key in map(itemgetter(*KEY), left)]
+        return len(left), len(right), sum(matches), matches.count(0)
+
+    near_misses = [reading(observed_at=at(microseconds=step)) for step in (-1, 1)]
+    readings, fact = odd_readings() + near_misses, odd_fact()
+    sides = {"odd": (readings, fact), "swapped": (fact, readings), "no left": ([], fact), "no right": (readings, [])}
+    joins = {name: (table(READINGS, left), table(READINGS, right), KEY) for name, (left, right) in sides.items()}
+    expected = sorted((name, *counts(*pair)) for name, pair in sides.items())
+    assert rows_of(report_join_choices(joins).drop("strategy", "seconds")) == expected
+
+
 def test_partition_counts_are_found_and_not_assumed(spark):
     layouts = compare_partition_layouts(spark.range(100), initial=3, widened=5, narrowed=7)
     assert rows_of(layouts, "layout", "partition_count") == [("initial", 3), ("narrowed", 3), ("widened", 5)]
