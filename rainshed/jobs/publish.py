@@ -10,15 +10,18 @@ from rainshed.functions.utc import day_parts
 from rainshed.functions.weather import with_fact_columns
 from rainshed.jobs.upsert import apply_changes, compare
 from rainshed.model import ATTRIBUTES, DAY_PARTS, FACT_COLUMNS, KEY, LOCATION_COLUMNS, MEASURES, PRECEDENCE
-from rainshed.operators.joins import fits_broadcast
+from rainshed.operators.joins import BROADCAST_BYTES, fits_broadcast
 from rainshed.operators.latest import latest_by_key, latest_valid_observations, without_copies
 from rainshed.operators.quality import valid_rows
-from rainshed.operators.sizes import GROUP_ROWS, by_group_size
+from rainshed.operators.sizes import GROUP_ROWS, Method, by_group_size, tallied_rows
 from rainshed.parallel import gathered
 from rainshed.sources.scratch import materialize, staged
 from rainshed.sources.stored_table import StoredTable
 from rainshed.sources.versioned_table import VersionedTable
 
+# More keys than this cannot be broadcast, however short their ids: a row takes 8 bytes per column and 8 more.
+_MOST_BROADCAST_KEYS = BROADCAST_BYTES // (8 * (len(KEY) + 1))
+
 
 def _scope_of(fact: StoredTable) -> list[str]:
     return [name for name in fact.partition_by if name not in DAY_PARTS]
@@ -39,23 +42,42 @@ def publish_version(fact: VersionedTable, readings: DataFrame, note: str = "") -
     return fact.publish(with_fact_columns(latest_valid_observations(readings, _scope_of(fact.layout))), note)
 
 
-def _merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
+@contextmanager
+def _tallied(fact: StoredTable, offered: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``count`` of valid readings per location and per partition of the fact, both from one scan."""
+    groupings = [["location_id"], fact.partition_by]
+    groups = offered.withColumns(day_parts("observed_at")).groupingSets(groupings, "location_id", *fact.partition_by)
+    with staged(groups.count()) as counts:
+        # Every valid reading has a location, so only the partitions' rows lack one.
+        is_partition = F.isnull("location_id")
+        yield counts.where(~is_partition).select("location_id", "count"), counts.where(is_partition)
+
+
+def _merged(
+    stored: DataFrame, offered: DataFrame, stored_tally: DataFrame, offered_tally: DataFrame, row_count: int
+) -> DataFrame:
     """Stored rows and valid readings as one row per key, with its ``action``.
 
     One shuffle by location chooses among the readings, compares them with the stored rows and drops copies.
-    Only oversized locations are reduced before it, so that they fit a task.
+    Only oversized locations are reduced before it, so that they fit a task. Each side's tally of rows per location
+    names those, and the ``row_count`` of both sides sizes the tasks.
     """
+
+    def reduced(rows: DataFrame, tally: DataFrame, reduction: Method) -> DataFrame:
+        return by_group_size(rows, "location_id", lambda ordinary: ordinary, reduction, GROUP_ROWS, tally)
+
     inherited = [name for name in stored.columns if name not in FACT_COLUMNS]
     stored, offered = stored.select(*KEY, *PRECEDENCE, *inherited), offered.select(*KEY, *PRECEDENCE)
-    stored = by_group_size(stored, "location_id", lambda rows: rows, lambda rows: rows.distinct(), GROUP_ROWS)
-    offered = by_group_size(offered, "location_id", lambda rows: rows, latest_valid_observations, GROUP_ROWS)
+    stored = reduced(stored, stored_tally, lambda rows: rows.distinct())
+    offered = reduced(offered, offered_tally, latest_valid_observations)
     stored, offered = stored.withColumn("_is_stored", F.lit(True)), offered.withColumn("_is_stored", F.lit(False))
+    both = stored.unionByName(offered, allowMissingColumns=True)
 
     order = ("ingested_at", "_is_stored", *MEASURES)
     version, stored_row = F.struct(*order), F.when(F.col("_is_stored"), F.struct("ingested_at", *inherited))
     winner_first = Window.partitionBy(*KEY).orderBy(*map(F.desc, order))
     whole_key = winner_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = gathered(stored.unionByName(offered, allowMissingColumns=True), "location_id").select(
+    ranked = gathered(both, "location_id", row_count=row_count).select(
         "*",
         F.lag(version).over(winner_first).alias("_previous"),
         F.first("_is_stored").over(whole_key).alias("_is_kept"),
@@ -68,9 +90,13 @@ def _merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def _merge_in_bulk(fact: StoredTable, offered: DataFrame) -> DataFrame:
-    touched = fact.partitions_of(offered.withColumns(day_parts("observed_at")))
-    merged = materialize(_merged(fact.read_partitions(touched), offered))
+def _merge_in_bulk(
+    fact: StoredTable, offered: DataFrame, offered_tally: DataFrame, offered_count: int, touched: list[str]
+) -> DataFrame:
+    stored = fact.read_partitions(touched)
+    with staged(stored.groupBy("location_id").count()) as stored_tally:
+        row_count = tallied_rows(stored_tally) + offered_count
+        merged = materialize(_merged(stored, offered, stored_tally, offered_tally, row_count))
     apply_changes(fact, with_fact_columns(merged), KEY)
     others = without_copies(fact.read().where(~fact.in_partitions(touched)), *MEASURES, "ingested_at")
     return others.withColumn("action", F.lit("kept")).unionByName(merged.select(*others.columns, "action"))
@@ -83,12 +109,14 @@ def merge_newer(fact: StoredTable, readings: DataFrame) -> DataFrame:
     keys can be broadcast is looked up in the fact. A larger one is shuffled together with the days it touches.
     """
     offered = valid_rows(readings)
-    if not fits_broadcast(offered.select(*KEY)):
-        return _merge_in_bulk(fact, offered)
+    with _tallied(fact, offered) as (per_location, per_partition):
+        offered_count, touched = tallied_rows(per_location), fact.partitions_of(per_partition)
+        if offered_count > _MOST_BROADCAST_KEYS or not fits_broadcast(offered.select(*KEY)):
+            return _merge_in_bulk(fact, offered, per_location, offered_count, touched)
     with staged(with_fact_columns(latest_valid_observations(readings))) as batch:
-        changes = materialize(compare(fact, batch, KEY, ["ingested_at"]).where("action <> 'kept'"))
-    apply_changes(fact, changes, KEY)
-    is_changed, rows = fact.in_partitions(fact.partitions_of(changes)), fact.read()
+        changes = materialize(compare(fact, batch, KEY, ["ingested_at"], touched).where("action <> 'kept'"))
+    changed_days = apply_changes(fact, changes, KEY)
+    is_changed, rows = fact.in_partitions(changed_days), fact.read()
     changed, others = (without_copies(rows.where(days), *MEASURES, "ingested_at") for days in (is_changed, ~is_changed))
     labelled = changed.join(changes.select(*KEY, "action"), list(KEY), "left")
     return labelled.unionByName(others, allowMissingColumns=True).fillna({"action": "kept"})

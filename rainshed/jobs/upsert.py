@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from rainshed.operators.joins import fits_broadcast
 from rainshed.operators.latest import latest_by_key
-from rainshed.operators.sizes import GROUP_ROWS, by_group_size
+from rainshed.operators.sizes import GROUP_ROWS, by_group_size, tallied_rows
 from rainshed.parallel import task_count
 from rainshed.sources import storage
+from rainshed.sources.scratch import staged
 from rainshed.sources.stored_table import StoredTable
 
 
-def rows_with_keys(table: StoredTable, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with the batch. Unless the batch is large itself, no other row is shuffled."""
+def rows_with_keys(
+    table: StoredTable, batch: DataFrame, key: Sequence[str], touched: Sequence[str] | None = None
+) -> DataFrame:
+    """The stored rows that share a key with the batch. Unless the batch is large itself, no other row is shuffled.
+
+    ``touched`` labels the batch's partitions, if the caller knows them already.
+    """
     if not storage.exists(table.spark, table.path):
         return table.read()
-    stored, keys = table.read_partitions(table.partitions_of(batch)), batch.select(*key)
+    touched = table.partitions_of(batch) if touched is None else touched
+    stored, keys = table.read_partitions(touched), batch.select(*key)
     return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), list(key), "left_semi")
 
 
@@ -35,7 +42,13 @@ def append_unseen(table: StoredTable, batch: DataFrame, key: Sequence[str]) -> N
     table.append(batch.dropDuplicates(list(key)).join(seen, list(key), "left_anti"))
 
 
-def compare(table: StoredTable, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def compare(
+    table: StoredTable,
+    batch: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[str],
+    touched: Sequence[str] | None = None,
+) -> DataFrame:
     """Add an ``action`` to each row of a batch that has one row per key.
 
     It is ``inserted`` if the table lacks the key, ``updated`` if the row is strictly greater than the stored one in
@@ -43,7 +56,7 @@ def compare(table: StoredTable, batch: DataFrame, key: Sequence[str], precedence
     taken over from the stored row.
     """
     inherited = [name for name in table.schema.names if name not in batch.columns]
-    stored = latest_by_key(rows_with_keys(table, batch, key), key, (*precedence, *inherited))
+    stored = latest_by_key(rows_with_keys(table, batch, key, touched), key, (*precedence, *inherited))
     stored = stored.select(*key, *inherited, F.struct(*precedence).alias("_stored"))
     action = F.when(F.isnull("_stored"), "inserted").when(F.struct(*precedence) > F.col("_stored"), "updated")
     return batch.join(stored, list(key), "left").withColumn("action", action.otherwise("kept")).drop("_stored")
@@ -54,7 +67,8 @@ def _overlaid(table: StoredTable, former: DataFrame, new_rows: DataFrame, key: S
     order, is_new = (*table.partition_by, *key), F.col("_is_new")
 
     def in_table_order(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartitionByRange(task_count(rows), *order)
+        row_count = tallied_rows(tally.where(F.col("count") <= GROUP_ROWS))
+        ordered = rows.repartitionByRange(task_count(rows, row_count), *order)
         marked = ordered.withColumn("_has_new", F.max(is_new).over(Window.partitionBy(*order)))
         return marked.where(is_new | ~F.col("_has_new")).drop("_has_new")
 
@@ -63,11 +77,15 @@ def _overlaid(table: StoredTable, former: DataFrame, new_rows: DataFrame, key: S
         return table.arranged(staying.unionByName(rows.where(is_new)))
 
     both = former.withColumn("_is_new", F.lit(False)).unionByName(new_rows.withColumn("_is_new", F.lit(True)))
-    return by_group_size(both, key[0], in_table_order, by_join, GROUP_ROWS).drop("_is_new")
+    with staged(both.groupBy(key[0]).count()) as tally:
+        return by_group_size(both, key[0], in_table_order, by_join, GROUP_ROWS, tally).drop("_is_new")
 
 
-def apply_changes(table: StoredTable, compared: DataFrame, key: Sequence[str]) -> None:
-    """Carry out the stored result of :func:`compare`. After a stop, comparing and applying again finishes the work."""
+def apply_changes(table: StoredTable, compared: DataFrame, key: Sequence[str]) -> list[str]:
+    """Carry out the stored result of :func:`compare`, and return the labels of the partitions that it changed.
+
+    After a stop, comparing and applying again finishes the work.
+    """
     changes = compared.where("action <> 'kept'")
     is_update = F.col("action") == "updated"
     has_update = dict(changes.groupBy(table.partition_label()).agg(F.bool_or(is_update)).collect())
@@ -83,3 +101,4 @@ def apply_changes(table: StoredTable, compared: DataFrame, key: Sequence[str]) -
             table.rewrite(_overlaid(table, former, new_rows, key), keep_layout=True)
     if len(rewritten) < len(has_update):
         table.append(changes.where(~table.in_partitions(rewritten)))
+    return list(has_update)

@@ -36,9 +36,26 @@ def _split(rows: DataFrame, special_keys: DataFrame, ordinary: Method, special:
     return ordinary(ordinary_rows).unionByName(special(special_rows))
 
 
-def by_group_size(rows: DataFrame, key: str, ordinary: Method, oversized: Method, limit: int = GROUP_ROWS) -> DataFrame:
-    """Apply ``ordinary`` to the groups of at most ``limit`` rows and ``oversized`` to the others."""
-    return _split(rows, rows.groupBy(key).count().where(F.col("count") > limit).select(key), ordinary, oversized)
+def by_group_size(
+    rows: DataFrame,
+    key: str,
+    ordinary: Method,
+    oversized: Method,
+    limit: int = GROUP_ROWS,
+    tally: DataFrame | None = None,
+) -> DataFrame:
+    """Apply ``ordinary`` to the groups of at most ``limit`` rows and ``oversized`` to the others.
+
+    A ``tally`` with the ``count`` of each key saves reading the rows to tell them apart.
+    """
+    sizes = rows.groupBy(key).count() if tally is None else tally
+    return _split(rows, sizes.where(F.col("count") > limit).select(key), ordinary, oversized)
+
+
+def tallied_rows(tally: DataFrame) -> int:
+    """How many rows a tally stands for: the sum of its ``count``."""
+    [(row_count,)] = tally.agg(F.sum("count")).collect()
+    return row_count or 0
 
 
 def by_grain(fact: DataFrame, hourly: Method, finer: Method) -> DataFrame:

@@ -38,18 +38,19 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return estimated_bytes(scan) < _SMALLEST_SPLIT_BYTES * cores / 2
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, row_count: int | None = None) -> int:
     """How many tasks keep ``rows`` within :data:`TASK_ROWS` each: one, or equally many for every core.
 
-    The rows are counted, so they should be stored.
+    Unless their ``row_count`` or an upper bound on it is given, the rows are counted, so they should be stored.
     """
-    needed, cores = ceil(rows.count() / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism
+    row_count = rows.count() if row_count is None else row_count
+    needed, cores = ceil(row_count / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism
     return cores * ceil(needed / cores) if needed > 1 else 1
 
 
-def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+def gathered(rows: DataFrame, *columns: str, row_count: int | None = None) -> DataFrame:
     """Bring stored rows that agree in ``columns`` together, in more tasks the more rows there are."""
-    tasks = task_count(rows)
+    tasks = task_count(rows, row_count)
     return rows.repartition(tasks, *columns) if tasks > 1 else rows.repartition(*columns)
 
 

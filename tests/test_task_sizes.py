@@ -23,7 +23,7 @@ from rainshed.plans.queries import small_files_comparison
 from rainshed.plans.statements import bundled_script, lake_parameters, statements_of
 from rainshed.sources.lake import Lake
 from tests.builders import DAY, FACT, READINGS, add_file, arrow_table, at, document, hourly, location, reading, stored
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, data_files, rows_of
 from tests.odd_rows import odd_fact, odd_readings
 
 PLACES = [f"place-{number}" for number in range(192)]
@@ -166,6 +166,34 @@ def test_a_large_merge_stores_what_a_small_one_does(spark, table, tmp_path, monk
     assert stored_after_merge("large") == expected
 
 
+def test_a_large_merge_reads_its_batch_once_to_plan_and_once_to_merge(spark, table, lake, monkeypatch):
+    monkeypatch.setattr("rainshed.jobs.publish._MOST_BROADCAST_KEYS", ROWS - 1)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    fact, readings = lake.curated.fact, table(READINGS, readings_of(PLACES, ingested_at=at(days=11)))
+    fact.append(with_fact_columns(table(FACT, readings_of(PLACES[::2]))))
+    merged = merge_newer(fact, readings.mapInArrow(counted, readings.schema))
+    assert rows_of(merged.groupBy("action").count()) == [("inserted", ROWS / 2), ("updated", ROWS / 2)]
+    assert reads.value == 2 * ROWS
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize("readings", [[], [reading(0, None), reading(observed_at=None), reading(humidity_pct=None)]])
+def test_a_merge_without_valid_readings_changes_no_file(table, lake, monkeypatch, readings, is_large):
+    if is_large:
+        forbid_broadcasts(monkeypatch)
+    fact = lake.curated.fact
+    fact.append(with_fact_columns(table(FACT, [reading(0)] * 2)))
+    files = data_files(fact.path)
+    assert rows_of(merge_newer(fact, table(READINGS, readings)), *KEY, "action") == [("alder", at(0), "kept")]
+    assert data_files(fact.path) == files
+
+
 @pytest.mark.parametrize("nulls", [1, 3])
 def test_rows_without_a_key_are_a_group_like_any_other(table, nulls):
     def method(is_oversized: bool):
