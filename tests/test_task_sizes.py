@@ -166,8 +166,12 @@ def test_a_large_merge_stores_what_a_small_one_does(spark, table, tmp_path, monk
     assert stored_after_merge("large") == expected
 
 
-def test_a_large_merge_reads_its_batch_once_to_plan_and_once_to_merge(spark, table, lake, monkeypatch):
-    monkeypatch.setattr("rainshed.jobs.publish._MOST_BROADCAST_KEYS", ROWS - 1)
+@pytest.mark.parametrize("large_in", ["bytes", "rows"])
+def test_a_large_merge_reads_its_batch_once_to_plan_and_once_to_merge(spark, table, lake, monkeypatch, large_in):
+    if large_in == "bytes":
+        forbid_broadcasts(monkeypatch)
+    else:
+        monkeypatch.setattr("rainshed.jobs.publish._MOST_BROADCAST_KEYS", ROWS - 1)
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
